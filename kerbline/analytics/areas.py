@@ -1,14 +1,11 @@
-"""Other ways to cut up the city than its four fixed zones: study areas, clusters, a quadtree and hotspots."""
+"""Other ways to cut up the city than its four fixed zones: study areas, clusters and hotspots."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbline.functions.geo import (
     CITY,
-    NORTH_EAST,
-    NORTH_WEST,
     PICKUP,
-    SOUTH_EAST,
     SPOTS_PER_DEGREE,
     ZONES,
     BoundingBox,
@@ -23,13 +20,12 @@ from kerbline.functions.geo import (
 from kerbline.functions.measures import trip_count
 from kerbline.operators.containment import BOUNDS, join_containing_boxes
 from kerbline.operators.graph import connected_components
-from kerbline.storage.workspace import for_join, store
+from kerbline.operators.joins import for_join
+from kerbline.storage.workspace import store
 
 _CENTRE = Point(
     "min_longitude + (max_longitude - min_longitude) / 2", "min_latitude + (max_latitude - min_latitude) / 2"
 )
-# A path is kept as a number with one decimal digit per level, and a bigint holds 18.
-_DEEPEST_PATH = 18
 
 
 def area_zone_counts(raw_trips: DataFrame, boxes: DataFrame) -> DataFrame:
@@ -69,52 +65,6 @@ def fitted_zone_centres(trips: DataFrame, iterations: int = 10, box: BoundingBox
     return trips.sparkSession.range(1).select(F.inline(F.array(*fitted))).toDF("zone", "longitude", "latitude", "trips")
 
 
-def _whole(box: BoundingBox) -> dict[str, Column]:
-    return {bound: F.lit(float(getattr(box, bound))) for bound in BOUNDS}
-
-
-def _quarter(digit: str) -> dict[str, Column]:
-    """The ``BOUNDS`` of zone ``digit`` of the present bounds; unchanged where the digit is null."""
-    east, north = f"{digit} IN ({NORTH_EAST}, {SOUTH_EAST})", f"{digit} IN ({NORTH_EAST}, {NORTH_WEST})"
-    longitude, latitude = _CENTRE
-    return {
-        "min_longitude": F.expr(f"if({east}, {longitude}, min_longitude)"),
-        "max_longitude": F.expr(f"if(NOT {east}, {longitude}, max_longitude)"),
-        "min_latitude": F.expr(f"if({north}, {latitude}, min_latitude)"),
-        "max_latitude": F.expr(f"if(NOT {north}, {latitude}, max_latitude)"),
-    }
-
-
-def adaptive_quadrants(
-    trips: DataFrame, max_share: float = 0.01, max_depth: int = 12, box: BoundingBox = CITY
-) -> DataFrame:
-    """Quarter the box again and again, until no area holds over ``max_share`` of the prepared trips' pickups.
-
-    ``path`` lists an area's zone digits from the outside in. One pass counts the pickups per deepest path, and
-    those counts are rolled up to every depth. An area is final if its parent is too full and it is not.
-    """
-    if not 1 <= max_depth <= _DEEPEST_PATH:
-        raise ValueError(f"max_depth must lie between 1 and {_DEEPEST_PATH}")
-    located = trips.select(*PICKUP).withColumns({**_whole(box), "path": F.lit(0).cast("bigint")})
-    digit, descend = zone(PICKUP, _CENTRE), {**_quarter("digit"), "path": F.expr("path * 10 + digit")}
-    for _ in range(max_depth):
-        located = located.withColumn("digit", digit).withColumns(descend)
-    deepest = store(located.groupBy("path").agg(trip_count()), "quadrants", trips=F.sum("trips"))
-
-    capacity = f"{max_share!r}BD * {deepest.measured['trips'] or 0}"
-    areas = (
-        deepest.frame.withColumn("depth", F.explode(F.sequence(F.lit(1), F.lit(max_depth))))
-        .groupBy(F.expr("left(string(path), depth) AS path"), "depth")
-        .agg(F.sum("trips").alias("trips"))
-        .withColumn("parent_trips", F.sum("trips").over(Window.partitionBy(F.expr("left(path, depth - 1)"))))
-        .where(f"(depth = 1 OR parent_trips > {capacity}) AND (depth = {max_depth} OR trips <= {capacity})")
-        .withColumns(_whole(box))
-    )
-    for position in range(1, max_depth + 1):
-        areas = areas.withColumns(_quarter(f"int(nullif(substr(path, {position}, 1), ''))"))
-    return areas.select("path", "depth", *BOUNDS, "trips")
-
-
 def _pickups_per_spot(trips: DataFrame) -> DataFrame:
     return trips.groupBy(*cell(PICKUP, "spot", SPOTS_PER_DEGREE)).agg(F.count("*").alias("pickups"))
 

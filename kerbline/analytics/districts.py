@@ -1,11 +1,12 @@
 """Redraw the four zones along the flow of trips, so that most trips stay inside their district.
 
 Cells start in their zones and move, pass after pass, to the district with which they exchange more trips than
-its size explains. That raises modularity, and unlike the plain share of inside trips it cannot be won by
-putting everything into one district. Districts are then united until enough trips stay inside.
+its size explains. That raises modularity, which unlike the plain share of inside trips cannot be won by putting
+everything into one district. While too few trips stay inside, two districts are united and the cells move again.
 """
 
 from collections import Counter
+from dataclasses import dataclass
 from itertools import combinations
 
 from pyspark.sql import DataFrame
@@ -13,80 +14,91 @@ from pyspark.sql import functions as F
 
 from kerbline.functions.geo import CELLS_PER_DEGREE, CITY, ZONES, BoundingBox, Point, route, zone
 from kerbline.functions.measures import trip_count
-from kerbline.storage.workspace import Stored, for_join, store
+from kerbline.operators.joins import for_join
+from kerbline.storage.workspace import store
 
-# A cell leaves its zone only on the evidence of more trips than this, which keeps the thin outskirts in one piece.
+# A cell leaves its home only on the evidence of more trips than this, which keeps the thin outskirts in one piece.
 _HOME_ADVANTAGE = 3
 _MIN_MODULARITY_GAIN = 1e-3
 
-# Trip ends by (own district, district of the trip's other end).
-Flows = Counter[tuple[int, int]]
+_CELL = ["cell_x", "cell_y"]
+_ALL_ENDS = " + ".join(f"with_{district}" for district in ZONES)
 
 
-def _sizes(flows: Flows) -> Counter[int]:
-    sizes: Counter[int] = Counter()
-    for (district, _), ends in flows.items():
-        sizes[district] += ends
-    return sizes
-
-
-def _inside_share(flows: Flows) -> float:
-    return sum(flows[district, district] for district in ZONES) / flows.total() if flows else 1.0
-
-
-def _modularity(flows: Flows) -> float:
-    return _inside_share(flows) - sum((size / flows.total()) ** 2 for size in _sizes(flows).values())
-
-
-def _renamed(flows: Flows, names: dict[int, int]) -> Flows:
-    united: Flows = Counter()
-    for (district, other), ends in flows.items():
-        united[names[district], names[other]] += ends
-    return united
+@dataclass(frozen=True)
+class _Map:
+    """One division of the city into districts.
 
+    ``ends`` has every route once from each of its ends. ``cells`` has each cell's ``district``, its ``home`` and
+    its trips with every district (``with_1`` to ``with_4``). ``flows`` has the sixteen totals between districts.
+    """
 
-def _unite(flows: Flows, min_inside_share: float) -> dict[int, int]:
-    """New numbers for the districts, after the unions that reach the share at the least loss of modularity."""
-    names = {district: district for district in ZONES}
-    while _inside_share(united := _renamed(flows, names)) < min_inside_share:
-        unions = (
-            {district: kept if name == gone else name for district, name in names.items()}
-            for kept, gone in combinations(sorted(_sizes(united)), 2)
+    ends: DataFrame
+    cells: DataFrame
+    cell_count: int
+    flows: Counter[tuple[int, int]]
+
+    @classmethod
+    def measure(cls, ends: DataFrame, division: DataFrame, cell_count: int) -> "_Map":
+        own = for_join(division.select(*_CELL, "district", "home"), cell_count)
+        cells = (
+            ends.join(own.toDF("other_x", "other_y", "other_district", "other_home"), ["other_x", "other_y"])
+            .groupBy(*_CELL)
+            .agg(*(F.expr(f"sum(if(other_district = {d}, trips, 0)) AS with_{d}") for d in ZONES))
+            .join(own, _CELL)
         )
-        names = max(unions, key=lambda union: _modularity(_renamed(flows, union)))
-    return names
-
-
-def _tally(ends: DataFrame, districts: DataFrame, cell_count: int) -> tuple[Stored, Flows]:
-    """Each cell's trips with every district (``with_1`` to ``with_4``), and the sixteen totals between districts."""
-    own = for_join(districts, cell_count)
-    other = own.toDF("other_x", "other_y", "other_district")
-    cells = (
-        ends.join(other, ["other_x", "other_y"])
-        .groupBy("cell_x", "cell_y")
-        .agg(*(F.expr(f"sum(if(other_district = {z}, trips, 0)) AS with_{z}") for z in ZONES))
-        .join(own, ["cell_x", "cell_y"])
-    )
-    pairs = {f"from_{a}_to_{b}": (a, b) for a in ZONES for b in ZONES}
-    totals = {name: F.expr(f"sum(if(district = {a}, with_{b}, 0))") for name, (a, b) in pairs.items()}
-    tally = store(cells, "district-tally", **totals)
-    return tally, Counter({pairs[name]: total for name, total in tally.measured.items() if total})
-
-
-def _move(tally: DataFrame, flows: Flows, homes: Stored) -> DataFrame:
-    """Give each cell the district that it and its eight neighbours prefer, which keeps districts compact."""
-    sizes = _sizes(flows)
-    all_ends = " + ".join(f"with_{z}" for z in ZONES)
-    surpluses = [F.expr(f"sum(with_{z} - ({all_ends}) * {sizes[z] / flows.total()}D) AS for_{z}") for z in ZONES]
-    votes = F.array(*(F.expr(f"for_{z} + if(district = {z}, {_HOME_ADVANTAGE}, 0)") for z in ZONES))
-    return (
-        tally.withColumn("cell_x", F.expr("explode(sequence(cell_x - 1, cell_x + 1))"))
-        .withColumn("cell_y", F.expr("explode(sequence(cell_y - 1, cell_y + 1))"))
-        .groupBy("cell_x", "cell_y")
-        .agg(*surpluses)
-        .join(homes.for_join(), ["cell_x", "cell_y"])
-        .select("cell_x", "cell_y", F.array_position(votes, F.array_max(votes)).cast("int").alias("district"))
-    )
+        pairs = {f"from_{a}_to_{b}": (a, b) for a in ZONES for b in ZONES}
+        totals = {name: F.expr(f"sum(if(district = {a}, with_{b}, 0))") for name, (a, b) in pairs.items()}
+        stored = store(cells, "districts", **totals)
+        flows = Counter({pairs[name]: total for name, total in stored.measured.items() if total})
+        return cls(ends, stored.frame, cell_count, flows)
+
+    @property
+    def shares(self) -> dict[int, float]:
+        """Each district's share of all trip ends."""
+        districts = sorted({district for district, _ in self.flows})
+        return {a: sum(self.flows[a, b] for b in districts) / self.flows.total() for a in districts}
+
+    @property
+    def inside_share(self) -> float:
+        return sum(self.flows[d, d] for d in ZONES) / self.flows.total() if self.flows else 1.0
+
+    @property
+    def modularity(self) -> float:
+        return self.inside_share - sum(share**2 for share in self.shares.values())
+
+    def moved(self) -> "_Map":
+        """Give each cell the district that it and its eight neighbours prefer, which keeps districts compact."""
+        shares = self.shares
+        surpluses = (F.expr(f"sum(with_{d} - ({_ALL_ENDS}) * {share}D) AS for_{d}") for d, share in shares.items())
+        votes = ", ".join(f"struct(for_{d} + if(home = {d}, {_HOME_ADVANTAGE}, 0) AS votes, {d} AS d)" for d in shares)
+        division = (
+            self.cells.withColumn("east", F.expr("explode(array(-1, 0, 1))"))
+            .withColumn("north", F.expr("explode(array(-1, 0, 1))"))
+            .groupBy(F.expr("cell_x + east AS cell_x"), F.expr("cell_y + north AS cell_y"))
+            .agg(F.expr("max(home) FILTER (WHERE east = 0 AND north = 0) AS home"), *surpluses)
+            .where(F.isnotnull("home"))
+            .withColumn("district", F.expr(f"array_max(array({votes})).d"))
+        )
+        return _Map.measure(self.ends, division, self.cell_count)
+
+    def settled(self) -> "_Map":
+        """Move cells for as long as that raises the modularity noticeably."""
+        best, gain = self, 1.0
+        while best.flows and gain >= _MIN_MODULARITY_GAIN:
+            candidate = best.moved()
+            gain = candidate.modularity - best.modularity
+            best = candidate if gain > 0 else best
+        return best
+
+    def united(self) -> "_Map":
+        """Unite the two districts whose union costs the least modularity."""
+        shares = self.shares
+        kept, gone = max(
+            combinations(shares, 2),
+            key=lambda pair: self.flows[pair] / self.flows.total() - shares[pair[0]] * shares[pair[1]],
+        )
+        return _Map.measure(self.ends, self.cells.replace(gone, kept, ["district", "home"]), self.cell_count)
 
 
 def flow_districts(trips: DataFrame, min_inside_share: float = 0.6, box: BoundingBox = CITY) -> DataFrame:
@@ -97,25 +109,18 @@ def flow_districts(trips: DataFrame, min_inside_share: float = 0.6, box: Boundin
     """
     if not 0 <= min_inside_share <= 1:
         raise ValueError("min_inside_share must lie between 0 and 1")
-    routes = trips.groupBy(*route()).agg(trip_count())
-    both_ends = "stack(2, from_x, from_y, to_x, to_y, to_x, to_y, from_x, from_y) AS (cell_x, cell_y, other_x, other_y)"
-    ends = store(routes, "routes").frame.selectExpr(both_ends, "trips")
-    middle = Point(f"(cell_x + 0.5D) / {CELLS_PER_DEGREE}", f"(cell_y + 0.5D) / {CELLS_PER_DEGREE}")
-    homes = store(ends.select("cell_x", "cell_y").distinct().withColumn("district", zone(middle, box.centre)), "cells")
-
-    best, flows = _tally(ends, homes.frame, homes.rows)
-    while flows:
-        moved, moved_flows = _tally(ends, _move(best.frame, flows, homes), homes.rows)
-        gain = _modularity(moved_flows) - _modularity(flows)
-        if gain > 0:
-            best, flows = moved, moved_flows
-        if gain < _MIN_MODULARITY_GAIN:
-            break
-
-    names = _unite(flows, min_inside_share)
-    district = F.element_at(F.lit([names[z] for z in ZONES]), F.col("district"))
-    all_ends = " + ".join(f"with_{z}" for z in ZONES)
-    inside_ends = " + ".join(f"if(district = {names[z]}, with_{z}, 0)" for z in ZONES)
-    return best.frame.withColumn("district", district).selectExpr(
-        "cell_x", "cell_y", "district", f"{all_ends} AS trip_ends", f"({inside_ends}) / ({all_ends}) AS inside_share"
+    routes = store(trips.groupBy(*route()).agg(trip_count()), "routes").frame
+    ends = routes.selectExpr(
+        "stack(2, from_x, from_y, to_x, to_y, to_x, to_y, from_x, from_y) AS (cell_x, cell_y, other_x, other_y)",
+        "trips",
+    )
+    cells = ends.select(*_CELL).distinct()
+    home = zone(Point(*(f"({axis} + 0.5D) / {CELLS_PER_DEGREE}" for axis in _CELL)), box.centre)
+    best = _Map.measure(ends, cells.withColumns({"district": home, "home": home}), cells.count()).settled()
+    while best.inside_share < min_inside_share:
+        best = best.united().settled()
+
+    inside_ends = " + ".join(f"if(district = {d}, with_{d}, 0)" for d in ZONES)
+    return best.cells.selectExpr(
+        *_CELL, "district", f"{_ALL_ENDS} AS trip_ends", f"({inside_ends}) / ({_ALL_ENDS}) AS inside_share"
     )

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from kerbline.functions.measures import has_plausible_duration, metres, speed_kmh, trip_count, whole_km
 from kerbline.operators.cumulative import exact_percentiles
+from kerbline.storage.workspace import store
 
 
 def speed_by_zone_hour(trips: DataFrame) -> DataFrame:
@@ -42,13 +43,12 @@ def duration_percentiles(trips: DataFrame) -> DataFrame:
 def duration_outliers(trips: DataFrame, fence: float = 3.0) -> DataFrame:
     """Trips more than ``fence`` interquartile ranges slower or faster than others of the same whole kilometres."""
     banded = trips.where(F.isnotnull("trip_duration")).withColumn("band", whole_km())
-    quartiles = exact_percentiles(banded, ["band"], "trip_duration", {"q1": 25, "q3": 75})
+    quartiles = store(exact_percentiles(banded, ["band"], "trip_duration", {"q1": 25, "q3": 75}), "quartiles")
     margin = fence * (F.col("q3").cast("bigint") - F.col("q1"))
     duration = F.col("trip_duration")
     side = F.when(duration > F.col("q3") + margin, "slow").when(duration < F.col("q1") - margin, "fast")
-    # No two points on Earth are over 20,015 km apart, which bounds the bands.
     return (
-        banded.join(F.broadcast(quartiles), "band")
+        banded.join(quartiles.for_join(), "band")
         .select("id", "pickup_datetime", "distance_km", "trip_duration", "q1", "q3", side.alias("side"))
         .where(F.isnotnull("side"))
     )

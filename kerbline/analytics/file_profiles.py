@@ -1,6 +1,6 @@
 """Profile archived CSV files, given as one row per line: ``file_name``, ``line_no`` and ``line``."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.functions.fields import split_fields, typed_field
@@ -10,7 +10,7 @@ from kerbline.storage.workspace import store
 _INT, _BIGINT, _DOUBLE, _TIMESTAMP, _STRING = range(5)
 
 
-def split_headers(file_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _split_headers(file_lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Each file's first line, and all the other lines."""
     firsts = store(file_lines.groupBy("file_name").agg(F.min("line_no").alias("line_no")), "first-lines").for_join()
     # With the line number in the key, the lines of one huge file do not meet in one task.
@@ -22,24 +22,31 @@ def _fields(lines: DataFrame) -> DataFrame:
     return lines.select("file_name", F.posexplode(split_fields("line")).alias("field_no", "text"))
 
 
+def _narrowest_kind() -> Column:
+    def fits(data_type: str) -> Column:
+        return F.isnotnull(typed_field("text", data_type))
+
+    # The patterns spare the casts most values that would fail, and failing casts are slow.
+    whole, decimal = F.col("text").rlike(r"\A-?\d++\z"), F.col("text").rlike(r"\A[-+]?[\d.]++([eE][-+]?\d++)?\z")
+    return (
+        F.when(whole, F.when(fits("int"), _INT).when(fits("bigint"), _BIGINT).otherwise(_DOUBLE))
+        .when(decimal & fits("double"), _DOUBLE)
+        .when(fits("timestamp_ntz"), _TIMESTAMP)
+        .otherwise(_STRING)
+    )
+
+
 def inferred_types(file_lines: DataFrame) -> DataFrame:
     """Per file and header field, the number of values and the narrowest type that fits them all.
 
     This shows which deliveries would change the schema if it were inferred rather than declared: one damaged
     value is enough. All files are profiled together, instead of in one inference job each.
     """
-    headers, body = split_headers(file_lines)
-    narrowest = (
-        F.when(F.isnotnull(typed_field("text", "int")), _INT)
-        .when(F.isnotnull(typed_field("text", "bigint")), _BIGINT)
-        .when(F.isnotnull(typed_field("text", "double")), _DOUBLE)
-        .when(F.isnotnull(typed_field("text", "timestamp_ntz")), _TIMESTAMP)
-        .otherwise(_STRING)
-    )
+    headers, body = _split_headers(file_lines)
     profiles = (
         _fields(body)
         .where("text != ''")
-        .withColumn("kind", narrowest)
+        .withColumn("kind", _narrowest_kind())
         .groupBy("file_name", "field_no")
         .agg(F.count("*").alias("filled"), F.min("kind").alias("lowest"), F.max("kind").alias("highest"))
     )

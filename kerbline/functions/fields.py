@@ -10,13 +10,7 @@ from pyspark.sql import functions as F
 # One field and the comma after it. The group leaves out enclosing quotes; inside them "" is a quote.
 _FIELD = r'"?((?<=")[^"]*+(?:""[^"]*+)*+(?=",)|[^,]*+)"?,'
 
-# How values of each type are written. A cast alone would also take "2024-02" as a time and "7f" as a number.
-_SPELLINGS = {
-    "int": r"-?\d++",
-    "bigint": r"-?\d++",
-    "double": r"[-+]?[\d.]++(?:[eE][-+]?\d++)?",
-    "timestamp_ntz": r"\d{4}-\d\d-\d\d \d\d:\d\d:\d\d",
-}
+_TIME = r"\A\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
 
 
 def split_fields(line: str) -> Column:
@@ -30,6 +24,7 @@ def typed_field(text: str, data_type: str) -> Column:
     """The field ``text`` (a column name or SQL expression) as a value; null if it is empty or unreadable."""
     if data_type == "string":
         return F.expr(f"""CASE WHEN {text} != '' THEN replace({text}, '""', '"') END""")
-    return F.expr(
-        rf"CASE WHEN {text} RLIKE r'\A{_SPELLINGS[data_type]}\z' THEN try_cast({text} AS {data_type}) END"
-    )
+    # A cast alone would also take "2024-02" as a time and "7f" as a number.
+    tests = {"timestamp_ntz": f"{text} RLIKE r'{_TIME}'", "double": f"NOT contains('dDfF', right({text}, 1))"}
+    well_formed = tests.get(data_type, f"{text} != ''")
+    return F.expr(f"CASE WHEN {well_formed} THEN try_cast({text} AS {data_type}) END")

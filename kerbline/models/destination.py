@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.functions.geo import PICKUP, ZONES, cell
-from kerbline.storage.workspace import for_join, store
+from kerbline.operators.joins import for_join
+from kerbline.storage.workspace import store
 
 _NEIGHBOURHOODS_PER_DEGREE = 25
 _BLOCKS_PER_DEGREE = 100

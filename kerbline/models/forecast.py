@@ -19,24 +19,33 @@ _TREND_DAYS = 21
 # A weekday's own pattern counts as much as the pooled one once a slot has seen this many trips.
 _PRIOR_TRIPS = 500
 
+_ALIKE = ("pickup_zone", "hour", "weekend")
+
 
 def _with_weekday(slots: DataFrame) -> DataFrame:
     return slots.withColumns({"weekday": F.dayofweek("pickup_date"), "weekend": on_weekend("pickup_date")})
 
 
+def _without_spikes(slots: DataFrame) -> DataFrame:
+    """Put the median in place of counts so high that they would distort the means by which surges are judged."""
+    median = F.median("trips").over(Window.partitionBy(*_ALIKE))
+    is_spike = F.col("trips") > 2 * median + 4 * F.sqrt(median + 1)
+    return slots.withColumn("trips", F.when(is_spike, median).otherwise(F.col("trips")))
+
+
 def _day_totals(history: DataFrame, start: date) -> DataFrame:
     """Per weekday, the trips to expect: its median, scaled by how the last weeks compared with theirs."""
     days = history.select("pickup_date", "weekday", "day_trips").distinct()
     usual = days.withColumn("usual", F.median("day_trips").over(Window.partitionBy("weekday")))
     recent = usual.where(F.col("pickup_date") >= start - timedelta(days=_TREND_DAYS))
-    trend = recent.agg(F.expr("coalesce(median(day_trips / usual), 1)")).scalar()
+    trend = recent.agg(F.expr("coalesce(median(try_divide(day_trips, usual)), 1)")).scalar()
     return usual.select("weekday", "usual").distinct().select("weekday", (F.col("usual") * trend).alias("total"))
 
 
 def _shares(history: DataFrame) -> DataFrame:
     """Per weekday, zone and hour, its share of the day's trips."""
-    alike = Window.partitionBy("pickup_zone", "hour", "weekend")
-    pooled = F.sum("trips").over(alike) / F.sum("day_trips").over(alike)
+    alike = Window.partitionBy(*_ALIKE)
+    pooled = F.try_divide(F.sum("trips").over(alike), F.sum("day_trips").over(alike))
     # A slot is ordinary while it is within half its expected count plus four standard deviations of chance.
     ordinary = "abs(trips - pooled * day_trips) <= pooled * day_trips / 2 + 4 * sqrt(pooled * day_trips + 1)"
     own_lift = f"(sum(trips) + {_PRIOR_TRIPS}) / (sum(pooled * day_trips) + {_PRIOR_TRIPS})"
@@ -45,7 +54,7 @@ def _shares(history: DataFrame) -> DataFrame:
         .withColumn("day_trips", F.expr(f"if({ordinary}, day_trips, NULL)"))
         .withColumn("trips", F.expr("if(day_trips IS NULL, NULL, trips)"))
         .withColumn("pooled", pooled)
-        .groupBy("pickup_zone", "hour", "weekend", "weekday")
+        .groupBy(*_ALIKE, "weekday")
         .agg(F.expr(f"max(pooled) * coalesce({own_lift}, 1) AS share"))
     )
 
@@ -55,17 +64,17 @@ def zone_demand_forecast(trips: DataFrame, start: date, days: int = 7, history_w
 
     ``trips`` is the true number of prepared trips in that hour, 0 where there are none (yet).
     """
-    first, last = start - timedelta(weeks=history_weeks), start + timedelta(days=days - 1)
-    in_period = f"pickup_datetime >= TIMESTAMP_NTZ '{first}' AND pickup_datetime < TIMESTAMP_NTZ '{last + timedelta(1)}'"
+    since, until = start - timedelta(weeks=history_weeks), start + timedelta(days=days)
+    in_period = f"pickup_datetime >= TIMESTAMP_NTZ '{since}' AND pickup_datetime < TIMESTAMP_NTZ '{until}'"
     slots = store(hourly_slots(trips.where(in_period)), "hourly-demand").frame
-    history = _with_weekday(slots.where(F.col("pickup_date") < start)).withColumn(
+    history = _without_spikes(_with_weekday(slots.where(F.col("pickup_date") < start))).withColumn(
         "day_trips", F.sum("trips").over(Window.partitionBy("pickup_date"))
     )
     dates = trips.sparkSession.range(0, days, 1, 1).select(F.date_add(F.lit(start), F.col("id").cast("int")))
     return (
         _with_weekday(every_slot(dates.toDF("pickup_date")))
         .join(_day_totals(history, start), "weekday", "left")
-        .join(_shares(history), ["pickup_zone", "hour", "weekend", "weekday"], "left")
+        .join(_shares(history), [*_ALIKE, "weekday"], "left")
         .join(slots.select("pickup_zone", "hour_start", "trips"), ["pickup_zone", "hour_start"], "left")
         .selectExpr("pickup_zone", "hour_start", "coalesce(trips, 0) AS trips", "coalesce(total * share, 0) AS forecast")
     )

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from kerbline.functions.geo import DROPOFF, PICKUP, cell
 from kerbline.functions.measures import speed_kmh, trip_count
-from kerbline.storage.workspace import for_join, store
+from kerbline.operators.joins import for_join
+from kerbline.storage.workspace import store
 
 ASPECTS = ("place", "time", "speed", "party")
 _AREAS_PER_DEGREE = 50

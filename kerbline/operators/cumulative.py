@@ -9,8 +9,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbline.operators.joins import join_null_safe
-
 _REACHES_PER_BLOCK = 32
 _VALUES_PER_BLOCK = 65_536
 
@@ -20,21 +18,23 @@ def running_total(
 ) -> DataFrame:
     """Add ``name``: the sum of ``amount`` over the group's rows up to and including this integer ``position``.
 
-    Every block is summed on its own and then raised by the total of the blocks before it.
+    Every block is summed on its own and then raised by the total of the blocks before it. The sum over the
+    whole group comes along as ``<name>_at_end``.
     """
-    blocked = rows.withColumn("_block", F.expr(f"{position} div {block_width}"))
-    earlier = Window.partitionBy(*keys).orderBy("_block")
+    # As one struct the keys match even where they are null, and the window can reuse the join's partitioning.
+    blocked = rows.withColumn("_block", F.struct(*keys, F.expr(f"{position} div {block_width} AS _number")))
+    group = Window.partitionBy(*(f"_block.{key}" for key in keys))
     openings = (
-        blocked.groupBy(*keys, "_block")
+        blocked.groupBy("_block")
         .agg(F.sum(amount).alias("_total"))
-        .select(*keys, "_block", (F.sum("_total").over(earlier) - F.col("_total")).alias("_opening"))
-    )
-    in_block = F.sum(amount).over(Window.partitionBy(*keys, "_block").orderBy(position))
-    return (
-        join_null_safe(blocked, openings, [*keys, "_block"])
-        .withColumn(name, F.col("_opening") + in_block)
-        .drop("_block", "_opening")
+        .select(
+            "_block",
+            (F.sum("_total").over(group.orderBy("_block._number")) - F.col("_total")).alias("_opening"),
+            F.sum("_total").over(group).alias(f"{name}_at_end"),
+        )
     )
+    in_block = F.sum(amount).over(Window.partitionBy("_block").orderBy(position))
+    return blocked.join(openings, "_block").withColumn(name, F.col("_opening") + in_block).drop("_block", "_opening")
 
 
 def moving_total(rows: DataFrame, keys: Sequence[str], position: str, amount: str, name: str, reach: int) -> DataFrame:
@@ -72,9 +72,8 @@ def exact_percentiles(
             {"_rank": F.sum("_rows").over(group.orderBy(value)), "size": F.sum("_rows").over(group)}
         )
     else:
-        sizes = histogram.groupBy(*keys).agg(F.sum("_rows").alias("size"))
         ranks = running_total(histogram, keys, value, "_rows", "_rank", _VALUES_PER_BLOCK)
-        ranked = join_null_safe(ranks, sizes, keys)
+        ranked = ranks.withColumnRenamed("_rank_at_end", "size")
     return ranked.groupBy(*keys, "size").agg(
         *(
             F.expr(f"min({value}) FILTER (WHERE _rank * 100 >= size * {percent})").alias(name)

@@ -10,22 +10,25 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbline.storage.workspace import Stored, for_join, store
+from kerbline.operators.joins import fits_broadcast, for_join
+from kerbline.storage.workspace import Stored, store
 
-_STEPS_PER_WRITE = 4
+_STEPS_PER_WRITE = 7
+_HOPS_PER_CONTRACTION = 4
 
 # The extra node through which random jumps pass. No real node may have this id.
 _HUB = -(2**63) + 1
 
 
 def _follow(links: Stored, state: DataFrame, nodes: int) -> DataFrame:
-    """Each link with the state of its source. While the ``nodes`` are few, the links are never shuffled."""
-    return links.frame.join(for_join(state.withColumnRenamed("node", "source"), nodes), "source")
+    """Each link with the state of its source. The links are shuffled only if both they and the nodes are many."""
+    sources = state.withColumnRenamed("node", "source")
+    if fits_broadcast(links.rows):
+        return sources.join(links.for_join(), "source")
+    return links.frame.join(for_join(sources, nodes), "source")
 
 
-def _settle(
-    state: DataFrame, step: Callable[[DataFrame], DataFrame], label: str, settled: Column
-) -> DataFrame:
+def _settle(state: DataFrame, step: Callable[[DataFrame], DataFrame], label: str, settled: Column) -> DataFrame:
     """Apply ``step`` until the aggregate ``settled`` is true of the state."""
     previous = None
     while True:
@@ -139,34 +142,35 @@ def shortest_paths(links: DataFrame, starts: DataFrame) -> DataFrame:
 def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Add to ``nodes`` a ``component``: an id shared by exactly the values of ``node`` that links connect.
 
-    Randomised contraction (Boegeholz, Brand and Todor, 2020): every node is merged into the neighbour, or
-    itself, that comes first in a freshly hashed order. Each pass is expected to remove a constant share of the
+    Randomised contraction (Boegeholz, Brand and Todor, 2020): every node is merged into the node within a few
+    hops that comes first in a freshly hashed order. Each pass is expected to remove a constant share of the
     nodes, so even a long chain takes only logarithmically many passes.
     """
 
-    def both_ways(pairs: DataFrame) -> Stored:
-        mirrored = pairs.where("source != target").selectExpr(
-            "stack(2, source, target, target, source) AS (source, target)"
-        )
-        return store(mirrored.distinct(), "links")
+    def neighbourhoods(pairs: DataFrame) -> Stored:
+        """The links between different nodes, both ways, and one from each such node to itself."""
+        ways = "stack(4, source, target, target, source, source, source, target, target) AS (source, target)"
+        return store(pairs.where("source != target").selectExpr(ways).distinct(), "links")
 
     labelled = nodes.withColumn("component", F.col("node"))
-    remaining = both_ways(links)
-    for seed in count():
-        if remaining.rows == 0:
-            return labelled
-        choices = remaining.frame.selectExpr("source AS member", "explode(array(source, target)) AS choice")
-        first = F.expr(f"min_by(choice, xxhash64({seed}, choice))").alias("leader")
-        leaders = store(choices.groupBy("member").agg(first), "leaders").for_join()
+    remaining = neighbourhoods(links)
+    seeds = count()
+    while remaining.rows:
+        first = F.expr(f"min_by(leader, xxhash64({next(seeds)}, leader)) AS leader")
+        choices = remaining.frame.where("source = target").selectExpr("source AS node", "source AS leader")
+        for _ in range(_HOPS_PER_CONTRACTION):
+            choices = _follow(remaining, choices, remaining.rows).groupBy(F.col("target").alias("node")).agg(first)
+        leaders = store(choices, "leaders").for_join()
         labelled = (
-            labelled.join(leaders, F.col("component") == F.col("member"), "left")
+            labelled.join(leaders.toDF("component", "leader"), "component", "left")
             .withColumn("component", F.coalesce("leader", "component"))
-            .drop("member", "leader")
+            .drop("leader")
         )
         contracted = (
             remaining.frame.join(leaders.toDF("source", "new_source"), "source")
             .join(leaders.toDF("target", "new_target"), "target")
             .selectExpr("new_source AS source", "new_target AS target")
         )
-        spent, remaining = remaining, both_ways(contracted)
+        spent, remaining = remaining, neighbourhoods(contracted)
         spent.discard()
+    return labelled.select(*nodes.columns, "component")

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbline.operators.joins import salt
+from kerbline.operators.joins import join_null_safe, salt
 
 
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:
@@ -25,16 +25,16 @@ def first_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column
 def with_group_size(rows: DataFrame, key: str, name: str) -> DataFrame:
     """Add to each of a table's distinct rows the number of rows that share its ``key``, null being a key too.
 
-    A window over the key would put a huge group on one task. Instead each group is cut into salted slices;
-    only the slices' counts meet, and the total is joined back slice by slice. Groups of one row, usually
-    nearly all, stay out of the join.
+    A window over the key would put a huge group on one task. Instead the size is aggregated, together with
+    the salts that the group's rows use (at most ``SALT_VALUES``), and joined back on key and salt. Groups of one
+    row, usually nearly all, stay out of the join.
     """
     salted = rows.withColumn("_salt", salt(*rows.columns))
     shared = (
-        salted.groupBy(F.col(key).alias("_key"), F.col("_salt").alias("_slice"))
-        .count()
-        .select("_key", "_slice", F.sum("count").over(Window.partitionBy("_key")).alias("_size"))
+        salted.groupBy(key)
+        .agg(F.count("*").alias("_size"), F.collect_set("_salt").alias("_salts"))
         .where("_size > 1")
+        .select(key, F.explode("_salts").alias("_salt"), "_size")
     )
-    same_slice = F.col(key).eqNullSafe(F.col("_key")) & (F.col("_salt") == F.col("_slice"))
-    return salted.join(shared, same_slice, "left").select(*rows.columns, F.coalesce("_size", F.lit(1)).alias(name))
+    sized = join_null_safe(salted, shared, [key, "_salt"], "left")
+    return sized.select(*rows.columns, F.coalesce("_size", F.lit(1)).alias(name))

@@ -1,16 +1,31 @@
-"""Joins for keys that are null, or very unevenly used."""
+"""Joins for sides of unknown size, and for keys that are null or very unevenly used."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# At the few values per row that lookup tables have, this is some tens of megabytes.
+BROADCAST_ROWS = 500_000
 SALT_VALUES = 4096
 
 
+def fits_broadcast(rows: int) -> bool:
+    """Whether a narrow table of at most that many rows may be sent to every executor."""
+    return rows <= BROADCAST_ROWS
+
+
+def for_join(frame: DataFrame, rows: int) -> DataFrame:
+    """Mark a table of at most ``rows`` rows for a broadcast if that is safe, and for a shuffle join otherwise.
+
+    In a shuffle join, adaptive execution splits the partitions that a popular key has made too large.
+    """
+    return F.broadcast(frame) if fits_broadcast(rows) else frame.hint("merge")
+
+
 def salt(*columns: str) -> Column:
     """A small number that spreads rows by their values, and so is the same when a lost task is run again."""
-    return F.pmod(F.xxhash64(*columns), F.lit(SALT_VALUES))
+    return F.pmod(F.hash(*columns), F.lit(SALT_VALUES))
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -20,12 +35,17 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())
 
 
-def join_spread(rows: DataFrame, facts: DataFrame, keys: Sequence[str], row_id: str, how: str = "inner") -> DataFrame:
-    """Join ``rows``, of which many may share one key, to ``facts``, which has few rows per key.
+def join_spread(
+    rows: DataFrame, facts: DataFrame, fact_rows: int, keys: Sequence[str], spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """Join ``rows``, of which many may share one key, to at most ``fact_rows`` facts, of which few do.
 
-    The rows are salted by their ``row_id``. A fact is copied only to the salts that its key really uses, so
-    a popular key spreads over many tasks while a rare one costs nothing extra. ``how`` is inner or left.
+    Few facts are broadcast. Otherwise the rows are salted by the column ``spread_by``, and a fact is copied
+    only to the salts that its key really uses: a popular key spreads over many tasks, and a rare one is not
+    copied at all. Null equals null. ``how`` is an inner join or any kind of left join.
     """
-    salted = rows.withColumn("_salt", salt(row_id))
-    copies = salted.select(*keys, "_salt").distinct().join(facts, list(keys))
-    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+    if fits_broadcast(fact_rows):
+        return join_null_safe(rows, F.broadcast(facts), keys, how)
+    salted = rows.withColumn("_salt", salt(spread_by))
+    copies = join_null_safe(salted.select(*keys, "_salt").distinct(), facts.hint("merge"), keys)
+    return join_null_safe(salted, copies, [*keys, "_salt"], how).drop("_salt")

@@ -29,23 +29,23 @@ def parse_lines(lines: DataFrame, columns: Sequence[str] = TRIP_COLUMNS, keep: S
 
 
 def diagnose_lines(lines: DataFrame) -> DataFrame:
-    """Add what is wrong with each line: ``reason`` and ``bad_column``, both null for a sound line.
+    """Add the trip columns to each line, and what is wrong with it: ``reason`` and ``bad_column``.
 
-    The reason is the first of ``blank``, ``header``, ``field_count`` and ``bad_value`` that applies. For the
-    last, ``bad_column`` names the leftmost field that is neither empty nor a value of its type.
+    The reason is the first of ``blank``, ``header``, ``field_count`` and ``bad_value`` that applies, and null for
+    a sound line. For the last, ``bad_column`` names the leftmost field that is neither empty nor of its type.
     """
-    misshapen = (
+    unreadable = ", ".join(f"if({name} IS NULL AND {_text(name)} != '', '{name}', NULL)" for name in TRIP_COLUMNS)
+    reason = (
         F.when(F.trim("line") == "", "blank")
         .when(F.col("line") == TRIP_HEADER, "header")
         .when(F.size("fields") != len(TRIP_COLUMNS), "field_count")
-    )
-    unreadable = F.coalesce(
-        *(F.when(F.expr(f"{_text(column)} != ''") & F.isnull(_value(column)), column) for column in TRIP_COLUMNS)
+        .when(F.isnotnull("unreadable"), "bad_value")
     )
     return (
         lines.withColumn("fields", split_fields("line"))
-        .withColumn("reason", misshapen)
-        .withColumn("bad_column", F.when(F.isnull("reason"), unreadable))
-        .withColumn("reason", F.when(F.isnotnull("bad_column"), "bad_value").otherwise(F.col("reason")))
-        .drop("fields")
+        .withColumns({column: _value(column) for column in TRIP_COLUMNS})
+        .withColumn("unreadable", F.expr(f"coalesce({unreadable})"))
+        .withColumn("reason", reason)
+        .withColumn("bad_column", F.expr("if(reason = 'bad_value', unreadable, NULL)"))
+        .drop("fields", "unreadable")
     )

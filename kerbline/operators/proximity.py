@@ -1,125 +1,169 @@
 """Exact radius totals and nearest neighbours for many probe points at once.
 
 Pairing each probe with every row around it grows with the square of the density. Instead, rows at the same
-position are combined into a site, and sites are summarised in a pyramid of ever finer grids. A probe walks
-down the pyramid and opens only the cells that their summary cannot settle; it meets single sites only at
-the bottom, in cells that hold few. Sparse data needs one level, and each level takes 16 times the density.
+position are combined into a site, and the sites are put into a tree of grid cells in which every crowded cell
+is cut into 4 x 4 smaller ones. All probes walk down the tree together, one join per level. A probe opens only
+the cells that their summary cannot settle, and meets single sites only in cells that hold few.
 
 Probes and rows both have the columns ``longitude`` and ``latitude``, and a ``key`` column that must match.
 Distances are compared in whole metres.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbline.functions.geo import KM_PER_DEGREE, POSITION, BoundingBox, Point, distance_km, distance_metres, inside
+from kerbline.functions.geo import (
+    KM_PER_DEGREE,
+    POSITION,
+    BoundingBox,
+    Point,
+    distance_km,
+    distance_metres,
+    haversine,
+    inside,
+)
 from kerbline.operators.grouping import top_per_group
-from kerbline.storage.workspace import Stored, store
+from kerbline.operators.joins import for_join
+from kerbline.storage.workspace import store
 
 LEAF_SITES = 256
 
 _SPLIT = 4
+# About a tenth of a micrometre. Cells this small are compared site by site, however many they hold.
 _FINEST_PER_DEGREE = 2**40
-# Keeps the bounds on a cell's distances true whatever the rounding errors.
+# Keeps the bounds on a cell's distances true in spite of floating-point errors.
 _SLACK_KM = 1e-9
 
 _SITE = Point("_site_longitude", "_site_latitude")
 _MIDDLE = Point("(_west + _east) / 2", "(_south + _north) / 2")
 
 
-@dataclass(frozen=True)
-class _Level:
-    per_degree: int
-    cells: Stored
-
+def _per_degree(metres: float) -> int:
+    """The finest grid whose cells are at least that tall. Its scale is a power of two, so finer grids nest exactly."""
+    return 2 ** max(0, math.floor(math.log2(1000 * KM_PER_DEGREE / max(metres, 1))))
 
-def _with_cell(sites: DataFrame, per_degree: int) -> DataFrame:
-    return sites.withColumns({axis: F.expr(f"floor({c} * {per_degree})") for axis, c in zip(("_x", "_y"), _SITE)})
 
+def _haversine_of(metres: str) -> Column:
+    return F.expr(f"pow(sin(radians(({metres}) / {1000 * KM_PER_DEGREE}D) / 2), 2)")
 
-class _Pyramid:
-    """Grids over ``sites``, from cells about as wide as ``metres`` down to cells of at most ``leaf_sites`` rows.
-
-    Every cell knows the rectangle around its sites and their totals of the ``sums`` columns. Cell sizes are
-    powers of two, so the levels nest exactly.
-    """
 
-    def __init__(self, sites: DataFrame, key: str, sums: Sequence[str], metres: int, leaf_sites: int) -> None:
-        self._key = key
-        self._sites = store(sites.withColumnsRenamed(dict(zip(POSITION, _SITE))), "sites")
-        per_degree = 2 ** max(0, math.floor(math.log2(1000 * KM_PER_DEGREE / max(metres, 1))))
-        self.levels = [self._summarise(per_degree, sums)]
-        while (self.levels[-1].cells.measured["fullest"] or 0) > leaf_sites and per_degree < _FINEST_PER_DEGREE:
-            per_degree *= _SPLIT
-            self.levels.append(self._summarise(per_degree, sums))
-
-    def _summarise(self, per_degree: int, sums: Sequence[str]) -> _Level:
-        cells = _with_cell(self._sites.frame, per_degree).groupBy(self._key, "_x", "_y")
-        summaries = cells.agg(
-            F.count("*").alias("_rows"),
-            F.min(_SITE.longitude).alias("_west"),
-            F.max(_SITE.longitude).alias("_east"),
-            F.min(_SITE.latitude).alias("_south"),
-            F.max(_SITE.latitude).alias("_north"),
-            *(F.sum(name).alias(name) for name in sums),
-        )
-        return _Level(per_degree, store(summaries, "cells", fullest=F.max("_rows")))
-
-    def top_cells(self, probes: DataFrame, metres: int, box: BoundingBox) -> DataFrame:
-        """Each probe with the top-level cells that its circle can touch, and its radius as ``_reach``."""
-        north_south = (metres + 1) / 1000 / KM_PER_DEGREE
-        steepest = max(abs(box.min_latitude), abs(box.max_latitude)) + 2 * north_south
-        east_west = north_south / math.cos(math.radians(min(steepest, 90)))
-        if max(abs(box.min_longitude), abs(box.max_longitude)) + east_west > 180:
-            raise ValueError(f"a search of {metres} m around {box} would cross a pole or the 180th meridian")
-        reachable = BoundingBox(
-            box.min_longitude - east_west,
-            box.max_longitude + east_west,
-            box.min_latitude - north_south,
-            box.max_latitude + north_south,
-        )
+@dataclass(frozen=True)
+class _Level:
+    """One level of the tree. An ``opened`` table pairs probes, each with its ``_reach`` in metres, with cells."""
 
-        def span(coordinate: str, margin: float) -> Column:
-            low, high = (F.floor((F.col(coordinate) + side) * self.levels[0].per_degree) for side in (-margin, margin))
-            return F.explode(F.sequence(low, high))
+    key: str
+    cells: DataFrame
+    leaf_sites: DataFrame
+    is_last: bool
 
-        return (
-            probes.where(inside(POSITION, reachable))
-            .select(self._key, *POSITION, F.lit(float(metres)).alias("_reach"))
-            .withColumn("_x", span("longitude", east_west))
-            .withColumn("_y", span("latitude", north_south))
-        )
-
-    def visit(self, opened: DataFrame, level: _Level) -> DataFrame:
-        """The level's cells within ``opened`` and in reach, with bounds ``_near`` and ``_far`` on their distances."""
-        trail = opened.select(self._key, *POSITION, "_reach", F.col("_x").alias("_in_x"), F.col("_y").alias("_in_y"))
-        scale = 1 if level is self.levels[0] else _SPLIT
-        cells = level.cells.for_join().selectExpr("*", f"floor(_x / {scale}) AS _in_x", f"floor(_y / {scale}) AS _in_y")
+    def visit(self, opened: DataFrame) -> DataFrame:
+        """This level's cells inside the opened ones and in reach, with bounds ``_near`` and ``_far`` on the distance."""
+        trail = opened.selectExpr(self.key, *POSITION, "_reach", "_x AS _outer_x", "_y AS _outer_y")
         extent = F.expr(f"hypot(_east - _west, _north - _south) / 2 * {KM_PER_DEGREE}D + {_SLACK_KM}D")
         return (
-            trail.join(cells, [self._key, "_in_x", "_in_y"])
-            .withColumns({"_km": distance_km(POSITION, _MIDDLE), "_extent": extent})
+            trail.join(self.cells.withColumn("_extent", extent), [self.key, "_outer_x", "_outer_y"])
+            .withColumn("_km", distance_km(POSITION, _MIDDLE))
             .selectExpr("*", "rint((_km - _extent) * 1000) AS _near", "rint((_km + _extent) * 1000) AS _far")
             .where("_near <= _reach")
+            .drop("_outer_x", "_outer_y", "_west", "_east", "_south", "_north", "_extent", "_km")
         )
 
+    def keep(self, visits: DataFrame) -> DataFrame:
+        """Store the visits if further levels start from them."""
+        return visits if self.is_last else store(visits, "visits").frame
+
     def sites_in(self, opened: DataFrame) -> DataFrame:
-        """The sites in reach within the ``opened`` bottom cells, with their distance in ``metres``."""
-        trail = opened.select(self._key, *POSITION, "_reach", "_x", "_y")
-        sites = _with_cell(self._sites.for_join(), self.levels[-1].per_degree)
+        """The sites in reach inside those of this level's opened cells that are not cut further."""
+        trail = opened.where("NOT _crowded").select(
+            self.key,
+            *POSITION,
+            "_x",
+            "_y",
+            "_reach",
+            _haversine_of("_reach").alias("_surely"),
+            _haversine_of("_reach + 1").alias("_maybe"),
+        )
+        # The full distance is worked out only for a site within a metre of the edge.
+        cheap = haversine(POSITION, _SITE)
+        in_reach = (cheap <= F.col("_maybe")) & ((cheap <= F.col("_surely")) | F.expr("metres <= _reach"))
         return (
-            trail.join(sites, [self._key, "_x", "_y"])
+            trail.join(self.leaf_sites, [self.key, "_x", "_y"])
             .withColumn("metres", distance_metres(POSITION, _SITE))
-            .where("metres <= _reach")
-            .drop("_reach", "_x", "_y", *_SITE)
+            .where(in_reach)
+            .drop("_x", "_y", "_reach", "_surely", "_maybe", *_SITE)
         )
 
 
+def _levels(rows: DataFrame, key: str, sums: Sequence[str], per_degree: int, leaf_sites: int) -> Iterator[_Level]:
+    """The tree over ``rows``, from the top. A cell knows the rectangle around its sites and their ``sums``."""
+    sites = store(rows.withColumnsRenamed(dict(zip(POSITION, _SITE))), "sites")
+    place = [key, "_x", "_y"]
+    remaining, per_outer_cell = sites.frame, 1
+    while True:
+        grid = {axis: F.expr(f"floor({coordinate} * {per_degree})") for axis, coordinate in zip(("_x", "_y"), _SITE)}
+        summaries = (
+            remaining.withColumns(grid)
+            .groupBy(*place)
+            .agg(
+                F.count("*").alias("_rows"),
+                F.min(_SITE.longitude).alias("_west"),
+                F.max(_SITE.longitude).alias("_east"),
+                F.min(_SITE.latitude).alias("_south"),
+                F.max(_SITE.latitude).alias("_north"),
+                *(F.sum(name).alias(name) for name in sums),
+            )
+            .withColumn("_crowded", F.expr(f"_rows > {leaf_sites} AND {per_degree} < {_FINEST_PER_DEGREE}"))
+        )
+        cells = store(summaries, "cells", crowded=F.count_if("_crowded"), leaves=F.expr("sum(if(_crowded, 0, _rows))"))
+        is_last = not cells.measured["crowded"]
+        crowded = for_join(cells.frame.where("_crowded").select(*place), cells.measured["crowded"])
+        leaves = remaining.withColumns(grid)
+        yield _Level(
+            key,
+            cells.for_join().withColumns({f"_outer{a}": F.expr(f"floor({a} / {per_outer_cell})") for a in grid}),
+            for_join(leaves if is_last else leaves.join(crowded, place, "left_anti"), cells.measured["leaves"] or 0),
+            is_last,
+        )
+        if is_last:
+            return
+        remaining = sites.frame.withColumns(grid).join(crowded, place, "left_semi")
+        per_degree, per_outer_cell = per_degree * _SPLIT, _SPLIT
+
+
+def _top_cells(probes: DataFrame, key: str, metres: int, per_degree: int, box: BoundingBox) -> DataFrame:
+    """Each probe near the box, opened onto the top-level cells that its circle can touch."""
+    north_south = (metres + 1) / 1000 / KM_PER_DEGREE
+    steepest = max(abs(box.min_latitude), abs(box.max_latitude)) + 2 * north_south
+    east_west = north_south / math.cos(math.radians(min(steepest, 90)))
+    if max(abs(box.min_longitude), abs(box.max_longitude)) + east_west > 180:
+        raise ValueError(f"a search of {metres} m around {box} would cross a pole or the 180th meridian")
+    reachable = BoundingBox(
+        box.min_longitude - east_west,
+        box.max_longitude + east_west,
+        box.min_latitude - north_south,
+        box.max_latitude + north_south,
+    )
+
+    def span(coordinate: str, margin: float) -> Column:
+        low, high = (f"floor(({coordinate} {side} {margin}D) * {per_degree})" for side in "-+")
+        return F.expr(f"explode(sequence({low}, {high}))")
+
+    # A probe is few bytes but much work, so the number of tasks must not follow from their size.
+    tasks = int(probes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (
+        probes.where(inside(POSITION, reachable))
+        .repartition(tasks, key, *POSITION)
+        .select(key, *POSITION, F.lit(float(metres)).alias("_reach"))
+        .withColumn("_x", span("longitude", east_west))
+        .withColumn("_y", span("latitude", north_south))
+    )
+
+
 def totals_within(
     probes: DataFrame,
     rows: DataFrame,
@@ -135,14 +179,13 @@ def totals_within(
     Probes with nothing in reach are left out.
     """
     totals = [F.sum(name).alias(name) for name in sums]
-    pyramid = _Pyramid(rows.groupBy(key, *POSITION).agg(*totals), key, sums, metres, leaf_sites)
-    opened = pyramid.top_cells(probes, metres, box)
+    per_degree = _per_degree(metres)
+    opened = _top_cells(probes, key, metres, per_degree, box)
     found = []
-    for level in pyramid.levels:
-        visits = pyramid.visit(opened, level)
-        found.append(visits.where("_far <= _reach"))
+    for level in _levels(rows.groupBy(key, *POSITION).agg(*totals), key, sums, per_degree, leaf_sites):
+        visits = level.keep(level.visit(opened))
         opened = visits.where("_far > _reach")
-    found.append(pyramid.sites_in(opened))
+        found += [visits.where("_far <= _reach"), level.sites_in(opened)]
     parts = reduce(DataFrame.union, (part.select(key, *POSITION, *sums) for part in found))
     return parts.groupBy(key, *POSITION).agg(*totals)
 
@@ -163,17 +206,21 @@ def nearest_within(
     ``metres`` and the ``place`` from 1. On every level a probe's reach shrinks to the smallest distance that is
     sure to hold ``count`` rows, so in a dense area it opens only the cells next to it.
     """
+    # Rows at one position are equally far from every probe, so only the first few of them can ever be chosen.
     contenders = top_per_group(rows, [key, *POSITION], tie_break, count).drop("place")
-    pyramid = _Pyramid(contenders, key, [], metres // 3, max(leaf_sites, count))
+    # A probe's window holds the cells that it visits on one level, not rows.
     closer = Window.partitionBy(key, *POSITION).orderBy("_far")
     all_cells = closer.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     enough_within = F.min(F.when(F.col("_sure") >= count, F.col("_far"))).over(all_cells)
-    opened = pyramid.top_cells(probes, metres, box)
-    for level in pyramid.levels:
-        opened = (
-            pyramid.visit(opened, level)
+    per_degree = _per_degree(metres / 3)
+    opened = _top_cells(probes, key, metres, per_degree, box)
+    found = []
+    for level in _levels(contenders, key, [], per_degree, max(leaf_sites, count)):
+        opened = level.keep(
+            level.visit(opened)
             .withColumn("_sure", F.sum("_rows").over(closer))
             .withColumn("_reach", F.least("_reach", enough_within))
             .where("_near <= _reach")
         )
-    return top_per_group(pyramid.sites_in(opened), [key, *POSITION], ["metres", *tie_break], count)
+        found.append(level.sites_in(opened))
+    return top_per_group(reduce(DataFrame.unionByName, found), [key, *POSITION], ["metres", *tie_break], count)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbline.analytics import areas, districts, flows, lookups, network
+from kerbline.analytics import areas, districts, flows, lookups, network, quadrants
 from kerbline.jobs.route_sketches import distinct_routes, write_daily_sketches
 from kerbline.plans.inputs import prepared_trips, raw_trips
 from kerbline.sources.tables import read_table
@@ -73,7 +73,7 @@ def fitted_zone_centres(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def adaptive_quadrants(spark: SparkSession, data_dir: str) -> DataFrame:
     """The city, quartered until no area holds over a hundredth of the pickups."""
-    return areas.adaptive_quadrants(prepared_trips(spark, data_dir))
+    return quadrants.adaptive_quadrants(prepared_trips(spark, data_dir))
 
 
 def hotspot_regions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from kerbline.analytics import menu, sql_reports
 from kerbline.jobs.word_count import write_word_counts
 from kerbline.operators.cleaning import within_box
 from kerbline.plans.inputs import prepared_trips, raw_trips
-from kerbline.sources.tables import read_table
+from kerbline.sources.tables import read_for_all_cores
 from kerbline.storage.workspace import new_folder
 
 
@@ -97,4 +97,4 @@ def sql_view_month_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each word occurs in the documents."""
-    return write_word_counts(read_table(spark, data_dir, "documents"), new_folder(spark, "word-counts"))
+    return write_word_counts(read_for_all_cores(spark, data_dir, "documents"), new_folder(spark, "word-counts"))

@@ -7,9 +7,9 @@ class Folder:
     """A folder, with operations on the entries inside it. Names are relative to the folder."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.path = path.rstrip("/")
+        self.path = str(path).rstrip("/")
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._system = self._hadoop_path(path).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._system = self._entry(".").getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def path_of(self, name: str) -> str:
         """The full path of an entry, for Spark's readers and writers."""

@@ -31,6 +31,7 @@ SMALL_TABLE_BYTES = 64 << 20
 _PENDING_SHARE = 0.25
 _PENDING_BATCHES = 500
 
+# Time for readers of an older version to finish.
 _VERSIONS_KEPT = 10
 
 
@@ -134,12 +135,10 @@ class VersionedTable:
         current = self._latest()
         if current.has_taken(source, batch_id):
             return False
-        changes = changes.withColumn(VERSION, F.lit(current.number + 1).cast("bigint"))
-        if self._is_due_for_rewrite(current):
-            changed = self._with_base(current, self._rows(current, changes))
-        else:
-            name, size = self._write(changes)
-            changed = replace(current, pending=[*current.pending, name], pending_bytes=current.pending_bytes + size)
+        name, size = self._write(changes.withColumn(VERSION, F.lit(current.number + 1).cast("bigint")))
+        changed = replace(current, pending=[*current.pending, name], pending_bytes=current.pending_bytes + size)
+        if self._is_due_for_rewrite(changed):
+            changed = self._with_base(changed, self._rows(changed))
         self._commit(changed, source, batch_id)
         return True
 
@@ -154,18 +153,16 @@ class VersionedTable:
         names = self._folder.names("_versions")
         return _Version(**json.loads(self._folder.read_text(f"_versions/{names[-1]}"))) if names else _Version()
 
-    def _rows(self, version: _Version, changes: DataFrame | None = None) -> DataFrame:
+    def _rows(self, version: _Version) -> DataFrame:
         if version.base is None:
             stored = _no_rows(self._spark, self._schema)
         else:
             stored = self._spark.read.schema(self._schema).parquet(self._folder.path_of(version.base))
-        if version.pending:
-            pending = self._spark.read.parquet(*map(self._folder.path_of, version.pending))
-            changes = pending if changes is None else pending.unionByName(changes)
-        if changes is None:
+        if not version.pending:
             return stored
         if self._merge is None:
             raise ValueError(f"the table at {self._folder.path} needs a merge function to apply changes")
+        changes = self._spark.read.parquet(*map(self._folder.path_of, version.pending))
         return self._merge(stored, changes).select(*self._schema.names)
 
     def _with_base(self, version: _Version, rows: DataFrame) -> _Version:
@@ -184,13 +181,13 @@ class VersionedTable:
         self._folder.write_text(draft, json.dumps(asdict(version)))
         self._folder.rename(draft, version.file_name)
         self._own_versions.append(version)
-        if len(self._own_versions) > _VERSIONS_KEPT:
-            self._retire_oldest()
+        self._retire_own_files()
 
-    def _retire_oldest(self) -> None:
-        """Delete a superseded version that this object wrote. What earlier runs left is never touched."""
-        oldest = self._own_versions.popleft()
-        self._folder.remove(oldest.file_name)
-        for name in (oldest.folders - self._own_versions[0].folders) & self._own_folders:
+    def _retire_own_files(self) -> None:
+        """Delete superseded versions that this object wrote. What earlier runs left is never touched."""
+        if len(self._own_versions) > _VERSIONS_KEPT:
+            self._folder.remove(self._own_versions.popleft().file_name)
+        in_use = set().union(*(version.folders for version in self._own_versions))
+        for name in self._own_folders - in_use:
             self._folder.remove(name)
-            self._own_folders.remove(name)
+        self._own_folders &= in_use

@@ -12,11 +12,9 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from kerbline.operators.joins import for_join
 from kerbline.storage.files import Folder
 
-# At the few numbers per row that intermediate tables have, this is some tens of megabytes.
-BROADCAST_ROWS = 500_000
-
 
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -38,14 +36,6 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{_application_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-def for_join(frame: DataFrame, rows: int) -> DataFrame:
-    """Mark a table of at most ``rows`` rows for a broadcast if that is safe, and for a shuffle join otherwise.
-
-    In a shuffle join, adaptive execution splits the partitions that a popular key has made too large.
-    """
-    return F.broadcast(frame) if rows <= BROADCAST_ROWS else frame.hint("merge")
-
-
 @dataclass(frozen=True)
 class Stored:
     """An intermediate table that :func:`store` has written."""

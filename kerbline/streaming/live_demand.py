@@ -30,7 +30,8 @@ def _answer(lookups: DataFrame, arrivals: DataFrame, period: int) -> DataFrame:
         .agg(F.sum("change").alias("change"), F.max("asked").alias("asked"))
     )
     totals = running_total(moments, ["zone"], "moment", "change", "trips", period).where("asked")
-    answered = join_spread(lookups, totals.select("zone", "moment", "trips"), ["zone", "moment"], "lookup_id", "left")
+    question = ["zone", "moment"]
+    answered = join_spread(lookups, totals.select(*question, "trips"), lookups.count(), question, "lookup_id", "left")
     return answered.selectExpr(*_LOOKUP, "coalesce(trips, 0) AS trips")
 
 
@@ -57,8 +58,7 @@ def live_demand(
             outdated = answers.read().where(F.col("moment").between(first, last + period))
             due = events.where(F.isnotnull("lookup_id")).select(*_LOOKUP).union(outdated.select(*_LOOKUP))
             relevant = arrivals.read().where(F.col("moment").between(first - period, last + period))
-            with cached(_answer(due, relevant, period)) as answered:
-                return answers.upsert(answered, STREAM, batch_id)
+            return answers.upsert(_answer(due, relevant, period), STREAM, batch_id)
 
     reported = parse_lines(lines, PICKUP, keep=["received_at"]).select(
         zone(PICKUP, box.centre).alias("zone"), wall_micros("received_at").alias("moment")

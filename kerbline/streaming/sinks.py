@@ -34,6 +34,10 @@ def _applied(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]
                 spark.conf.set(key, value)
 
 
+def _start(writer: DataStreamWriter, every: str | None) -> StreamingQuery:
+    return (writer.trigger(availableNow=True) if every is None else writer.trigger(processingTime=every)).start()
+
+
 @dataclass(frozen=True)
 class StreamJob:
     """A stream that is ready to start. ``read()`` gives its stored result, whether it is running or not."""
@@ -49,10 +53,9 @@ class StreamJob:
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Start the stream. It runs a batch ``every`` interval, or without one ends when it has caught up."""
-        trigger = {"availableNow": True} if every is None else {"processingTime": every}
         # A query copies the session's settings when it starts.
         with _applied(self.spark, self.settings):
-            return self.writer.trigger(**trigger).start()
+            return _start(self.writer, every)
 
     def run(self, every: str | None = None, seconds: float | None = None) -> DataFrame:
         """Start the stream, wait until it ends or ``seconds`` have passed, stop it and return its result."""
@@ -118,15 +121,9 @@ def publish_to(aggregate: DataFrame, output: str, show: bool = False) -> StreamJ
 def upsert_to(stream: DataFrame, output: str, merge: Merge) -> StreamJob:
     """Merge the rows that each batch changed into a stored table."""
     table = VersionedTable(stream.sparkSession, output, stream.schema, merge)
-
-    def take(batch: DataFrame, batch_id: int) -> bool:
-        with cached(batch):
-            return table.upsert(batch, STREAM, batch_id)
-
-    return for_each_batch(stream, "update", output, take, table.read)
+    return for_each_batch(stream, "update", output, lambda batch, number: table.upsert(batch, STREAM, number), table.read)
 
 
-def print_to_console(stream: DataFrame, mode: str, checkpoint: str, every: str = "0 seconds") -> StreamingQuery:
-    """Start printing any stream after every trigger, storing nothing but its position."""
-    writer = _writer(stream, mode, checkpoint).format("console").options(numRows=_CONSOLE_ROWS, truncate=False)
-    return writer.trigger(processingTime=every).start()
+def print_to_console(stream: DataFrame, mode: str, folder: str, every: str | None = None) -> StreamingQuery:
+    """Start printing any stream after every trigger. Nothing but its checkpoint is stored in ``folder``."""
+    return _start(_writer(stream, mode, folder).format("console").option("numRows", _CONSOLE_ROWS), every)

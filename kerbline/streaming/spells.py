@@ -71,11 +71,8 @@ def pickup_spells(
     table = VersionedTable(lines.sparkSession, output, StructType.fromDDL(_SPELL), merge, small_table_bytes)
 
     def take(batch: DataFrame, batch_id: int) -> bool:
-        with (
-            cached(_pieces(batch, gap_seconds)) as pieces,
-            cached(_changes(table.read(), pieces, gap_seconds)) as changes,
-        ):
-            return table.upsert(changes, STREAM, batch_id)
+        with cached(_pieces(batch, gap_seconds)) as pieces:
+            return table.upsert(_changes(table.read(), pieces, gap_seconds), STREAM, batch_id)
 
     trips = prepare(parse_lines(lines, ["pickup_datetime", *PICKUP, *DROPOFF]), box)
     return for_each_batch(trips.select(*cell(PICKUP), "pickup_datetime"), "append", output, take, table.read)

@@ -13,12 +13,14 @@ from kerbline.storage.versioned import BatchFolder
 from kerbline.storage.workspace import store
 from kerbline.streaming.sinks import StreamJob, append_to, cached, for_each_batch
 
-# For state that grows with the data: it lives on disk, and a batch uploads only what it changed.
+# For state that grows with the data: it lives on disk, a batch uploads only what it changed, and a write is not
+# preceded by a read just to keep a row count.
 _LARGE_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -46,14 +48,16 @@ def quarantine_lines(lines: DataFrame, output: str) -> StreamJob:
     """
     spark, diagnosed = lines.sparkSession, diagnose_lines(lines)
     trips = BatchFolder(spark, f"{output}/trips", TRIP_SCHEMA)
-    quarantine = BatchFolder(spark, f"{output}/quarantine", diagnosed.schema)
+    quarantine = BatchFolder(spark, f"{output}/quarantine", diagnosed.drop(*TRIP_COLUMNS).schema)
 
     def take(batch: DataFrame, batch_id: int) -> bool:
         with cached(batch):
-            trips.append(parse_lines(batch.where(F.isnull("reason"))), batch_id)
-            return quarantine.append(batch.where(F.isnotnull("reason")), batch_id)
+            trips.append(batch.where(F.isnull("reason")).select(*TRIP_COLUMNS), batch_id)
+            return quarantine.append(batch.where(F.isnotnull("reason")).drop(*TRIP_COLUMNS), batch_id)
 
-    return for_each_batch(diagnosed, "append", output, take, quarantine.read)
+    # A sound line's text is not needed again, and would double the size of the cached batch.
+    lean = diagnosed.withColumn("line", F.when(F.isnotnull("reason"), F.col("line")))
+    return for_each_batch(lean, "append", output, take, quarantine.read)
 
 
 def distinct_trips(lines: DataFrame, output: str) -> StreamJob:

@@ -5,31 +5,27 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kerbline.operators.grouping import first_per_group
-from kerbline.operators.joins import join_null_safe
+from kerbline.operators.joins import join_spread
 from kerbline.operators.parsing import parse_lines
 from kerbline.schema import TRIP_COLUMNS, TRIP_SCHEMA
 from kerbline.storage.versioned import SMALL_TABLE_BYTES, VersionedTable
-from kerbline.streaming.sinks import STREAM, StreamJob, cached, for_each_batch
+from kerbline.streaming.sinks import STREAM, StreamJob, for_each_batch
 
 _ARRIVAL = ("received_at", "line_id")
 
 
-def _latest_per_id(rows: DataFrame) -> DataFrame:
-    return first_per_group(rows, ["id"], [F.desc(column) for column in _ARRIVAL])
-
-
 def _merge(stored: DataFrame, lines: DataFrame) -> DataFrame:
     """Let each id's latest line replace its rows. Rows keep their arrival, so an older line can never win."""
-    lines = lines.select(*TRIP_COLUMNS, *_ARRIVAL)
-    ids = lines.select("id")
-    untouched = join_null_safe(stored, ids, ["id"], "left_anti")
-    rivals = join_null_safe(stored, ids, ["id"], "left_semi")
-    # A starting row has no arrival and so loses to any line.
+    ids, line_count = lines.select("id"), lines.count()
+    untouched = join_spread(stored, ids, line_count, ["id"], "slice", "left_anti")
+    rivals = join_spread(stored, ids, line_count, ["id"], "slice", "left_semi")
+    arrived = lines.selectExpr(*TRIP_COLUMNS, *_ARRIVAL, "'inserted' AS status", "0 AS slice")
+    # A starting row has no arrival, and so loses to any line.
     winners = (
-        rivals.unionByName(lines.withColumn("status", F.lit("inserted")))
+        rivals.unionByName(arrived)
         .groupBy("id")
         .agg(
-            F.max(F.struct(*_ARRIVAL, *TRIP_COLUMNS)).alias("latest"),
+            F.max(F.struct(*_ARRIVAL, *TRIP_COLUMNS, "slice")).alias("latest"),
             F.expr("if(every(status = 'inserted'), 'inserted', 'updated')").alias("status"),
         )
         .select("latest.*", "status")
@@ -38,8 +34,12 @@ def _merge(stored: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def trip_table(spark: SparkSession, path: str, small_table_bytes: int = SMALL_TABLE_BYTES) -> VersionedTable:
-    """The stored table: trips with their ``status``, and for those from the feed their arrival."""
-    bookkeeping = StructType.fromDDL("status string, received_at timestamp_ntz, line_id bigint")
+    """The stored table: trips with their ``status``, and for those from the feed their arrival.
+
+    ``slice`` is the part of the input that a starting row came from. It tells even exact copies apart, so that
+    a merge can spread a record that was reported millions of times over many tasks.
+    """
+    bookkeeping = StructType.fromDDL("status string, received_at timestamp_ntz, line_id bigint, slice int")
     return VersionedTable(spark, path, StructType([*TRIP_SCHEMA, *bookkeeping]), _merge, small_table_bytes)
 
 
@@ -54,13 +54,16 @@ def upsert_trips(
     """
     table = trip_table(lines.sparkSession, output, small_table_bytes)
     kept = starting_trips.selectExpr(
-        *TRIP_COLUMNS, "'kept' AS status", "cast(NULL AS timestamp_ntz) AS received_at", "bigint(NULL) AS line_id"
+        *TRIP_COLUMNS,
+        "'kept' AS status",
+        "cast(NULL AS timestamp_ntz) AS received_at",
+        "bigint(NULL) AS line_id",
+        "spark_partition_id() AS slice",
     )
     table.publish(kept, "starting trips")
 
     def take(batch: DataFrame, batch_id: int) -> bool:
-        with cached(_latest_per_id(batch)) as latest:
-            return table.upsert(latest, STREAM, batch_id)
+        return table.upsert(first_per_group(batch, ["id"], [F.desc(column) for column in _ARRIVAL]), STREAM, batch_id)
 
     usable = parse_lines(lines, keep=_ARRIVAL).dropna(subset=["id", "pickup_datetime", "trip_duration"])
     return for_each_batch(usable, "append", output, take, lambda: table.read().select(*TRIP_COLUMNS, "status"))

@@ -46,7 +46,7 @@ def _arrow_table(rows, schema: StructType | str) -> pa.Table:
 
 
 def frame(spark: SparkSession, rows, schema: StructType | str = TRIP_SCHEMA) -> DataFrame:
-    return spark.createDataFrame(_arrow_table(rows, schema))
+    return spark.createDataFrame(_arrow_table(rows, schema), schema)
 
 
 def add_to_table(data_dir: Path, name: str, rows) -> None:
@@ -54,8 +54,10 @@ def add_to_table(data_dir: Path, name: str, rows) -> None:
     folder = data_dir / f"{name}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
     number = len(list(folder.iterdir()))
-    pq.write_table(_arrow_table(rows, TABLE_SCHEMAS[name]), folder / f"part-{number}.parquet")
-    os.utime(folder / f"part-{number}.parquet", (1_700_000_000 + number,) * 2)
+    draft = folder / "_draft"
+    pq.write_table(_arrow_table(rows, TABLE_SCHEMAS[name]), draft)
+    os.utime(draft, (1_700_000_000 + number,) * 2)
+    draft.rename(folder / f"part-{number}.parquet")
 
 
 def write_csv(path: Path, lines) -> None:
@@ -64,6 +66,14 @@ def write_csv(path: Path, lines) -> None:
     path.write_text("\n".join([TRIP_HEADER, *texts]) + "\n")
 
 
+def crash_before_last_commit(output: Path) -> None:
+    """Leave the checkpoint as a crash would: the last batch is in the sink, but not marked as done."""
+    commits = output / "_checkpoint" / "commits"
+    last = max(int(file.name) for file in commits.iterdir() if file.name.isdigit())
+    (commits / str(last)).unlink()
+    (commits / f".{last}.crc").unlink(missing_ok=True)
+
+
 def km_between(start, end) -> float:
     (lon1, lat1), (lon2, lat2) = start, end
     east_west = math.cos(math.radians(lat1)) * math.cos(math.radians(lat2)) * math.sin(math.radians(lon2 - lon1) / 2) ** 2
