@@ -11,10 +11,11 @@ from kerbline.streaming.sinks import append_to
 
 def _delivery_name(spark: SparkSession, source: str) -> Column:
     """The entry of the source folder that a row came from: a file, or a folder that holds one file in parts."""
-    # In a file's URI a plus sign stands for itself, whereas url_decode would make it a space.
-    path = F.regexp_replace("_metadata.file_path", r"^[^/]*(//[^/]*)?/", "")
-    entry = F.get(F.split(path, "/"), Folder(spark, source).depth())
-    return F.url_decode(F.replace(entry, F.lit("+"), F.lit("%2B")))
+    uri = "_metadata.file_path"
+    place = f"{Folder(spark, source).depth()} + if(contains({uri}, '://'), 4, 2)"
+    entry = F.expr(f"substring_index(substring_index({uri}, '/', {place}), '/', -1)")
+    # In a URI a plus sign stands for itself, whereas url_decode would make it a space.
+    return F.when(entry.contains("%"), F.url_decode(F.replace(entry, F.lit("+"), F.lit("%2B")))).otherwise(entry)
 
 
 def load_trip_files(spark: SparkSession, source: str, target: str, files_per_batch: int | None = None) -> DataFrame:

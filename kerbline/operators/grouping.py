@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from kerbline.operators.joins import join_null_safe, salt
 
+_BITS = 64
+
 
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:
     """The first ``count`` rows of each group, numbered from 1 in the column ``place``.
@@ -25,16 +27,17 @@ def first_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column
 def with_group_size(rows: DataFrame, key: str, name: str) -> DataFrame:
     """Add to each of a table's distinct rows the number of rows that share its ``key``, null being a key too.
 
-    A window over the key would put a huge group on one task. Instead the size is aggregated, together with
-    the salts that the group's rows use (at most ``SALT_VALUES``), and joined back on key and salt. Groups of one
-    row, usually nearly all, stay out of the join.
+    A window over the key would put a huge group on one task. Instead the size is aggregated, together with a
+    bit for each salt that the group's rows use, and joined back on key and salt. Groups of one row, usually
+    nearly all, stay out of the join.
     """
-    salted = rows.withColumn("_salt", salt(*rows.columns))
+    salted = rows.withColumn("_salt", salt(*rows.columns) % _BITS)
     shared = (
         salted.groupBy(key)
-        .agg(F.count("*").alias("_size"), F.collect_set("_salt").alias("_salts"))
+        .agg(F.count("*").alias("_size"), F.expr("bit_or(shiftleft(1L, _salt)) AS _used"))
         .where("_size > 1")
-        .select(key, F.explode("_salts").alias("_salt"), "_size")
+        .withColumn("_salt", F.expr(f"explode(sequence(0, {_BITS - 1}))"))
+        .where("getbit(_used, _salt) = 1")
     )
     sized = join_null_safe(salted, shared, [key, "_salt"], "left")
     return sized.select(*rows.columns, F.coalesce("_size", F.lit(1)).alias(name))

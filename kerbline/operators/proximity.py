@@ -10,7 +10,7 @@ Distances are compared in whole metres.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -28,10 +28,10 @@ from kerbline.functions.geo import (
     inside,
 )
 from kerbline.operators.grouping import top_per_group
-from kerbline.operators.joins import for_join
+from kerbline.operators.joins import fits_broadcast, for_join
 from kerbline.storage.workspace import store
 
-LEAF_SITES = 256
+LEAF_SITES = 128
 
 _SPLIT = 4
 # About a tenth of a micrometre. Cells this small are compared site by site, however many they hold.
@@ -58,15 +58,24 @@ class _Level:
 
     key: str
     cells: DataFrame
+    cell_count: int
     leaf_sites: DataFrame
+    leaf_site_count: int
     is_last: bool
 
+    def _join(self, trail: DataFrame, table: DataFrame, rows: int, *place: str) -> DataFrame:
+        if fits_broadcast(rows):
+            # A probe is few bytes but much work, so the number of tasks must not follow from their size.
+            tasks = int(trail.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+            trail = trail.repartition(tasks, self.key, *POSITION)
+        return trail.join(for_join(table, rows), [self.key, *place])
+
     def visit(self, opened: DataFrame) -> DataFrame:
         """This level's cells inside the opened ones and in reach, with bounds ``_near`` and ``_far`` on the distance."""
         trail = opened.selectExpr(self.key, *POSITION, "_reach", "_x AS _outer_x", "_y AS _outer_y")
         extent = F.expr(f"hypot(_east - _west, _north - _south) / 2 * {KM_PER_DEGREE}D + {_SLACK_KM}D")
         return (
-            trail.join(self.cells.withColumn("_extent", extent), [self.key, "_outer_x", "_outer_y"])
+            self._join(trail, self.cells.withColumn("_extent", extent), self.cell_count, "_outer_x", "_outer_y")
             .withColumn("_km", distance_km(POSITION, _MIDDLE))
             .selectExpr("*", "rint((_km - _extent) * 1000) AS _near", "rint((_km + _extent) * 1000) AS _far")
             .where("_near <= _reach")
@@ -92,7 +101,7 @@ class _Level:
         cheap = haversine(POSITION, _SITE)
         in_reach = (cheap <= F.col("_maybe")) & ((cheap <= F.col("_surely")) | F.expr("metres <= _reach"))
         return (
-            trail.join(self.leaf_sites, [self.key, "_x", "_y"])
+            self._join(trail, self.leaf_sites, self.leaf_site_count, "_x", "_y")
             .withColumn("metres", distance_metres(POSITION, _SITE))
             .where(in_reach)
             .drop("_x", "_y", "_reach", "_surely", "_maybe", *_SITE)
@@ -125,8 +134,10 @@ def _levels(rows: DataFrame, key: str, sums: Sequence[str], per_degree: int, lea
         leaves = remaining.withColumns(grid)
         yield _Level(
             key,
-            cells.for_join().withColumns({f"_outer{a}": F.expr(f"floor({a} / {per_outer_cell})") for a in grid}),
-            for_join(leaves if is_last else leaves.join(crowded, place, "left_anti"), cells.measured["leaves"] or 0),
+            cells.frame.withColumns({f"_outer{axis}": F.expr(f"floor({axis} / {per_outer_cell})") for axis in grid}),
+            cells.rows,
+            leaves if is_last else leaves.join(crowded, place, "left_anti"),
+            cells.measured["leaves"] or 0,
             is_last,
         )
         if is_last:
@@ -135,6 +146,13 @@ def _levels(rows: DataFrame, key: str, sums: Sequence[str], per_degree: int, lea
         per_degree, per_outer_cell = per_degree * _SPLIT, _SPLIT
 
 
+def _combine(parts: Sequence[DataFrame], condense: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Condense what the levels found. Each level is a job of its own, so that each gets the whole cluster."""
+    if len(parts) > 1:
+        parts = [store(condense(part), "found").frame for part in parts]
+    return condense(reduce(DataFrame.unionByName, parts))
+
+
 def _top_cells(probes: DataFrame, key: str, metres: int, per_degree: int, box: BoundingBox) -> DataFrame:
     """Each probe near the box, opened onto the top-level cells that its circle can touch."""
     north_south = (metres + 1) / 1000 / KM_PER_DEGREE
@@ -153,11 +171,8 @@ def _top_cells(probes: DataFrame, key: str, metres: int, per_degree: int, box: B
         low, high = (f"floor(({coordinate} {side} {margin}D) * {per_degree})" for side in "-+")
         return F.expr(f"explode(sequence({low}, {high}))")
 
-    # A probe is few bytes but much work, so the number of tasks must not follow from their size.
-    tasks = int(probes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
         probes.where(inside(POSITION, reachable))
-        .repartition(tasks, key, *POSITION)
         .select(key, *POSITION, F.lit(float(metres)).alias("_reach"))
         .withColumn("_x", span("longitude", east_west))
         .withColumn("_y", span("latitude", north_south))
@@ -178,16 +193,19 @@ def totals_within(
     All rows must lie in ``box``. A cell wholly inside the circle gives its totals without being opened.
     Probes with nothing in reach are left out.
     """
-    totals = [F.sum(name).alias(name) for name in sums]
+
+    def add_up(parts: DataFrame) -> DataFrame:
+        return parts.groupBy(key, *POSITION).agg(*(F.sum(name).alias(name) for name in sums))
+
     per_degree = _per_degree(metres)
     opened = _top_cells(probes, key, metres, per_degree, box)
     found = []
-    for level in _levels(rows.groupBy(key, *POSITION).agg(*totals), key, sums, per_degree, leaf_sites):
+    for level in _levels(add_up(rows), key, sums, per_degree, leaf_sites):
         visits = level.keep(level.visit(opened))
         opened = visits.where("_far > _reach")
-        found += [visits.where("_far <= _reach"), level.sites_in(opened)]
-    parts = reduce(DataFrame.union, (part.select(key, *POSITION, *sums) for part in found))
-    return parts.groupBy(key, *POSITION).agg(*totals)
+        whole_cells, single_sites = visits.where("_far <= _reach"), level.sites_in(opened)
+        found.append(whole_cells.select(key, *POSITION, *sums).unionByName(single_sites.drop("metres")))
+    return _combine(found, add_up)
 
 
 def nearest_within(
@@ -203,24 +221,18 @@ def nearest_within(
     """For each of the distinct ``probes``, its ``count`` nearest rows within ``metres``.
 
     All rows must lie in ``box``. The result has the probe's position, the rows' other columns, the distance in
-    ``metres`` and the ``place`` from 1. On every level a probe's reach shrinks to the smallest distance that is
-    sure to hold ``count`` rows, so in a dense area it opens only the cells next to it.
+    ``metres`` and the ``place`` from 1. On every level a probe's reach shrinks to the far side of the nearest
+    cell that holds ``count`` rows, so in a dense area it opens only the cells next to it.
     """
     # Rows at one position are equally far from every probe, so only the first few of them can ever be chosen.
     contenders = top_per_group(rows, [key, *POSITION], tie_break, count).drop("place")
     # A probe's window holds the cells that it visits on one level, not rows.
-    closer = Window.partitionBy(key, *POSITION).orderBy("_far")
-    all_cells = closer.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    enough_within = F.min(F.when(F.col("_sure") >= count, F.col("_far"))).over(all_cells)
+    enough_within = F.min(F.when(F.col("_rows") >= count, F.col("_far"))).over(Window.partitionBy(key, *POSITION))
     per_degree = _per_degree(metres / 3)
     opened = _top_cells(probes, key, metres, per_degree, box)
     found = []
     for level in _levels(contenders, key, [], per_degree, max(leaf_sites, count)):
-        opened = level.keep(
-            level.visit(opened)
-            .withColumn("_sure", F.sum("_rows").over(closer))
-            .withColumn("_reach", F.least("_reach", enough_within))
-            .where("_near <= _reach")
-        )
+        visits = level.visit(opened).withColumn("_reach", F.least("_reach", enough_within))
+        opened = level.keep(visits.where("_near <= _reach"))
         found.append(level.sites_in(opened))
-    return top_per_group(reduce(DataFrame.unionByName, found), [key, *POSITION], ["metres", *tie_break], count)
+    return _combine(found, lambda sites: top_per_group(sites, [key, *POSITION], ["metres", *tie_break], count))

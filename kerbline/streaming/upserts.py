@@ -12,6 +12,7 @@ from kerbline.storage.versioned import SMALL_TABLE_BYTES, VersionedTable
 from kerbline.streaming.sinks import STREAM, StreamJob, for_each_batch
 
 _ARRIVAL = ("received_at", "line_id")
+_ROWS_PER_SLICE = 65_536
 
 
 def _merge(stored: DataFrame, lines: DataFrame) -> DataFrame:
@@ -19,7 +20,7 @@ def _merge(stored: DataFrame, lines: DataFrame) -> DataFrame:
     ids, line_count = lines.select("id"), lines.count()
     untouched = join_spread(stored, ids, line_count, ["id"], "slice", "left_anti")
     rivals = join_spread(stored, ids, line_count, ["id"], "slice", "left_semi")
-    arrived = lines.selectExpr(*TRIP_COLUMNS, *_ARRIVAL, "'inserted' AS status", "0 AS slice")
+    arrived = lines.selectExpr(*TRIP_COLUMNS, *_ARRIVAL, "'inserted' AS status", "0L AS slice")
     # A starting row has no arrival, and so loses to any line.
     winners = (
         rivals.unionByName(arrived)
@@ -39,7 +40,7 @@ def trip_table(spark: SparkSession, path: str, small_table_bytes: int = SMALL_TA
     ``slice`` is the part of the input that a starting row came from. It tells even exact copies apart, so that
     a merge can spread a record that was reported millions of times over many tasks.
     """
-    bookkeeping = StructType.fromDDL("status string, received_at timestamp_ntz, line_id bigint, slice int")
+    bookkeeping = StructType.fromDDL("status string, received_at timestamp_ntz, line_id bigint, slice bigint")
     return VersionedTable(spark, path, StructType([*TRIP_SCHEMA, *bookkeeping]), _merge, small_table_bytes)
 
 
@@ -58,7 +59,7 @@ def upsert_trips(
         "'kept' AS status",
         "cast(NULL AS timestamp_ntz) AS received_at",
         "bigint(NULL) AS line_id",
-        "spark_partition_id() AS slice",
+        f"monotonically_increasing_id() div {_ROWS_PER_SLICE} AS slice",
     )
     table.publish(kept, "starting trips")
 
