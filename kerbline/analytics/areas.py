@@ -21,7 +21,7 @@ from kerbline.functions.measures import trip_count
 from kerbline.operators.containment import BOUNDS, join_containing_boxes
 from kerbline.operators.graph import connected_components
 from kerbline.operators.joins import for_join
-from kerbline.storage.workspace import store
+from kerbline.storage.workspace import Scratch
 
 _CENTRE = Point(
     "min_longitude + (max_longitude - min_longitude) / 2", "min_latitude + (max_latitude - min_latitude) / 2"
@@ -38,26 +38,29 @@ def area_zone_counts(raw_trips: DataFrame, boxes: DataFrame) -> DataFrame:
     )
 
 
+def _clusters(points: DataFrame, centres: dict[int, Point]) -> DataFrame:
+    """For each centre, the weight and the mean of the points that are nearest to it; the lowest zone on a tie."""
+    return (
+        points.withColumn("distances", F.array(*(haversine(PICKUP, centres[number]) for number in ZONES)))
+        .groupBy(F.expr("array_position(distances, array_min(distances)) AS zone"))
+        .agg(F.sum("trips").alias("trips"), *(F.expr(f"sum({c} * trips) / sum(trips) AS {c}") for c in PICKUP))
+    )
+
+
 def fitted_zone_centres(trips: DataFrame, iterations: int = 10, box: BoundingBox = CITY) -> DataFrame:
     """Move the zones' midpoints to where the prepared trips' pickups cluster, by k-means on great-circle distance.
 
     ``trips`` is the number of pickups that joined a centre in the last iteration. Pickups are first reduced
     to distinct points with weights; an iteration reads only those and returns only the four centres.
     """
-    points = store(trips.groupBy(*PICKUP).agg(trip_count()), "pickup-points")
     centres = {number: box.quadrant(number).centre for number in ZONES}
     sizes: dict[int, int] = {}
-    for _ in range(iterations):
-        distances = F.array(*(haversine(PICKUP, centres[number]) for number in ZONES))
-        members = (
-            points.frame.withColumn("distances", distances)
-            .groupBy(F.expr("array_position(distances, array_min(distances)) AS zone"))
-            .agg(F.sum("trips").alias("trips"), *(F.expr(f"sum({c} * trips) / sum(trips) AS {c}") for c in PICKUP))
-            .collect()
-        )
-        centres.update({row.zone: Point(row.pickup_longitude, row.pickup_latitude) for row in members})
-        sizes = {row.zone: row.trips for row in members}
-    points.discard()
+    with Scratch() as scratch:
+        points = scratch.store(trips.groupBy(*PICKUP).agg(trip_count()), "pickup-points").frame
+        for _ in range(iterations):
+            clusters = _clusters(points, centres).collect()
+            centres.update({row.zone: Point(row.pickup_longitude, row.pickup_latitude) for row in clusters})
+            sizes = {row.zone: row.trips for row in clusters}
     fitted = [
         F.struct(F.lit(number), *map(F.lit, centres[number]), F.lit(sizes.get(number, 0)).cast("bigint"))
         for number in ZONES
@@ -80,30 +83,34 @@ def hot_pickup_spots(trips: DataFrame, min_share: float = 0.0005) -> DataFrame:
     return spots.withColumn("total_trips", total).where(f"pickups >= {min_share!r}BD * total_trips")
 
 
+def _with_runs(spots: DataFrame) -> DataFrame:
+    """Add each spot's id as ``spot``, and as ``node`` that of the first spot in its unbroken north-south run."""
+    column = Window.partitionBy("spot_x").orderBy("spot_y")
+    starts_run = ~F.lag("spot_y").over(column).eqNullSafe(F.col("spot_y") - 1)
+    return (
+        spots.withColumn("spot", cell_id("spot_x", "spot_y"))
+        .withColumn("node", F.when(starts_run, F.col("spot")))
+        .withColumn("node", F.max("node").over(column))
+    )
+
+
 def hotspot_regions(trips: DataFrame) -> DataFrame:
     """Join busy spots that touch at a side or a corner into regions, each named after its first spot.
 
-    A spot is busy if it has at least the mean number of pickups of the spots that have any.
+    A spot is busy if it has at least the mean number of pickups of the spots that have any. The graph that is
+    searched has a node per run of busy spots, which makes it much smaller than one with a node per spot.
     """
-    spots = store(_pickups_per_spot(trips), "spots", pickups=F.sum("pickups"))
-    # An unbroken north-south run of busy spots is one node, which leaves a much smaller graph.
-    column = Window.partitionBy("spot_x").orderBy("spot_y")
-    starts_run = ~F.lag("spot_y").over(column).eqNullSafe(F.col("spot_y") - 1)
-    busy = store(
-        spots.frame.where(f"pickups * {spots.rows}L >= {spots.measured['pickups'] or 0}")
-        .withColumn("spot", cell_id("spot_x", "spot_y"))
-        .withColumn("run_start", F.when(starts_run, F.col("spot")))
-        .select("spot_x", "spot_y", "pickups", "spot", F.max("run_start").over(column).alias("node")),
-        "busy-spots",
-    )
-    to_the_east = F.array(*(cell_id("spot_x + 1", f"spot_y + {shift}") for shift in (-1, 0, 1)))
-    touching = busy.frame.select(F.col("node").alias("source"), F.explode(to_the_east).alias("spot")).join(
-        busy.for_join().selectExpr("spot", "node AS target"), "spot"
-    )
-    members = store(connected_components(busy.frame, touching), "region-spots").frame
+    with Scratch() as scratch:
+        spots = scratch.store(_pickups_per_spot(trips), "spots", pickups=F.sum("pickups"))
+        is_busy = f"pickups * {spots.size.rows}L >= {spots.measured['pickups'] or 0}"
+        busy = scratch.store(_with_runs(spots.frame.where(is_busy)), "busy-spots")
+        to_the_east = F.array(*(cell_id("spot_x + 1", f"spot_y + {shift}") for shift in (-1, 0, 1)))
+        neighbours = busy.frame.select(F.col("node").alias("source"), F.explode(to_the_east).alias("spot"))
+        touching = neighbours.join(busy.for_join().selectExpr("spot", "node AS target"), "spot")
+        members = connected_components(busy.frame, touching)
     regions = members.groupBy("component").agg(
         F.min("spot").alias("first_spot"), F.count("*").alias("region_spots"), F.sum("pickups").alias("region_pickups")
     )
-    return members.join(for_join(regions, busy.rows), "component").select(
+    return members.join(for_join(regions, busy.size), "component").select(
         "spot_x", "spot_y", "pickups", *cell_from_id("first_spot", "region"), "region_spots", "region_pickups"
     )

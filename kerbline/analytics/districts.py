@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from kerbline.functions.geo import CELLS_PER_DEGREE, CITY, ZONES, BoundingBox, Point, route, zone
 from kerbline.functions.measures import trip_count
-from kerbline.operators.joins import for_join
-from kerbline.storage.workspace import store
+from kerbline.operators.joins import Size, for_join
+from kerbline.storage.workspace import Scratch, store
 
 # A cell leaves its home only on the evidence of more trips than this, which keeps the thin outskirts in one piece.
 _HOME_ADVANTAGE = 3
@@ -26,32 +26,39 @@ _ALL_ENDS = " + ".join(f"with_{district}" for district in ZONES)
 
 
 @dataclass(frozen=True)
-class _Map:
-    """One division of the city into districts.
-
-    ``ends`` has every route once from each of its ends. ``cells`` has each cell's ``district``, its ``home`` and
-    its trips with every district (``with_1`` to ``with_4``). ``flows`` has the sixteen totals between districts.
-    """
+class _City:
+    """The trips that every division is measured against. ``ends`` has each route once from each of its ends."""
 
     ends: DataFrame
-    cells: DataFrame
-    cell_count: int
-    flows: Counter[tuple[int, int]]
+    cells_size: Size
+    scratch: Scratch
 
-    @classmethod
-    def measure(cls, ends: DataFrame, division: DataFrame, cell_count: int) -> "_Map":
-        own = for_join(division.select(*_CELL, "district", "home"), cell_count)
+    def measure(self, division: DataFrame) -> "_Map":
+        own = for_join(division.select(*_CELL, "district", "home"), self.cells_size)
         cells = (
-            ends.join(own.toDF("other_x", "other_y", "other_district", "other_home"), ["other_x", "other_y"])
+            self.ends.join(own.toDF("other_x", "other_y", "other_district", "other_home"), ["other_x", "other_y"])
             .groupBy(*_CELL)
             .agg(*(F.expr(f"sum(if(other_district = {d}, trips, 0)) AS with_{d}") for d in ZONES))
             .join(own, _CELL)
         )
         pairs = {f"from_{a}_to_{b}": (a, b) for a in ZONES for b in ZONES}
         totals = {name: F.expr(f"sum(if(district = {a}, with_{b}, 0))") for name, (a, b) in pairs.items()}
-        stored = store(cells, "districts", **totals)
+        stored = self.scratch.store(cells, "districts", **totals)
         flows = Counter({pairs[name]: total for name, total in stored.measured.items() if total})
-        return cls(ends, stored.frame, cell_count, flows)
+        return _Map(self, stored.frame, flows)
+
+
+@dataclass(frozen=True)
+class _Map:
+    """One division of the city into districts.
+
+    ``cells`` has each cell's ``district``, its ``home`` and its trips with every district (``with_1`` to
+    ``with_4``). ``flows`` has the sixteen totals between districts.
+    """
+
+    city: _City
+    cells: DataFrame
+    flows: Counter[tuple[int, int]]
 
     @property
     def shares(self) -> dict[int, float]:
@@ -80,7 +87,7 @@ class _Map:
             .where(F.isnotnull("home"))
             .withColumn("district", F.expr(f"array_max(array({votes})).d"))
         )
-        return _Map.measure(self.ends, division, self.cell_count)
+        return self.city.measure(division)
 
     def settled(self) -> "_Map":
         """Move cells for as long as that raises the modularity noticeably."""
@@ -98,7 +105,7 @@ class _Map:
             combinations(shares, 2),
             key=lambda pair: self.flows[pair] / self.flows.total() - shares[pair[0]] * shares[pair[1]],
         )
-        return _Map.measure(self.ends, self.cells.replace(gone, kept, ["district", "home"]), self.cell_count)
+        return self.city.measure(self.cells.replace(gone, kept, ["district", "home"]))
 
 
 def flow_districts(trips: DataFrame, min_inside_share: float = 0.6, box: BoundingBox = CITY) -> DataFrame:
@@ -109,18 +116,17 @@ def flow_districts(trips: DataFrame, min_inside_share: float = 0.6, box: Boundin
     """
     if not 0 <= min_inside_share <= 1:
         raise ValueError("min_inside_share must lie between 0 and 1")
-    routes = store(trips.groupBy(*route()).agg(trip_count()), "routes").frame
-    ends = routes.selectExpr(
-        "stack(2, from_x, from_y, to_x, to_y, to_x, to_y, from_x, from_y) AS (cell_x, cell_y, other_x, other_y)",
-        "trips",
-    )
-    cells = ends.select(*_CELL).distinct()
+    both_ways = "stack(2, from_x, from_y, to_x, to_y, to_x, to_y, from_x, from_y) AS (cell_x, cell_y, other_x, other_y)"
     home = zone(Point(*(f"({axis} + 0.5D) / {CELLS_PER_DEGREE}" for axis in _CELL)), box.centre)
-    best = _Map.measure(ends, cells.withColumns({"district": home, "home": home}), cells.count()).settled()
-    while best.inside_share < min_inside_share:
-        best = best.united().settled()
+    with Scratch() as scratch:
+        ends = scratch.store(trips.groupBy(*route()).agg(trip_count()), "routes").frame.selectExpr(both_ways, "trips")
+        zones = ends.select(*_CELL).distinct().withColumns({"district": home, "home": home})
+        best = _City(ends, Size.of(zones), scratch).measure(zones).settled()
+        while best.inside_share < min_inside_share:
+            best = best.united().settled()
+        cells = store(best.cells, "districts").frame
 
     inside_ends = " + ".join(f"if(district = {d}, with_{d}, 0)" for d in ZONES)
-    return best.cells.selectExpr(
+    return cells.selectExpr(
         *_CELL, "district", f"{_ALL_ENDS} AS trip_ends", f"({inside_ends}) / ({_ALL_ENDS}) AS inside_share"
     )

@@ -11,7 +11,6 @@ from kerbline.functions.geo import CITY, PICKUP, POSITION, BoundingBox, zone
 from kerbline.functions.measures import metres, trip_count
 from kerbline.operators.joins import join_spread
 from kerbline.operators.proximity import nearest_within, totals_within
-from kerbline.storage.workspace import store
 
 _QUESTION = ("pickup_hour", *POSITION)
 
@@ -21,11 +20,6 @@ def _pickups(trips: DataFrame) -> DataFrame:
     return timed.withColumnsRenamed(dict(zip(("hour", *PICKUP), _QUESTION)))
 
 
-def _hand_out(answers: DataFrame, lookups: DataFrame, how: str) -> DataFrame:
-    stored = store(answers, "answers")
-    return join_spread(lookups, stored.frame, stored.rows, _QUESTION, "lookup_id", how)
-
-
 def zone_counts(trips: DataFrame, lookups: DataFrame, box: BoundingBox = CITY) -> DataFrame:
     """For each lookup, its point's zone and the trips that start in that zone during its hour."""
     counts = trips.groupBy(F.col("pickup_zone").alias("zone"), F.col("hour").alias("pickup_hour")).agg(trip_count())
@@ -42,7 +36,7 @@ def radius_counts(trips: DataFrame, lookups: DataFrame, radius_metres: int = 200
     pickups = _pickups(trips).select(*_QUESTION, F.lit(1).alias("trips"), metres().alias("driven"))
     questions = lookups.select(*_QUESTION).distinct()
     answers = totals_within(questions, pickups, "pickup_hour", ["trips", "driven"], radius_metres, box)
-    return _hand_out(answers, lookups, "left").selectExpr(
+    return join_spread(lookups, answers.frame, answers.size, _QUESTION, "lookup_id", "left").selectExpr(
         "lookup_id", "coalesce(trips, 0) AS trips", "driven / trips / 1000 AS avg_km"
     )
 
@@ -55,6 +49,6 @@ def nearest_pickups(
     questions = lookups.select(*_QUESTION).distinct()
     tie_break = [F.desc("pickup_datetime"), F.asc_nulls_last("id")]
     answers = nearest_within(questions, pickups, "pickup_hour", count, tie_break, radius_metres, box)
-    return _hand_out(answers, lookups, "inner").selectExpr(
+    return join_spread(lookups, answers.frame, answers.size, _QUESTION, "lookup_id").selectExpr(
         "lookup_id", "place", "id", "pickup_datetime", "metres / 1000 AS km_away"
     )

@@ -2,6 +2,7 @@
 
 import argparse
 from collections.abc import Callable, Sequence
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,8 +11,8 @@ from kerbline.analytics.menu import DAY_VENDOR_HOUR, EVENING_RUSH_HOUR
 from kerbline.analytics.sql_reports import query_trips
 from kerbline.functions.geo import CITY, MIDTOWN, BoundingBox, Point
 from kerbline.jobs.daily_summary import ZoneDaySummary
-from kerbline.jobs.ingest import load_trip_files
-from kerbline.jobs.menu_report import ALL_QUESTIONS, write_menu_report
+from kerbline.jobs.ingest import load_trip_files, read_loaded
+from kerbline.jobs.menu_report import ALL_QUESTIONS, write_answers, write_menu_report
 from kerbline.jobs.validation import validate_trips
 from kerbline.jobs.word_count import write_word_counts
 from kerbline.plans.catalog import named_queries
@@ -19,11 +20,10 @@ from kerbline.plans.inputs import raw_trips
 from kerbline.session import build_session
 from kerbline.sources.feed import folder_lines, socket_lines
 from kerbline.sources.tables import stream_table
-from kerbline.sources.trip_files import read_trip_files
-from kerbline.storage.workspace import new_folder
+from kerbline.sources.trip_files import read_inferred, read_trip_files
 from kerbline.streaming import counts, trips
 from kerbline.streaming.live_demand import live_demand
-from kerbline.streaming.sinks import StreamJob, print_to_console, wait_and_stop
+from kerbline.streaming.sinks import StreamJob, wait_and_stop
 from kerbline.streaming.spells import pickup_spells
 from kerbline.streaming.upserts import upsert_trips
 
@@ -68,7 +68,14 @@ def _lines(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    return write_menu_report(spark, args.source, args.output, args.questions, Point(*args.point), args.hour, _box(args))
+    request = (args.output, args.questions, Point(*args.point), args.hour, _box(args))
+    if args.loaded or args.dates:
+        return write_answers(read_loaded(spark, args.source, *args.dates), *request)
+    return write_menu_report(spark, args.source, *request)
+
+
+def _peek(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return read_inferred(spark, args.source)
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -104,8 +111,7 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
-    running = counts.count_lines(_lines(spark, args), args.by).orderBy(*args.by)
-    wait_and_stop(print_to_console(running, "complete", new_folder(spark, "console"), args.every), args.seconds)
+    wait_and_stop(counts.watch_counts(_lines(spark, args), args.by, args.every), args.seconds)
 
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -159,6 +165,12 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("--questions", nargs="+", type=int, default=ALL_QUESTIONS, help="numbers from 1 to 8")
     report.add_argument("--point", nargs=2, type=float, default=MIDTOWN, metavar=("LON", "LAT"), help="for question 5")
     report.add_argument("--hour", type=int, default=EVENING_RUSH_HOUR, help="for question 5")
+    report.add_argument("--loaded", action="store_true", help="the source is a table that ingest wrote")
+    report.add_argument(
+        "--dates", nargs=2, type=date.fromisoformat, default=(), metavar=("FIRST", "LAST"), help="part of such a table"
+    )
+    peek = command("peek", _peek, "show CSV files of unknown layout with their inferred schema")
+    peek.add_argument("source", help="a CSV file or a folder of them")
     command("ingest", _ingest, "load new CSV files into a table laid out by pickup date", folders, batches)
     command("validate", _validate, "split the trips of CSV files into accepted and quarantined", folders, box)
     summarise = command("summarise", _summarise, "merge CSV files into the summary per day and zone", folders, box)
@@ -200,7 +212,7 @@ def run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Carry out a parsed command and print the start of its result."""
     result = args.run(spark, args)
     if result is not None:
-        if args.schema:
+        if args.schema or args.command == "peek":
             result.printSchema()
         result.show(args.rows, truncate=40)
 

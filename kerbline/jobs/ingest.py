@@ -1,9 +1,13 @@
 """Load delivered CSV files into a Parquet table that is laid out by pickup date."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
 
 from kerbline.functions.measures import trip_count
+from kerbline.schema import TRIP_COLUMNS, TRIP_SCHEMA
 from kerbline.sources.trip_files import stream_trip_files
 from kerbline.storage.files import Folder
 from kerbline.streaming.sinks import append_to
@@ -33,6 +37,16 @@ def load_trip_files(spark: SparkSession, source: str, target: str, files_per_bat
     return append_to(trips.hint("rebalance", "pickup_date"), target, partition_by=["pickup_date"]).run()
 
 
+def read_loaded(spark: SparkSession, target: str, first: date | None = None, last: date | None = None) -> DataFrame:
+    """The raw trips of a loaded table. With a ``first`` or ``last`` pickup date, other dates' files stay unread."""
+    table = spark.read.schema(StructType([*TRIP_SCHEMA, StructField("pickup_date", DateType())])).parquet(target)
+    if first is not None:
+        table = table.where(F.col("pickup_date") >= first)
+    if last is not None:
+        table = table.where(F.col("pickup_date") <= last)
+    return table.select(*TRIP_COLUMNS)
+
+
 def loaded_per_file(table: DataFrame) -> DataFrame:
     """What each file added to each date of the loaded table, for checking against the sender's totals."""
     return table.groupBy("file_name", "pickup_date").agg(trip_count(), F.sum("trip_duration").alias("total_duration"))

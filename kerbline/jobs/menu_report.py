@@ -1,4 +1,4 @@
-"""The standard report from end to end: CSV files in, one folder per answer out."""
+"""The standard report from end to end: raw trips in, one folder per answer out."""
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
@@ -13,7 +13,7 @@ from kerbline.analytics import menu
 from kerbline.functions.geo import CITY, MIDTOWN, BoundingBox, Point
 from kerbline.operators.cleaning import prepare
 from kerbline.sources.trip_files import read_trip_files
-from kerbline.storage.workspace import store
+from kerbline.storage.workspace import Scratch
 
 ALL_QUESTIONS = range(1, 9)
 _CONCURRENT_WRITES = 4
@@ -57,31 +57,41 @@ def _write(trips: DataFrame, output: str, answer: _Answer) -> DataFrame:
     )
 
 
-def write_menu_report(
-    spark: SparkSession,
-    source: str,
+def write_answers(
+    raw_trips: DataFrame,
     output: str,
     questions: Iterable[int] = ALL_QUESTIONS,
     point: Point = MIDTOWN,
     hour: int = menu.EVENING_RUSH_HOUR,
     box: BoundingBox = CITY,
 ) -> DataFrame:
-    """Answer the chosen ``questions`` from the CSV files in ``source``; unknown numbers are ignored.
+    """Clean the trips and answer the chosen ``questions``; unknown numbers are ignored.
 
     Each answer goes to the new folder ``<output>/<answer>``. ``point`` and ``hour`` are what question 5 asks
     about. The result is a receipt with each answer's ``row_count`` and the ``total`` of its main column.
-
-    The files are parsed and cleaned once, into Parquet, from which every answer reads only its own columns.
     """
-    wanted = set(questions)
+    spark, wanted = raw_trips.sparkSession, set(questions)
     chosen = [answer for answer in _answers(point, hour, box) if answer.menu_no in wanted]
     if not chosen:
-        return spark.sql("SELECT 0 AS menu_no, '' AS answer, 0L AS row_count, 0D AS total").limit(0)
-    trips = store(prepare(read_trip_files(spark, source), box), "prepared-trips")
+        return spark.sql("SELECT 0 AS menu_no, '' AS answer, 0L AS row_count, 0D AS total WHERE false")
+    trips = prepare(raw_trips, box)
     in_session = inheritable_thread_target(spark)
-    try:
-        with ThreadPoolExecutor(_CONCURRENT_WRITES) as pool:
-            writes = [pool.submit(in_session(_write), trips.frame, output, answer) for answer in chosen]
-    finally:
-        trips.discard()
+    with Scratch() as scratch, ThreadPoolExecutor(_CONCURRENT_WRITES) as pool:
+        if len(chosen) > 1:
+            # Parse and clean once, into Parquet, from which every answer reads only its own columns.
+            trips = scratch.store(trips, "prepared-trips").frame
+        writes = [pool.submit(in_session(_write), trips, output, answer) for answer in chosen]
     return reduce(DataFrame.union, (write.result() for write in writes))
+
+
+def write_menu_report(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    questions: Iterable[int] = ALL_QUESTIONS,
+    point: Point = MIDTOWN,
+    hour: int = menu.EVENING_RUSH_HOUR,
+    box: BoundingBox = CITY,
+) -> DataFrame:
+    """Run :func:`write_answers` on the headed CSV files in the folder ``source``."""
+    return write_answers(read_trip_files(spark, source), output, questions, point, hour, box)

@@ -53,5 +53,5 @@ def predict(trips: DataFrame, model: DataFrame) -> DataFrame:
             chance: F.expr(f"coalesce(({count} + {prior_trips} * {chance}) / ({seen} + {prior_trips}), {chance})")
             for chance, count in zip(CHANCES, _COUNTS)
         }
-        scored = scored.join(for_join(level, counts.rows), list(keys), "left").withColumns(corrected).drop(*_COUNTS)
+        scored = scored.join(for_join(level, counts.size), list(keys), "left").withColumns(corrected).drop(*_COUNTS)
     return scored.select(*trips.columns, *CHANCES)

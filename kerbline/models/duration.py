@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from kerbline.functions.clock import on_weekend
 from kerbline.functions.geo import CITY, DROPOFF, PICKUP, BoundingBox, Point
 from kerbline.functions.measures import LONGEST_PLAUSIBLE_SECONDS, has_plausible_duration, trip_count
-from kerbline.storage.workspace import store
+from kerbline.storage.workspace import Scratch
 
 _CATEGORIES = ["time_slot", "pickup_area", "dropoff_area"]
 _AREAS_ACROSS = 12
@@ -60,16 +60,16 @@ def train(trips: DataFrame, path: str, box: BoundingBox = CITY) -> None:
         .drop("step")
     )
     rule_of_thumb = trips.sparkSession.sql(f"SELECT 0, 0, 0, ln(km), ln(seconds), 1 FROM {_RULE_OF_THUMB}")
-    examples = store(alike.union(rule_of_thumb), "duration-examples", trips=F.sum("trips"))
     encoded = [f"{name}_flags" for name in _CATEGORIES]
-    penalty = _PRIOR_TRIPS / examples.measured["trips"]
-    stages = [
-        OneHotEncoder(inputCols=_CATEGORIES, outputCols=encoded, handleInvalid="keep"),
-        VectorAssembler(inputCols=["log_km", *_bends(), *encoded], outputCol="features"),
-        LinearRegression(weightCol="trips", solver="normal", regParam=penalty, standardization=False),
-    ]
-    Pipeline(stages=stages).fit(examples.frame.withColumns(_bends())).save(path)
-    examples.discard()
+    with Scratch() as scratch:
+        examples = scratch.store(alike.union(rule_of_thumb), "duration-examples", trips=F.sum("trips"))
+        penalty = _PRIOR_TRIPS / examples.measured["trips"]
+        stages = [
+            OneHotEncoder(inputCols=_CATEGORIES, outputCols=encoded, handleInvalid="keep"),
+            VectorAssembler(inputCols=["log_km", *_bends(), *encoded], outputCol="features"),
+            LinearRegression(weightCol="trips", solver="normal", regParam=penalty, standardization=False),
+        ]
+        Pipeline(stages=stages).fit(examples.frame.withColumns(_bends())).save(path)
 
 
 def predict(trips: DataFrame, path: str, box: BoundingBox = CITY) -> DataFrame:

@@ -64,7 +64,7 @@ def score(trips: DataFrame, profile: DataFrame) -> DataFrame:
     for name, trait in traits.items():
         known = model.frame.where(F.col("trait") == name).select("peers", "bin", F.col("rarity").alias(f"_{name}"))
         same_bin = (trait.peers == F.col("peers")) & (F.xxhash64(trait.value) == F.col("bin"))
-        scored = scored.join(for_join(known, model.rows), same_bin, "left").drop("peers", "bin")
+        scored = scored.join(for_join(known, model.size), same_bin, "left").drop("peers", "bin")
 
     def oddest_trait(aspect: str) -> Column:
         rarities = (F.coalesce(f"_{name}", never_seen) for name, trait in traits.items() if trait.aspect == aspect)

@@ -7,105 +7,101 @@ few steps. That keeps plans short and limits what a lost executor can cost to th
 from collections.abc import Callable
 from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from kerbline.operators.joins import fits_broadcast, for_join
-from kerbline.storage.workspace import Stored, store
+from kerbline.operators.joins import Size, for_join
+from kerbline.storage.workspace import Scratch, Stored, store
 
 _STEPS_PER_WRITE = 7
 _HOPS_PER_CONTRACTION = 4
 
-# The extra node through which random jumps pass. No real node may have this id.
-_HUB = -(2**63) + 1
+# The id of the extra node through which random jumps pass, as SQL. No real node may have it.
+_HUB = f"{-(2**63) + 1}L"
 
 
-def _follow(links: Stored, state: DataFrame, nodes: int) -> DataFrame:
+def _follow(links: Stored, state: DataFrame, state_size: Size) -> DataFrame:
     """Each link with the state of its source. The links are shuffled only if both they and the nodes are many."""
     sources = state.withColumnRenamed("node", "source")
-    if fits_broadcast(links.rows):
+    if links.size.fits_broadcast:
         return sources.join(links.for_join(), "source")
-    return links.frame.join(for_join(sources, nodes), "source")
+    return links.frame.join(for_join(sources, state_size), "source")
 
 
-def _settle(state: DataFrame, step: Callable[[DataFrame], DataFrame], label: str, settled: Column) -> DataFrame:
+def _by_target(followed: DataFrame) -> GroupedData:
+    return followed.groupBy(F.col("target").alias("node"))
+
+
+def _settle(scratch: Scratch, state: DataFrame, step: Callable[[DataFrame], DataFrame], settled: Column) -> DataFrame:
     """Apply ``step`` until the aggregate ``settled`` is true of the state."""
-    previous = None
     while True:
         for _ in range(_STEPS_PER_WRITE):
             state = step(state)
-        latest = store(state, label, settled=settled)
-        if previous:
-            previous.discard()
+        latest = scratch.store(state, "graph-state", settled=settled)
+        state = latest.frame
         if latest.measured["settled"]:
-            return latest.frame
-        state, previous = latest.frame, latest
+            return state
 
 
-def stationary_scores(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
-    """PageRank: each ``node`` with its long-run probability ``score``, within ``tolerance`` of its true value.
-
-    A walker follows a link, chosen by ``weight``, with probability ``damping``; otherwise, and always from a
-    node without links, it jumps to any node. Two rewrites make a step one join and the steps few. Jumps pass
-    through an extra hub node, which saves a global sum per step. Self-links, the slowest part to converge, are
-    taken out: the steps count how often a node is entered, and that is multiplied by the length of a stay.
-    """
-    if not (0 < damping < 1 and 0 < tolerance < 1):
-        raise ValueError("damping and tolerance must lie strictly between 0 and 1")
-    weighted = store(links, "links").frame
-    nodes = store(
-        weighted.selectExpr("stack(2, source, weight, if(source = target, weight, 0), target, 0 * weight, 0 * weight)")
-        .toDF("node", "outgoing", "looping")
+def _stays(links: DataFrame, damping: float) -> DataFrame:
+    """Each ``node`` with its ``outgoing`` weight, and the mean number of turns that self-links make a ``stay`` last."""
+    ends = "stack(2, source, weight, if(source = target, weight, 0), target, 0D, 0D) AS (node, outgoing, looping)"
+    return (
+        links.selectExpr(ends)
         .groupBy("node")
         .agg(F.sum("outgoing").alias("outgoing"), F.sum("looping").alias("looping"))
-        .selectExpr("node", "outgoing", f"1 / (1 - {damping}D * coalesce(try_divide(looping, outgoing), 0)) AS stay"),
-        "nodes",
-    )
-    if nodes.rows == 0:
-        return nodes.frame.select("node", F.col("stay").alias("score"))
-
-    hub = f"{_HUB}L"
-    followed = _follow_chances(weighted, nodes, damping)
-    # A link of chance 0 from each node to itself carries its last value along, to measure the change.
-    jumps = nodes.frame.selectExpr(
-        f"stack(3, node, {hub}, if(outgoing > 0, (1 - {damping}D) * stay, 1D),"
-        f" {hub}, node, {damping / nodes.rows}D, node, node, 0D)"
+        .selectExpr("node", "outgoing", f"1 / (1 - {damping}D * coalesce(try_divide(looping, outgoing), 0)) AS stay")
     )
-    waiting = links.sparkSession.sql(f"SELECT {hub}, {hub}, 1 - {damping}D")
-    chances = store(followed.union(jumps).union(waiting), "chances")
-
-    def step(state: DataFrame) -> DataFrame:
-        return (
-            _follow(chances, state, nodes.rows)
-            .groupBy(F.col("target").alias("node"))
-            .agg(
-                F.expr("sum(entries * chance) AS entries"),
-                F.expr("sum(entries) FILTER (WHERE source = target) AS before"),
-            )
-        )
-
-    # If no value moved by more than a fraction f of a node's inflow from the hub, then every value is within f
-    # of the fixed point for that inflow, and within 2f / (1 - f) once the scores are scaled to sum to 1.
-    allowed = tolerance / (2 + tolerance) * damping / nodes.rows
-    settled = F.expr(
-        f"max(if(node = {hub}, 0, abs(entries - before))) <= {allowed}D * max(if(node = {hub}, before, 0))"
-    )
-    start = chances.frame.where(f"source = {hub}").selectExpr("target AS node", "chance AS entries")
-    time_spent = (
-        _settle(start, step, "entries", settled)
-        .join(nodes.for_join(), "node")
-        .selectExpr("node", "entries * stay AS time")
-    )
-    return time_spent.select("node", (F.col("time") / time_spent.agg(F.sum("time")).scalar()).alias("score"))
 
 
-def _follow_chances(links: DataFrame, nodes: Stored, damping: float) -> DataFrame:
-    """For each link to another node, the chance that a walker leaves its source by it."""
-    return (
+def _chances(links: DataFrame, nodes: Stored, damping: float) -> DataFrame:
+    """Every way to leave a node or the hub, with its ``chance``."""
+    by_link = (
         links.where("source != target")
         .join(nodes.for_join().withColumnRenamed("node", "source"), "source")
         .selectExpr("source", "target", f"{damping}D * weight / outgoing * stay AS chance")
     )
+    to_hub = f"node, {_HUB}, if(outgoing > 0, (1 - {damping}D) * stay, 1D)"
+    from_hub = f"{_HUB}, node, {damping / nodes.size.rows}D"
+    # A way of chance 0 from each node to itself carries its last value along, to measure the change.
+    by_jump = nodes.frame.selectExpr(f"stack(3, {to_hub}, {from_hub}, node, node, 0D)")
+    # Waiting in the hub keeps the walk from swinging between it and the nodes.
+    waiting = links.sparkSession.sql(f"SELECT {_HUB}, {_HUB}, 1 - {damping}D")
+    return by_link.union(by_jump).union(waiting)
+
+
+def stationary_scores(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
+    """PageRank: each ``node`` with its long-run probability ``score``, within ``tolerance`` of its true value.
+
+    A walker follows a link, chosen by its positive ``weight``, with probability ``damping``; otherwise, and always
+    from a node without links, it jumps to any node. Two rewrites make a step one join and the steps few. Jumps
+    pass through an extra hub node, which saves a global sum per step. Self-links, the slowest part to converge,
+    are taken out: the steps count how often a node is entered, and that is multiplied by the length of a stay.
+    """
+    if not (0 < damping < 1 and 1e-9 <= tolerance < 1):
+        raise ValueError("damping must lie between 0 and 1, and tolerance between 1e-9 and 1")
+    with Scratch() as scratch:
+        weighted = scratch.store(links.select("source", "target", F.col("weight").cast("double")), "links").frame
+        nodes = scratch.store(_stays(weighted, damping), "nodes")
+        if nodes.size.rows == 0:
+            return links.selectExpr("source AS node", "0D AS score").where("false")
+        chances = scratch.store(_chances(weighted, nodes, damping), "chances")
+
+        def step(state: DataFrame) -> DataFrame:
+            return _by_target(_follow(chances, state, nodes.size)).agg(
+                F.expr("sum(entries * chance) AS entries"),
+                F.expr("sum(entries) FILTER (WHERE source = target) AS before"),
+            )
+
+        # If no value moved by more than a fraction f of a node's inflow from the hub, then every value is within f
+        # of the fixed point for that inflow, and within 2f / (1 - f) once the scores are scaled to sum to 1.
+        inflow = f"{damping / nodes.size.rows}D * max(if(node = {_HUB}, before, 0))"
+        largest_move = f"max(if(node = {_HUB}, 0, abs(entries - before)))"
+        settled = F.expr(f"{largest_move} <= {tolerance / (2 + tolerance)}D * {inflow}")
+        start = chances.frame.where(f"source = {_HUB}").selectExpr("target AS node", "chance AS entries")
+        entered = _settle(scratch, start, step, settled).join(nodes.for_join(), "node")
+        turns = store(entered.selectExpr("node", "entries * stay AS turns"), "scores", total=F.sum("turns"))
+    return turns.frame.select("node", (F.col("turns") / turns.measured["total"]).alias("score"))
 
 
 def shortest_paths(links: DataFrame, starts: DataFrame) -> DataFrame:
@@ -113,30 +109,29 @@ def shortest_paths(links: DataFrame, starts: DataFrame) -> DataFrame:
 
     Costs are whole numbers and not negative. A step extends only the paths that the step before improved.
     """
-    costs = store(links.select("source", "target", F.col("cost").cast("bigint")), "links", cheapest=F.min("cost"))
-    if (costs.measured["cheapest"] or 0) < 0:
-        raise ValueError("link costs must not be negative")
-    nodes = costs.frame.select(F.col("target").alias("node")).union(starts.select("node")).distinct()
-    # A free link from each node to itself carries its best path so far into the next step.
-    moves = store(
-        costs.frame.selectExpr("source", "target", "cost AS price", "1 AS leg").union(
-            nodes.selectExpr("node", "node", "0L", "0")
-        ),
-        "moves",
-        nodes=F.count_if(F.col("leg") == 0),
-    )
+    # A free move from each node to itself carries its best path so far into the next step.
+    ways = "stack(2, source, target, bigint(cost), 1, target, target, 0L, 0) AS (source, target, price, leg)"
+    all_moves = links.selectExpr(ways).union(starts.selectExpr("node", "node", "0L", "0")).distinct()
+    with Scratch() as scratch:
+        moves = scratch.store(all_moves, "moves", nodes=F.count_if(F.col("leg") == 0), cheapest=F.min("price"))
+        if (moves.measured["cheapest"] or 0) < 0:
+            raise ValueError("link costs must not be negative")
+
+        def step(state: DataFrame) -> DataFrame:
+            return (
+                _by_target(_follow(moves, state, Size(moves.measured["nodes"])).where("improved OR leg = 0"))
+                .agg(F.expr("min(struct(cost + price AS cost, legs + leg AS legs, leg))").alias("best"))
+                .selectExpr("node", "best.cost", "best.legs", "best.leg > 0 AS improved")
+            )
+
+        start = starts.selectExpr("node", "0L AS cost", "0 AS legs", "true AS improved")
+        return store(_settle(scratch, start, step, F.count_if("improved") == 0).drop("improved"), "paths").frame
 
-    def step(state: DataFrame) -> DataFrame:
-        return (
-            _follow(moves, state, moves.measured["nodes"])
-            .where("improved OR leg = 0")
-            .groupBy(F.col("target").alias("node"))
-            .agg(F.expr("min(struct(cost + price AS cost, legs + leg AS legs, leg))").alias("best"))
-            .selectExpr("node", "best.cost", "best.legs", "best.leg > 0 AS improved")
-        )
 
-    start = starts.selectExpr("node", "0L AS cost", "0 AS legs", "true AS improved")
-    return _settle(start, step, "paths", F.count_if("improved") == 0).drop("improved")
+def _neighbourhoods(links: DataFrame) -> DataFrame:
+    """The links between different nodes, both ways, and one from each such node to itself."""
+    ways = "stack(4, source, target, target, source, source, source, target, target) AS (source, target)"
+    return links.where("source != target").selectExpr(ways).distinct()
 
 
 def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
@@ -146,31 +141,25 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     hops that comes first in a freshly hashed order. Each pass is expected to remove a constant share of the
     nodes, so even a long chain takes only logarithmically many passes.
     """
-
-    def neighbourhoods(pairs: DataFrame) -> Stored:
-        """The links between different nodes, both ways, and one from each such node to itself."""
-        ways = "stack(4, source, target, target, source, source, source, target, target) AS (source, target)"
-        return store(pairs.where("source != target").selectExpr(ways).distinct(), "links")
-
     labelled = nodes.withColumn("component", F.col("node"))
-    remaining = neighbourhoods(links)
     seeds = count()
-    while remaining.rows:
-        first = F.expr(f"min_by(leader, xxhash64({next(seeds)}, leader)) AS leader")
-        choices = remaining.frame.where("source = target").selectExpr("source AS node", "source AS leader")
-        for _ in range(_HOPS_PER_CONTRACTION):
-            choices = _follow(remaining, choices, remaining.rows).groupBy(F.col("target").alias("node")).agg(first)
-        leaders = store(choices, "leaders").for_join()
-        labelled = (
-            labelled.join(leaders.toDF("component", "leader"), "component", "left")
-            .withColumn("component", F.coalesce("leader", "component"))
-            .drop("leader")
-        )
-        contracted = (
-            remaining.frame.join(leaders.toDF("source", "new_source"), "source")
-            .join(leaders.toDF("target", "new_target"), "target")
-            .selectExpr("new_source AS source", "new_target AS target")
-        )
-        spent, remaining = remaining, neighbourhoods(contracted)
-        spent.discard()
-    return labelled.select(*nodes.columns, "component")
+    with Scratch() as scratch:
+        remaining = scratch.store(_neighbourhoods(links), "links")
+        while remaining.size.rows:
+            first = F.expr(f"min_by(leader, xxhash64({next(seeds)}, leader)) AS leader")
+            choices = remaining.frame.where("source = target").selectExpr("source AS node", "source AS leader")
+            for _ in range(_HOPS_PER_CONTRACTION):
+                choices = _by_target(_follow(remaining, choices, remaining.size)).agg(first)
+            leaders = scratch.store(choices, "leaders").for_join()
+            labelled = (
+                labelled.join(leaders.toDF("component", "leader"), "component", "left")
+                .withColumn("component", F.coalesce("leader", "component"))
+                .drop("leader")
+            )
+            contracted = (
+                remaining.frame.join(leaders.toDF("source", "new_source"), "source")
+                .join(leaders.toDF("target", "new_target"), "target")
+                .selectExpr("new_source AS source", "new_target AS target")
+            )
+            remaining = scratch.store(_neighbourhoods(contracted), "links")
+        return store(labelled.select(*nodes.columns, "component"), "components").frame

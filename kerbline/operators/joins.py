@@ -1,26 +1,46 @@
 """Joins for sides of unknown size, and for keys that are null or very unevenly used."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# At the few values per row that lookup tables have, this is some tens of megabytes.
+# At the few values per row that lookup tables have, these limits come to some tens of megabytes.
 BROADCAST_ROWS = 500_000
+BROADCAST_TEXT_BYTES = 32 << 20
 SALT_VALUES = 4096
 
 
-def fits_broadcast(rows: int) -> bool:
-    """Whether a narrow table of at most that many rows may be sent to every executor."""
-    return rows <= BROADCAST_ROWS
+class Size(NamedTuple):
+    """An upper bound on a table's rows and on the bytes in its string columns."""
 
+    rows: int
+    text_bytes: int = 0
 
-def for_join(frame: DataFrame, rows: int) -> DataFrame:
-    """Mark a table of at most ``rows`` rows for a broadcast if that is safe, and for a shuffle join otherwise.
+    @staticmethod
+    def aggregates(frame: DataFrame) -> list[Column]:
+        """The expressions that measure the two numbers."""
+        lengths = (f"coalesce(sum(octet_length(`{name}`)), 0)" for name, kind in frame.dtypes if kind == "string")
+        return [F.count("*"), F.expr(" + ".join(["0", *lengths]))]
+
+    @classmethod
+    def of(cls, frame: DataFrame) -> "Size":
+        """Measure a table with a job of its own."""
+        return cls(*frame.agg(*cls.aggregates(frame)).first())
+
+    @property
+    def fits_broadcast(self) -> bool:
+        """Whether the table may be sent to every executor."""
+        return self.rows <= BROADCAST_ROWS and self.text_bytes <= BROADCAST_TEXT_BYTES
+
+
+def for_join(frame: DataFrame, size: Size) -> DataFrame:
+    """Mark a table for a broadcast if its size allows that, and for a shuffle join otherwise.
 
     In a shuffle join, adaptive execution splits the partitions that a popular key has made too large.
     """
-    return F.broadcast(frame) if fits_broadcast(rows) else frame.hint("merge")
+    return F.broadcast(frame) if size.fits_broadcast else frame.hint("merge")
 
 
 def salt(*columns: str) -> Column:
@@ -36,15 +56,15 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 
 
 def join_spread(
-    rows: DataFrame, facts: DataFrame, fact_rows: int, keys: Sequence[str], spread_by: str, how: str = "inner"
+    rows: DataFrame, facts: DataFrame, facts_size: Size, keys: Sequence[str], spread_by: str, how: str = "inner"
 ) -> DataFrame:
-    """Join ``rows``, of which many may share one key, to at most ``fact_rows`` facts, of which few do.
+    """Join ``rows``, of which many may share one key, to ``facts``, of which few do.
 
-    Few facts are broadcast. Otherwise the rows are salted by the column ``spread_by``, and a fact is copied
+    Small facts are broadcast. Otherwise the rows are salted by the column ``spread_by``, and a fact is copied
     only to the salts that its key really uses: a popular key spreads over many tasks, and a rare one is not
     copied at all. Null equals null. ``how`` is an inner join or any kind of left join.
     """
-    if fits_broadcast(fact_rows):
+    if facts_size.fits_broadcast:
         return join_null_safe(rows, F.broadcast(facts), keys, how)
     salted = rows.withColumn("_salt", salt(spread_by))
     copies = join_null_safe(salted.select(*keys, "_salt").distinct(), facts.hint("merge"), keys)

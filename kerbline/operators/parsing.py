@@ -17,15 +17,19 @@ def _value(column: str) -> Column:
     return typed_field(_text(column), TRIP_SCHEMA[column].dataType.simpleString())
 
 
+def _computed_once(*columns: Column | str) -> Column:
+    """The columns, behind a generator. Filters are not pushed through one, and so do not repeat the parsing."""
+    return F.inline(F.array(F.struct(*columns)))
+
+
 def parse_lines(lines: DataFrame, columns: Sequence[str] = TRIP_COLUMNS, keep: Sequence[str] = ()) -> DataFrame:
     """One trip for each value of ``line``, however damaged.
 
     An empty, missing or unreadable field is null and spares the others; extra fields are ignored. Only the
     trip ``columns`` that are asked for are typed. ``keep`` names input columns to pass through.
     """
-    trip = F.struct(*(_value(column).alias(column) for column in columns))
-    # Filters are not pushed through a generator, so a field is parsed once however often they test it.
-    return lines.select(*keep, split_fields("line").alias("fields")).select(*keep, F.inline(F.array(trip)))
+    values = (_value(column).alias(column) for column in columns)
+    return lines.select(*keep, split_fields("line").alias("fields")).select(*keep, _computed_once(*values))
 
 
 def diagnose_lines(lines: DataFrame) -> DataFrame:
@@ -47,5 +51,5 @@ def diagnose_lines(lines: DataFrame) -> DataFrame:
         .withColumn("unreadable", F.expr(f"coalesce({unreadable})"))
         .withColumn("reason", reason)
         .withColumn("bad_column", F.expr("if(reason = 'bad_value', unreadable, NULL)"))
-        .drop("fields", "unreadable")
+        .select(*lines.columns, _computed_once(*TRIP_COLUMNS, "reason", "bad_column"))
     )

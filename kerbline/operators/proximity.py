@@ -28,8 +28,8 @@ from kerbline.functions.geo import (
     inside,
 )
 from kerbline.operators.grouping import top_per_group
-from kerbline.operators.joins import fits_broadcast, for_join
-from kerbline.storage.workspace import store
+from kerbline.operators.joins import Size, for_join
+from kerbline.storage.workspace import Scratch, Stored, store
 
 LEAF_SITES = 128
 
@@ -58,34 +58,30 @@ class _Level:
 
     key: str
     cells: DataFrame
-    cell_count: int
+    cells_size: Size
     leaf_sites: DataFrame
-    leaf_site_count: int
+    leaf_sites_size: Size
     is_last: bool
 
-    def _join(self, trail: DataFrame, table: DataFrame, rows: int, *place: str) -> DataFrame:
-        if fits_broadcast(rows):
+    def _join(self, trail: DataFrame, table: DataFrame, size: Size, *place: str) -> DataFrame:
+        if size.fits_broadcast:
             # A probe is few bytes but much work, so the number of tasks must not follow from their size.
             tasks = int(trail.sparkSession.conf.get("spark.sql.shuffle.partitions"))
             trail = trail.repartition(tasks, self.key, *POSITION)
-        return trail.join(for_join(table, rows), [self.key, *place])
+        return trail.join(for_join(table, size), [self.key, *place])
 
     def visit(self, opened: DataFrame) -> DataFrame:
         """This level's cells inside the opened ones and in reach, with bounds ``_near`` and ``_far`` on the distance."""
         trail = opened.selectExpr(self.key, *POSITION, "_reach", "_x AS _outer_x", "_y AS _outer_y")
         extent = F.expr(f"hypot(_east - _west, _north - _south) / 2 * {KM_PER_DEGREE}D + {_SLACK_KM}D")
         return (
-            self._join(trail, self.cells.withColumn("_extent", extent), self.cell_count, "_outer_x", "_outer_y")
+            self._join(trail, self.cells.withColumn("_extent", extent), self.cells_size, "_outer_x", "_outer_y")
             .withColumn("_km", distance_km(POSITION, _MIDDLE))
             .selectExpr("*", "rint((_km - _extent) * 1000) AS _near", "rint((_km + _extent) * 1000) AS _far")
             .where("_near <= _reach")
             .drop("_outer_x", "_outer_y", "_west", "_east", "_south", "_north", "_extent", "_km")
         )
 
-    def keep(self, visits: DataFrame) -> DataFrame:
-        """Store the visits if further levels start from them."""
-        return visits if self.is_last else store(visits, "visits").frame
-
     def sites_in(self, opened: DataFrame) -> DataFrame:
         """The sites in reach inside those of this level's opened cells that are not cut further."""
         trail = opened.where("NOT _crowded").select(
@@ -101,16 +97,18 @@ class _Level:
         cheap = haversine(POSITION, _SITE)
         in_reach = (cheap <= F.col("_maybe")) & ((cheap <= F.col("_surely")) | F.expr("metres <= _reach"))
         return (
-            self._join(trail, self.leaf_sites, self.leaf_site_count, "_x", "_y")
+            self._join(trail, self.leaf_sites, self.leaf_sites_size, "_x", "_y")
             .withColumn("metres", distance_metres(POSITION, _SITE))
             .where(in_reach)
             .drop("_x", "_y", "_reach", "_surely", "_maybe", *_SITE)
         )
 
 
-def _levels(rows: DataFrame, key: str, sums: Sequence[str], per_degree: int, leaf_sites: int) -> Iterator[_Level]:
+def _levels(
+    scratch: Scratch, rows: DataFrame, key: str, sums: Sequence[str], per_degree: int, leaf_sites: int
+) -> Iterator[_Level]:
     """The tree over ``rows``, from the top. A cell knows the rectangle around its sites and their ``sums``."""
-    sites = store(rows.withColumnsRenamed(dict(zip(POSITION, _SITE))), "sites")
+    sites = scratch.store(rows.withColumnsRenamed(dict(zip(POSITION, _SITE))), "sites")
     place = [key, "_x", "_y"]
     remaining, per_outer_cell = sites.frame, 1
     while True:
@@ -128,16 +126,17 @@ def _levels(rows: DataFrame, key: str, sums: Sequence[str], per_degree: int, lea
             )
             .withColumn("_crowded", F.expr(f"_rows > {leaf_sites} AND {per_degree} < {_FINEST_PER_DEGREE}"))
         )
-        cells = store(summaries, "cells", crowded=F.count_if("_crowded"), leaves=F.expr("sum(if(_crowded, 0, _rows))"))
+        in_leaves = F.expr("coalesce(sum(if(_crowded, 0, _rows)), 0)")
+        cells = scratch.store(summaries, "cells", crowded=F.count_if("_crowded"), in_leaves=in_leaves)
         is_last = not cells.measured["crowded"]
-        crowded = for_join(cells.frame.where("_crowded").select(*place), cells.measured["crowded"])
+        crowded = for_join(cells.frame.where("_crowded").select(*place), Size(cells.measured["crowded"]))
         leaves = remaining.withColumns(grid)
         yield _Level(
             key,
             cells.frame.withColumns({f"_outer{axis}": F.expr(f"floor({axis} / {per_outer_cell})") for axis in grid}),
-            cells.rows,
+            cells.size,
             leaves if is_last else leaves.join(crowded, place, "left_anti"),
-            cells.measured["leaves"] or 0,
+            Size(cells.measured["in_leaves"], sites.size.text_bytes),
             is_last,
         )
         if is_last:
@@ -146,11 +145,11 @@ def _levels(rows: DataFrame, key: str, sums: Sequence[str], per_degree: int, lea
         per_degree, per_outer_cell = per_degree * _SPLIT, _SPLIT
 
 
-def _combine(parts: Sequence[DataFrame], condense: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def _combine(scratch: Scratch, parts: Sequence[DataFrame], condense: Callable[[DataFrame], DataFrame]) -> Stored:
     """Condense what the levels found. Each level is a job of its own, so that each gets the whole cluster."""
     if len(parts) > 1:
-        parts = [store(condense(part), "found").frame for part in parts]
-    return condense(reduce(DataFrame.unionByName, parts))
+        parts = [scratch.store(condense(part), "found").frame for part in parts]
+    return store(condense(reduce(DataFrame.unionByName, parts)), "search-result")
 
 
 def _top_cells(probes: DataFrame, key: str, metres: int, per_degree: int, box: BoundingBox) -> DataFrame:
@@ -187,7 +186,7 @@ def totals_within(
     metres: int,
     box: BoundingBox,
     leaf_sites: int = LEAF_SITES,
-) -> DataFrame:
+) -> Stored:
     """For each of the distinct ``probes``, the totals of the ``sums`` columns over the rows within ``metres``.
 
     All rows must lie in ``box``. A cell wholly inside the circle gives its totals without being opened.
@@ -200,12 +199,14 @@ def totals_within(
     per_degree = _per_degree(metres)
     opened = _top_cells(probes, key, metres, per_degree, box)
     found = []
-    for level in _levels(add_up(rows), key, sums, per_degree, leaf_sites):
-        visits = level.keep(level.visit(opened))
-        opened = visits.where("_far > _reach")
-        whole_cells, single_sites = visits.where("_far <= _reach"), level.sites_in(opened)
-        found.append(whole_cells.select(key, *POSITION, *sums).unionByName(single_sites.drop("metres")))
-    return _combine(found, add_up)
+    with Scratch() as scratch:
+        for level in _levels(scratch, add_up(rows), key, sums, per_degree, leaf_sites):
+            visits = level.visit(opened)
+            if not level.is_last:
+                visits = scratch.store(visits, "visits").frame
+            whole_cells, opened = visits.where("_far <= _reach"), visits.where("_far > _reach")
+            found.append(whole_cells.select(key, *POSITION, *sums).unionByName(level.sites_in(opened).drop("metres")))
+        return _combine(scratch, found, add_up)
 
 
 def nearest_within(
@@ -217,7 +218,7 @@ def nearest_within(
     metres: int,
     box: BoundingBox,
     leaf_sites: int = LEAF_SITES,
-) -> DataFrame:
+) -> Stored:
     """For each of the distinct ``probes``, its ``count`` nearest rows within ``metres``.
 
     All rows must lie in ``box``. The result has the probe's position, the rows' other columns, the distance in
@@ -231,8 +232,12 @@ def nearest_within(
     per_degree = _per_degree(metres / 3)
     opened = _top_cells(probes, key, metres, per_degree, box)
     found = []
-    for level in _levels(contenders, key, [], per_degree, max(leaf_sites, count)):
-        visits = level.visit(opened).withColumn("_reach", F.least("_reach", enough_within))
-        opened = level.keep(visits.where("_near <= _reach"))
-        found.append(level.sites_in(opened))
-    return _combine(found, lambda sites: top_per_group(sites, [key, *POSITION], ["metres", *tie_break], count))
+    with Scratch() as scratch:
+        for level in _levels(scratch, contenders, key, [], per_degree, max(leaf_sites, count)):
+            visits = level.visit(opened).withColumn("_reach", F.least("_reach", enough_within))
+            opened = visits.where("_near <= _reach")
+            if not level.is_last:
+                opened = scratch.store(opened, "visits").frame
+            found.append(level.sites_in(opened))
+        order = ["metres", *tie_break]
+        return _combine(scratch, found, lambda sites: top_per_group(sites, [key, *POSITION], order, count))

@@ -1,8 +1,8 @@
-"""Checks on the raw records and the files that they come in."""
+"""Checks on the raw records and the files and the feed that they come in."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbline.analytics import file_profiles, quality
+from kerbline.analytics import feed_health, file_profiles, quality
 from kerbline.jobs.validation import validate_trips
 from kerbline.operators.parsing import parse_lines
 from kerbline.plans.inputs import raw_trips
@@ -38,3 +38,18 @@ def trips_deduplicated(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_table_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which ids are missing from, extra in or changed by the feed, compared with the stored trips."""
     return quality.reconcile(raw_trips(spark, data_dir), parse_lines(read_table(spark, data_dir, "trip_feed")))
+
+
+def feed_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long after the dropoff each vendor's records reach the feed."""
+    return feed_health.delays(read_table(spark, data_dir, "trip_feed"))
+
+
+def feed_silences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stretches of more than two hours in which the feed delivered nothing."""
+    return feed_health.silences(read_table(spark, data_dir, "trip_feed"))
+
+
+def feed_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which fields the feed changes when it sends a trip again."""
+    return feed_health.corrections(read_table(spark, data_dir, "trip_feed"))

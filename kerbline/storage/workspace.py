@@ -6,13 +6,14 @@ decides whether it may be broadcast.
 
 import tempfile
 import uuid
+from contextlib import ExitStack
 from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from kerbline.operators.joins import for_join
+from kerbline.operators.joins import Size, for_join
 from kerbline.storage.files import Folder
 
 
@@ -41,13 +42,13 @@ class Stored:
     """An intermediate table that :func:`store` has written."""
 
     frame: DataFrame
-    rows: int
+    size: Size
     measured: dict[str, Any]
     path: str
 
     def for_join(self) -> DataFrame:
-        """The table, marked for the kind of join that suits its counted rows."""
-        return for_join(self.frame, self.rows)
+        """The table, marked for the kind of join that suits its measured size."""
+        return for_join(self.frame, self.size)
 
     def discard(self) -> None:
         """Delete the table, once nothing will read it again."""
@@ -56,11 +57,22 @@ class Stored:
 
 
 def store(frame: DataFrame, label: str, **measures: Column) -> Stored:
-    """Write ``frame`` to a new folder. Its rows are counted and the ``measures`` aggregated on the way."""
+    """Write ``frame`` to a new folder. Its size and the aggregates in ``measures`` are taken on the way."""
     spark = frame.sparkSession
     path = new_folder(spark, label)
     observation = Observation()
-    aggregates = [measure.alias(name) for name, measure in {"_rows": F.count("*"), **measures}.items()]
-    frame.observe(observation, *aggregates).write.parquet(path)
+    aggregates = {**dict(zip(Size._fields, Size.aggregates(frame))), **measures}
+    frame.observe(observation, *(value.alias(name) for name, value in aggregates.items())).write.parquet(path)
     measured = dict(observation.get)
-    return Stored(spark.read.schema(frame.schema).parquet(path), measured.pop("_rows"), measured, path)
+    size = Size(*(measured.pop(name) for name in Size._fields))
+    return Stored(spark.read.schema(frame.schema).parquet(path), size, measured, path)
+
+
+class Scratch(ExitStack):
+    """A ``with`` block whose intermediate tables are deleted when it ends."""
+
+    def store(self, frame: DataFrame, label: str, **measures: Column) -> Stored:
+        """Like :func:`store`, for a table that no result will read after the block."""
+        stored = store(frame, label, **measures)
+        self.callback(stored.discard)
+        return stored

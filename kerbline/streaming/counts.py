@@ -9,6 +9,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructType
 
 from kerbline.analytics.menu import DAY_VENDOR_HOUR, peak_hours
@@ -17,7 +18,8 @@ from kerbline.functions.measures import trip_count, whole_km
 from kerbline.operators.cleaning import prepare, with_day_and_hour
 from kerbline.operators.parsing import parse_lines
 from kerbline.storage.versioned import VersionedTable, replace_by_key
-from kerbline.streaming.sinks import STREAM, StreamJob, for_each_batch, publish_to, upsert_to
+from kerbline.storage.workspace import new_folder
+from kerbline.streaming.sinks import STREAM, StreamJob, for_each_batch, print_to_console, publish_to, upsert_to
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
@@ -47,6 +49,12 @@ def running_counts(lines: DataFrame, output: str, keys: Sequence[str] = ("hour",
     return _with_small_state(publish_to(count_lines(lines, keys), output, show), per_day="day_of_year" in keys)
 
 
+def watch_counts(lines: DataFrame, keys: Sequence[str] = ("hour",), every: str | None = "0 seconds") -> StreamingQuery:
+    """Start printing :func:`count_lines` after every trigger, storing nothing. This suits lines from a socket."""
+    running = count_lines(lines, keys).orderBy(*keys)
+    return print_to_console(running, "complete", new_folder(lines.sparkSession, "console"), every)
+
+
 def running_max_count(lines: DataFrame, output: str) -> StreamJob:
     """Publish the largest count of any day, vendor and hour as the one row ``max_trips``.
 

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from kerbline.functions.clock import MICROS_PER_SECOND, wall_micros
 from kerbline.functions.geo import CITY, PICKUP, POSITION, BoundingBox, zone
 from kerbline.operators.cumulative import running_total
-from kerbline.operators.joins import join_spread
+from kerbline.operators.joins import Size, join_spread
 from kerbline.operators.parsing import parse_lines
 from kerbline.storage.versioned import BatchFolder, VersionedTable, replace_by_key
 from kerbline.streaming.sinks import STREAM, StreamJob, cached, for_each_batch
@@ -31,7 +31,7 @@ def _answer(lookups: DataFrame, arrivals: DataFrame, period: int) -> DataFrame:
     )
     totals = running_total(moments, ["zone"], "moment", "change", "trips", period).where("asked")
     question = ["zone", "moment"]
-    answered = join_spread(lookups, totals.select(*question, "trips"), lookups.count(), question, "lookup_id", "left")
+    answered = join_spread(lookups, totals.select(*question, "trips"), Size.of(lookups), question, "lookup_id", "left")
     return answered.selectExpr(*_LOOKUP, "coalesce(trips, 0) AS trips")
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kerbline.operators.grouping import first_per_group
-from kerbline.operators.joins import join_spread
+from kerbline.operators.joins import Size, join_spread
 from kerbline.operators.parsing import parse_lines
 from kerbline.schema import TRIP_COLUMNS, TRIP_SCHEMA
 from kerbline.storage.versioned import SMALL_TABLE_BYTES, VersionedTable
@@ -17,9 +17,10 @@ _ROWS_PER_SLICE = 65_536
 
 def _merge(stored: DataFrame, lines: DataFrame) -> DataFrame:
     """Let each id's latest line replace its rows. Rows keep their arrival, so an older line can never win."""
-    ids, line_count = lines.select("id"), lines.count()
-    untouched = join_spread(stored, ids, line_count, ["id"], "slice", "left_anti")
-    rivals = join_spread(stored, ids, line_count, ["id"], "slice", "left_semi")
+    ids = lines.select("id")
+    size = Size.of(ids)
+    untouched = join_spread(stored, ids, size, ["id"], "slice", "left_anti")
+    rivals = join_spread(stored, ids, size, ["id"], "slice", "left_semi")
     arrived = lines.selectExpr(*TRIP_COLUMNS, *_ARRIVAL, "'inserted' AS status", "0L AS slice")
     # A starting row has no arrival, and so loses to any line.
     winners = (

@@ -16,6 +16,8 @@ def spark() -> SparkSession:
         "spark.master": "local[*]",
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
+        # Printed plans then show whole paths and filters.
+        "spark.sql.maxMetadataStringLength": "5000",
         # A zone with daylight saving, so that any use of the session's time zone shows in the results.
         "spark.sql.session.timeZone": "America/New_York",
     }

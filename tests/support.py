@@ -1,5 +1,7 @@
 """Builders of small inputs, and comparisons of results. All trips here are made up for the tests."""
 
+import contextlib
+import io
 import math
 import os
 from datetime import datetime, timedelta
@@ -80,6 +82,12 @@ def km_between(start, end) -> float:
     return math.degrees(2 * math.asin(math.sqrt(math.sin(math.radians(lat2 - lat1) / 2) ** 2 + east_west))) * KM_PER_DEGREE
 
 
+def explained(result: DataFrame, mode="simple") -> str:
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        result.explain(mode)
+    return printed.getvalue()
+
+
 def _sort_key(row: tuple) -> tuple:
     return tuple((0, 0) if v is None else (2, 0) if v != v else (1, round(v, 7) if isinstance(v, float) else v) for v in row)
 

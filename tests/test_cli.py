@@ -24,6 +24,7 @@ def kerbline(spark, tmp_path, capsys):
         ("report @files @out --questions 5 --point -73.9 40.8 --hour 8", "|5|zone_hour_count|1|1.0|"),
         ("report @files @out --questions 4 --box -80 1 -1 50", "|4|trips_by_hour|1|2.0|"),
         ("ingest @files @out --schema", "pickup_date:date"),
+        ("peek @files", "trip_duration:integer"),
         ("validate @files @out", "|pickup_outside|1|"),
         ("summarise @files @out --delivery week1", "|2024-01-03|1|1|600.0|2.0|"),
         ("word-count @files @out", "|08:00:00,2024-01-03|2|"),
@@ -37,6 +38,12 @@ def test_command_prints_its_result(kerbline, command, printed):
     assert printed in kerbline(*command.split())
 
 
+def test_report_can_read_some_dates_of_a_loaded_table(kerbline):
+    kerbline("ingest", "@files", "@table")
+    assert "|1|1.0|" in kerbline(*"report @table @all --questions 4 --loaded".split())
+    assert "|0|0.0|" in kerbline(*"report @table @later --questions 4 --dates 2024-01-04 2024-01-31".split())
+
+
 def test_sql_sees_the_views_and_functions(kerbline):
     assert "|2|2.0|" in kerbline("sql", "@data", "SELECT count(*), avg(whole_km(distance_km)) FROM prepared_trips")
 

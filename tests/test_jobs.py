@@ -1,6 +1,7 @@
 """The jobs that read and write folders."""
 
 import os
+import re
 from datetime import date
 
 import pytest
@@ -8,7 +9,7 @@ from pyspark.errors import AnalysisException
 
 from kerbline.functions.geo import Point
 from kerbline.jobs.daily_summary import ZoneDaySummary
-from kerbline.jobs.ingest import load_trip_files, loaded_per_file
+from kerbline.jobs.ingest import load_trip_files, loaded_per_file, read_loaded
 from kerbline.jobs.menu_report import write_menu_report
 from kerbline.jobs.validation import validate_trips
 from kerbline.operators.cleaning import prepare
@@ -16,7 +17,7 @@ from kerbline.schema import TRIP_COLUMNS
 from kerbline.sources.trip_files import read_trip_files
 from kerbline.streaming.trips import replay_files
 from tests.awkward import DAMAGED_LINES, edge_trips
-from tests.support import assert_same_rows, crash_before_last_commit, frame, rows_of, trip, write_csv
+from tests.support import assert_same_rows, crash_before_last_commit, explained, frame, rows_of, trip, write_csv
 
 
 @pytest.fixture
@@ -92,3 +93,25 @@ def test_summary_takes_late_trips_and_each_delivery_once(spark, tmp_path):
         summary.read(),
         [(None, 1, 1, None, 2.0), (date(2024, 1, 3), 1, 3, 250.0, 4 / 3), (date(2024, 1, 4), 1, 1, 600.0, 2.0)],
     )
+
+
+def test_a_loaded_table_is_read_by_date_and_with_the_box_pushed_down(spark, source, tmp_path):
+    load_trip_files(spark, str(source), str(tmp_path / "table"))
+    saturday = prepare(read_loaded(spark, str(tmp_path / "table"), date(2024, 1, 13), date(2024, 1, 13)))
+    assert [row.id for row in saturday.collect()] == ["c"]
+    plan = explained(saturday, "formatted")
+    assert re.search(r"PartitionFilters: .*2024-01-13", plan)
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(pickup_longitude", plan)
+
+
+def test_ingest_splits_a_huge_date_and_gathers_a_small_one(spark, tmp_path):
+    for file in range(8):
+        rush = [trip(f"{file}-{n}", seconds=n) for n in range(3000)]
+        write_csv(tmp_path / "files" / f"{file}.csv", [*rush, trip(when="2024-01-04 08:00:00")])
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "100k")
+    try:
+        load_trip_files(spark, str(tmp_path / "files"), str(tmp_path / "table"))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    assert len(list(tmp_path.glob("table/pickup_date=2024-01-03/*.parquet"))) > 2
+    assert len(list(tmp_path.glob("table/pickup_date=2024-01-04/*.parquet"))) == 1

@@ -1,7 +1,5 @@
 """The plans that Spark really runs: what is read, how often, and by which operators."""
 
-import contextlib
-import io
 import re
 
 import pytest
@@ -10,7 +8,7 @@ from kerbline.operators.cleaning import prepare
 from kerbline.operators.parsing import diagnose_lines, parse_lines
 from kerbline.plans.catalog import named_queries
 from kerbline.sources.tables import read_table
-from tests.support import data_folder
+from tests.support import data_folder, explained
 
 SINGLE_SCAN = [
     "approx_hot_pickup_spots",
@@ -29,14 +27,7 @@ SINGLE_SCAN = [
 ]
 
 
-def explained(result, mode="simple") -> str:
-    with contextlib.redirect_stdout(io.StringIO()) as printed:
-        result.explain(mode)
-    return printed.getvalue()
-
-
 def final_plan(spark, name: str) -> str:
-    spark.conf.set("spark.sql.maxMetadataStringLength", "5000")
     result = named_queries()[name](spark, data_folder("sf0.001"))
     result.collect()
     return explained(result).split("\n+- == Initial Plan ==")[0]

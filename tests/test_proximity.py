@@ -42,11 +42,11 @@ def in_reach(probe, metres):
 
 def check_totals(spark, leaf_sites):
     expected = [(*probe, -sum(n for _, n in near)) for probe in PROBES if (near := in_reach(probe, 200))]
-    assert_same_rows(totals_within(*tables(spark), "key", ["number"], 200, CITY, leaf_sites), expected)
+    assert_same_rows(totals_within(*tables(spark), "key", ["number"], 200, CITY, leaf_sites).frame, expected)
 
 
 def check_nearest(spark, leaf_sites):
-    nearest = nearest_within(*tables(spark), "key", 5, [F.desc("number")], 1000, CITY, leaf_sites)
+    nearest = nearest_within(*tables(spark), "key", 5, [F.desc("number")], 1000, CITY, leaf_sites).frame
     expected = [
         (*probe, place, -number, float(distance))
         for probe in PROBES

@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 
 from kerbline.storage.files import Folder
 from kerbline.storage.versioned import DELETED, BatchFolder, VersionedTable, replace_by_key
-from kerbline.storage.workspace import new_folder, store
+from kerbline.storage.workspace import Scratch, new_folder, store
 from tests.support import frame, rows_of
 
 ROW = "key bigint, value bigint"
@@ -25,11 +25,24 @@ def test_the_workspace_lies_in_the_sessions_checkpoint_folder(spark):
     stored = store(spark.range(5), "numbers", largest=F.max("id"))
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     assert stored.path.startswith(root)
-    assert (stored.rows, stored.measured, stored.frame.count()) == (5, {"largest": 4}, 5)
+    assert (stored.size.rows, stored.measured, stored.frame.count()) == (5, {"largest": 4}, 5)
     stored.discard()
     assert not Folder(spark, stored.path).exists(".")
 
 
+def test_scratch_tables_go_even_if_their_block_fails(spark):
+    with pytest.raises(ZeroDivisionError), Scratch() as scratch:
+        folder = Folder(spark, scratch.store(spark.range(5), "numbers").path)
+        assert folder.exists(".")
+        raise ZeroDivisionError
+    assert not folder.exists(".")
+
+
+def test_few_rows_of_long_text_are_not_broadcast(spark):
+    assert store(spark.range(5000).selectExpr("repeat('x', 10) AS id"), "short-ids").size.fits_broadcast
+    assert not store(spark.range(5000).selectExpr("repeat('x', 10000) AS id"), "long-ids").size.fits_broadcast
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_without_a_shared_folder_is_refused(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
