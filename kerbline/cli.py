@@ -46,7 +46,9 @@ _LINE_JOBS: dict[str, Callable[[DataFrame, str], StreamJob]] = {
 # Jobs that need the lines' ids and arrival times, or another table, and so take a data folder.
 _TABLE_JOBS: dict[str, Callable[[DataFrame, str, str], StreamJob]] = {
     "hour-windows": lambda lines, output, _: counts.vendor_hour_windows(lines, output),
-    "slow-trips": lambda lines, output, data: trips.slow_trip_alerts(lines, output, raw_trips(lines.sparkSession, data)),
+    "slow-trips": lambda lines, output, data: trips.slow_trip_alerts(
+        lines, output, raw_trips(lines.sparkSession, data)
+    ),
     "upsert": lambda lines, output, data: upsert_trips(lines, output, raw_trips(lines.sparkSession, data)),
     "live-demand": lambda lines, output, data: live_demand(
         lines, output, stream_table(lines.sparkSession, data, "point_lookups")

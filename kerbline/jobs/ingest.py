@@ -34,7 +34,9 @@ def load_trip_files(spark: SparkSession, source: str, target: str, files_per_bat
         {"file_name": _delivery_name(spark, source), "pickup_date": F.to_date("pickup_datetime")}
     )
     # Rebalancing gathers a date's rows into few files, yet splits a date that is too large for one task.
-    return append_to(trips.hint("rebalance", "pickup_date"), target, partition_by=["pickup_date"]).run()
+    job = append_to(trips.hint("rebalance", "pickup_date"), target, partition_by=["pickup_date"])
+    # Every date is a file to write however few rows it has, so even a small delivery is worth all cores.
+    return job.with_settings({"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}).run()
 
 
 def read_loaded(spark: SparkSession, target: str, first: date | None = None, last: date | None = None) -> DataFrame:

@@ -16,7 +16,7 @@ from kerbline.sources.trip_files import read_trip_files
 from kerbline.storage.workspace import Scratch
 
 ALL_QUESTIONS = range(1, 9)
-_CONCURRENT_WRITES = 4
+_CONCURRENT_WRITES = 6
 
 
 class _Answer(NamedTuple):

@@ -76,5 +76,6 @@ def zone_demand_forecast(trips: DataFrame, start: date, days: int = 7, history_w
         .join(_day_totals(history, start), "weekday", "left")
         .join(_shares(history), [*_ALIKE, "weekday"], "left")
         .join(slots.select("pickup_zone", "hour_start", "trips"), ["pickup_zone", "hour_start"], "left")
-        .selectExpr("pickup_zone", "hour_start", "coalesce(trips, 0) AS trips", "coalesce(total * share, 0) AS forecast")
+        .selectExpr("pickup_zone", "hour_start", "trips", "total * share AS forecast")
+        .fillna(0, ["trips", "forecast"])
     )

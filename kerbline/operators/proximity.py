@@ -17,16 +17,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbline.functions.geo import (
-    KM_PER_DEGREE,
-    POSITION,
-    BoundingBox,
-    Point,
-    distance_km,
-    distance_metres,
-    haversine,
-    inside,
-)
+from kerbline.functions.geo import KM_PER_DEGREE, POSITION, BoundingBox, Point, distance_metres, inside
 from kerbline.operators.grouping import top_per_group
 from kerbline.operators.joins import Size, for_join
 from kerbline.storage.workspace import Scratch, Stored, store
@@ -36,20 +27,39 @@ LEAF_SITES = 128
 _SPLIT = 4
 # About a tenth of a micrometre. Cells this small are compared site by site, however many they hold.
 _FINEST_PER_DEGREE = 2**40
-# Keeps the bounds on a cell's distances true in spite of floating-point errors.
-_SLACK_KM = 1e-9
+_METRES_PER_DEGREE = 1000 * KM_PER_DEGREE
+# Keeps bounds on distances true in spite of floating-point errors.
+_SLACK_METRES = 1e-6
 
 _SITE = Point("_site_longitude", "_site_latitude")
-_MIDDLE = Point("(_west + _east) / 2", "(_south + _north) / 2")
 
 
 def _per_degree(metres: float) -> int:
     """The finest grid whose cells are at least that tall. Its scale is a power of two, so finer grids nest exactly."""
-    return 2 ** max(0, math.floor(math.log2(1000 * KM_PER_DEGREE / max(metres, 1))))
+    return 2 ** max(0, math.floor(math.log2(_METRES_PER_DEGREE / max(metres, 1))))
 
 
-def _haversine_of(metres: str) -> Column:
-    return F.expr(f"pow(sin(radians(({metres}) / {1000 * KM_PER_DEGREE}D) / 2), 2)")
+def _with_scales(opened: DataFrame) -> DataFrame:
+    """Add the shortest and the longest that a degree of longitude is anywhere within a probe's reach.
+
+    Flat-map distances at these two scales enclose the true distance, and need no trigonometry per pair.
+    """
+    band = f"(_reach + 1) / {_METRES_PER_DEGREE}D"
+    return opened.selectExpr(
+        "*",
+        f"cos(radians(least(abs(latitude) + {band}, 90))) * {_METRES_PER_DEGREE}D AS _shortest",
+        f"cos(radians(greatest(abs(latitude) - {band}, 0))) * {_METRES_PER_DEGREE}D AS _longest",
+    )
+
+
+def _at_least(east: str, north: str) -> str:
+    """SQL for a lower bound on the whole metres to a point in reach that is so many degrees away."""
+    return f"rint(sqrt(pow({east} * _shortest, 2) + pow({north} * {_METRES_PER_DEGREE}D, 2)) - {_SLACK_METRES}D)"
+
+
+def _at_most(east: str, north: str) -> str:
+    """SQL for an upper bound on the same. It holds wherever it is itself within reach."""
+    return f"rint(sqrt(pow({east} * _longest, 2) + pow({north} * {_METRES_PER_DEGREE}D, 2)) + {_SLACK_METRES}D)"
 
 
 @dataclass(frozen=True)
@@ -68,39 +78,33 @@ class _Level:
             # A probe is few bytes but much work, so the number of tasks must not follow from their size.
             tasks = int(trail.sparkSession.conf.get("spark.sql.shuffle.partitions"))
             trail = trail.repartition(tasks, self.key, *POSITION)
-        return trail.join(for_join(table, size), [self.key, *place])
+        return _with_scales(trail).join(for_join(table, size), [self.key, *place])
 
     def visit(self, opened: DataFrame) -> DataFrame:
-        """This level's cells inside the opened ones and in reach, with bounds ``_near`` and ``_far`` on the distance."""
+        """This level's cells in reach inside the opened ones, with the distance bounds ``_near`` and ``_far``."""
         trail = opened.selectExpr(self.key, *POSITION, "_reach", "_x AS _outer_x", "_y AS _outer_y")
-        extent = F.expr(f"hypot(_east - _west, _north - _south) / 2 * {KM_PER_DEGREE}D + {_SLACK_KM}D")
+        near = _at_least(
+            "greatest(_west - longitude, longitude - _east, 0)", "greatest(_south - latitude, latitude - _north, 0)"
+        )
+        far = _at_most(
+            "greatest(longitude - _west, _east - longitude)", "greatest(latitude - _south, _north - latitude)"
+        )
         return (
-            self._join(trail, self.cells.withColumn("_extent", extent), self.cells_size, "_outer_x", "_outer_y")
-            .withColumn("_km", distance_km(POSITION, _MIDDLE))
-            .selectExpr("*", "rint((_km - _extent) * 1000) AS _near", "rint((_km + _extent) * 1000) AS _far")
+            self._join(trail, self.cells, self.cells_size, "_outer_x", "_outer_y")
+            .selectExpr("*", f"{near} AS _near", f"{far} AS _far")
             .where("_near <= _reach")
-            .drop("_outer_x", "_outer_y", "_west", "_east", "_south", "_north", "_extent", "_km")
+            .drop("_outer_x", "_outer_y", "_west", "_east", "_south", "_north", "_shortest", "_longest")
         )
 
     def sites_in(self, opened: DataFrame) -> DataFrame:
         """The sites in reach inside those of this level's opened cells that are not cut further."""
-        trail = opened.where("NOT _crowded").select(
-            self.key,
-            *POSITION,
-            "_x",
-            "_y",
-            "_reach",
-            _haversine_of("_reach").alias("_surely"),
-            _haversine_of("_reach + 1").alias("_maybe"),
-        )
-        # The full distance is worked out only for a site within a metre of the edge.
-        cheap = haversine(POSITION, _SITE)
-        in_reach = (cheap <= F.col("_maybe")) & ((cheap <= F.col("_surely")) | F.expr("metres <= _reach"))
+        trail = opened.where("NOT _crowded").select(self.key, *POSITION, "_reach", "_x", "_y")
+        apart = [f"({site} - {probe})" for site, probe in zip(_SITE, POSITION)]
         return (
             self._join(trail, self.leaf_sites, self.leaf_sites_size, "_x", "_y")
             .withColumn("metres", distance_metres(POSITION, _SITE))
-            .where(in_reach)
-            .drop("_x", "_y", "_reach", "_surely", "_maybe", *_SITE)
+            .where(f"{_at_least(*apart)} <= _reach AND ({_at_most(*apart)} <= _reach OR metres <= _reach)")
+            .drop("_x", "_y", "_reach", "_shortest", "_longest", *_SITE)
         )
 
 
@@ -154,7 +158,7 @@ def _combine(scratch: Scratch, parts: Sequence[DataFrame], condense: Callable[[D
 
 def _top_cells(probes: DataFrame, key: str, metres: int, per_degree: int, box: BoundingBox) -> DataFrame:
     """Each probe near the box, opened onto the top-level cells that its circle can touch."""
-    north_south = (metres + 1) / 1000 / KM_PER_DEGREE
+    north_south = (metres + 1) / _METRES_PER_DEGREE
     steepest = max(abs(box.min_latitude), abs(box.max_latitude)) + 2 * north_south
     east_west = north_south / math.cos(math.radians(min(steepest, 90)))
     if max(abs(box.min_longitude), abs(box.max_longitude)) + east_west > 180:

@@ -36,7 +36,7 @@ _VERSIONS_KEPT = 10
 
 
 def _no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
-    return spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema)).limit(0)
+    return spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema)).where("false")
 
 
 def replace_by_key(keys: Sequence[str]) -> Merge:

@@ -8,6 +8,8 @@ import tempfile
 import uuid
 from contextlib import ExitStack
 from dataclasses import dataclass
+from queue import Empty, SimpleQueue
+from threading import Thread
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -16,6 +18,8 @@ from pyspark.sql import functions as F
 from kerbline.operators.joins import Size, for_join
 from kerbline.storage.files import Folder
 
+_OBSERVATION_WAIT_SECONDS = 30
+
 
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -56,16 +60,28 @@ class Stored:
         Folder(self.frame.sparkSession, parent).remove(name)
 
 
+def _observed(observation: Observation) -> dict[str, Any] | None:
+    """The observed values, if they come. They travel on Spark's event queue, which drops events when it is full."""
+    arrival: SimpleQueue[dict[str, Any]] = SimpleQueue()
+    Thread(target=lambda: arrival.put(dict(observation.get)), daemon=True).start()
+    try:
+        return arrival.get(timeout=_OBSERVATION_WAIT_SECONDS)
+    except Empty:
+        return None
+
+
 def store(frame: DataFrame, label: str, **measures: Column) -> Stored:
     """Write ``frame`` to a new folder. Its size and the aggregates in ``measures`` are taken on the way."""
     spark = frame.sparkSession
     path = new_folder(spark, label)
+    named = {**dict(zip(Size._fields, Size.aggregates(frame))), **measures}
+    aggregates = [aggregate.alias(name) for name, aggregate in named.items()]
     observation = Observation()
-    aggregates = {**dict(zip(Size._fields, Size.aggregates(frame))), **measures}
-    frame.observe(observation, *(value.alias(name) for name, value in aggregates.items())).write.parquet(path)
-    measured = dict(observation.get)
+    frame.observe(observation, *aggregates).write.parquet(path)
+    written = spark.read.schema(frame.schema).parquet(path)
+    measured = _observed(observation) or written.agg(*aggregates).first().asDict()
     size = Size(*(measured.pop(name) for name in Size._fields))
-    return Stored(spark.read.schema(frame.schema).parquet(path), size, measured, path)
+    return Stored(written, size, measured, path)
 
 
 class Scratch(ExitStack):

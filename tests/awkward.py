@@ -2,7 +2,7 @@
 
 import math
 import random
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from kerbline.functions.geo import CITY, MIDTOWN
 from kerbline.schema import TRIP_COLUMNS, TRIP_HEADER
@@ -77,12 +77,16 @@ def busy_trips(count: int, seed: int) -> list[dict]:
     def place() -> tuple[float, float]:
         return round(chance.gauss(-73.985, 0.008), 3), round(chance.gauss(40.745, 0.012), 3)
 
+    def moment() -> datetime:
+        day = at("2023-12-27 17:30:00") + timedelta(days=chance.choice([0, 4, 7, 70, 76]))
+        return day + timedelta(minutes=5 * chance.randrange(18))
+
     return [
         trip(
             f"b{chance.randrange(count)}",
             RANK if number % 3 == 0 else place(),
             MIDTOWN if number % 4 == 0 else place(),
-            at("2023-12-27 17:30:00") + timedelta(days=chance.choice([0, 4, 7, 70, 76]), minutes=5 * chance.randrange(18)),
+            moment(),
             chance.choice([300, 599, 600, 600, 900, 1200, 9000]),
             vendor_id=chance.choice([1, 1, 2, None]),
             passenger_count=chance.randrange(5),
@@ -95,6 +99,7 @@ def tables() -> dict[str, list]:
     weekly = [trip(f"w{week}", when=at("2023-09-06 18:00:00") + timedelta(weeks=week)) for week in range(14)]
     stored = [*edge_trips(), *weekly, *busy_trips(400, 1), *[trip("stuck", RANK)] * 40]
     lines = [*map(as_line, edge_trips() + stored[50:120] + busy_trips(200, 2) + stored[-20:]), *DAMAGED_LINES]
+    # How NaN and infinity are spelt in a line is not defined, so engines may read them differently.
     lines = [line for line in lines if ",nan," not in line and ",inf," not in line]
     start = at("2024-03-10 00:00:00")
     files = {"a.csv": lines[:150], "b ü+%.csv": lines[100:], "empty.csv": [], "_wide.csv": ["9999999999,1e3,,x"]}

@@ -77,9 +77,10 @@ def crash_before_last_commit(output: Path) -> None:
 
 
 def km_between(start, end) -> float:
-    (lon1, lat1), (lon2, lat2) = start, end
-    east_west = math.cos(math.radians(lat1)) * math.cos(math.radians(lat2)) * math.sin(math.radians(lon2 - lon1) / 2) ** 2
-    return math.degrees(2 * math.asin(math.sqrt(math.sin(math.radians(lat2 - lat1) / 2) ** 2 + east_west))) * KM_PER_DEGREE
+    lon1, lat1, lon2, lat2 = *start, *end
+    north, east = (math.sin(math.radians(degrees) / 2) ** 2 for degrees in (lat2 - lat1, lon2 - lon1))
+    haversine = north + math.cos(math.radians(lat1)) * math.cos(math.radians(lat2)) * east
+    return math.degrees(2 * math.asin(math.sqrt(haversine))) * KM_PER_DEGREE
 
 
 def explained(result: DataFrame, mode="simple") -> str:
@@ -88,8 +89,16 @@ def explained(result: DataFrame, mode="simple") -> str:
     return printed.getvalue()
 
 
+def _sortable(value) -> tuple:
+    if value is None:
+        return (0,)
+    if isinstance(value, float):
+        return (2,) if math.isnan(value) else (1, round(value, 7))
+    return (1, value)
+
+
 def _sort_key(row: tuple) -> tuple:
-    return tuple((0, 0) if v is None else (2, 0) if v != v else (1, round(v, 7) if isinstance(v, float) else v) for v in row)
+    return tuple(map(_sortable, row))
 
 
 def rows_of(result) -> list[tuple]:

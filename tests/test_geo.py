@@ -57,7 +57,8 @@ def test_whole_metres_equal_decimal_half_even_kilometres(spark):
 def test_dividing_lines_belong_to_the_west_and_the_south(spark):
     x, y = CITY.centre
     east, north = math.nextafter(x, math.inf), math.nextafter(y, math.inf)
-    points = frame(spark, [(east, north), (x, north), (east, y), (x, y), (9.0, 9.0)], "longitude double, latitude double")
+    rows = [(east, north), (x, north), (east, y), (x, y), (9.0, 9.0)]
+    points = frame(spark, rows, "longitude double, latitude double")
     assert [row[0] for row in points.select(zone(POSITION)).collect()] == [1, 2, 3, 4, 3]
 
 

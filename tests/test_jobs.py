@@ -50,7 +50,7 @@ def test_report_never_overwrites_an_earlier_answer(spark, source, tmp_path):
 def test_ingest_loads_each_file_once(spark, source, tmp_path):
     target = tmp_path / "table"
     assert load_trip_files(spark, str(source), str(target)).count() == 4
-    assert {folder.name for folder in target.glob("pickup_date=2*")} == {"pickup_date=2024-01-03", "pickup_date=2024-01-13"}
+    assert {folder.name.partition("=")[2] for folder in target.glob("pickup_date=2*")} == {"2024-01-03", "2024-01-13"}
     crash_before_last_commit(target)
     assert load_trip_files(spark, str(source), str(target)).count() == 4
 
@@ -88,7 +88,9 @@ def test_summary_takes_late_trips_and_each_delivery_once(spark, tmp_path):
     late = frame(spark, [trip(seconds=400, end=(-73.95, 40.781)), trip(seconds=None), trip(when="2024-01-04 00:00:00")])
     assert ZoneDaySummary(spark, str(tmp_path)).merge("first", first)
     summary = ZoneDaySummary(spark, str(tmp_path))
-    assert [summary.merge("late", late), summary.merge("late", late), summary.merge("first", first)] == [True, False, False]
+    assert summary.merge("late", late)
+    assert not summary.merge("late", late)
+    assert not summary.merge("first", first)
     assert_same_rows(
         summary.read(),
         [(None, 1, 1, None, 2.0), (date(2024, 1, 3), 1, 3, 250.0, 4 / 3), (date(2024, 1, 4), 1, 1, 600.0, 2.0)],

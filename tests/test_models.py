@@ -44,7 +44,8 @@ def test_destination_model_beats_the_shares_per_pickup_zone(spark, scale):
     pairs = "SELECT pickup_zone, dropoff_zone FROM clean_trips WHERE "
     seen = Counter(select(data_folder(scale), pairs + EARLIER))
     starts = Counter(pickup for pickup, _ in seen.elements())
-    baseline = [-math.log(seen[pair] / starts[pair[0]]) for pair in select(data_folder(scale), f"{pairs} NOT {EARLIER}")]
+    held_out = select(data_folder(scale), f"{pairs} NOT {EARLIER}")
+    baseline = [-math.log(seen[pair] / starts[pair[0]]) for pair in held_out]
     later = predictions.dropoff_zone_model(spark, data_folder(scale)).collect()
     assert len(later) == len(baseline)
     assert np.mean([-math.log(row[f"p{row.dropoff_zone}"]) for row in later]) < np.mean(baseline) - 0.01
@@ -88,7 +89,8 @@ def test_forecast_ignores_a_record_that_was_repeated_thousands_of_times(spark, d
     stuck = [trip(when="2024-03-06 03:00:00")] * 3000
     week = forecast.zone_demand_forecast(prepare(frame(spark, steady * 10 + stuck)), monday.date()).collect()
     for row in week:
-        assert row.forecast == pytest.approx(10 if row.pickup_zone == 1 and row.hour_start.hour in (8, 18) else 0, abs=1)
+        usual = 10 if row.pickup_zone == 1 and row.hour_start.hour in (8, 18) else 0
+        assert row.forecast == pytest.approx(usual, abs=1)
 
 
 def test_planted_oddities_score_highest_for_the_right_reason(spark):
@@ -98,7 +100,8 @@ def test_planted_oddities_score_highest_for_the_right_reason(spark):
         "speed": trip("speed", seconds=1),
         "party": trip("party", passenger_count=99),
     }
-    trips = prepared_trips(spark, data_folder("sf0.01")).union(prepare(frame(spark, [*planted.values(), trip("usual")])))
+    added = prepare(frame(spark, [*planted.values(), trip("usual")]))
+    trips = prepared_trips(spark, data_folder("sf0.01")).union(added)
     scored = oddness.score(trips, oddness.learn_profile(trips)).select("id", "score", "oddest_aspect").toPandas()
     assert len(scored) == trips.count()
     assert np.isfinite(scored.score).all()

@@ -66,6 +66,16 @@ def test_search_is_exact_with_shuffle_joins(spark, without_broadcasts, check):
     check(spark, 100)
 
 
+@pytest.mark.parametrize("latitude", [0.0, -75.0])
+def test_a_wide_search_is_exact_where_a_flat_map_is_not(spark, latitude):
+    places = [(0, chance.uniform(-8, 8), latitude + chance.uniform(-3, 3)) for _ in range(400)]
+    table = frame(spark, places, "key int, longitude double, latitude double")
+    box = BoundingBox(-8, 8, latitude - 3, latitude + 3)
+    totals = totals_within(table, table.withColumn("one", F.lit(1)), "key", ["one"], 150_000, box, leaf_sites=16)
+    expected = [(*a, sum(round(1000 * km_between(a[1:], b[1:])) <= 150_000 for b in places)) for a in places]
+    assert_same_rows(totals.frame, expected)
+
+
 def test_a_search_across_the_date_line_is_refused(spark):
     with pytest.raises(ValueError, match="180th meridian"):
         totals_within(*tables(spark), "key", ["number"], 200, BoundingBox(179, 180, 0, 1))

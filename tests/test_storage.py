@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from kerbline.storage import workspace
 from kerbline.storage.files import Folder
 from kerbline.storage.versioned import DELETED, BatchFolder, VersionedTable, replace_by_key
 from kerbline.storage.workspace import Scratch, new_folder, store
@@ -30,6 +31,12 @@ def test_the_workspace_lies_in_the_sessions_checkpoint_folder(spark):
     assert not Folder(spark, stored.path).exists(".")
 
 
+def test_a_table_is_measured_again_if_its_observation_is_lost(spark, monkeypatch):
+    monkeypatch.setattr(workspace, "_observed", lambda _: None)
+    stored = store(spark.range(5).withColumn("name", F.lit("äb")), "numbers", largest=F.max("id"))
+    assert (stored.size, stored.measured) == ((5, 15), {"largest": 4})
+
+
 def test_scratch_tables_go_even_if_their_block_fails(spark):
     with pytest.raises(ZeroDivisionError), Scratch() as scratch:
         folder = Folder(spark, scratch.store(spark.range(5), "numbers").path)
