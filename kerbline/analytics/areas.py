@@ -20,7 +20,7 @@ from kerbline.functions.geo import (
 from kerbline.functions.measures import trip_count
 from kerbline.operators.containment import BOUNDS, join_containing_boxes
 from kerbline.operators.graph import connected_components
-from kerbline.operators.joins import for_join
+from kerbline.operators.joins import Size, for_join, join_spread
 from kerbline.storage.workspace import Scratch
 
 _CENTRE = Point(
@@ -29,13 +29,20 @@ _CENTRE = Point(
 
 
 def area_zone_counts(raw_trips: DataFrame, boxes: DataFrame) -> DataFrame:
-    """Clean and summarise raw trips for many study areas at once, each with the four zones of its own box."""
+    """Clean and summarise raw trips for many study areas at once, each with the four zones of its own box.
+
+    Areas with equal bounds are worked out once.
+    """
     moved = raw_trips.withColumn("metres", distance_metres()).where("metres > 0")
-    return (
-        join_containing_boxes(moved, boxes.select("box_id", *BOUNDS))
-        .groupBy("box_id", zone(PICKUP, _CENTRE).alias("pickup_zone"))
+    shapes = boxes.groupBy(*BOUNDS).agg(F.min("box_id").alias("shape"))
+    zones = (
+        join_containing_boxes(moved, shapes)
+        .groupBy("shape", zone(PICKUP, _CENTRE).alias("pickup_zone"))
         .agg(trip_count(), (F.avg("metres") / 1000).alias("avg_km"), F.avg("trip_duration").alias("avg_duration"))
+        .join(shapes, "shape")
     )
+    per_box = join_spread(boxes, zones, Size(len(ZONES) * shapes.count()), BOUNDS, "box_id")
+    return per_box.select("box_id", "pickup_zone", "trips", "avg_km", "avg_duration")
 
 
 def _clusters(points: DataFrame, centres: dict[int, Point]) -> DataFrame:

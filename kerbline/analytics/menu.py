@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from kerbline.functions.clock import on_weekend
 from kerbline.functions.geo import CITY, MIDTOWN, BoundingBox, Point, zone
-from kerbline.functions.measures import is_long_group_trip, trip_count, whole_km
+from kerbline.functions.measures import LONG_GROUP_TRIP, TripBounds, reaches, trip_count, whole_km
 from kerbline.operators.grouping import first_per_group
 
 DAY_VENDOR_HOUR = ("day_of_year", "vendor_id", "hour")
@@ -48,12 +48,9 @@ def _top_zone(zones: DataFrame, measure: str) -> DataFrame:
     return zones.orderBy(F.desc_nulls_last(measure), "pickup_zone").limit(1).select("pickup_zone")
 
 
-def long_group_trips(
-    trips: DataFrame, min_km: float = 1.0, min_seconds: int = 600, min_passengers: int = 3
-) -> DataFrame:
+def long_group_trips(trips: DataFrame, bounds: TripBounds = LONG_GROUP_TRIP) -> DataFrame:
     """Question 3: distance, duration and party size of every trip that reaches all three bounds."""
-    matching = trips.where(is_long_group_trip(min_km, min_seconds, min_passengers))
-    return matching.select("distance_km", "trip_duration", "passenger_count")
+    return trips.where(reaches(bounds)).select("distance_km", "trip_duration", "passenger_count")
 
 
 def trips_by_hour(trips: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.functions.geo import CITY, BoundingBox
-from kerbline.functions.measures import is_long_group_trip
+from kerbline.functions.measures import LONG_GROUP_TRIP, reaches
 from kerbline.operators.cleaning import enrich, stays_in_box
 from kerbline.operators.grouping import with_group_size
 from kerbline.schema import TRIP_COLUMNS
@@ -32,17 +32,17 @@ def cleaning_effect_by_hour(raw_trips: DataFrame, box: BoundingBox = CITY) -> Da
     The live feed is neither cleaned nor rounded, so this shows why its answers differ from the report's.
     """
     in_box = stays_in_box(box)
-    rounded_km = F.rint(F.col("distance_km") * 1000) / 1000
-    clean = in_box & (rounded_km > 0)
+    clean = in_box & (F.col("rounded_km") > 0)
     return (
         enrich(raw_trips)
+        .withColumn("rounded_km", F.rint(F.col("distance_km") * 1000) / 1000)
         .groupBy("hour")
         .agg(
             F.count("*").alias("raw_trips"),
             F.count_if(in_box).alias("box_trips"),
             F.count_if(clean).alias("clean_trips"),
-            F.count_if(clean & is_long_group_trip(km=rounded_km)).alias("batch_long"),
-            F.count_if(is_long_group_trip()).alias("stream_long"),
+            F.count_if(clean & reaches(LONG_GROUP_TRIP, "rounded_km")).alias("batch_long"),
+            F.count_if(reaches(LONG_GROUP_TRIP)).alias("stream_long"),
         )
     )
 

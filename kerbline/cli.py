@@ -72,8 +72,14 @@ def _lines(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     request = (args.output, args.questions, Point(*args.point), args.hour, _box(args))
     if args.loaded or args.dates:
-        return write_answers(read_loaded(spark, args.source, *args.dates), *request)
-    return write_menu_report(spark, args.source, *request)
+        receipt = write_answers(read_loaded(spark, args.source, *args.dates), *request)
+    else:
+        receipt = write_menu_report(spark, args.source, *request)
+    if args.show:
+        for (answer,) in receipt.select("answer").collect():
+            print(answer)
+            spark.read.parquet(f"{args.output}/{answer}").show(args.rows)
+    return receipt
 
 
 def _peek(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -167,6 +173,7 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("--questions", nargs="+", type=int, default=ALL_QUESTIONS, help="numbers from 1 to 8")
     report.add_argument("--point", nargs=2, type=float, default=MIDTOWN, metavar=("LON", "LAT"), help="for question 5")
     report.add_argument("--hour", type=int, default=EVENING_RUSH_HOUR, help="for question 5")
+    report.add_argument("--show", action="store_true", help="print the start of each answer too")
     report.add_argument("--loaded", action="store_true", help="the source is a table that ingest wrote")
     report.add_argument(
         "--dates", nargs=2, type=date.fromisoformat, default=(), metavar=("FIRST", "LAST"), help="part of such a table"

@@ -1,5 +1,7 @@
 """What is measured and tested on a trip, shared by the batch and the streaming jobs."""
 
+from typing import NamedTuple
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -7,6 +9,18 @@ from pyspark.sql import functions as F
 LONGEST_PLAUSIBLE_SECONDS = 3 * 3600
 
 
+class TripBounds(NamedTuple):
+    """The least distance, duration and party size that a trip must have."""
+
+    km: float
+    seconds: int
+    passengers: int
+
+
+# A long group trip: at least a kilometre and ten minutes, with more than two riders.
+LONG_GROUP_TRIP = TripBounds(km=1.0, seconds=600, passengers=3)
+
+
 def trip_count() -> Column:
     """The number of rows in a group, as the column ``trips``."""
     return F.count("*").alias("trips")
@@ -32,9 +46,10 @@ def has_plausible_duration() -> Column:
     return F.col("trip_duration").between(1, LONGEST_PLAUSIBLE_SECONDS)
 
 
-def is_long_group_trip(
-    min_km: float = 1.0, min_seconds: int = 600, min_passengers: int = 3, km: Column | None = None
-) -> Column:
-    """Whether the trip reaches all three bounds. Its length is ``km``, by default the column ``distance_km``."""
-    length = F.col("distance_km") if km is None else km
-    return (F.col("trip_duration") >= min_seconds) & (F.col("passenger_count") >= min_passengers) & (length >= min_km)
+def reaches(bounds: TripBounds, km: str = "distance_km") -> Column:
+    """Whether the trip, whose length is in the column ``km``, reaches all three bounds."""
+    return (
+        (F.col("trip_duration") >= bounds.seconds)
+        & (F.col("passenger_count") >= bounds.passengers)
+        & (F.col(km) >= bounds.km)
+    )

@@ -20,7 +20,7 @@ def write_daily_sketches(trips: DataFrame, folder: str) -> None:
 def distinct_routes(spark: SparkSession, *folders: str) -> DataFrame:
     """Trips and estimated distinct routes per date, per month and for ``all``, from stored sketches alone."""
     days = spark.read.schema("day date, trips bigint, sketch binary").parquet(*folders)
-    periods = F.array(F.date_format("day", "yyyy-MM-dd"), F.date_format("day", "yyyy-MM"), F.lit("all"))
+    periods = F.expr("array(string(day), substring_index(string(day), '-', 2), 'all')")
     return (
         days.withColumn("period", F.explode(periods))
         .groupBy("period")

@@ -13,7 +13,6 @@ from threading import Thread
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
 
 from kerbline.operators.joins import Size, for_join
 from kerbline.storage.files import Folder

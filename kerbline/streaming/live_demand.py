@@ -15,7 +15,8 @@ from kerbline.operators.cumulative import running_total
 from kerbline.operators.joins import Size, join_spread
 from kerbline.operators.parsing import parse_lines
 from kerbline.storage.versioned import BatchFolder, VersionedTable, replace_by_key
-from kerbline.streaming.sinks import STREAM, StreamJob, cached, for_each_batch
+from kerbline.storage.workspace import Scratch
+from kerbline.streaming.sinks import STREAM, StreamJob, for_each_batch
 
 _LOOKUP = ("lookup_id", "zone", "moment")
 
@@ -49,11 +50,13 @@ def live_demand(
     answers = VersionedTable(spark, f"{output}/answers", answer_schema, replace_by_key(["lookup_id"]))
 
     def take(batch: DataFrame, batch_id: int) -> bool:
-        with cached(batch.groupBy(*_LOOKUP).agg(F.count("*").alias("lines"))) as events:
-            arrivals.append(events.where(F.isnull("lookup_id")).drop("lookup_id"), batch_id)
-            first, last = events.agg(F.min("moment"), F.max("moment")).first()
-            if first is None:
+        counted = batch.groupBy(*_LOOKUP).agg(F.count("*").alias("lines"))
+        with Scratch() as scratch:
+            stored = scratch.store(counted, "live-events", first=F.min("moment"), last=F.max("moment"))
+            if stored.size.rows == 0:
                 return True
+            events, first, last = stored.frame, stored.measured["first"], stored.measured["last"]
+            arrivals.append(events.where(F.isnull("lookup_id")).drop("lookup_id"), batch_id)
             # Both streams come in order of time, so these bounds skip nearly all stored files.
             outdated = answers.read().where(F.col("moment").between(first, last + period))
             due = events.where(F.isnotnull("lookup_id")).select(*_LOOKUP).union(outdated.select(*_LOOKUP))
@@ -66,5 +69,6 @@ def live_demand(
     asked = lookups.select(
         "lookup_id", zone(POSITION, box.centre).alias("zone"), wall_micros("asked_at").alias("moment")
     )
+    # In the united stream, a row without a lookup id is a line.
     both = asked.unionByName(reported.where(F.isnotnull("zone")), allowMissingColumns=True)
     return for_each_batch(both, "append", output, take, lambda: answers.read().drop("moment"))

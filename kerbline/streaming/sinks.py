@@ -8,6 +8,7 @@ batch exactly once.
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field, replace
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -17,6 +18,7 @@ from kerbline.storage.versioned import Merge, VersionedTable
 # The name under which a stream's batches are recorded in the tables that it writes.
 STREAM = "stream"
 _CONSOLE_ROWS = 100
+_STARTING = Lock()
 
 
 @contextmanager
@@ -53,8 +55,8 @@ class StreamJob:
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Start the stream. It runs a batch ``every`` interval, or without one ends when it has caught up."""
-        # A query copies the session's settings when it starts.
-        with _applied(self.spark, self.settings):
+        # A query copies the session's settings when it starts, so jobs start one at a time.
+        with _STARTING, _applied(self.spark, self.settings):
             return _start(self.writer, every)
 
     def run(self, every: str | None = None, seconds: float | None = None) -> DataFrame:
@@ -88,15 +90,6 @@ def for_each_batch(
     return StreamJob(stream.sparkSession, _writer(stream, mode, output).foreachBatch(handle), read)
 
 
-@contextmanager
-def cached(batch: DataFrame) -> Iterator[DataFrame]:
-    """Keep a batch that is read more than once, so that its source and its state are touched only once."""
-    try:
-        yield batch.persist()
-    finally:
-        batch.unpersist()
-
-
 def append_to(stream: DataFrame, output: str, partition_by: Sequence[str] = ()) -> StreamJob:
     """Append a stream's rows to a Parquet folder."""
     spark = stream.sparkSession

@@ -13,7 +13,8 @@ from kerbline.functions.measures import trip_count
 from kerbline.operators.cleaning import prepare
 from kerbline.operators.parsing import parse_lines
 from kerbline.storage.versioned import DELETED, SMALL_TABLE_BYTES, VersionedTable, replace_by_key
-from kerbline.streaming.sinks import STREAM, StreamJob, cached, for_each_batch
+from kerbline.storage.workspace import Scratch
+from kerbline.streaming.sinks import STREAM, StreamJob, for_each_batch
 
 _CELL = ("cell_x", "cell_y")
 _SPELL = "cell_x int, cell_y int, first_pickup timestamp_ntz, last_pickup timestamp_ntz, trips bigint"
@@ -71,7 +72,8 @@ def pickup_spells(
     table = VersionedTable(lines.sparkSession, output, StructType.fromDDL(_SPELL), merge, small_table_bytes)
 
     def take(batch: DataFrame, batch_id: int) -> bool:
-        with cached(_pieces(batch, gap_seconds)) as pieces:
+        with Scratch() as scratch:
+            pieces = scratch.store(_pieces(batch, gap_seconds), "spell-pieces").frame
             return table.upsert(_changes(table.read(), pieces, gap_seconds), STREAM, batch_id)
 
     trips = prepare(parse_lines(lines, ["pickup_datetime", *PICKUP, *DROPOFF]), box)

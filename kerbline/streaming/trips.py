@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbline.functions.geo import CITY, DROPOFF, PICKUP, BoundingBox
-from kerbline.functions.measures import has_plausible_duration, is_long_group_trip, metres
+from kerbline.functions.measures import LONG_GROUP_TRIP, TripBounds, has_plausible_duration, metres, reaches
 from kerbline.operators.cleaning import enrich, prepare
 from kerbline.operators.parsing import diagnose_lines, parse_lines
 from kerbline.schema import TRIP_COLUMNS, TRIP_SCHEMA
 from kerbline.sources.trip_files import stream_trip_files
 from kerbline.storage.versioned import BatchFolder
 from kerbline.storage.workspace import store
-from kerbline.streaming.sinks import StreamJob, append_to, cached, for_each_batch
+from kerbline.streaming.sinks import StreamJob, append_to, for_each_batch
 
 # For state that grows with the data: it lives on disk, a batch uploads only what it changed, and a write is not
 # preceded by a read just to keep a row count.
@@ -34,11 +34,9 @@ def parsed_trips(lines: DataFrame, output: str) -> StreamJob:
     return append_to(enrich(parse_lines(lines)), output)
 
 
-def long_group_trips(
-    lines: DataFrame, output: str, min_km: float = 1.0, min_seconds: int = 600, min_passengers: int = 3
-) -> StreamJob:
+def long_group_trips(lines: DataFrame, output: str, bounds: TripBounds = LONG_GROUP_TRIP) -> StreamJob:
     """Append the trips that reach all three bounds. Unlike in the report, no box applies and nothing is rounded."""
-    return append_to(enrich(parse_lines(lines)).where(is_long_group_trip(min_km, min_seconds, min_passengers)), output)
+    return append_to(enrich(parse_lines(lines)).where(reaches(bounds)), output)
 
 
 def quarantine_lines(lines: DataFrame, output: str) -> StreamJob:
@@ -51,9 +49,12 @@ def quarantine_lines(lines: DataFrame, output: str) -> StreamJob:
     quarantine = BatchFolder(spark, f"{output}/quarantine", diagnosed.drop(*TRIP_COLUMNS).schema)
 
     def take(batch: DataFrame, batch_id: int) -> bool:
-        with cached(batch):
+        batch.persist()
+        try:
             trips.append(batch.where(F.isnull("reason")).select(*TRIP_COLUMNS), batch_id)
             return quarantine.append(batch.where(F.isnotnull("reason")).drop(*TRIP_COLUMNS), batch_id)
+        finally:
+            batch.unpersist()
 
     # A sound line's text is not needed again, and would double the size of the cached batch.
     lean = diagnosed.withColumn("line", F.when(F.isnotnull("reason"), F.col("line")))

@@ -125,6 +125,7 @@ def tables() -> dict[str, list]:
             (7, "endless", -math.inf, math.inf, 40.0, 41.0),
             (8, "nan", -75.0, math.nan, 40.0, 41.0),
             (9, "country", -120.0, -60.0, 25.0, 50.0),
+            (10, "country again", -120.0, -60.0, 25.0, 50.0),
         ],
         "documents": [(1, "a b\tb\r\nA  a.\fa"), (2, None), (3, ""), (4, " no break tab\x0bbed "), (5, "a b")],
     }

@@ -23,6 +23,7 @@ def kerbline(spark, tmp_path, capsys):
     [
         ("report @files @out --questions 5 --point -73.9 40.8 --hour 8", "|5|zone_hour_count|1|1.0|"),
         ("report @files @out --questions 4 --box -80 1 -1 50", "|4|trips_by_hour|1|2.0|"),
+        ("report @files @out --questions 1 --show", "|3|1|1|"),
         ("ingest @files @out --schema", "pickup_date:date"),
         ("peek @files", "trip_duration:integer"),
         ("validate @files @out", "|pickup_outside|1|"),

@@ -4,6 +4,7 @@ import pytest
 
 from kerbline.analytics import demand, menu
 from kerbline.functions.geo import CITY, BoundingBox, Point
+from kerbline.functions.measures import TripBounds
 from kerbline.operators.cleaning import prepare, within_box
 from tests.support import assert_same_rows, at, frame, rows_of, trip
 
@@ -64,7 +65,7 @@ def test_the_lowest_zone_wins_a_tie_and_null_means_rank_last(spark):
 
 def test_long_group_trips_include_their_bounds(trips):
     assert rows_of(menu.long_group_trips(trips)) == [(1.0, 900, 4), (1.89, 600, 3), (62.413, 3600, 6)]
-    assert menu.long_group_trips(trips, min_km=5, min_passengers=2).count() == 2
+    assert menu.long_group_trips(trips, TripBounds(km=5, seconds=600, passengers=2)).count() == 2
 
 
 def test_point_lookup_uses_the_zone_of_the_point(trips):

@@ -83,9 +83,8 @@ def test_forecast_does_not_look_at_its_own_week(spark):
 @pytest.mark.parametrize("days_of_history", [10, 35])
 def test_forecast_ignores_a_record_that_was_repeated_thousands_of_times(spark, days_of_history):
     monday = at("2024-03-11 00:00:00")
-    steady = [
-        trip(when=monday + timedelta(days=-day, hours=hour)) for day in range(1, days_of_history + 1) for hour in (8, 18)
-    ]
+    days = range(-days_of_history, 0)
+    steady = [trip(when=monday + timedelta(days=day, hours=hour)) for day in days for hour in (8, 18)]
     stuck = [trip(when="2024-03-06 03:00:00")] * 3000
     week = forecast.zone_demand_forecast(prepare(frame(spark, steady * 10 + stuck)), monday.date()).collect()
     for row in week:
