@@ -108,7 +108,7 @@ class _Map:
         return self.city.measure(self.cells.replace(gone, kept, ["district", "home"]))
 
 
-def flow_districts(trips: DataFrame, min_inside_share: float = 0.6, box: BoundingBox = CITY) -> DataFrame:
+def flow_districts(trips: DataFrame, min_inside_share: float = 0.5, box: BoundingBox = CITY) -> DataFrame:
     """One row per cell in which a prepared trip starts or ends, with its ``district``.
 
     At least ``min_inside_share`` of all trips start and end in the same district. ``trip_ends`` counts the

@@ -5,10 +5,10 @@ All of them group by a few calendar and zone keys, so tasks aggregate first and
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbline.functions.clock import on_weekend
+from kerbline.functions.clock import SATURDAY, SUNDAY
 from kerbline.functions.geo import CITY, MIDTOWN, BoundingBox, Point, zone
 from kerbline.functions.measures import LONG_GROUP_TRIP, TripBounds, reaches, trip_count, whole_km
 from kerbline.operators.grouping import first_per_group
@@ -58,11 +58,16 @@ def trips_by_hour(trips: DataFrame) -> DataFrame:
     return trips.groupBy("hour").agg(trip_count())
 
 
+def starts_in_zone_and_hour(point: Point, hour: int, box: BoundingBox = CITY) -> Column:
+    """Whether a trip starts in the point's zone during that hour of any day."""
+    return (F.col("pickup_zone") == zone(point, box.centre)) & (F.col("hour") == hour)
+
+
 def zone_hour_trips(
     trips: DataFrame, point: Point = MIDTOWN, hour: int = EVENING_RUSH_HOUR, box: BoundingBox = CITY
 ) -> DataFrame:
     """Question 5: the trips that start in the point's zone during that hour of any day."""
-    return trips.where((F.col("hour") == hour) & (F.col("pickup_zone") == zone(point, box.centre)))
+    return trips.where(starts_in_zone_and_hour(point, hour, box))
 
 
 def zone_hour_count(
@@ -90,8 +95,8 @@ def vendor_hour_max_count(trips: DataFrame) -> DataFrame:
 
 def weekend_hourly(trips: DataFrame) -> DataFrame:
     """Question 7: trips per hour on Sundays (day 1) and on Saturdays (day 7), sorted by both."""
-    counts = trips.where(on_weekend("pickup_datetime")).groupBy("day_of_week", "hour").agg(trip_count())
-    return counts.orderBy("day_of_week", "hour")
+    weekend = trips.where(F.col("day_of_week").isin(SUNDAY, SATURDAY))
+    return weekend.groupBy("day_of_week", "hour").agg(trip_count()).orderBy("day_of_week", "hour")
 
 
 def vendor_daily_peak_hour(trips: DataFrame, first_day: int = 1, last_day: int = 7) -> DataFrame:

@@ -6,17 +6,18 @@ from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbline.analytics import menu
-from kerbline.functions.geo import CITY, MIDTOWN, BoundingBox, Point
+from kerbline.functions.geo import CITY, DROPOFF, MIDTOWN, PICKUP, BoundingBox, Point
 from kerbline.operators.cleaning import prepare
 from kerbline.sources.trip_files import read_trip_files
 from kerbline.storage.workspace import Scratch
 
 ALL_QUESTIONS = range(1, 9)
 _CONCURRENT_WRITES = 6
+_DETAILS = ("id", "pickup_datetime", "dropoff_datetime", *PICKUP, *DROPOFF)
 
 
 class _Answer(NamedTuple):
@@ -44,6 +45,11 @@ def _answers(point: Point, hour: int, box: BoundingBox) -> list[_Answer]:
     ]
 
 
+def _without_unused_details(trips: DataFrame, listed: Column) -> DataFrame:
+    """Blank the bulky columns, except in the trips that question 5 lists. No other answer reads them."""
+    return trips.withColumns({column: F.when(listed, F.col(column)) for column in _DETAILS})
+
+
 def _write(trips: DataFrame, output: str, answer: _Answer) -> DataFrame:
     """Write one answer in full, and return its line of the receipt, computed from what was written."""
     rows, folder = answer.compute(trips), f"{output}/{answer.name}"
@@ -69,6 +75,8 @@ def write_answers(
 
     Each answer goes to the new folder ``<output>/<answer>``. ``point`` and ``hour`` are what question 5 asks
     about. The result is a receipt with each answer's ``row_count`` and the ``total`` of its main column.
+
+    Several answers share one pass over the input: it is cleaned once, into a slim Parquet table.
     """
     spark, wanted = raw_trips.sparkSession, set(questions)
     chosen = [answer for answer in _answers(point, hour, box) if answer.menu_no in wanted]
@@ -78,8 +86,8 @@ def write_answers(
     in_session = inheritable_thread_target(spark)
     with Scratch() as scratch, ThreadPoolExecutor(_CONCURRENT_WRITES) as pool:
         if len(chosen) > 1:
-            # Parse and clean once, into Parquet, from which every answer reads only its own columns.
-            trips = scratch.store(trips, "prepared-trips").frame
+            listed = menu.starts_in_zone_and_hour(point, hour, box)
+            trips = scratch.store(_without_unused_details(trips, listed), "prepared-trips").frame
         writes = [pool.submit(in_session(_write), trips, output, answer) for answer in chosen]
     return reduce(DataFrame.union, (write.result() for write in writes))
 

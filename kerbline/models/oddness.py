@@ -1,10 +1,12 @@
 """Score how odd each trip is, so that people can look at the oddest first.
 
-What is normal is learned as a set of histograms. A trait's oddness is the natural log of how many times more
-common the most usual value is than the trip's own: 0 is as usual as can be, 7 is a thousand times rarer.
-A missing value is a value like any other, and so is as odd as it is rare.
+What is normal is learned as a set of histograms. A value is odd if it is much rarer than the most usual one and
+if few trips have a value as rare. The first test alone would flag every suburb, the second every night hour. A
+trait's oddness is the natural log of the smaller factor: 0 for the most usual value, 7 for one in a thousand.
+A missing value is a value like any other, and as odd as it is rare.
 """
 
+import math
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -31,13 +33,14 @@ def _traits() -> dict[str, _Trait]:
     # Short hops are slower than long rides, so speed is judged within bands from under 1 km to over 8 km.
     length = F.expr("greatest(-1, least(3, floor(log2(distance_km))))")
     speed = F.coalesce(F.floor(4 * F.log2(speed_kmh())).cast("string"), F.expr("'meter ' || sign(trip_duration)"))
+    party = F.expr("CASE WHEN passenger_count > 9 THEN 10 WHEN passenger_count < 0 THEN -1 ELSE passenger_count END")
     return {
         "pickup": _Trait("place", F.struct(*cell(PICKUP, per_degree=_AREAS_PER_DEGREE)), everyone),
         "dropoff": _Trait("place", F.struct(*cell(DROPOFF, per_degree=_AREAS_PER_DEGREE)), everyone),
         "hour_of_week": _Trait("time", F.struct("day_of_week", "hour"), everyone),
         "calendar_month": _Trait("time", F.struct(F.year("pickup_datetime"), "month"), everyone),
         "speed": _Trait("speed", speed, length),
-        "party": _Trait("party", F.col("passenger_count"), everyone),
+        "party": _Trait("party", party, everyone),
     }
 
 
@@ -54,24 +57,33 @@ def learn_profile(trips: DataFrame) -> DataFrame:
 
 
 def score(trips: DataFrame, profile: DataFrame) -> DataFrame:
-    """Add a score for each of the ``ASPECTS`` (that of its oddest trait), their sum ``score`` and ``oddest_aspect``."""
-    usual = F.max("trips").over(Window.partitionBy("trait", "peers"))
-    rarity = F.log((usual + 1) / (F.col("trips") + 1))
-    model = store(profile.withColumn("rarity", rarity), "trip-profile", fullest=F.max("trips"))
-    never_seen = F.log1p(F.lit(model.measured["fullest"] or 0))
+    """Add a score for each of the ``ASPECTS`` (that of its oddest trait), the total ``score`` and ``oddest_aspect``.
 
-    scored, traits = trips, _traits()
+    The total is the root of the summed squares, so one glaring aspect outweighs several mild ones.
+    """
+    peers = Window.partitionBy("trait", "peers")
+    rarer_than_usual = F.max("trips").over(peers) / F.col("trips")
+    one_in = F.sum("trips").over(peers) / F.sum("trips").over(peers.orderBy("trips"))
+    rarity = F.log(F.least(rarer_than_usual, one_in))
+    model = store(profile.withColumn("rarity", rarity), "trip-profile", counted=F.sum("trips"))
+    traits = _traits()
+    never_seen = F.log1p(F.lit((model.measured["counted"] or 0) / len(traits)))
+
+    scored = trips
     for name, trait in traits.items():
         known = model.frame.where(F.col("trait") == name).select("peers", "bin", F.col("rarity").alias(f"_{name}"))
         same_bin = (trait.peers == F.col("peers")) & (F.xxhash64(trait.value) == F.col("bin"))
         scored = scored.join(for_join(known, model.size), same_bin, "left").drop("peers", "bin")
 
     def oddest_trait(aspect: str) -> Column:
-        rarities = (F.coalesce(f"_{name}", never_seen) for name, trait in traits.items() if trait.aspect == aspect)
-        return F.greatest(F.lit(0.0), *rarities).alias(f"{aspect}_score")
+        rarities = [F.coalesce(f"_{name}", never_seen) for name, trait in traits.items() if trait.aspect == aspect]
+        # An aspect with two traits has two chances to look rare by accident.
+        corrected = (rarity - math.log(len(rarities)) for rarity in rarities)
+        return F.greatest(F.lit(0.0), *corrected).alias(f"{aspect}_score")
 
     scores = [f"{aspect}_score" for aspect in ASPECTS]
     oddest = F.array_position(F.array(*scores), F.greatest(*scores)).cast("int")
+    total = F.sqrt(F.expr(" + ".join(f"{name} * {name}" for name in scores)))
     return scored.select(*trips.columns, *map(oddest_trait, ASPECTS)).withColumns(
-        {"score": F.expr(" + ".join(scores)), "oddest_aspect": F.element_at(F.lit(list(ASPECTS)), oddest)}
+        {"score": total, "oddest_aspect": F.element_at(F.lit(list(ASPECTS)), oddest)}
     )

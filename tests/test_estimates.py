@@ -11,6 +11,7 @@ from kerbline.functions.geo import CITY, ZONES, BoundingBox
 from kerbline.jobs.route_sketches import distinct_routes, write_daily_sketches
 from kerbline.operators.cleaning import prepare
 from kerbline.plans import demand, places
+from kerbline.plans.inputs import prepared_trips
 from tests.support import assert_same_rows, data_folder, frame, km_between, rows_of, select, trip
 
 
@@ -86,16 +87,18 @@ def share_and_modularity(pairs):
     return inside, inside - sum((size / sizes.total()) ** 2 for size in sizes.values())
 
 
-def test_districts_hold_their_trips_better_than_the_zones(spark):
+@pytest.mark.parametrize(("min_share", "min_districts"), [(0.5, 4), (0.6, 2)])
+def test_districts_hold_their_trips_better_than_the_zones(spark, min_share, min_districts):
     folder = data_folder("sf0.01")
     trips = select(folder, "SELECT from_x, from_y, to_x, to_y, pickup_zone, dropoff_zone FROM clean_trips")
-    cells = places.flow_districts(spark, folder).collect()
+    cells = flow_districts(prepared_trips(spark, folder), min_share).collect()
     district = {(cell.cell_x, cell.cell_y): cell.district for cell in cells}
     assert len(cells) == len(district) == len({end for t in trips for end in (t[:2], t[2:4])})
 
     share, modularity = share_and_modularity([(district[t[:2]], district[t[2:4]]) for t in trips])
     zone_share, zone_modularity = share_and_modularity([t[4:] for t in trips])
-    assert share >= 0.6 > zone_share
+    assert len(set(district.values())) >= min_districts
+    assert share >= min_share > zone_share
     assert modularity > zone_modularity
     assert sum(cell.trip_ends * cell.inside_share for cell in cells) == pytest.approx(2 * len(trips) * share)
 

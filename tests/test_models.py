@@ -111,6 +111,19 @@ def test_planted_oddities_score_highest_for_the_right_reason(spark):
         assert named.score[aspect] > scored.score.quantile(0.9)
 
 
+def test_impossible_records_rank_near_the_top_without_being_named(spark):
+    scored = predictions.trip_anomaly_scores(spark, data_folder("sf0.1")).toPandas()
+    faults = {
+        "stopped meter": scored.trip_duration <= 0,
+        "runaway meter": scored.trip_duration > 40_000,
+        "impossible party": (scored.passenger_count < 0) | (scored.passenger_count > 9),
+        "wrong clock": scored.pickup_datetime.dt.year.isin([2010, 2028]),
+    }
+    rank = scored.score.rank(pct=True)
+    for name, faulty in faults.items():
+        assert rank[faulty].median() > 0.95, name
+
+
 @pytest.mark.parametrize("query", [predictions.zone_demand_forecast, predictions.trip_anomaly_scores])
 def test_awkward_rows_give_finite_numbers(spark, awkward_data, query):
     result = query(spark, str(awkward_data))
