@@ -71,14 +71,15 @@ class _Level:
     cells_size: Size
     leaf_sites: DataFrame
     leaf_sites_size: Size
-    is_last: bool
+    crowded_sites: DataFrame
+    crowded_cells: int
 
     def _join(self, trail: DataFrame, table: DataFrame, size: Size, *place: str) -> DataFrame:
         if size.fits_broadcast:
             # A probe is few bytes but much work, so the number of tasks must not follow from their size.
             tasks = int(trail.sparkSession.conf.get("spark.sql.shuffle.partitions"))
             trail = trail.repartition(tasks, self.key, *POSITION)
-        return _with_scales(trail).join(for_join(table, size), [self.key, *place])
+        return trail.join(for_join(table, size), [self.key, *place])
 
     def visit(self, opened: DataFrame) -> DataFrame:
         """This level's cells in reach inside the opened ones, with the distance bounds ``_near`` and ``_far``."""
@@ -90,7 +91,7 @@ class _Level:
             "greatest(longitude - _west, _east - longitude)", "greatest(latitude - _south, _north - latitude)"
         )
         return (
-            self._join(trail, self.cells, self.cells_size, "_outer_x", "_outer_y")
+            self._join(_with_scales(trail), self.cells, self.cells_size, "_outer_x", "_outer_y")
             .selectExpr("*", f"{near} AS _near", f"{far} AS _far")
             .where("_near <= _reach")
             .drop("_outer_x", "_outer_y", "_west", "_east", "_south", "_north", "_shortest", "_longest")
@@ -101,51 +102,64 @@ class _Level:
         trail = opened.where("NOT _crowded").select(self.key, *POSITION, "_reach", "_x", "_y")
         apart = [f"({site} - {probe})" for site, probe in zip(_SITE, POSITION)]
         return (
-            self._join(trail, self.leaf_sites, self.leaf_sites_size, "_x", "_y")
+            self._join(_with_scales(trail), self.leaf_sites, self.leaf_sites_size, "_x", "_y")
             .withColumn("metres", distance_metres(POSITION, _SITE))
             .where(f"{_at_least(*apart)} <= _reach AND ({_at_most(*apart)} <= _reach OR metres <= _reach)")
             .drop("_x", "_y", "_reach", "_shortest", "_longest", *_SITE)
         )
 
+    def first_sites_in(self, tied: DataFrame, tie_break: Sequence[Column], count: int) -> DataFrame:
+        """The first ``count`` sites of opened crowded cells whose sites are all the same whole metres away."""
+        trail = tied.selectExpr(self.key, *POSITION, "_x", "_y", "_near AS metres")
+        firsts = top_per_group(self.crowded_sites, [self.key, "_x", "_y"], tie_break, count).drop("place", *_SITE)
+        size = Size(count * self.crowded_cells, self.leaf_sites_size.text_bytes)
+        return self._join(trail, firsts, size, "_x", "_y").drop("_x", "_y")
+
+
+def _summaries(sites: DataFrame, key: str, sums: Sequence[str]) -> DataFrame:
+    """For each cell, its number of ``_rows``, the rectangle around them and their ``sums``."""
+    return sites.groupBy(key, "_x", "_y").agg(
+        F.count("*").alias("_rows"),
+        F.min(_SITE.longitude).alias("_west"),
+        F.max(_SITE.longitude).alias("_east"),
+        F.min(_SITE.latitude).alias("_south"),
+        F.max(_SITE.latitude).alias("_north"),
+        *(F.sum(name).alias(name) for name in sums),
+    )
+
 
 def _levels(
     scratch: Scratch, rows: DataFrame, key: str, sums: Sequence[str], per_degree: int, leaf_sites: int
 ) -> Iterator[_Level]:
-    """The tree over ``rows``, from the top. A cell knows the rectangle around its sites and their ``sums``."""
+    """The tree over ``rows``, from the top. It ends with the first level that has no crowded cell."""
     sites = scratch.store(rows.withColumnsRenamed(dict(zip(POSITION, _SITE))), "sites")
     place = [key, "_x", "_y"]
     remaining, per_outer_cell = sites.frame, 1
     while True:
         grid = {axis: F.expr(f"floor({coordinate} * {per_degree})") for axis, coordinate in zip(("_x", "_y"), _SITE)}
-        summaries = (
-            remaining.withColumns(grid)
-            .groupBy(*place)
-            .agg(
-                F.count("*").alias("_rows"),
-                F.min(_SITE.longitude).alias("_west"),
-                F.max(_SITE.longitude).alias("_east"),
-                F.min(_SITE.latitude).alias("_south"),
-                F.max(_SITE.latitude).alias("_north"),
-                *(F.sum(name).alias(name) for name in sums),
-            )
-            .withColumn("_crowded", F.expr(f"_rows > {leaf_sites} AND {per_degree} < {_FINEST_PER_DEGREE}"))
+        located = remaining.withColumns(grid)
+        is_crowded = F.expr(f"_rows > {leaf_sites} AND {per_degree} < {_FINEST_PER_DEGREE}")
+        cells = scratch.store(
+            _summaries(located, key, sums).withColumn("_crowded", is_crowded),
+            "cells",
+            crowded=F.count_if("_crowded"),
+            in_leaves=F.expr("coalesce(sum(if(_crowded, 0, _rows)), 0)"),
         )
-        in_leaves = F.expr("coalesce(sum(if(_crowded, 0, _rows)), 0)")
-        cells = scratch.store(summaries, "cells", crowded=F.count_if("_crowded"), in_leaves=in_leaves)
-        is_last = not cells.measured["crowded"]
-        crowded = for_join(cells.frame.where("_crowded").select(*place), Size(cells.measured["crowded"]))
-        leaves = remaining.withColumns(grid)
+        crowded_cells = cells.measured["crowded"]
+        crowded = for_join(cells.frame.where("_crowded").select(*place), Size(crowded_cells))
+        remaining = sites.frame.withColumns(grid).join(crowded, place, "left_semi")
+        outer_cell = {f"_outer{axis}": F.expr(f"floor({axis} / {per_outer_cell})") for axis in grid}
         yield _Level(
-            key,
-            cells.frame.withColumns({f"_outer{axis}": F.expr(f"floor({axis} / {per_outer_cell})") for axis in grid}),
-            cells.size,
-            leaves if is_last else leaves.join(crowded, place, "left_anti"),
-            Size(cells.measured["in_leaves"], sites.size.text_bytes),
-            is_last,
+            key=key,
+            cells=cells.frame.withColumns(outer_cell),
+            cells_size=cells.size,
+            leaf_sites=located.join(crowded, place, "left_anti") if crowded_cells else located,
+            leaf_sites_size=Size(cells.measured["in_leaves"], sites.size.text_bytes),
+            crowded_sites=remaining,
+            crowded_cells=crowded_cells,
         )
-        if is_last:
+        if not crowded_cells:
             return
-        remaining = sites.frame.withColumns(grid).join(crowded, place, "left_semi")
         per_degree, per_outer_cell = per_degree * _SPLIT, _SPLIT
 
 
@@ -206,7 +220,7 @@ def totals_within(
     with Scratch() as scratch:
         for level in _levels(scratch, add_up(rows), key, sums, per_degree, leaf_sites):
             visits = level.visit(opened)
-            if not level.is_last:
+            if level.crowded_cells:
                 visits = scratch.store(visits, "visits").frame
             whole_cells, opened = visits.where("_far <= _reach"), visits.where("_far > _reach")
             found.append(whole_cells.select(key, *POSITION, *sums).unionByName(level.sites_in(opened).drop("metres")))
@@ -233,6 +247,8 @@ def nearest_within(
     contenders = top_per_group(rows, [key, *POSITION], tie_break, count).drop("place")
     # A probe's window holds the cells that it visits on one level, not rows.
     enough_within = F.min(F.when(F.col("_rows") >= count, F.col("_far"))).over(Window.partitionBy(key, *POSITION))
+    # In a cluster under a metre wide distance decides nothing, so there is no need to go down to its sites.
+    is_tied = F.expr("_crowded AND _near = _far")
     per_degree = _per_degree(metres / 3)
     opened = _top_cells(probes, key, metres, per_degree, box)
     found = []
@@ -240,8 +256,11 @@ def nearest_within(
         for level in _levels(scratch, contenders, key, [], per_degree, max(leaf_sites, count)):
             visits = level.visit(opened).withColumn("_reach", F.least("_reach", enough_within))
             opened = visits.where("_near <= _reach")
-            if not level.is_last:
-                opened = scratch.store(opened, "visits").frame
+            if level.crowded_cells:
+                stored = scratch.store(opened, "visits", tied=F.count_if(is_tied))
+                if stored.measured["tied"]:
+                    found.append(level.first_sites_in(stored.frame.where(is_tied), tie_break, count))
+                opened = stored.frame.where(~is_tied)
             found.append(level.sites_in(opened))
         order = ["metres", *tie_break]
         return _combine(scratch, found, lambda sites: top_per_group(sites, [key, *POSITION], order, count))

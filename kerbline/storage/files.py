@@ -1,5 +1,7 @@
 """Small operations on any file system that Spark can reach (HDFS, object stores, local paths)."""
 
+from pathlib import PurePosixPath
+
 from pyspark.sql import SparkSession
 
 
@@ -17,7 +19,8 @@ class Folder:
 
     def depth(self) -> int:
         """How many levels the folder lies below the root of its file system."""
-        return self._system.makeQualified(self._entry(".")).depth()
+        absolute = self._system.makeQualified(self._entry(".")).toUri().getPath()
+        return len(PurePosixPath(absolute).parents)
 
     def exists(self, name: str) -> bool:
         return self._system.exists(self._entry(name))

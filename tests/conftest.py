@@ -15,6 +15,7 @@ def spark() -> SparkSession:
     settings = {
         "spark.master": "local[*]",
         "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": "8",
         # Printed plans then show whole paths and filters.
         "spark.sql.maxMetadataStringLength": "5000",

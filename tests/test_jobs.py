@@ -67,6 +67,12 @@ def test_ingest_loads_each_file_once(spark, source, tmp_path):
     ]
 
 
+@pytest.mark.parametrize("spelling", ["file:{}", "file://{}/", "{}/../in box/."])
+def test_ingest_names_the_files_however_their_folder_is_spelt(spark, source, tmp_path, spelling):
+    table = load_trip_files(spark, spelling.format(source), f"file:{tmp_path}/table")
+    assert {row.file_name for row in table.collect()} == {"week 1+.csv", "week2.csv"}
+
+
 def test_replay_is_paced_and_can_be_resumed(spark, source, tmp_path):
     output = tmp_path / "replayed"
     replay_files(spark, str(source), str(output), files_per_batch=1).run()

@@ -22,8 +22,8 @@ def north_of_rank(metres):
     return RANK[0], RANK[1] + metres / 1000 / KM_PER_DEGREE
 
 
-# One point with many rows, a cluster a few metres wide around it, and a thin spread over the town.
-POINTS = [RANK] * 300 + scatter(300, 0.00002) + scatter(300, 0.002) + scatter(100, 0.02)
+# One point with many rows, clusters some centimetres and some metres wide around it, and a thin spread.
+POINTS = [RANK] * 300 + scatter(300, 0.0000003) + scatter(300, 0.00002) + scatter(300, 0.002) + scatter(100, 0.02)
 ROWS = [(number % 2, *point, number) for number, point in enumerate(POINTS)]
 PLACES = [RANK, *map(north_of_rank, (200.49, 200.51, 999.0)), *scatter(30, 0.002), *scatter(10, 0.03)]
 PROBES = [(key, *place) for key in (0, 1, 2) for place in PLACES]
@@ -76,6 +76,17 @@ def test_a_wide_search_is_exact_where_a_flat_map_is_not(spark, latitude):
     assert_same_rows(totals.frame, expected)
 
 
+def test_probes_are_not_paired_with_every_row_of_a_tight_cluster(spark):
+    # All pairs would be 1.5 billion.
+    def around_rank(count, degrees, *more):
+        x, y = (f"{RANK[axis]}D + {degrees}D * hash(id, {axis}) / {2**31}" for axis in (0, 1))
+        return spark.range(count).selectExpr("0 AS key", f"{x} AS longitude", f"{y} AS latitude", *more)
+
+    probes, rows = around_rank(5000, 2e-6), around_rank(300_000, 1e-7, "id AS number")
+    nearest = nearest_within(probes, rows, "key", 2, [F.desc("number")], 1000, CITY).frame
+    assert_same_rows(nearest.groupBy("number", "metres").count(), [(299_999, 0.0, 5000), (299_998, 0.0, 5000)])
+
+
 def test_a_search_across_the_date_line_is_refused(spark):
     with pytest.raises(ValueError, match="180th meridian"):
         totals_within(*tables(spark), "key", ["number"], 200, BoundingBox(179, 180, 0, 1))
