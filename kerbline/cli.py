@@ -5,6 +5,7 @@ from collections.abc import Callable, Sequence
 from datetime import date
 from functools import partial
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbline.analytics.menu import DAY_VENDOR_HOUR, EVENING_RUSH_HOUR
@@ -219,7 +220,10 @@ def parse_arguments(arguments: Sequence[str] | None = None) -> argparse.Namespac
 
 def run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Carry out a parsed command and print the start of its result."""
-    result = args.run(spark, args)
+    try:
+        result = args.run(spark, args)
+    except (AnalysisException, FileNotFoundError, ValueError) as mistake:
+        raise SystemExit(f"kerbline: {mistake}") from mistake
     if result is not None:
         if args.schema or args.command == "peek":
             result.printSchema()

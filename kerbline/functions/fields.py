@@ -25,6 +25,9 @@ def typed_field(text: str, data_type: str) -> Column:
     if data_type == "string":
         return F.expr(f"""CASE WHEN {text} != '' THEN replace({text}, '""', '"') END""")
     # A cast alone would also take "2024-02" as a time and "7f" as a number.
-    tests = {"timestamp_ntz": f"{text} RLIKE r'{_TIME}'", "double": f"NOT contains('dDfF', right({text}, 1))"}
+    tests = {
+        "timestamp_ntz": f"{text} RLIKE r'{_TIME}'",
+        "double": f"right({text}, 1) NOT IN ('', 'd', 'D', 'f', 'F')",
+    }
     well_formed = tests.get(data_type, f"{text} != ''")
     return F.expr(f"CASE WHEN {well_formed} THEN try_cast({text} AS {data_type}) END")

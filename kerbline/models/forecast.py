@@ -62,7 +62,8 @@ def _shares(history: DataFrame) -> DataFrame:
 def zone_demand_forecast(trips: DataFrame, start: date, days: int = 7, history_weeks: int = 12) -> DataFrame:
     """A ``forecast`` for every zone and hour of the ``days`` from ``start``, learned only from earlier pickups.
 
-    ``trips`` is the true number of prepared trips in that hour, 0 where there are none (yet).
+    ``trips`` is the true number of prepared trips in that hour, 0 where there are none (yet). It takes a week of
+    history to see every weekday; one that was never seen is forecast as 0.
     """
     since, until = start - timedelta(weeks=history_weeks), start + timedelta(days=days)
     in_period = f"pickup_datetime >= TIMESTAMP_NTZ '{since}' AND pickup_datetime < TIMESTAMP_NTZ '{until}'"

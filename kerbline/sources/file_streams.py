@@ -3,9 +3,14 @@
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
+# A backlog is worked off in batches of this size, so that a failure repeats one batch and not all of it.
+BYTES_PER_BATCH = 512 << 30
+
 
 def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
     """A reader that takes each file once, and at most ``files_per_batch`` at a time."""
     # By default Spark skips a file that is a week older than the newest, as a late copy of an old file is.
     reader = spark.readStream.option("maxFileAge", "36500d")
-    return reader if files_per_batch is None else reader.option("maxFilesPerTrigger", files_per_batch)
+    if files_per_batch is None:
+        return reader.option("maxBytesPerTrigger", BYTES_PER_BATCH)
+    return reader.option("maxFilesPerTrigger", files_per_batch)

@@ -45,6 +45,19 @@ def test_report_can_read_some_dates_of_a_loaded_table(kerbline):
     assert "|0|0.0|" in kerbline(*"report @table @later --questions 4 --dates 2024-01-04 2024-01-31".split())
 
 
+@pytest.mark.parametrize(
+    ("command", "message"),
+    [
+        ("validate @nowhere @out", "does not exist"),
+        ("validate @files @data", "already exists"),
+        ("validate @files @out --box 1 0 0 1", "longitudes must rise"),
+    ],
+)
+def test_mistakes_end_with_a_message(kerbline, command, message):
+    with pytest.raises(SystemExit, match=message):
+        kerbline(*command.split())
+
+
 def test_sql_sees_the_views_and_functions(kerbline):
     assert "|2|2.0|" in kerbline("sql", "@data", "SELECT count(*), avg(whole_km(distance_km)) FROM prepared_trips")
 

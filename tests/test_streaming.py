@@ -9,6 +9,7 @@ from kerbline.operators.parsing import parse_lines
 from kerbline.plans import streams
 from kerbline.plans.catalog import named_queries
 from kerbline.plans.definitions import sql_definitions
+from kerbline.sources import file_streams
 from kerbline.sources.feed import folder_lines, socket_lines
 from kerbline.sources.tables import stream_table
 from kerbline.streaming import counts, trips
@@ -61,6 +62,14 @@ def test_counts_double_when_the_sender_starts_over(spark, tmp_path):
     assert [*map(rows_of, published)] == [[(None, 1), (8, 2)], [(None, 2), (8, 4)]]
 
 
+def test_a_backlog_is_worked_off_whole_in_bounded_batches(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(file_streams, "BYTES_PER_BATCH", 100)
+    for _ in range(3):
+        send(tmp_path, trip())
+    assert counts.running_counts(feed(spark, tmp_path), str(tmp_path / "counts")).run().collect() == [(8, 3)]
+    assert len(list(tmp_path.glob("counts/_checkpoint/commits/[0-9]*"))) == 3
+
+
 def test_a_running_job_publishes_after_every_batch(spark, tmp_path, capsys):
     send(tmp_path, trip())
     job = counts.running_counts(feed(spark, tmp_path), str(tmp_path / "counts"), show=True)
