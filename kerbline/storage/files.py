@@ -17,6 +17,10 @@ class Folder:
         """The full path of an entry, for Spark's readers and writers."""
         return f"{self.path}/{name}"
 
+    def uri_of(self, name: str) -> str:
+        """The same with its scheme, for code that does not know the cluster's default file system."""
+        return self._system.makeQualified(self._entry(name)).toUri().toString()
+
     def depth(self) -> int:
         """How many levels the folder lies below the root of its file system."""
         absolute = self._system.makeQualified(self._entry(".")).toUri().getPath()
@@ -43,10 +47,14 @@ class Folder:
             stream.close()
 
     def write_text(self, name: str, text: str) -> None:
+        """Write a new file; fail if it exists."""
+        self.write_bytes(name, text.encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
         """Write a new file; fail if it exists."""
         stream = self._system.create(self._entry(name), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
