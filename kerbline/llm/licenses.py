@@ -39,9 +39,13 @@ class Detection(NamedTuple):
 
 def keywords(pattern: str) -> set[str]:
     """The whole words that every match of a rule has: those that stand alone outside any brackets."""
-    outside = re.sub(r"\[.*?\]", "#", pattern)
-    while "(" in outside:
-        outside = re.sub(r"\(\?: [^()|]*\)\?|(?<![^ ])\(\?:[^()|]* \)\?|(\([^()]*\))", lambda it: "#" * bool(it[1]), outside)
+    # Optional words vanish, and all else that varies becomes a mark that spoils the word around it.
+    outside = re.sub(r"\[.*?\]| [?*{]|\\.", "#", pattern)
+    while group := re.search(r"\((\?:)?([^()]*)\)(\??)", outside):
+        before, after = outside[: group.start()], outside[group.end() :]
+        leads = group[2].endswith(" ") and before[-1:] in ("", " ")
+        trails = group[2].startswith(" ") and after[:1] in ("", " ")
+        outside = before + ("" if group[3] and "|" not in group[2] and (leads or trails) else "#") + after
     return set() if "|" in outside else {word for word in outside.split(" ") if word.isalnum()}
 
 
