@@ -18,6 +18,7 @@ from kerbline.operators.joins import Size, for_join
 from kerbline.storage.files import Folder
 
 _OBSERVATION_WAIT_SECONDS = 30
+_NARROW_PARTITIONS_PER_FILE = 32
 
 
 def _shared_root(spark: SparkSession) -> str:
@@ -83,6 +84,20 @@ def store(frame: DataFrame, label: str, **measures: Column) -> Stored:
     return Stored(written, size, measured, path)
 
 
+def narrow_files(spark: SparkSession) -> int:
+    """How many files suit a table of a few numbers per row; at least one per core.
+
+    Shuffle partitions are sized for whole records, so a file for each would be tiny and cost more than its rows.
+    """
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(spark.sparkContext.defaultParallelism, partitions // _NARROW_PARTITIONS_PER_FILE)
+
+
+def store_narrow(frame: DataFrame, label: str, **measures: Column) -> Stored:
+    """Like :func:`store`, for ids, links and counts: they go into :func:`narrow_files`, without another shuffle."""
+    return store(frame.coalesce(narrow_files(frame.sparkSession)), label, **measures)
+
+
 class Scratch(ExitStack):
     """A ``with`` block whose intermediate tables are deleted when it ends."""
 
@@ -91,3 +106,7 @@ class Scratch(ExitStack):
         stored = store(frame, label, **measures)
         self.callback(stored.discard)
         return stored
+
+    def store_narrow(self, frame: DataFrame, label: str, **measures: Column) -> Stored:
+        """Like :func:`store_narrow`, for a table that no result will read after the block."""
+        return self.store(frame.coalesce(narrow_files(frame.sparkSession)), label, **measures)
