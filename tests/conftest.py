@@ -1,3 +1,4 @@
+import math
 from pathlib import Path
 
 import pytest
@@ -6,6 +7,7 @@ from pyspark.sql import SparkSession
 from kerbline.operators import joins
 from kerbline.session import build_session
 from kerbline.sources.tables import TABLE_SCHEMAS
+from kerbline.storage import versioned
 from tests import awkward
 from tests.support import add_to_table
 
@@ -51,3 +53,18 @@ def without_broadcasts(spark, monkeypatch):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     yield
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+@pytest.fixture
+def without_adaptive_execution(spark):
+    """Keep Spark from merging small partitions and from splitting large ones."""
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.enabled")
+
+
+@pytest.fixture(params=[math.inf, 0], ids=["changes wait", "always rewritten"])
+def compaction_share(request, monkeypatch) -> float:
+    """Run a test with the changes of stored tables merged by their readers, and merged by their writer."""
+    monkeypatch.setattr(versioned, "COMPACTION_SHARE", request.param)
+    return request.param
