@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbline.analytics import areas, districts, flows, lookups, network, quadrants
+from kerbline.analytics import areas, districts, flows, lookups, network, quadrants, traffic
+from kerbline.jobs.public_release import write_public_release
 from kerbline.jobs.route_sketches import distinct_routes, write_daily_sketches
 from kerbline.plans.inputs import prepared_trips, raw_trips
 from kerbline.sources.tables import read_table
@@ -94,3 +95,13 @@ def travel_time_from_point(spark: SparkSession, data_dir: str) -> DataFrame:
 def flow_districts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grid cells grouped into districts that keep most trips inside them."""
     return districts.flow_districts(prepared_trips(spark, data_dir))
+
+
+def cell_traffic_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The kilometres driven in each grid cell, and their speed."""
+    return traffic.cell_traffic_load(prepared_trips(spark, data_dir))
+
+
+def trips_public_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips in groups of at least five, with place and time no coarser than that takes."""
+    return write_public_release(prepared_trips(spark, data_dir), new_folder(spark, "public-release"))
