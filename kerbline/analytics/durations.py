@@ -59,16 +59,15 @@ def duration_distance_fit(trips: DataFrame) -> DataFrame:
 
     The line is null where all distances are equal, and ``r2`` also where all durations are.
     """
+    # A variance would not tell: merging the sums of several tasks leaves rounding noise where it should be 0.
+    lengths_vary, durations_vary = (F.min(name) < F.max(name) for name in ("distance_km", "trip_duration"))
     return (
         trips.where(has_plausible_duration())
         .groupBy("pickup_zone")
         .agg(
             trip_count(),
-            F.regr_intercept("trip_duration", "distance_km").alias("base_seconds"),
-            F.regr_slope("trip_duration", "distance_km").alias("seconds_per_km"),
-            F.when(
-                (F.var_pop("distance_km") > 0) & (F.var_pop("trip_duration") > 0),
-                F.regr_r2("trip_duration", "distance_km"),
-            ).alias("r2"),
+            F.when(lengths_vary, F.regr_intercept("trip_duration", "distance_km")).alias("base_seconds"),
+            F.when(lengths_vary, F.regr_slope("trip_duration", "distance_km")).alias("seconds_per_km"),
+            F.when(lengths_vary & durations_vary, F.regr_r2("trip_duration", "distance_km")).alias("r2"),
         )
     )
