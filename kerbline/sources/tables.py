@@ -27,25 +27,12 @@ TABLE_SCHEMAS = {
     "documents": "doc_id bigint, text string",
 }
 
-_ROW_GROUP_BYTES = 128 << 20
-
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the tables in ``TABLE_SCHEMAS``."""
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def read_for_all_cores(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table that takes much work per byte.
-
-    A small table is often a single row group, which only one task can read, so it is dealt out to all cores.
-    A large one has row groups enough, and is not shuffled.
-    """
-    table = read_table(spark, data_dir, name)
-    is_small = Folder(spark, data_dir).size(f"{name}.parquet") <= _ROW_GROUP_BYTES
-    return table.repartition(spark.sparkContext.defaultParallelism) if is_small else table
-
-
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """The same table as a stream: its present files, oldest first, and then those that are added to it."""
     # A file stream refuses the path of a single file. It takes a pattern, but then misses a mistyped path.
