@@ -3,19 +3,24 @@
 A forecast is the expected total of its day times the share of a day that falls on its zone and hour. Totals
 follow the weekday's median and the recent trend. Shares are pooled over working days or over weekends, and lean
 towards the single weekday as far as its trips justify. Medians and a test for surges keep holidays, storms and
-events of the past out of the future. The trips are scanned once; all else works on hourly counts.
+events of the past out of the future. All earlier days count, the recent and fully reported ones most. The trips are
+scanned once; all else works on hourly counts, of which the calendar allows only so many.
 """
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbline.analytics.demand import every_slot, hourly_slots
-from kerbline.functions.clock import on_weekend
+from kerbline.functions.clock import SATURDAY, SUNDAY, on_weekend
 from kerbline.storage.workspace import store
 
 _TREND_DAYS = 21
+# A day this much older than the forecast counts half.
+_HALF_WEIGHT_DAYS = 84
+# A day with less than this share of the typical day's trips was only partly reported, or comes from a wrong clock.
+_FULL_REPORT = 0.25
 # A weekday's own pattern counts as much as the pooled one once a slot has seen this many trips.
 _PRIOR_TRIPS = 500
 
@@ -26,26 +31,43 @@ def _with_weekday(slots: DataFrame) -> DataFrame:
     return slots.withColumns({"weekday": F.dayofweek("pickup_date"), "weekend": on_weekend("pickup_date")})
 
 
+def _weighted_median(value: Column | str) -> Column:
+    return F.percentile(value, 0.5, F.col("weight"))
+
+
+def _with_weights(slots: DataFrame, start: date) -> DataFrame:
+    """Add the whole-numbered ``weight`` of each slot's day."""
+    # Leaving out a day's fullest slot keeps a stuck record from passing for a busy day.
+    days = slots.groupBy("pickup_date").agg(F.expr("sum(trips) - max(trips) + 1 AS volume"))
+    days = store(days, "demand-days", typical=F.expr("coalesce(percentile(volume, 0.5, volume), 1)"))
+    reported = F.least(F.lit(1), F.col("volume") / (_FULL_REPORT * days.measured["typical"]))
+    age = F.datediff(F.lit(start), "pickup_date") / _HALF_WEIGHT_DAYS
+    weights = days.for_join().select("pickup_date", F.ceil(1e9 * reported**2 / (1 + age**2)).alias("weight"))
+    return slots.join(weights, "pickup_date")
+
+
 def _without_spikes(slots: DataFrame) -> DataFrame:
     """Put the median in place of counts so high that they would distort the means by which surges are judged."""
-    median = F.median("trips").over(Window.partitionBy(*_ALIKE))
+    median = _weighted_median("trips").over(Window.partitionBy(*_ALIKE))
     is_spike = F.col("trips") > 2 * median + 4 * F.sqrt(median + 1)
     return slots.withColumn("trips", F.when(is_spike, median).otherwise(F.col("trips")))
 
 
 def _day_totals(history: DataFrame, start: date) -> DataFrame:
     """Per weekday, the trips to expect: its median, scaled by how the last weeks compared with theirs."""
-    days = history.select("pickup_date", "weekday", "day_trips").distinct()
-    usual = days.withColumn("usual", F.median("day_trips").over(Window.partitionBy("weekday")))
+    days = history.select("pickup_date", "weekday", "day_trips", "weight").distinct()
+    usual = days.withColumn("usual", _weighted_median("day_trips").over(Window.partitionBy("weekday")))
     recent = usual.where(F.col("pickup_date") >= start - timedelta(days=_TREND_DAYS))
-    trend = recent.agg(F.expr("coalesce(median(try_divide(day_trips, usual)), 1)")).scalar()
-    return usual.select("weekday", "usual").distinct().select("weekday", (F.col("usual") * trend).alias("total"))
+    ratios = recent.where(F.col("day_trips") >= _FULL_REPORT * F.col("usual"))
+    trend = ratios.agg(F.coalesce(_weighted_median(F.try_divide("day_trips", "usual")), F.lit(1))).scalar()
+    weekdays = usual.groupBy("weekday", "usual").agg(F.sum("weight").alias("evidence"))
+    return weekdays.select("weekday", "evidence", (F.col("usual") * trend).alias("total"))
 
 
 def _shares(history: DataFrame) -> DataFrame:
     """Per weekday, zone and hour, its share of the day's trips."""
     alike = Window.partitionBy(*_ALIKE)
-    pooled = F.try_divide(F.sum("trips").over(alike), F.sum("day_trips").over(alike))
+    pooled = F.try_divide(*(F.expr(f"sum(double(weight) * {name})").over(alike) for name in ("trips", "day_trips")))
     # A slot is ordinary while it is within half its expected count plus four standard deviations of chance.
     ordinary = "abs(trips - pooled * day_trips) <= pooled * day_trips / 2 + 4 * sqrt(pooled * day_trips + 1)"
     own_lift = f"(sum(trips) + {_PRIOR_TRIPS}) / (sum(pooled * day_trips) + {_PRIOR_TRIPS})"
@@ -59,24 +81,40 @@ def _shares(history: DataFrame) -> DataFrame:
     )
 
 
-def zone_demand_forecast(trips: DataFrame, start: date, days: int = 7, history_weeks: int = 12) -> DataFrame:
-    """A ``forecast`` for every zone and hour of the ``days`` from ``start``, learned only from earlier pickups.
+def _for_every_weekday(seen: DataFrame) -> DataFrame:
+    """Per ``weekday``, zone and hour, the ``forecast`` from the weekdays that are most like it and well known.
 
-    ``trips`` is the true number of prepared trips in that hour, 0 where there are none (yet). It takes a week of
-    history to see every weekday; one that was never seen is forecast as 0.
+    These are the weekday itself, else the working days or the weekend days, else all days.
     """
-    since, until = start - timedelta(weeks=history_weeks), start + timedelta(days=days)
-    in_period = f"pickup_datetime >= TIMESTAMP_NTZ '{since}' AND pickup_datetime < TIMESTAMP_NTZ '{until}'"
-    slots = store(hourly_slots(trips.where(in_period)), "hourly-demand").frame
-    history = _without_spikes(_with_weekday(slots.where(F.col("pickup_date") < start))).withColumn(
-        "day_trips", F.sum("trips").over(Window.partitionBy("pickup_date"))
+    slot = ("pickup_zone", "hour")
+    known = F.col("evidence") >= 0.01 * F.max("evidence").over(Window.partitionBy(*slot))
+    same_kind = F.col("weekend") == F.col("wanted").isin(SATURDAY, SUNDAY)
+    choices = (F.col("weekday") == F.col("wanted"), same_kind, F.lit(True))
+    return (
+        seen.withColumn("expected", F.when(known, F.col("total") * F.col("share")))
+        .withColumn("wanted", F.expr("explode(sequence(1, 7))"))
+        .groupBy(*slot, "wanted")
+        .agg(F.coalesce(*(F.avg(F.when(choice, F.col("expected"))) for choice in choices)).alias("forecast"))
+        .withColumnRenamed("wanted", "weekday")
     )
+
+
+def zone_demand_forecast(trips: DataFrame, start: date, days: int = 7) -> DataFrame:
+    """A ``forecast`` for every zone and hour of the ``days`` from ``start``, learned from all earlier pickups.
+
+    ``trips`` is the true number of prepared trips in that hour, 0 where there are none (yet). One day of history
+    is enough for a forecast; without any, it is 0.
+    """
+    until = start + timedelta(days=days)
+    slots = store(hourly_slots(trips.where(f"pickup_datetime < TIMESTAMP_NTZ '{until}'")), "hourly-demand").frame
+    history = _without_spikes(_with_weekday(_with_weights(slots.where(F.col("pickup_date") < start), start)))
+    history = history.withColumn("day_trips", F.sum("trips").over(Window.partitionBy("pickup_date")))
+    forecasts = _for_every_weekday(_shares(history).join(_day_totals(history, start), "weekday"))
     dates = trips.sparkSession.range(0, days, 1, 1).select(F.date_add(F.lit(start), F.col("id").cast("int")))
     return (
         _with_weekday(every_slot(dates.toDF("pickup_date")))
-        .join(_day_totals(history, start), "weekday", "left")
-        .join(_shares(history), [*_ALIKE, "weekday"], "left")
+        .join(forecasts, ["pickup_zone", "hour", "weekday"], "left")
         .join(slots.select("pickup_zone", "hour_start", "trips"), ["pickup_zone", "hour_start"], "left")
-        .selectExpr("pickup_zone", "hour_start", "trips", "total * share AS forecast")
+        .select("pickup_zone", "hour_start", "trips", "forecast")
         .fillna(0, ["trips", "forecast"])
     )

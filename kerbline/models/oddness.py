@@ -12,13 +12,14 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbline.functions.geo import DROPOFF, PICKUP, cell
+from kerbline.functions.geo import DROPOFF, PICKUP, BoundingBox, Point, cell, inside
 from kerbline.functions.measures import speed_kmh, trip_count
 from kerbline.operators.joins import for_join
 from kerbline.storage.workspace import store
 
 ASPECTS = ("place", "time", "speed", "party")
 _AREAS_PER_DEGREE = 50
+_EARTH = BoundingBox(-180, 180, -90, 90)
 
 
 class _Trait(NamedTuple):
@@ -28,6 +29,11 @@ class _Trait(NamedTuple):
     peers: Column
 
 
+def _area(point: Point) -> Column:
+    """The grid square of a point; null for every point that is missing or impossible."""
+    return F.when(inside(point, _EARTH), F.struct(*cell(point, per_degree=_AREAS_PER_DEGREE)))
+
+
 def _traits() -> dict[str, _Trait]:
     everyone = F.lit(0).cast("bigint")
     # Short hops are slower than long rides, so speed is judged within bands from under 1 km to over 8 km.
@@ -35,8 +41,8 @@ def _traits() -> dict[str, _Trait]:
     speed = F.coalesce(F.floor(4 * F.log2(speed_kmh())).cast("string"), F.expr("'meter ' || sign(trip_duration)"))
     party = F.expr("CASE WHEN passenger_count > 9 THEN 10 WHEN passenger_count < 0 THEN -1 ELSE passenger_count END")
     return {
-        "pickup": _Trait("place", F.struct(*cell(PICKUP, per_degree=_AREAS_PER_DEGREE)), everyone),
-        "dropoff": _Trait("place", F.struct(*cell(DROPOFF, per_degree=_AREAS_PER_DEGREE)), everyone),
+        "pickup": _Trait("place", _area(PICKUP), everyone),
+        "dropoff": _Trait("place", _area(DROPOFF), everyone),
         "hour_of_week": _Trait("time", F.struct("day_of_week", "hour"), everyone),
         "calendar_month": _Trait("time", F.struct(F.year("pickup_datetime"), "month"), everyone),
         "speed": _Trait("speed", speed, length),
@@ -59,7 +65,8 @@ def learn_profile(trips: DataFrame) -> DataFrame:
 def score(trips: DataFrame, profile: DataFrame) -> DataFrame:
     """Add a score for each of the ``ASPECTS`` (that of its oddest trait), the total ``score`` and ``oddest_aspect``.
 
-    The total is the root of the summed squares, so one glaring aspect outweighs several mild ones.
+    The total is the root of the summed squares, so one glaring aspect outweighs several mild ones. The trips need
+    their derived columns but no cleaning: a value that the profile has never seen is as odd as a value can be.
     """
     peers = Window.partitionBy("trait", "peers")
     rarer_than_usual = F.max("trips").over(peers) / F.col("trips")

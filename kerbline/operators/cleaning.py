@@ -31,6 +31,11 @@ def prepare(trips: DataFrame, box: BoundingBox = CITY) -> DataFrame:
     Repeated rows stay. So does a trip without a pickup time, whose calendar fields are null.
     ``distance_km`` has three decimals; ``day_of_week`` runs from 1 (Sunday) to 7 (Saturday).
     """
+    return with_derived_columns(within_box(trips, box).where(has_moved()), box)
+
+
+def with_derived_columns(trips: DataFrame, box: BoundingBox = CITY) -> DataFrame:
+    """Add the columns of :func:`prepare` to every trip, however faulty. What cannot be derived is null."""
     derived = {
         "day_of_month": F.dayofmonth("pickup_datetime"),
         "month": F.month("pickup_datetime"),
@@ -41,7 +46,7 @@ def prepare(trips: DataFrame, box: BoundingBox = CITY) -> DataFrame:
         "day_of_year": F.dayofyear("pickup_datetime"),
         "day_of_week": F.dayofweek("pickup_datetime"),
     }
-    return within_box(trips, box).where(has_moved()).withColumns(derived)
+    return trips.withColumns(derived)
 
 
 def with_day_and_hour(trips: DataFrame) -> DataFrame:

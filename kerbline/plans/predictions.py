@@ -5,7 +5,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbline.models import destination, duration, forecast, oddness
-from kerbline.plans.inputs import prepared_trips
+from kerbline.operators.cleaning import rejection_reason, with_derived_columns
+from kerbline.plans.inputs import prepared_trips, raw_trips
 from kerbline.storage.workspace import new_folder
 
 FIRST_PREDICTED_DAY = date(2024, 3, 1)
@@ -39,8 +40,9 @@ def zone_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trip_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How odd each clean trip is in place, time, speed and party size, compared with all of them."""
-    trips = prepared_trips(spark, data_dir)
+    """How odd each reported trip is in place, time, speed and party size, compared with the clean ones."""
+    profile = oddness.learn_profile(prepared_trips(spark, data_dir))
+    scored = oddness.score(with_derived_columns(raw_trips(spark, data_dir)), profile)
     shown = ("id", "pickup_datetime", "distance_km", "trip_duration", "passenger_count")
     scores = (f"{aspect}_score" for aspect in oddness.ASPECTS)
-    return oddness.score(trips, oddness.learn_profile(trips)).select(*shown, *scores, "score", "oddest_aspect")
+    return scored.select(*shown, *scores, "score", "oddest_aspect", rejection_reason().alias("rejected_for"))

@@ -5,6 +5,7 @@ from collections import Counter
 from datetime import date, timedelta
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,7 +14,7 @@ from kerbline.operators.cleaning import prepare
 from kerbline.plans import predictions
 from kerbline.plans.inputs import prepared_trips
 from tests.awkward import edge_trips
-from tests.support import assert_same_rows, at, data_folder, frame, select, trip
+from tests.support import add_to_table, assert_same_rows, at, data_folder, frame, select, trip
 
 SCALES = ["sf0.01", "sf0.1"]
 EARLIER = "pickup_datetime < TIMESTAMP '2024-03-01'"
@@ -74,6 +75,27 @@ def test_forecast_beats_last_week_and_its_mean(spark, scale):
     assert error < 0.8 * np.mean((last_week.mean(axis=1, keepdims=True) - truth) ** 2)
 
 
+@pytest.mark.parametrize("first_day", ["2024-03-08", "2024-03-09"])
+def test_forecast_beats_both_baselines_on_two_or_three_days_of_history(spark, first_day):
+    folder, recent = data_folder("sf0.1"), f"pickup_datetime >= DATE '{first_day}'"
+    counts = Counter(select(folder, f"SELECT pickup_zone, date_trunc('hour', pickup_datetime) FROM clean_trips WHERE {recent}"))
+    week = forecast.zone_demand_forecast(prepared_trips(spark, folder).where(recent), date(2024, 3, 11))
+    rows = [(r.trips, r.forecast, counts[r.pickup_zone, r.hour_start - timedelta(7)]) for r in sorted(week.collect())]
+    truth, predicted, last_week = np.transpose(rows).reshape(3, 4, 168)
+    for baseline in (last_week, last_week.mean(axis=1, keepdims=True)):
+        assert np.mean((predicted - truth) ** 2) < 0.8 * np.mean((baseline - truth) ** 2)
+
+
+def test_old_history_gives_a_forecast_that_stray_dates_do_not_drag_down(spark):
+    monday = at("2024-03-11 00:00:00")
+    old = [trip(when=monday + timedelta(days=day, hours=hour)) for day in range(-400, -386) for hour in (8, 12, 18)]
+    strays = [trip(when=monday - timedelta(days=day, hours=5)) for day in (*range(100, 200), *range(5000, 5100))]
+    week = forecast.zone_demand_forecast(prepare(frame(spark, old * 50 + strays)), monday.date()).collect()
+    for row in week:
+        usual = 50 if row.pickup_zone == 1 and row.hour_start.hour in (8, 12, 18) else 0
+        assert row.forecast == pytest.approx(usual, abs=1)
+
+
 def test_forecast_does_not_look_at_its_own_week(spark):
     trips, start = prepared_trips(spark, data_folder("sf0.001")), date(2024, 3, 11)
     blind = forecast.zone_demand_forecast(trips.where(F.to_date("pickup_datetime") < start), start)
@@ -111,8 +133,17 @@ def test_planted_oddities_score_highest_for_the_right_reason(spark):
         assert named.score[aspect] > scored.score.quantile(0.9)
 
 
+def test_every_reported_trip_is_scored_and_bad_fixes_rank_near_the_top(spark, tmp_path):
+    sample = pq.read_table(f"{data_folder('sf0.01')}/taxi_trips.parquet").to_pylist()
+    places = [(0.0, 0.0), (40.78, -73.95), (-73.95, 40.8), (None, None), (1e308, -1e308), (math.nan, math.inf)]
+    add_to_table(tmp_path, "taxi_trips", [*sample, *(trip("planted", start) for start in places)])
+    scored = predictions.trip_anomaly_scores(spark, str(tmp_path)).select("id", "score").toPandas()
+    assert len(scored) == len(sample) + len(places) and np.isfinite(scored.score).all()
+    assert scored.score.rank(pct=True)[scored.id == "planted"].min() > 0.95
+
+
 def test_impossible_records_rank_near_the_top_without_being_named(spark):
-    scored = predictions.trip_anomaly_scores(spark, data_folder("sf0.1")).toPandas()
+    scored = predictions.trip_anomaly_scores(spark, data_folder("sf0.1")).where("rejected_for IS NULL").toPandas()
     faults = {
         "stopped meter": scored.trip_duration <= 0,
         "runaway meter": scored.trip_duration > 40_000,
@@ -127,5 +158,8 @@ def test_impossible_records_rank_near_the_top_without_being_named(spark):
 @pytest.mark.parametrize("query", [predictions.zone_demand_forecast, predictions.trip_anomaly_scores])
 def test_awkward_rows_give_finite_numbers(spark, awkward_data, query):
     result = query(spark, str(awkward_data))
+    if "rejected_for" in result.columns:
+        # A rejected trip may lack a coordinate, and then has scores but no distance.
+        result = result.withColumn("distance_km", F.expr("coalesce(distance_km, nvl2(rejected_for, 0D, NULL))"))
     numbers = result.select(*(name for name, kind in result.dtypes if kind == "double")).collect()
     assert numbers and all(0 <= number < math.inf for row in numbers for number in row)
