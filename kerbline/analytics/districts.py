@@ -1,115 +1,131 @@
-"""Redraw the four zones along the flow of trips, so that most trips stay inside their district.
+"""Draw districts along the flow of trips, so that most trips stay inside their district.
 
-Cells start in their zones and move, pass after pass, to the district with which they exchange more trips than
-its size explains. That raises modularity, which unlike the plain share of inside trips cannot be won by putting
-everything into one district. While too few trips stay inside, two districts are united and the cells move again.
+Districts are chosen for modularity: the share of inside trips, less the share that their sizes alone would explain.
+Unlike the plain share, it cannot be won by putting everything into one district, so it also decides how many there
+are. Every small block of cells starts as a district of its own, and blocks are merged by the Louvain method
+(Blondel et al., 2008). Then single cells move, pass after pass, to the district that they exchange most trips with.
 """
 
-from collections import Counter
+import math
 from dataclasses import dataclass
-from itertools import combinations
 
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbline.functions.geo import CELLS_PER_DEGREE, CITY, ZONES, BoundingBox, Point, route, zone
+from kerbline.functions.geo import CELLS_PER_DEGREE, CITY, BoundingBox, route
 from kerbline.functions.measures import trip_count
-from kerbline.operators.joins import Size, for_join
-from kerbline.storage.workspace import Scratch, store
+from kerbline.storage.workspace import Scratch, Stored, store
 
-# A cell leaves its home only on the evidence of more trips than this, which keeps the thin outskirts in one piece.
+# The city is cut into this many blocks each way, which bounds the matrix of trips between blocks at 8 MB.
+_BLOCKS_ACROSS = 32
+# A cell leaves its block's district only on the evidence of more trips than this, which keeps the outskirts whole.
 _HOME_ADVANTAGE = 3
 _MIN_MODULARITY_GAIN = 1e-3
+# The weight of the districts' sizes in modularity is lowered step by step while too few trips stay inside.
+_RESOLUTIONS = np.linspace(1, 0, 21)
 
 _CELL = ["cell_x", "cell_y"]
-_ALL_ENDS = " + ".join(f"with_{district}" for district in ZONES)
 
 
-@dataclass(frozen=True)
-class _City:
-    """The trips that every division is measured against. ``ends`` has each route once from each of its ends."""
-
-    ends: DataFrame
-    cells_size: Size
-    scratch: Scratch
-
-    def measure(self, division: DataFrame) -> "_Map":
-        own = for_join(division.select(*_CELL, "district", "home"), self.cells_size)
-        cells = (
-            self.ends.join(own.toDF("other_x", "other_y", "other_district", "other_home"), ["other_x", "other_y"])
-            .groupBy(*_CELL)
-            .agg(*(F.expr(f"sum(if(other_district = {d}, trips, 0)) AS with_{d}") for d in ZONES))
-            .join(own, _CELL)
-        )
-        pairs = {f"from_{a}_to_{b}": (a, b) for a in ZONES for b in ZONES}
-        totals = {name: F.expr(f"sum(if(district = {a}, with_{b}, 0))") for name, (a, b) in pairs.items()}
-        stored = self.scratch.store(cells, "districts", **totals)
-        flows = Counter({pairs[name]: total for name, total in stored.measured.items() if total})
-        return _Map(self, stored.frame, flows)
+def _block(x: str, y: str, box: BoundingBox) -> Column:
+    def number(cell: str, low: float, high: float) -> str:
+        first, last = (math.floor(edge * CELLS_PER_DEGREE) for edge in (low, high))
+        return f"({cell} - ({first})) * {_BLOCKS_ACROSS} div {last - first + 1}"
+
+    east, north = number(x, box.min_longitude, box.max_longitude), number(y, box.min_latitude, box.max_latitude)
+    return F.expr(f"int(({east}) * {_BLOCKS_ACROSS} + {north})")
+
+
+def _merge_blocks(flows: np.ndarray, resolution: float) -> np.ndarray:
+    """A district number for each row of a symmetric matrix of trips: move rows, merge districts, and repeat."""
+    sizes, labels = flows.sum(axis=1), np.arange(len(flows))
+    district_sizes, moved = sizes.copy(), True
+    while moved:
+        moved = False
+        for row in np.flatnonzero(sizes):
+            own = labels[row]
+            district_sizes[own] -= sizes[row]
+            gains = np.bincount(labels, flows[row], len(flows)) - resolution * sizes[row] * district_sizes / sizes.sum()
+            gains[own] -= flows[row, row]
+            if gains.max() > gains[own] + 1e-9 * sizes[row]:
+                labels[row], moved = gains.argmax(), True
+            district_sizes[labels[row]] += sizes[row]
+    districts, labels = np.unique(labels, return_inverse=True)
+    if len(districts) == len(flows):
+        return labels
+    members = np.eye(len(districts))[labels]
+    return _merge_blocks(members.T @ flows @ members, resolution)[labels]
+
+
+def _block_districts(ends: DataFrame, min_inside_share: float, box: BoundingBox) -> tuple[list[int], float]:
+    """Each block's district, and the highest resolution at which enough trips stay inside."""
+    blocks = _block(*_CELL, box).alias("block"), _block("other_x", "other_y", box).alias("other")
+    others = F.map_from_entries(F.collect_list(F.struct("other", "trips")))
+    flows = np.zeros((_BLOCKS_ACROSS**2,) * 2)
+    for block, row in ends.groupBy(*blocks).agg(F.sum("trips").alias("trips")).groupBy("block").agg(others).collect():
+        flows[block, list(row)] = list(row.values())
+    used, districts = np.flatnonzero(flows.any(axis=1)), np.zeros(len(flows), int)
+    for resolution in _RESOLUTIONS:
+        districts[used] = _merge_blocks(flows[np.ix_(used, used)], resolution)
+        if flows[districts[:, None] == districts].sum() >= min_inside_share * flows.sum():
+            break
+    return districts.tolist(), float(resolution)
+
+
+def _end_counts() -> list[Column]:
+    return [F.expr("sum(trips) AS trip_ends"), F.expr("sum(if(other_district = district, trips, 0)) AS inside_ends")]
+
+
+def _by_district(values: dict[int, float], district: str) -> Column:
+    entries = ", ".join(f"{number}, {value}D" for number, value in values.items())
+    return F.expr(f"cast(map({entries}) AS map<int, double>)[{district}]")
 
 
 @dataclass(frozen=True)
 class _Map:
-    """One division of the city into districts.
+    """One division of the city.
 
-    ``cells`` has each cell's ``district``, its ``home`` and its trips with every district (``with_1`` to
-    ``with_4``). ``flows`` has the sixteen totals between districts.
+    ``cells`` has each cell's ``district`` and ``home``, and its ``trips`` with each ``other_district``. ``shares``
+    is each district's share of all trip ends.
     """
 
-    city: _City
     cells: DataFrame
-    flows: Counter[tuple[int, int]]
-
-    @property
-    def shares(self) -> dict[int, float]:
-        """Each district's share of all trip ends."""
-        districts = sorted({district for district, _ in self.flows})
-        return {a: sum(self.flows[a, b] for b in districts) / self.flows.total() for a in districts}
-
-    @property
-    def inside_share(self) -> float:
-        return sum(self.flows[d, d] for d in ZONES) / self.flows.total() if self.flows else 1.0
-
-    @property
-    def modularity(self) -> float:
-        return self.inside_share - sum(share**2 for share in self.shares.values())
-
-    def moved(self) -> "_Map":
-        """Give each cell the district that it and its eight neighbours prefer, which keeps districts compact."""
-        shares = self.shares
-        surpluses = (F.expr(f"sum(with_{d} - ({_ALL_ENDS}) * {share}D) AS for_{d}") for d, share in shares.items())
-        votes = ", ".join(f"struct(for_{d} + if(home = {d}, {_HOME_ADVANTAGE}, 0) AS votes, {d} AS d)" for d in shares)
-        division = (
+    shares: dict[int, float]
+    inside_share: float
+
+    @classmethod
+    def of(cls, division: Stored, ends: DataFrame, scratch: Scratch) -> "_Map":
+        others = division.for_join().selectExpr("cell_x AS other_x", "cell_y AS other_y", "district AS other_district")
+        exchanged = ends.join(others, ["other_x", "other_y"]).groupBy(*_CELL, "other_district")
+        cells = scratch.store(exchanged.agg(F.sum("trips").alias("trips")).join(division.for_join(), _CELL), "map").frame
+        totals = cells.groupBy("district").agg(*_end_counts()).collect()
+        all_ends = sum(row.trip_ends for row in totals)
+        shares = {row.district: row.trip_ends / all_ends for row in totals}
+        return cls(cells, shares, sum(row.inside_ends / all_ends for row in totals))
+
+    def modularity(self, resolution: float) -> float:
+        return self.inside_share - resolution * sum(share**2 for share in self.shares.values())
+
+    def preferences(self, resolution: float) -> DataFrame:
+        """Each cell with the district that it and its eight neighbours prefer, which keeps districts compact."""
+        around = Window.partitionBy(*_CELL)
+        explained = resolution * F.sum("trips").over(around) * _by_district(self.shares, "other_district")
+        return (
             self.cells.withColumn("east", F.expr("explode(array(-1, 0, 1))"))
             .withColumn("north", F.expr("explode(array(-1, 0, 1))"))
-            .groupBy(F.expr("cell_x + east AS cell_x"), F.expr("cell_y + north AS cell_y"))
-            .agg(F.expr("max(home) FILTER (WHERE east = 0 AND north = 0) AS home"), *surpluses)
+            .groupBy(F.expr("cell_x + east AS cell_x"), F.expr("cell_y + north AS cell_y"), "other_district")
+            .agg(F.sum("trips").alias("trips"), F.expr("max(home) FILTER (WHERE east = 0 AND north = 0) AS home"))
+            .withColumns({"home": F.max("home").over(around), "surplus": F.col("trips") - explained})
             .where(F.isnotnull("home"))
-            .withColumn("district", F.expr(f"array_max(array({votes})).d"))
-        )
-        return self.city.measure(division)
-
-    def settled(self) -> "_Map":
-        """Move cells for as long as that raises the modularity noticeably."""
-        best, gain = self, 1.0
-        while best.flows and gain >= _MIN_MODULARITY_GAIN:
-            candidate = best.moved()
-            gain = candidate.modularity - best.modularity
-            best = candidate if gain > 0 else best
-        return best
-
-    def united(self) -> "_Map":
-        """Unite the two districts whose union costs the least modularity."""
-        shares = self.shares
-        kept, gone = max(
-            combinations(shares, 2),
-            key=lambda pair: self.flows[pair] / self.flows.total() - shares[pair[0]] * shares[pair[1]],
+            .withColumn("votes", F.expr(f"surplus + if(other_district = home, {_HOME_ADVANTAGE}, 0)"))
+            .groupBy(*_CELL, "home")
+            .agg(F.expr("max(struct(votes, other_district)).other_district AS district"))
         )
-        return self.city.measure(self.cells.replace(gone, kept, ["district", "home"]))
 
 
 def flow_districts(trips: DataFrame, min_inside_share: float = 0.5, box: BoundingBox = CITY) -> DataFrame:
-    """One row per cell in which a prepared trip starts or ends, with its ``district``.
+    """One row per cell in which a prepared trip starts or ends, with its ``district``; the busiest is number 1.
 
     At least ``min_inside_share`` of all trips start and end in the same district. ``trip_ends`` counts the
     cell's pickups and dropoffs, and ``inside_share`` is the part of them whose trip stays in the district.
@@ -117,16 +133,19 @@ def flow_districts(trips: DataFrame, min_inside_share: float = 0.5, box: Boundin
     if not 0 <= min_inside_share <= 1:
         raise ValueError("min_inside_share must lie between 0 and 1")
     both_ways = "stack(2, from_x, from_y, to_x, to_y, to_x, to_y, from_x, from_y) AS (cell_x, cell_y, other_x, other_y)"
-    home = zone(Point(*(f"({axis} + 0.5D) / {CELLS_PER_DEGREE}" for axis in _CELL)), box.centre)
     with Scratch() as scratch:
         ends = scratch.store(trips.groupBy(*route()).agg(trip_count()), "routes").frame.selectExpr(both_ways, "trips")
-        zones = ends.select(*_CELL).distinct().withColumns({"district": home, "home": home})
-        best = _City(ends, Size.of(zones), scratch).measure(zones).settled()
-        while best.inside_share < min_inside_share:
-            best = best.united().settled()
-        cells = store(best.cells, "districts").frame
-
-    inside_ends = " + ".join(f"if(district = {d}, with_{d}, 0)" for d in ZONES)
-    return cells.selectExpr(
-        *_CELL, "district", f"{_ALL_ENDS} AS trip_ends", f"({inside_ends}) / ({_ALL_ENDS}) AS inside_share"
-    )
+        districts, resolution = _block_districts(ends, min_inside_share, box)
+        home = F.get(F.expr(f"array{tuple(districts)}"), _block(*_CELL, box))
+        division = ends.select(*_CELL).distinct().withColumns({"district": home, "home": home})
+        best, gain = _Map.of(scratch.store(division, "division"), ends, scratch), 1.0
+        while best.shares and gain >= _MIN_MODULARITY_GAIN:
+            moved = _Map.of(scratch.store(best.preferences(resolution), "division"), ends, scratch)
+            gain = moved.modularity(resolution) - best.modularity(resolution)
+            if gain <= 0 or moved.inside_share < min_inside_share:
+                break
+            best = moved
+        numbers = {district: n for n, district in enumerate(sorted(best.shares, key=lambda d: (-best.shares[d], d)), 1)}
+        cells = best.cells.groupBy(*_CELL, _by_district(numbers, "district").cast("int").alias("district"))
+        result = store(cells.agg(*_end_counts()), "districts").frame
+    return result.selectExpr(*_CELL, "district", "trip_ends", "inside_ends / trip_ends AS inside_share")

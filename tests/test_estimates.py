@@ -108,4 +108,15 @@ def test_a_town_that_a_dividing_line_cuts_becomes_one_district(spark):
     south = [(-74.1, 40.6), (-74.12, 40.61), (-74.11, 40.63), (-74.09, 40.62)]
     trips = [trip(start=a, end=b) for town in (north, south) for a in town for b in town] * 5
     cells = flow_districts(prepare(frame(spark, trips))).collect()
-    assert {(cell.cell_y > 8150, cell.district, cell.inside_share) for cell in cells} == {(True, 1, 1), (False, 4, 1)}
+    assert {(cell.cell_y > 8150, cell.district, cell.inside_share) for cell in cells} == {(True, 2, 1), (False, 1, 1)}
+
+
+def test_six_planted_towns_are_found_although_some_share_a_zone(spark):
+    centres = [(-73.9, 40.85), (-73.8, 40.78), (-74.1, 40.8), (-73.85, 40.6), (-74.2, 40.58), (-74.05, 40.68)]
+    steps = [(0.001 + east / 80, 0.001 + north / 80) for east in range(3) for north in range(3)]
+    towns = [[(longitude + east, latitude + north) for east, north in steps] for longitude, latitude in centres]
+    local = [trip(start=a, end=b) for number, town in enumerate(towns) for a in town for b in town * (8 - number)]
+    between = [trip(start=a, end=b) for one in towns for other in towns for a, b in zip(one, other)]
+    district = {row[:2]: row.district for row in flow_districts(prepare(frame(spark, local + between))).collect()}
+    found = [{district[math.floor(x * 200), math.floor(y * 200)] for x, y in town} for town in towns]
+    assert found == [{1}, {2}, {3}, {4}, {5}, {6}]
