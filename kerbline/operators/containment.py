@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kerbline.operators.joins import join_balanced
 from kerbline.storage.workspace import store
 
 BOUNDS = ("min_longitude", "max_longitude", "min_latitude", "max_latitude")
@@ -12,6 +13,7 @@ _CELL_SIZES = (1 / 64, 1 / 4, 4.0, 32.0)
 _CELLS_ACROSS = 32
 # Impossible coordinates share the outermost cells, which keeps every box within the coarsest grid.
 _EDGE = _CELL_SIZES[-1] * _CELLS_ACROSS / 2
+_TRIPS_PER_SHARE = 512
 
 
 def _cell_index(coordinate: str) -> Column:
@@ -46,4 +48,9 @@ def join_containing_boxes(trips: DataFrame, boxes: DataFrame) -> DataFrame:
         for end in ("pickup", "dropoff")
         for axis in ("longitude", "latitude")
     )
-    return located.join(cover.for_join(), ["_cell_size", "_x", "_y"]).where(holds).drop("_cell_size", "_x", "_y")
+    place = ["_cell_size", "_x", "_y"]
+    if cover.size.fits_broadcast:
+        near = located.join(F.broadcast(cover.frame), place)
+    else:
+        near = join_balanced(located, cover.frame, place, trips.columns, _TRIPS_PER_SHARE)
+    return near.where(holds).drop(*place)

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # At the few values per row that lookup tables have, these limits come to some tens of megabytes.
@@ -69,3 +69,21 @@ def join_spread(
     salted = rows.withColumn("_salt", salt(spread_by))
     copies = join_null_safe(salted.select(*keys, "_salt").distinct(), facts.hint("merge"), keys)
     return join_null_safe(salted, copies, [*keys, "_salt"], how).drop("_salt")
+
+
+def join_balanced(
+    rows: DataFrame, facts: DataFrame, keys: Sequence[str], spread_by: Sequence[str], rows_per_share: int
+) -> DataFrame:
+    """An inner shuffle join for keys that have several ``facts`` each, and of which some have very many ``rows``.
+
+    A key's rows are cut, by the columns ``spread_by``, into shares of about ``rows_per_share``, and its facts are
+    copied once per share. The work lies in the pairs, so the number of tasks does not follow from the bytes.
+    """
+    salted = rows.withColumn("_salt", salt(*spread_by))
+    rows_before = F.sum("count").over(Window.partitionBy(*keys).orderBy("_salt")) - F.col("count")
+    share = F.floor(rows_before / rows_per_share).alias("_share")
+    shares = salted.groupBy(*keys, "_salt").count().select(*keys, "_salt", share)
+    copies = facts.hint("merge").join(shares.select(*keys, "_share").distinct(), list(keys))
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = salted.join(shares, [*keys, "_salt"]).repartition(tasks, *keys, "_share")
+    return dealt.join(copies.hint("merge"), [*keys, "_share"]).drop("_salt", "_share")

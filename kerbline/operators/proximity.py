@@ -12,19 +12,20 @@ Distances are compared in whole metres.
 import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kerbline.functions.geo import KM_PER_DEGREE, POSITION, BoundingBox, Point, distance_metres, inside
 from kerbline.operators.grouping import top_per_group
-from kerbline.operators.joins import Size, for_join
+from kerbline.operators.joins import Size, join_balanced, join_spread
 from kerbline.storage.workspace import Scratch, Stored, store
 
 LEAF_SITES = 128
 
 _SPLIT = 4
+_PROBES_PER_SHARE = 64
 # About a tenth of a micrometre. Cells this small are compared site by site, however many they hold.
 _FINEST_PER_DEGREE = 2**40
 _METRES_PER_DEGREE = 1000 * KM_PER_DEGREE
@@ -75,11 +76,11 @@ class _Level:
     crowded_cells: int
 
     def _join(self, trail: DataFrame, table: DataFrame, size: Size, *place: str) -> DataFrame:
-        if size.fits_broadcast:
-            # A probe is few bytes but much work, so the number of tasks must not follow from their size.
-            tasks = int(trail.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-            trail = trail.repartition(tasks, self.key, *POSITION)
-        return trail.join(for_join(table, size), [self.key, *place])
+        if not size.fits_broadcast:
+            return join_balanced(trail, table, [self.key, *place], POSITION, _PROBES_PER_SHARE)
+        # A probe is few bytes but much work, so the number of tasks must not follow from their size.
+        tasks = int(trail.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return trail.repartition(tasks, self.key, *POSITION).join(F.broadcast(table), [self.key, *place])
 
     def visit(self, opened: DataFrame) -> DataFrame:
         """This level's cells in reach inside the opened ones, with the distance bounds ``_near`` and ``_far``."""
@@ -146,14 +147,18 @@ def _levels(
             in_leaves=F.expr("coalesce(sum(if(_crowded, 0, _rows)), 0)"),
         )
         crowded_cells = cells.measured["crowded"]
-        crowded = for_join(cells.frame.where("_crowded").select(*place), Size(crowded_cells))
-        remaining = sites.frame.withColumns(grid).join(crowded, place, "left_semi")
+        crowded = cells.frame.where("_crowded").select(*place)
+        in_crowded = partial(join_spread, located, crowded, Size(crowded_cells), place, _SITE.longitude)
+        if crowded_cells:
+            leaves, remaining = in_crowded("left_anti"), scratch.store(in_crowded("left_semi"), "sites").frame
+        else:
+            leaves, remaining = located, located.where("false")
         outer_cell = {f"_outer{axis}": F.expr(f"floor({axis} / {per_outer_cell})") for axis in grid}
         yield _Level(
             key=key,
             cells=cells.frame.withColumns(outer_cell),
             cells_size=cells.size,
-            leaf_sites=located.join(crowded, place, "left_anti") if crowded_cells else located,
+            leaf_sites=leaves,
             leaf_sites_size=Size(cells.measured["in_leaves"], sites.size.text_bytes),
             crowded_sites=remaining,
             crowded_cells=crowded_cells,

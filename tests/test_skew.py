@@ -3,6 +3,9 @@
 import pytest
 from pyspark.sql import functions as F
 
+from kerbline.functions.geo import CITY, DROPOFF, PICKUP, POSITION
+from kerbline.operators import proximity
+from kerbline.operators.containment import join_containing_boxes
 from kerbline.operators.cumulative import moving_total, running_total
 from kerbline.operators.grouping import with_group_size
 from kerbline.operators.joins import Size, join_spread
@@ -11,10 +14,8 @@ ROWS = 40_000
 
 
 @pytest.fixture(params=["7", "NULL"], ids=["hot value", "hot null"])
-def lopsided(request, spark, without_broadcasts):
-    spark.conf.set("spark.sql.adaptive.enabled", "false")
-    yield spark.range(ROWS).selectExpr(f"if(id % 2 = 0, {request.param}, -id) AS key", "id", "1 AS amount")
-    spark.conf.unset("spark.sql.adaptive.enabled")
+def lopsided(request, spark, without_broadcasts, without_adaptive_execution):
+    return spark.range(ROWS).selectExpr(f"if(id % 2 = 0, {request.param}, -id) AS key", "id", "1 AS amount")
 
 
 def assert_whole_and_balanced(result):
@@ -40,6 +41,34 @@ def test_moving_totals(lopsided):
     assert_whole_and_balanced(moving_total(lopsided, ["key"], "id", "amount", "total", 5).where("total > 0"))
 
 
+@pytest.fixture
+def points(spark, without_broadcasts, without_adaptive_execution):
+    """Distinct points, of which half lie within a few metres of each other."""
+    longitude = "-73.9501 + id * if(id % 2 = 0, 1e-9, 5e-6) AS longitude"
+    return spark.range(ROWS).selectExpr("1 AS hour", longitude, "40.78D AS latitude")
+
+
+def test_probes_of_one_cell(points, monkeypatch):
+    joins, join = [], proximity._Level._join
+
+    def measured_join(*arguments):
+        joined = join(*arguments)
+        joins.append([row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()])
+        return joined
+
+    monkeypatch.setattr(proximity._Level, "_join", measured_join)
+    probes = points.distinct()
+    sites = probes.selectExpr("hour", "round(longitude, 4) AS longitude", "latitude", "1 AS n").distinct()
+    assert proximity.totals_within(probes, sites, "hour", ["n"], 100, CITY).size.rows == probes.count()
+    assert len(joins) == 2 and all(max(sizes) < sum(sizes) / 5 for sizes in joins)
+
+
+def test_trips_of_one_cell(spark, points):
+    trips = points.select(*POSITION, *POSITION).toDF(*PICKUP, *DROPOFF)
+    box = spark.sql("SELECT -74D min_longitude, -73.7D max_longitude, 40.7D min_latitude, 40.8D max_latitude")
+    assert_whole_and_balanced(join_containing_boxes(trips, box))
+
+
 def test_a_plain_join_would_fail_this_check(lopsided):
     facts = lopsided.select(F.col("key").alias("other")).distinct()
     with pytest.raises(AssertionError):
