@@ -30,12 +30,30 @@ def _per_salt(totals: DataFrame) -> DataFrame:
     return totals.withColumn("_salt", F.explode(used)).drop("_salts")
 
 
+class SaltedTotals:
+    """Stored :func:`group_totals`, to be joined to the rows that they were taken of."""
+
+    def __init__(self, scratch: Scratch, totals: DataFrame) -> None:
+        self._copies = scratch.store_narrow(_per_salt(totals), "group-totals")
+
+    def __bool__(self) -> bool:
+        return self._copies.size.rows > 0
+
+    def join(self, rows: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner") -> DataFrame:
+        """``keys`` and ``spread_by`` must be those that the totals were taken with."""
+        salted = rows.withColumn("_salt", _salt(spread_by))
+        return salted.join(self._copies.for_join(), [*keys, "_salt"], how).drop("_salt")
+
+    def once(self, member: str) -> DataFrame:
+        """One row per group, given a total that is the ``spread_by`` value of one of its rows."""
+        return self._copies.frame.where(F.col("_salt") == _salt(member)).drop("_salt")
+
+
 def join_totals(
     scratch: Scratch, rows: DataFrame, totals: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
 ) -> DataFrame:
     """Join rows to the :func:`group_totals` that were taken of them with the same ``keys`` and ``spread_by``."""
-    copies = scratch.store(_per_salt(totals), "group-totals").for_join()
-    return rows.withColumn("_salt", _salt(spread_by)).join(copies, [*keys, "_salt"], how).drop("_salt")
+    return SaltedTotals(scratch, totals).join(rows, keys, spread_by, how)
 
 
 def _downwards(links: DataFrame) -> DataFrame:
@@ -67,8 +85,8 @@ def smallest_reachable(scratch: Scratch, links: DataFrame) -> Stored:
     Tarjan, 2019) turn each component into a star. The links never grow in number, a chain shrinks by a constant
     factor per pass, and each pass is written to the shared workspace.
     """
-    current = scratch.store(_downwards(links).distinct(), "links")
-    while (unsettled := scratch.store(_unsettled(current.frame), "unsettled")).size.rows:
-        previous, current = current, scratch.store(_pull_down(current.frame, unsettled.for_join()), "links")
+    current = scratch.store_narrow(_downwards(links).distinct(), "links")
+    while (unsettled := scratch.store_narrow(_unsettled(current.frame), "unsettled")).size.rows:
+        previous, current = current, scratch.store_narrow(_pull_down(current.frame, unsettled.for_join()), "links")
         previous.discard()
-    return scratch.store(current.frame.toDF("node", "component").distinct(), "components")
+    return scratch.store_narrow(current.frame.toDF("node", "component").distinct(), "components")

@@ -19,7 +19,7 @@ from kerbline.llm.groups import group_totals, join_totals, smallest_reachable
 from kerbline.llm.tasks import Columns, map_texts
 from kerbline.llm.tiles import Alike, link_within_groups
 from kerbline.llm.words import AT_WHITESPACE, Words
-from kerbline.storage.workspace import Scratch, store
+from kerbline.storage.workspace import Scratch, store_narrow
 
 SAMPLES = 256
 SKETCH_BITS = 512
@@ -134,9 +134,10 @@ def _copies(scratch: Scratch, signatures: DataFrame) -> DataFrame:
 def _links(scratch: Scratch, docs: DataFrame, signatures: DataFrame, resemblance: Resemblance) -> DataFrame:
     """Confirmed links. Of equal sets only the first is searched for; the others are linked straight to it."""
     usable = signatures.where("doc_id IS NOT NULL AND n_shingles > 0").withColumnRenamed("doc_id", "id")
-    copies = scratch.store(_copies(scratch, usable), "copies")
+    copies = scratch.store_narrow(_copies(scratch, usable), "copies")
     originals = usable.join(copies.for_join(), ["id", "digest_a", "digest_b"], "anti")
-    originals = scratch.store(originals.select("id", "n_shingles", "bands", "sketch").distinct(), "originals").frame
+    originals = originals.select("id", "n_shingles", "bands", "sketch").distinct()
+    originals = scratch.store_narrow(originals, "originals").frame
 
     buckets = originals.selectExpr("explode(bands) AS group", "id", "1 AS load")
     sketches = originals.select("id", "sketch")
@@ -145,7 +146,7 @@ def _links(scratch: Scratch, docs: DataFrame, signatures: DataFrame, resemblance
     ends = "stack(2, component, node, component, component) AS (group, id)"
     clusters = smallest_reachable(scratch, likely).frame.selectExpr(ends).distinct()
     loads = originals.select("id", F.greatest("n_shingles", F.lit(_LEAST_TEXT_LOAD)).alias("load"))
-    suspects = scratch.store(clusters.join(loads, "id"), "suspects")
+    suspects = scratch.store_narrow(clusters.join(loads, "id"), "suspects")
     texts = docs.selectExpr("doc_id AS id", "text").join(suspects.for_join(), "id", "semi")
     texts = scratch.store(texts, "suspect-texts").frame
     confirmed = link_within_groups(scratch, suspects.frame, texts, resemblance.by_full_set, _SHINGLES_PER_BLOCK)
@@ -167,7 +168,7 @@ def find_near_duplicates(docs: DataFrame, resemblance: Resemblance = Resemblance
         result = signatures.join(components.for_join(), F.expr("doc_id = node"), "left").selectExpr(
             "doc_id", "n_shingles", "coalesce(component, doc_id) AS component_id", "component IS NULL AS kept"
         )
-        return store(result, "near-duplicates").frame
+        return store_narrow(result, "near-duplicates").frame
 
 
 def drop_near_duplicates(docs: DataFrame, resemblance: Resemblance = Resemblance()) -> DataFrame:
@@ -176,7 +177,7 @@ def drop_near_duplicates(docs: DataFrame, resemblance: Resemblance = Resemblance
     Of rows that share an id, one with the smallest text stays. Rows without an id all stay.
     """
     verdicts = find_near_duplicates(docs, resemblance).where("doc_id IS NOT NULL").groupBy("doc_id", "kept").count()
-    affected = store(verdicts.where("NOT kept OR count > 1"), "affected").for_join()
+    affected = store_narrow(verdicts.where("NOT kept OR count > 1"), "affected").for_join()
     repeated = docs.join(affected.where("kept"), "doc_id", "semi")
     once = repeated.groupBy("doc_id").agg(F.expr("min_by(struct(*), struct(text)) AS row")).select("row.*")
     return docs.join(affected, "doc_id", "anti").unionByName(once).to(docs.schema.toNullable())

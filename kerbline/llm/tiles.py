@@ -16,10 +16,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbline.llm.groups import group_totals, join_totals
+from kerbline.llm.groups import SaltedTotals, group_totals, join_totals
 from kerbline.llm.tasks import Batches, Columns, map_partitions
 from kerbline.operators.grouping import first_per_group
-from kerbline.storage.workspace import Scratch
+from kerbline.storage.workspace import Scratch, narrow_files
 
 # Tells which of some rows are alike with one row. Rows are given by their numbers in a batch.
 Alike = Callable[[int, np.ndarray], np.ndarray]
@@ -45,10 +45,9 @@ def anchored_blocks(scratch: Scratch, members: DataFrame, block_load: int) -> Da
         .withColumn("blocks", F.least(F.ceil(F.col("total") / block_load), F.col("size") - 1))
         .drop("size", "digest", "total")
     )
-    blocked = join_totals(scratch, members, groups, ["group"], "id").withColumn("block", _block_among("blocks"))
-    blocked = scratch.store(blocked, "blocks").frame
-    others = blocked.where("id != anchor")
-    anchors = others.withColumns({"id": F.col("anchor"), "load": F.lit(1)}).distinct()
+    stored = SaltedTotals(scratch, groups)
+    others = stored.join(members, ["group"], "id").where("id != anchor").withColumn("block", _block_among("blocks"))
+    anchors = stored.once("anchor").selectExpr("*", "anchor AS id", "1 AS load", "explode(sequence(0, blocks - 1)) block")
     tile = {"low_block": F.col("block"), "high_block": F.col("block"), "core": F.expr("id = anchor")}
     return others.unionByName(anchors).withColumns(tile)
 
@@ -102,7 +101,9 @@ def map_tiles(
             yield work(rows, np.split(np.arange(rows.num_rows), _tile_starts(rows)[1:]))
 
     loaded = placed.hint("merge").join(payloads, "id")
-    return map_partitions(loaded.repartition(*_TILE).sortWithinPartitions(*_TILE, "id"), run, schema)
+    results = map_partitions(loaded.repartition(*_TILE).sortWithinPartitions(*_TILE, "id"), run, schema)
+    # The tiles keep all their tasks, and only their small results are gathered for writing.
+    return results.repartition(narrow_files(placed.sparkSession))
 
 
 def _flood(tile: np.ndarray, core: np.ndarray, alike: Alike) -> Iterator[list[int]]:
