@@ -21,7 +21,7 @@ from kerbline.llm.arrays import ranges
 from kerbline.llm.tasks import Batches, Columns, count_keys, map_partitions, text_slices
 from kerbline.llm.words import AT_PUNCTUATION, Words
 from kerbline.operators.joins import Size, join_spread
-from kerbline.storage.workspace import Scratch, Stored, store
+from kerbline.storage.workspace import Scratch, Stored, store_narrow
 
 # The sieve has this many 64-bit cells: 8 MB.
 _SIEVE_CELLS = 1 << 20
@@ -114,19 +114,20 @@ def _window_shingles(windows: DataFrame, shingle_words: int) -> DataFrame:
 def _prefixes(scratch: Scratch, docs: DataFrame, windows: DataFrame, matching: Matching) -> Stored:
     """The ``slack + 1`` shingles of each window that are rarest in all documents."""
     widths = F.expr("bit_or(shiftleft(1L, width))")
-    shingles = scratch.store(_window_shingles(windows, matching.shingle_words), "window-shingles", widths=widths)
+    shingles = scratch.store_narrow(_window_shingles(windows, matching.shingle_words), "shingles", widths=widths)
     sieve = docs.sparkSession.sparkContext.broadcast(_Sieve.of(shingles))
 
     def occurrences(rows: pa.RecordBatch) -> list[tuple[int, np.ndarray]]:
         return [(0, sieve.value.sift(Words(rows["text"], AT_PUNCTUATION))[1])]
 
-    counts = scratch.store(count_keys(docs.select("text"), occurrences).selectExpr("key shingle", "count"), "rarity")
+    counts = count_keys(docs.select("text"), occurrences).selectExpr("key AS shingle", "count")
+    counts = scratch.store_narrow(counts, "rarity")
     sieve.destroy()
     by_rarity = Window.partitionBy("window").orderBy(F.asc_nulls_first("count"), "shingle", "offset")
     ranked = join_spread(shingles.frame, counts.frame, counts.size, ["shingle"], "window", "left").withColumns(
         {"slack": F.expr(f"int(size * {100 - matching.percent} div 100)"), "rank": F.row_number().over(by_rarity)}
     )
-    return scratch.store(ranked.where("rank <= slack + 1").drop("count", "rank"), "prefixes", widths=widths)
+    return scratch.store_narrow(ranked.where("rank <= slack + 1").drop("count", "rank"), "prefixes", widths=widths)
 
 
 def _probes(scratch: Scratch, docs: DataFrame, prefixes: Stored, window_words: int) -> DataFrame:
@@ -180,7 +181,7 @@ def _verified(probes: DataFrame, prefixes: Stored) -> DataFrame:
 
 def _search(scratch: Scratch, docs: DataFrame, items: DataFrame, matching: Matching) -> tuple[DataFrame, DataFrame, Stored]:
     """The documents with their ``n_words``, their matching stretches, and the items' windows."""
-    windows = scratch.store(_item_windows(items, matching.window_words), "windows")
+    windows = scratch.store_narrow(_item_windows(items, matching.window_words), "windows")
     prefixes = _prefixes(scratch, docs, windows.frame, matching)
     probes = _probes(scratch, docs, prefixes, matching.window_words)
     return probes.where("shingle IS NULL").select(*_ROW, "n_words"), _verified(probes, prefixes), windows
@@ -196,7 +197,7 @@ def find_contamination(docs: DataFrame, items: DataFrame, matching: Matching = M
     """
     with Scratch() as scratch:
         documents, stretches, windows = _search(scratch, docs, items, matching)
-        stretches = scratch.store(stretches.distinct(), "stretches").frame
+        stretches = scratch.store_narrow(stretches.distinct(), "stretches").frame
 
         in_order = Window.partitionBy(*_ROW).orderBy("start", "stop")
         reached = F.max("stop").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
@@ -220,13 +221,13 @@ def find_contamination(docs: DataFrame, items: DataFrame, matching: Matching = M
             .withColumn("repeat", F.expr("explode(sequence(1L, rows))"))
             .withColumn("n_hit", F.expr("aggregate(spans, 0L, (total, span) -> total + span.stop - span.start)"))
         )
-        return store(report.select("doc_id", "n_words", "n_hit", "spans", "item_ids"), "contamination").frame
+        return store_narrow(report.select("doc_id", "n_words", "n_hit", "spans", "item_ids"), "contamination").frame
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """The rows in which :func:`find_contamination` finds nothing, unchanged."""
     with Scratch() as scratch:
         _, stretches, _ = _search(scratch, docs, items, matching)
-        leaks = store(stretches.select(*_ROW).distinct(), "leaks").for_join()
+        leaks = store_narrow(stretches.select(*_ROW).distinct(), "leaks").for_join()
     same_row = docs["doc_id"].eqNullSafe(leaks["doc_id"]) & (F.xxhash64(docs["text"]) == leaks["text_hash"])
     return docs.join(leaks, same_row, "anti")

@@ -15,7 +15,7 @@ from kerbline.llm.tasks import Batches, Columns, map_partitions
 from kerbline.llm.tiles import Alike, anchored_blocks, link_within_groups, map_tiles, paired_blocks
 from kerbline.operators.grouping import first_per_group
 from kerbline.operators.joins import join_spread
-from kerbline.storage.workspace import Scratch, store
+from kerbline.storage.workspace import Scratch, store_narrow
 
 _VECTORS_PER_BLOCK = 256
 _VECTORS_PER_PRODUCT = 1024
@@ -102,7 +102,7 @@ def _link_counts(scratch: Scratch, components: DataFrame, distinct: DataFrame, c
     payloads = distinct.select("id", "copies", "embedding")
     anchored = anchored_blocks(scratch, components.withColumn("load", F.lit(1)), _VECTORS_PER_BLOCK)
     marked = map_tiles(anchored, payloads, mark_core, "group long, id long, copies long, core boolean")
-    marked = scratch.store(marked.distinct(), "cores").frame
+    marked = scratch.store_narrow(marked.distinct(), "cores").frame
     paired = paired_blocks(scratch, marked.selectExpr("group", "id", "core", "1 AS load"), _VECTORS_PER_BLOCK)
     compared = map_tiles(paired, payloads, count, "group long, id long, neighbours long")
     cores = marked.where("core")
@@ -149,11 +149,11 @@ def find_similar_vectors(vectors: DataFrame, cosine: float = 0.98, miss_rate: fl
 
         tables = SignTables.sized_for(classed.measured["originals"], cosine, miss_rate, seed)
         counts = _link_counts(scratch, _components(scratch, distinct, tables, cosine), distinct, cosine)
-        counts = scratch.store(counts.withColumnRenamed("id", "original"), "link-counts")
+        counts = scratch.store_narrow(counts.withColumnRenamed("id", "original"), "link-counts")
 
         compared = join_spread(classed.frame, counts.frame, counts.size, ["original"], "id", "left").selectExpr(
             "id AS vec_id", "coalesce(neighbours, copies) - 1 AS n_links", "coalesce(group, original) AS component_id"
         )
         unusable = rows.where("scope IS NULL").select("id").union(vectors.where("vec_id IS NULL").select("vec_id"))
         result = compared.union(unusable.selectExpr("id", "0L", "id AS component_id"))
-        return store(result.withColumn("kept", F.expr("vec_id <=> component_id")), "similar-vectors").frame
+        return store_narrow(result.withColumn("kept", F.expr("vec_id <=> component_id")), "similar-vectors").frame

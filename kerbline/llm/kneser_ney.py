@@ -125,7 +125,8 @@ def estimate_models(counts: DataFrame, models: int, max_grams: int) -> list[Char
     """
     tables = [(model, order) for model in range(models) for order in range(1, ORDER + 1)]
     with Scratch() as scratch:
-        adjusted = scratch.store(_adjusted_counts(scratch.store(counts, "gram-counts").frame), "grams").frame
+        highest = scratch.store_narrow(counts, "gram-counts").frame
+        adjusted = scratch.store_narrow(_adjusted_counts(highest), "grams").frame
         histograms = defaultdict(list)
         sizes = F.expr("count(*) grams"), F.expr("count_if(count = 1) once"), F.expr("count_if(count = 2) twice")
         for row in adjusted.groupBy("model", "order", F.expr("length(bin(count)) - 1 magnitude")).agg(*sizes).collect():

@@ -17,7 +17,7 @@ from kerbline.llm.arrays import as_matrix, list_column, row_sums, softmax
 from kerbline.llm.tasks import Batches, Columns, class_names, count_keys, map_partitions, map_texts
 from kerbline.llm.tokens import ENCODING_SLICE_BYTES, Vocabulary
 from kerbline.llm.words import AT_PUNCTUATION, Words
-from kerbline.storage.workspace import store
+from kerbline.storage.workspace import store, store_narrow
 
 _WORD_BUCKETS = 1 << 14
 # Soft posteriors spread a rare domain thinly over many documents, so its very last tokens cannot be had alone.
@@ -204,7 +204,7 @@ def fit_mixture(
 def apply_mixture(docs: DataFrame, mixture: Mixture) -> DataFrame:
     """Each row of the documents that ``mixture`` was fitted to, unchanged, as often as its ``copies`` say."""
     used = mixture.rates.where("copies > 0").select("doc_id", "text_hash", "copies").distinct()
-    used = store(used, "copies").for_join()
+    used = store_narrow(used, "copies").for_join()
     same_row = docs["doc_id"].eqNullSafe(used["doc_id"]) & (F.xxhash64(docs["text"]) == used["text_hash"])
     repeats = F.explode(F.sequence(F.lit(1), used["copies"]))
     return docs.join(used, same_row).select(F.struct(docs["*"]).alias("row"), repeats).select("row.*")
