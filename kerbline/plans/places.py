@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kerbline.analytics import areas, districts, flows, lookups, network, quadrants, traffic
+from kerbline.analytics import areas, districts, fleet, flows, lookups, network, quadrants, traffic
 from kerbline.jobs.public_release import write_public_release
 from kerbline.jobs.route_sketches import distinct_routes, write_daily_sketches
 from kerbline.plans.inputs import prepared_trips, raw_trips
@@ -105,3 +105,8 @@ def cell_traffic_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def trips_public_release(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips in groups of at least five, with place and time no coarser than that takes."""
     return write_public_release(prepared_trips(spark, data_dir), new_folder(spark, "public-release"))
+
+
+def fleet_trip_chains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips chained into few runs that one taxi each could drive."""
+    return fleet.trip_chains(prepared_trips(spark, data_dir))
