@@ -1,6 +1,7 @@
 """The eight questions of the standard report. Each takes prepared trips.
 
-All of them group by a few calendar and zone keys, so tasks aggregate first and shuffle almost nothing.
+All of them group by a few calendar and zone keys, so tasks aggregate first and shuffle almost nothing. Those
+that do not list trips also take the trips' :func:`tally`, so one pass over the trips can serve them all.
 """
 
 from collections.abc import Sequence
@@ -10,28 +11,54 @@ from pyspark.sql import functions as F
 
 from kerbline.functions.clock import SATURDAY, SUNDAY
 from kerbline.functions.geo import CITY, MIDTOWN, BoundingBox, Point, zone
-from kerbline.functions.measures import LONG_GROUP_TRIP, TripBounds, reaches, trip_count, whole_km
+from kerbline.functions.measures import LONG_GROUP_TRIP, TripBounds, reaches, whole_km
 from kerbline.operators.grouping import first_per_group
 
 DAY_VENDOR_HOUR = ("day_of_year", "vendor_id", "hour")
 EVENING_RUSH_HOUR = 18
 
+_TALLY_KEYS = (*DAY_VENDOR_HOUR, "day_of_month", "day_of_week", "pickup_zone")
+
+
+def _totals(trips: DataFrame) -> dict[str, Column]:
+    """The aggregates that the answers are made of: taken from single trips, or added up from a tally."""
+    totals = {
+        "trips": F.count("*"),
+        "timed_trips": F.count("trip_duration"),
+        "seconds": F.sum(F.col("trip_duration").cast("double")),
+        "whole_km": F.sum(whole_km()),
+        "km": F.sum("distance_km"),
+    }
+    if "_tally" in trips.columns:
+        totals = {name: F.coalesce(F.sum(f"_tally.{name}"), F.lit(0)) for name in totals}
+    return {name: total.alias(name) for name, total in totals.items()}
+
+
+def tally(trips: DataFrame, *more_keys: Column) -> DataFrame:
+    """The trips' totals per date, hour, vendor, pickup zone and any ``more_keys``."""
+    return trips.groupBy(*_TALLY_KEYS, *more_keys).agg(F.struct(*_totals(trips).values()).alias("_tally"))
+
+
+def _count_by(trips: DataFrame, *keys: str) -> DataFrame:
+    return trips.groupBy(*keys).agg(_totals(trips)["trips"])
+
 
 def trips_by_day_zone(trips: DataFrame) -> DataFrame:
     """Question 1: trips per day of the month and pickup zone, sorted by both. Months are pooled."""
-    return trips.groupBy("day_of_month", "pickup_zone").agg(trip_count()).orderBy("day_of_month", "pickup_zone")
+    return _count_by(trips, "day_of_month", "pickup_zone").orderBy("day_of_month", "pickup_zone")
 
 
 def avg_duration_by_zone(trips: DataFrame) -> DataFrame:
     """Question 2: mean duration in seconds per pickup zone. Only null durations are skipped."""
-    return trips.groupBy("pickup_zone").agg(F.avg("trip_duration").alias("avg_duration"))
+    total = _totals(trips)
+    return trips.groupBy("pickup_zone").agg(F.try_divide(total["seconds"], total["timed_trips"]).alias("avg_duration"))
 
 
 def avg_distance_by_zone(trips: DataFrame) -> DataFrame:
     """Question 2: per pickup zone, the mean of whole kilometres and the exact mean beside it."""
-    return trips.groupBy("pickup_zone").agg(
-        F.avg(whole_km()).alias("avg_whole_km"), F.avg("distance_km").alias("avg_km")
-    )
+    total = _totals(trips)
+    means = ((total[name] / total["trips"]).alias(f"avg_{name}") for name in ("whole_km", "km"))
+    return trips.groupBy("pickup_zone").agg(*means)
 
 
 def top_zone_by_duration(trips: DataFrame) -> DataFrame:
@@ -55,7 +82,7 @@ def long_group_trips(trips: DataFrame, bounds: TripBounds = LONG_GROUP_TRIP) ->
 
 def trips_by_hour(trips: DataFrame) -> DataFrame:
     """Question 4: trips per hour of the day. Those without a pickup time count under a null hour."""
-    return trips.groupBy("hour").agg(trip_count())
+    return _count_by(trips, "hour")
 
 
 def starts_in_zone_and_hour(point: Point, hour: int, box: BoundingBox = CITY) -> Column:
@@ -74,7 +101,7 @@ def zone_hour_count(
     trips: DataFrame, point: Point = MIDTOWN, hour: int = EVENING_RUSH_HOUR, box: BoundingBox = CITY
 ) -> DataFrame:
     """Question 5: one row with the number of :func:`zone_hour_trips`."""
-    return zone_hour_trips(trips, point, hour, box).agg(trip_count())
+    return _count_by(zone_hour_trips(trips, point, hour, box))
 
 
 def trips_by_day_vendor_hour(trips: DataFrame, outer_keys: Sequence[str] = DAY_VENDOR_HOUR) -> DataFrame:
@@ -82,13 +109,13 @@ def trips_by_day_vendor_hour(trips: DataFrame, outer_keys: Sequence[str] = DAY_V
 
     With all three keys, the default, each group's maximum is its own count.
     """
-    counts = trips.groupBy(*DAY_VENDOR_HOUR).agg(trip_count())
+    counts = _count_by(trips, *DAY_VENDOR_HOUR)
     return counts.groupBy(*outer_keys).agg(F.max("trips").alias("max_trips"))
 
 
 def vendor_hour_max_count(trips: DataFrame) -> DataFrame:
     """Question 6 per vendor and hour: the record count, and the first day of the year that reached it."""
-    counts = trips.groupBy(*DAY_VENDOR_HOUR).agg(F.count("*").alias("max_trips"))
+    counts = _count_by(trips, *DAY_VENDOR_HOUR).withColumnRenamed("trips", "max_trips")
     records = first_per_group(counts, ["vendor_id", "hour"], [F.desc("max_trips"), "day_of_year"])
     return records.select("vendor_id", "hour", "max_trips", "day_of_year")
 
@@ -96,13 +123,13 @@ def vendor_hour_max_count(trips: DataFrame) -> DataFrame:
 def weekend_hourly(trips: DataFrame) -> DataFrame:
     """Question 7: trips per hour on Sundays (day 1) and on Saturdays (day 7), sorted by both."""
     weekend = trips.where(F.col("day_of_week").isin(SUNDAY, SATURDAY))
-    return weekend.groupBy("day_of_week", "hour").agg(trip_count()).orderBy("day_of_week", "hour")
+    return _count_by(weekend, "day_of_week", "hour").orderBy("day_of_week", "hour")
 
 
 def vendor_daily_peak_hour(trips: DataFrame, first_day: int = 1, last_day: int = 7) -> DataFrame:
     """Question 8: each vendor's busiest hour on each of the given days of the year."""
     chosen = trips.where(F.col("day_of_year").between(first_day, last_day))
-    return peak_hours(chosen.groupBy("vendor_id", "day_of_year", "hour").agg(trip_count()))
+    return peak_hours(_count_by(chosen, "vendor_id", "day_of_year", "hour"))
 
 
 def peak_hours(counts: DataFrame) -> DataFrame:

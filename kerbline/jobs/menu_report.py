@@ -10,14 +10,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbline.analytics import menu
-from kerbline.functions.geo import CITY, DROPOFF, MIDTOWN, PICKUP, BoundingBox, Point
+from kerbline.functions.geo import CITY, MIDTOWN, BoundingBox, Point
+from kerbline.functions.measures import LONG_GROUP_TRIP, reaches
 from kerbline.operators.cleaning import prepare
 from kerbline.sources.trip_files import read_trip_files
 from kerbline.storage.workspace import Scratch
 
 ALL_QUESTIONS = range(1, 9)
 _CONCURRENT_WRITES = 6
-_DETAILS = ("id", "pickup_datetime", "dropoff_datetime", *PICKUP, *DROPOFF)
 
 
 class _Answer(NamedTuple):
@@ -25,6 +25,7 @@ class _Answer(NamedTuple):
     name: str
     compute: Callable[[DataFrame], DataFrame]
     control_column: str
+    lists_trips: bool = False
 
 
 def _answers(point: Point, hour: int, box: BoundingBox) -> list[_Answer]:
@@ -35,19 +36,25 @@ def _answers(point: Point, hour: int, box: BoundingBox) -> list[_Answer]:
         _Answer(2, "top_zone_by_duration", menu.top_zone_by_duration, "pickup_zone"),
         _Answer(2, "avg_distance_by_zone", menu.avg_distance_by_zone, "avg_whole_km"),
         _Answer(2, "top_zone_by_distance", menu.top_zone_by_distance, "pickup_zone"),
-        _Answer(3, "long_group_trips", menu.long_group_trips, "distance_km"),
+        _Answer(3, "long_group_trips", menu.long_group_trips, "distance_km", lists_trips=True),
         _Answer(4, "trips_by_hour", menu.trips_by_hour, "trips"),
         _Answer(5, "zone_hour_count", partial(menu.zone_hour_count, **lookup), "trips"),
-        _Answer(5, "zone_hour_trips", partial(menu.zone_hour_trips, **lookup), "distance_km"),
+        _Answer(5, "zone_hour_trips", partial(menu.zone_hour_trips, **lookup), "distance_km", lists_trips=True),
         _Answer(6, "trips_by_day_vendor_hour", menu.trips_by_day_vendor_hour, "max_trips"),
         _Answer(7, "weekend_hourly", menu.weekend_hourly, "trips"),
         _Answer(8, "vendor_daily_peak_hour", menu.vendor_daily_peak_hour, "trips"),
     ]
 
 
-def _without_unused_details(trips: DataFrame, listed: Column) -> DataFrame:
-    """Blank the bulky columns, except in the trips that question 5 lists. No other answer reads them."""
-    return trips.withColumns({column: F.when(listed, F.col(column)) for column in _DETAILS})
+def _one_pass(scratch: Scratch, trips: DataFrame, listed: Column) -> tuple[DataFrame, DataFrame]:
+    """The tally of all trips, and the ``listed`` trips themselves, from one scan.
+
+    A listed trip is a group of its own in the tally. Only its copies within one task share that group.
+    """
+    whole_trip = F.when(listed, F.struct(F.struct(*trips.columns).alias("trip"), F.spark_partition_id().alias("task")))
+    tally = scratch.store(menu.tally(trips.withColumn("listed", whole_trip), F.col("listed")), "tally").frame
+    copies = tally.where(F.isnotnull("listed")).selectExpr("listed.trip", "explode(sequence(1, _tally.trips))")
+    return tally, copies.select("trip.*")
 
 
 def _write(trips: DataFrame, output: str, answer: _Answer) -> DataFrame:
@@ -76,19 +83,19 @@ def write_answers(
     Each answer goes to the new folder ``<output>/<answer>``. ``point`` and ``hour`` are what question 5 asks
     about. The result is a receipt with each answer's ``row_count`` and the ``total`` of its main column.
 
-    Several answers share one pass over the input: it is cleaned once, into a slim Parquet table.
+    Several answers share one pass over the input, which keeps a small tally and the few trips that are listed.
     """
     spark, wanted = raw_trips.sparkSession, set(questions)
     chosen = [answer for answer in _answers(point, hour, box) if answer.menu_no in wanted]
     if not chosen:
         return spark.sql("SELECT 0 AS menu_no, '' AS answer, 0L AS row_count, 0D AS total WHERE false")
-    trips = prepare(raw_trips, box)
+    counted = listed = prepare(raw_trips, box)
     in_session = inheritable_thread_target(spark)
     with Scratch() as scratch, ThreadPoolExecutor(_CONCURRENT_WRITES) as pool:
         if len(chosen) > 1:
-            listed = menu.starts_in_zone_and_hour(point, hour, box)
-            trips = scratch.store(_without_unused_details(trips, listed), "prepared-trips").frame
-        writes = [pool.submit(in_session(_write), trips, output, answer) for answer in chosen]
+            is_listed = reaches(LONG_GROUP_TRIP) | menu.starts_in_zone_and_hour(point, hour, box)
+            counted, listed = _one_pass(scratch, counted, is_listed)
+        writes = [pool.submit(in_session(_write), listed if it.lists_trips else counted, output, it) for it in chosen]
     return reduce(DataFrame.union, (write.result() for write in writes))
 
 
