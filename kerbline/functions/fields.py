@@ -13,6 +13,11 @@ _FIELD = r'"?((?<=")[^"]*+(?:""[^"]*+)*+(?=",)|[^,]*+)"?,'
 _TIME = r"\A\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
 
 
+def without_carriage_return(line: str) -> Column:
+    """A line that was cut at a line feed, without the carriage return of a Windows line end."""
+    return F.expr(f"if(endswith({line}, '\\r'), left({line}, length({line}) - 1), {line})")
+
+
 def split_fields(line: str) -> Column:
     """The line's comma-separated fields. Double quotes protect commas and are removed."""
     return F.expr(

@@ -15,7 +15,7 @@ from kerbline.streaming.sinks import append_to
 
 def _delivery_name(spark: SparkSession, source: str) -> Column:
     """The entry of the source folder that a row came from: a file, or a folder that holds one file in parts."""
-    uri = "_metadata.file_path"
+    uri = "file_path"
     place = f"{Folder(spark, source).depth()} + if(contains({uri}, '://'), 4, 2)"
     entry = F.expr(f"substring_index(substring_index({uri}, '/', {place}), '/', -1)")
     # In a URI a plus sign stands for itself, whereas url_decode would make it a space.
@@ -34,7 +34,7 @@ def load_trip_files(spark: SparkSession, source: str, target: str, files_per_bat
         {"file_name": _delivery_name(spark, source), "pickup_date": F.to_date("pickup_datetime")}
     )
     # Rebalancing gathers a date's rows into few files, yet splits a date that is too large for one task.
-    job = append_to(trips.hint("rebalance", "pickup_date"), target, partition_by=["pickup_date"])
+    job = append_to(trips.drop("file_path").hint("rebalance", "pickup_date"), target, partition_by=["pickup_date"])
     # Every date is a file to write however few rows it has, so even a small delivery is worth all cores.
     return job.with_settings({"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}).run()
 

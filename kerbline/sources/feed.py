@@ -6,12 +6,14 @@ line's ``line_id`` and ``received_at``.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kerbline.functions.fields import without_carriage_return
 from kerbline.sources.file_streams import file_stream
 
 
 def folder_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """Lines of the text files that appear in a folder. They are read in parallel and can be read again."""
-    return file_stream(spark, files_per_batch).text(folder).withColumnRenamed("value", "line")
+    """Lines, ended by LF or CRLF, of the files that appear in a folder. They can be read again after a failure."""
+    lines = file_stream(spark, files_per_batch).text(folder, lineSep="\n")
+    return lines.select(without_carriage_return("value").alias("line"))
 
 
 def socket_lines(spark: SparkSession, host: str, port: int) -> DataFrame:

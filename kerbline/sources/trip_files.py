@@ -1,8 +1,14 @@
 """Delivered CSV files: a header line, then one trip per line."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable, Sequence
 
-from kerbline.schema import TIME_FORMAT, TRIP_SCHEMA
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
+
+from kerbline.functions.fields import without_carriage_return
+from kerbline.operators.parsing import parse_lines
+from kerbline.schema import TIME_FORMAT
 from kerbline.sources.file_streams import file_stream
 
 CSV_OPTIONS = {
@@ -17,13 +23,33 @@ CSV_OPTIONS = {
     "recursiveFileLookup": True,
 }
 
+_LINE_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": True}
+# With two Unicode noncharacters as separator and quote, the CSV reader leaves each line in one piece.
+_BELOW_HEADER = {"header": True, "sep": "\uffff", "quote": "\ufffe"}
+_ONLY_CONTROL_CHARACTERS = r"value < '!' AND value RLIKE r'\A(?! *\r?\z)[\x00- ]+\z'"
+
+
+def _trips(
+    reader: Callable[[], DataFrameReader | DataStreamReader], path: str | list[str], keep: Sequence[str]
+) -> DataFrame:
+    """Parse the files' lines exactly as the lines of the feed are parsed.
+
+    Only the CSV reader can skip each file's first line, but it also skips lines of nothing but control characters.
+    A plain text scan, which parses nothing, brings those back.
+    """
+    visible = reader().schema("value string").options(**_LINE_OPTIONS, **_BELOW_HEADER).csv(path)
+    invisible = reader().options(**_LINE_OPTIONS).text(path).where(_ONLY_CONTROL_CHARACTERS)
+    columns = without_carriage_return("value").alias("line"), F.col("_metadata.file_path")
+    return parse_lines(visible.select(*columns).union(invisible.select(*columns)), keep=keep)
+
 
 def read_trip_files(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Typed trips from CSV files or folders of them, uncleaned.
 
-    Fields are bound by position. Headers and blank lines are skipped; every other line gives one row.
+    Lines end at LF or CRLF, and fields are bound by position. Headers and lines of nothing but spaces are skipped;
+    every other line gives one row.
     """
-    return spark.read.schema(TRIP_SCHEMA).options(**CSV_OPTIONS).csv(path)
+    return _trips(lambda: spark.read, path, keep=())
 
 
 def read_inferred(spark: SparkSession, path: str | list[str]) -> DataFrame:
@@ -32,5 +58,5 @@ def read_inferred(spark: SparkSession, path: str | list[str]) -> DataFrame:
 
 
 def stream_trip_files(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """The rows of :func:`read_trip_files` as a stream, paced by ``files_per_batch``."""
-    return file_stream(spark, files_per_batch).schema(TRIP_SCHEMA).options(**CSV_OPTIONS).csv(folder)
+    """The rows of :func:`read_trip_files`, each with its ``file_path``, as a stream paced by ``files_per_batch``."""
+    return _trips(lambda: file_stream(spark, files_per_batch), folder, keep=["file_path"])

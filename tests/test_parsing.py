@@ -59,14 +59,16 @@ def test_diagnosis_gives_the_first_reason_and_the_leftmost_column(spark):
 
 def test_files_and_lines_are_read_alike(spark, tmp_path):
     lines = [*DAMAGED_LINES, *(as_line(record) for record in edge_trips() if record["id"] != "nan")]
+    lines += ["\x01\x02", "\t", "\x00,1", '"open,1', SOUND_LINE.replace("sound", "in\rside")]
+    lines += [SOUND_LINE.replace("40.78", "7f"), SOUND_LINE.replace("40.8", "40.7d")]
     write_csv(tmp_path / "week 1.csv", lines)
     write_csv(tmp_path / "header-only.csv", [])
-    not_blank = [line for line in lines if line.strip()]
+    not_blank = [line for line in lines if line.strip(" ")]
     assert_same_rows(read_trip_files(spark, str(tmp_path)), parse_lines(lines_of(spark, not_blank)))
 
 
 def test_a_file_may_have_windows_line_ends(spark, tmp_path):
-    (tmp_path / "a.csv").write_bytes(f"{TRIP_HEADER}\r\n{SOUND_LINE}\r\n".encode())
+    (tmp_path / "a.csv").write_bytes(f"{TRIP_HEADER}\r\n{SOUND_LINE}\r\n\r\n".encode())
     assert read_trip_files(spark, str(tmp_path)).collect() == [tuple(trip("sound").values())]
 
 
