@@ -28,6 +28,8 @@ from kerbline.streaming.sinks import StreamJob, wait_and_stop
 from kerbline.streaming.spells import pickup_spells
 from kerbline.streaming.upserts import upsert_trips
 
+_PREVIEW_ROWS = 30
+
 # Jobs that need nothing but the text of the lines.
 _LINE_JOBS: dict[str, Callable[[DataFrame, str], StreamJob]] = {
     "parse": trips.parsed_trips,
@@ -35,6 +37,7 @@ _LINE_JOBS: dict[str, Callable[[DataFrame, str], StreamJob]] = {
     "quarantine": trips.quarantine_lines,
     "dedup": trips.distinct_trips,
     "by-hour": counts.running_counts,
+    "by-hour-log": counts.logged_counts,
     "by-hour-vendor": partial(counts.running_counts, keys=("hour", "vendor_id")),
     "by-day-vendor-hour": partial(counts.running_counts, keys=DAY_VENDOR_HOUR),
     "max-count": counts.running_max_count,
@@ -57,6 +60,10 @@ _TABLE_JOBS: dict[str, Callable[[DataFrame, str, str], StreamJob]] = {
 }
 
 
+def _preview_rows(args: argparse.Namespace) -> int:
+    return _PREVIEW_ROWS if args.rows is None else args.rows
+
+
 def _box(args: argparse.Namespace) -> BoundingBox:
     return BoundingBox(*args.box) if args.box else CITY
 
@@ -79,7 +86,7 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     if args.show:
         for (answer,) in receipt.select("answer").collect():
             print(answer)
-            spark.read.parquet(f"{args.output}/{answer}").show(args.rows)
+            spark.read.parquet(f"{args.output}/{answer}").show(_preview_rows(args))
     return receipt
 
 
@@ -120,7 +127,7 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
-    wait_and_stop(counts.watch_counts(_lines(spark, args), args.by, args.every), args.seconds)
+    wait_and_stop(counts.watch_counts(_lines(spark, args), args.by, args.every, args.rows), args.seconds)
 
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -142,7 +149,7 @@ def _options() -> argparse.ArgumentParser:
 def _parser() -> argparse.ArgumentParser:
     general = _options()
     general.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
-    general.add_argument("--rows", type=int, default=30, help="how many result rows to print (default: 30)")
+    general.add_argument("--rows", type=int, help=f"rows to print (default: {_PREVIEW_ROWS}; watch prints all)")
     general.add_argument("--schema", action="store_true", help="also print the result's schema")
     folders = _options()
     folders.add_argument("source", help="folder of input files")
@@ -227,7 +234,7 @@ def run(spark: SparkSession, args: argparse.Namespace) -> None:
     if result is not None:
         if args.schema or args.command == "peek":
             result.printSchema()
-        result.show(args.rows, truncate=40)
+        result.show(_preview_rows(args), truncate=40)
 
 
 def main(arguments: Sequence[str] | None = None) -> None:

@@ -27,11 +27,6 @@ def stream_trips_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.running_counts(feed_stream(spark, data_dir), new_folder(spark, "hourly-counts")).run()
 
 
-def stream_live_console(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Running count of lines per pickup hour, printed on the console after every trigger."""
-    return counts.running_counts(feed_stream(spark, data_dir), new_folder(spark, "console-counts"), show=True).run()
-
-
 def stream_day_vendor_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running count of lines per day of the year, vendor and hour."""
     output = new_folder(spark, "day-vendor-hour-counts")

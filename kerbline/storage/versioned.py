@@ -7,8 +7,9 @@ Here data is always written to a fresh folder and then published by a single ren
 import json
 import uuid
 from collections import deque
-from collections.abc import Callable, Sequence
-from dataclasses import asdict, dataclass, field, replace
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import asdict, dataclass, field
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,12 +26,12 @@ DELETED = "_deleted"
 # Takes the stored rows and the changes of one or more batches, and returns the rows as they are now.
 Merge = Callable[[DataFrame, DataFrame], DataFrame]
 
-# A table up to this size is rewritten by every upsert. A larger one is rewritten only when the changes that
-# wait beside it reach a share of its size or a number of batches.
-SMALL_TABLE_BYTES = 64 << 20
-_PENDING_SHARE = 0.25
-_PENDING_BATCHES = 500
+# A bucket is rewritten when its waiting changes reach this share of its size, so rewriting costs a fixed multiple
+# of the changes. Before that, changes are only gathered into fewer folders, whenever there are this many.
+COMPACTION_SHARE = 0.25
+MOST_WAITING_FOLDERS = 64
 
+_BUCKET = "bucket"
 # Time for readers of an older version to finish.
 _VERSIONS_KEPT = 10
 
@@ -39,6 +40,12 @@ def _no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema)).where("false")
 
 
+def _read_folders(spark: SparkSession, folder: Folder, names: Iterable[str], schema: StructType) -> DataFrame:
+    """The rows in and below those of the named entries that exist."""
+    paths = [folder.path_of(name) for name in names if folder.exists(name)]
+    return spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True) if paths else _no_rows(spark, schema)
+
+
 def replace_by_key(keys: Sequence[str]) -> Merge:
     """The merge in which a key's latest change replaces its stored row, or deletes it."""
 
@@ -69,21 +76,57 @@ class BatchFolder:
         self._folder.rename(draft, published)
         return True
 
-    def read(self) -> DataFrame:
-        """The rows of all batches so far."""
-        if not self._folder.exists("."):
-            return _no_rows(self._spark, self._schema)
-        return self._spark.read.schema(self._schema).parquet(self._folder.path).select(*self._schema.names)
+    def read(self, batch_id: int | None = None) -> DataFrame:
+        """The rows of one batch, or of all so far."""
+        name = "." if batch_id is None else f"batch={batch_id}"
+        return _read_folders(self._spark, self._folder, [name], self._schema)
+
+
+class DatedFolder:
+    """An append-only folder with ``date=<date>/batch=<id>`` partitions, so that a date can be read on its own.
+
+    A batch is published date by date. If it is repeated after a crash, only its missing dates are added.
+    """
+
+    _NO_DATE = "__HIVE_DEFAULT_PARTITION__"
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType) -> None:
+        self._spark, self._folder, self._schema = spark, Folder(spark, path), schema
+
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        """Add a batch of rows that have a ``date``."""
+        draft = f"_draft-{uuid.uuid4().hex}"
+        rows.hint("rebalance", "date").write.partitionBy("date").parquet(self._folder.path_of(draft))
+        for name in self._folder.names(draft):
+            if name.startswith("date=") and not self._folder.exists(f"{name}/batch={batch_id}"):
+                self._folder.rename(f"{draft}/{name}", f"{name}/batch={batch_id}")
+        self._folder.remove(draft)
+
+    def read(self, dates: Iterable[str] | None = None) -> DataFrame:
+        """The rows of all dates, or of some, given as text (empty for null). Other dates are not even listed."""
+        names = ["."] if dates is None else [f"date={date or self._NO_DATE}" for date in dates]
+        return _read_folders(self._spark, self._folder, names, self._schema)
+
+
+class _Part(NamedTuple):
+    """A folder with rows of one bucket: its merged rows, or changes that wait to be merged into them."""
+
+    bucket: int
+    name: str
+    size: int
+    waiting: bool
+
+
+def _in_buckets(parts: list[_Part], buckets: set[int]) -> list[_Part]:
+    return [part for part in parts if part.bucket in buckets]
 
 
 @dataclass(frozen=True)
 class _Version:
     number: int = 0
-    base: str | None = None
-    base_bytes: int = 0
-    pending: list[str] = field(default_factory=list)
-    pending_bytes: int = 0
+    parts: list[_Part] = field(default_factory=list)
     last_batches: dict[str, int] = field(default_factory=dict)
+    bucket_by: str | None = None
 
     @property
     def file_name(self) -> str:
@@ -91,7 +134,8 @@ class _Version:
 
     @property
     def folders(self) -> set[str]:
-        return {self.base, *self.pending} - {None}
+        """The parts' folders, and those of the writes that they came from."""
+        return {name for part in self.parts for name in (part.name, part.name.partition(f"/{_BUCKET}=")[0])}
 
     def has_taken(self, source: str, batch_id: int) -> bool:
         return batch_id <= self.last_batches.get(source, -1)
@@ -100,9 +144,11 @@ class _Version:
 class VersionedTable:
     """A table whose content is replaced or upserted batch by batch, by one writer at a time.
 
-    A version is a small JSON file that names a base folder, the change folders not yet merged into it and
-    the last batch taken from each source. Readers apply the waiting changes, so an upsert shows at once
-    while its cost follows the size of the batch, not that of the table.
+    A version is a small JSON file that names the table's folders and the last batch taken from each source. Readers
+    apply the waiting changes, so an upsert shows at once while its cost follows the size of the batch.
+
+    ``bucket_by`` is a SQL expression that gives a whole number, never null and the same for all rows and changes
+    that ``merge`` must see together. Buckets are read, merged and rewritten independently.
     """
 
     def __init__(
@@ -111,23 +157,24 @@ class VersionedTable:
         path: str,
         schema: StructType,
         merge: Merge | None = None,
-        small_table_bytes: int = SMALL_TABLE_BYTES,
+        bucket_by: str | None = None,
     ) -> None:
         self._spark, self._folder, self._schema = spark, Folder(spark, path), schema
-        self._merge, self._small_table_bytes = merge, small_table_bytes
+        self._merge, self._bucket_by = merge, bucket_by
         self._own_versions: deque[_Version] = deque()
         self._own_folders: set[str] = set()
 
-    def read(self) -> DataFrame:
-        """The rows of the latest version; none before the first batch."""
-        return self._rows(self._latest())
+    def read(self, buckets: Iterable[int] | None = None) -> DataFrame:
+        """The rows of the latest version, or of some of its buckets; none before the first batch."""
+        parts = self._latest().parts
+        return self._rows(parts if buckets is None else _in_buckets(parts, set(buckets)))
 
     def publish(self, rows: DataFrame, source: str, batch_id: int = 0) -> bool:
         """Make ``rows`` the table's content. Return False, having written nothing, for a repeated batch."""
         current = self._latest()
         if current.has_taken(source, batch_id):
             return False
-        self._commit(self._with_base(current, rows), source, batch_id)
+        self._commit(current, self._write(rows, waiting=False), source, batch_id)
         return True
 
     def upsert(self, changes: DataFrame, source: str, batch_id: int = 0) -> bool:
@@ -135,48 +182,79 @@ class VersionedTable:
         current = self._latest()
         if current.has_taken(source, batch_id):
             return False
-        name, size = self._write(changes.withColumn(VERSION, F.lit(current.number + 1).cast("bigint")))
-        changed = replace(current, pending=[*current.pending, name], pending_bytes=current.pending_bytes + size)
-        if self._is_due_for_rewrite(changed):
-            changed = self._with_base(changed, self._rows(changed))
-        self._commit(changed, source, batch_id)
+        added = self._write(changes.withColumn(VERSION, F.lit(current.number + 1).cast("bigint")), waiting=True)
+        self._commit(current, self._compacted([*current.parts, *added]), source, batch_id)
         return True
 
-    def _is_due_for_rewrite(self, version: _Version) -> bool:
-        return (
-            version.base_bytes <= self._small_table_bytes
-            or version.pending_bytes >= _PENDING_SHARE * version.base_bytes
-            or len(version.pending) >= _PENDING_BATCHES
-        )
+    def superseded_paths(self) -> list[str]:
+        """What earlier runs wrote and no recent version needs. It is left for the table's owner to delete."""
+        versions = [self._version(name) for name in self._folder.names("_versions")]
+        old, recent = versions[:-_VERSIONS_KEPT], versions[-_VERSIONS_KEPT:]
+        unused = {name for version in old for name in (version.file_name, *version.folders)}
+        unused.difference_update(*(version.folders for version in recent))
+        return sorted(self._folder.path_of(name) for name in unused if self._folder.exists(name))
+
+    def _compacted(self, parts: list[_Part]) -> list[_Part]:
+        buckets: dict[int, list[_Part]] = {}
+        for part in parts:
+            buckets.setdefault(part.bucket, []).append(part)
+        due, scattered = [], []
+        for oldest, *later in buckets.values():
+            if sum(part.size for part in later) > COMPACTION_SHARE * oldest.size:
+                due += [oldest, *later]
+            elif len(later) >= MOST_WAITING_FOLDERS:
+                scattered += sorted(later, key=lambda part: part.size)[: len(later) // 2]
+        replaced = {*due, *scattered}
+        return [
+            *(part for part in parts if part not in replaced),
+            *(self._write(self._rows(due), waiting=False) if due else []),
+            *(self._write(self._changes(scattered), waiting=True) if scattered else []),
+        ]
+
+    def _version(self, name: str) -> _Version:
+        saved = json.loads(self._folder.read_text(f"_versions/{name}"))
+        return _Version(**{**saved, "parts": [_Part(*part) for part in saved["parts"]]})
 
     def _latest(self) -> _Version:
         names = self._folder.names("_versions")
-        return _Version(**json.loads(self._folder.read_text(f"_versions/{names[-1]}"))) if names else _Version()
-
-    def _rows(self, version: _Version) -> DataFrame:
-        if version.base is None:
-            stored = _no_rows(self._spark, self._schema)
-        else:
-            stored = self._spark.read.schema(self._schema).parquet(self._folder.path_of(version.base))
-        if not version.pending:
-            return stored
+        latest = self._version(names[-1]) if names else _Version(bucket_by=self._bucket_by)
+        if latest.bucket_by != self._bucket_by:
+            raise ValueError(f"the table at {self._folder.path} is laid out by {latest.bucket_by}")
+        return latest
+
+    def _merged(self, parts: Iterable[_Part]) -> DataFrame:
+        paths = [self._folder.path_of(part.name) for part in parts if not part.waiting]
+        return self._spark.read.schema(self._schema).parquet(*paths) if paths else _no_rows(self._spark, self._schema)
+
+    def _changes(self, parts: Iterable[_Part]) -> DataFrame:
+        return self._spark.read.parquet(*(self._folder.path_of(part.name) for part in parts if part.waiting))
+
+    def _rows(self, parts: list[_Part]) -> DataFrame:
+        """Only the buckets with waiting changes go through the merge."""
+        changed = {part.bucket for part in parts if part.waiting}
+        untouched = self._merged(part for part in parts if part.bucket not in changed)
+        if not changed:
+            return untouched
         if self._merge is None:
             raise ValueError(f"the table at {self._folder.path} needs a merge function to apply changes")
-        changes = self._spark.read.parquet(*map(self._folder.path_of, version.pending))
-        return self._merge(stored, changes).select(*self._schema.names)
+        merged = self._merge(self._merged(_in_buckets(parts, changed)), self._changes(parts))
+        return untouched.union(merged.select(*self._schema.names))
 
-    def _with_base(self, version: _Version, rows: DataFrame) -> _Version:
-        name, size = self._write(rows)
-        return replace(version, base=name, base_bytes=size, pending=[], pending_bytes=0)
-
-    def _write(self, rows: DataFrame) -> tuple[str, int]:
+    def _write(self, rows: DataFrame, waiting: bool) -> list[_Part]:
         name = f"data/{uuid.uuid4().hex}"
-        rows.write.parquet(self._folder.path_of(name))
-        self._own_folders.add(name)
-        return name, self._folder.size(name)
-
-    def _commit(self, changed: _Version, source: str, batch_id: int) -> None:
-        version = replace(changed, number=changed.number + 1, last_batches={**changed.last_batches, source: batch_id})
+        if self._bucket_by is None:
+            rows.write.parquet(self._folder.path_of(name))
+            folders = {0: name}
+        else:
+            bucketed = rows.withColumn(_BUCKET, F.expr(self._bucket_by)).hint("rebalance", _BUCKET)
+            bucketed.write.partitionBy(_BUCKET).parquet(self._folder.path_of(name))
+            written = (entry for entry in self._folder.names(name) if entry.startswith(f"{_BUCKET}="))
+            folders = {int(entry.partition("=")[2]): f"{name}/{entry}" for entry in written}
+        self._own_folders |= {name, *folders.values()}
+        return [_Part(bucket, folder, self._folder.size(folder), waiting) for bucket, folder in folders.items()]
+
+    def _commit(self, current: _Version, parts: list[_Part], source: str, batch_id: int) -> None:
+        version = _Version(current.number + 1, parts, {**current.last_batches, source: batch_id}, self._bucket_by)
         draft = f"_draft-{uuid.uuid4().hex}.json"
         self._folder.write_text(draft, json.dumps(asdict(version)))
         self._folder.rename(draft, version.file_name)

@@ -7,7 +7,7 @@ there are. Tasks aggregate before they shuffle, so a popular key costs no more t
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructType
@@ -17,9 +17,18 @@ from kerbline.functions.geo import CITY, DROPOFF, PICKUP, BoundingBox
 from kerbline.functions.measures import trip_count, whole_km
 from kerbline.operators.cleaning import prepare, with_day_and_hour
 from kerbline.operators.parsing import parse_lines
+from kerbline.storage.files import Folder
 from kerbline.storage.versioned import VersionedTable, replace_by_key
 from kerbline.storage.workspace import new_folder
-from kerbline.streaming.sinks import STREAM, StreamJob, for_each_batch, print_to_console, publish_to, upsert_to
+from kerbline.streaming.sinks import (
+    STREAM,
+    StreamJob,
+    for_each_batch,
+    print_and_log_to,
+    print_to_console,
+    publish_to,
+    upsert_to,
+)
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
@@ -29,8 +38,9 @@ def _with_small_state(job: StreamJob, per_day: bool) -> StreamJob:
 
     A few dozen keys get two stores, and keys that come anew with every day get one store per core.
     """
-    enough = max(job.spark.sparkContext.defaultParallelism, 2) if per_day else 2
-    stores = min(enough, int(job.spark.conf.get(_SHUFFLE_PARTITIONS)))
+    spark = job.stream.sparkSession
+    enough = max(spark.sparkContext.defaultParallelism, 2) if per_day else 2
+    stores = min(enough, int(spark.conf.get(_SHUFFLE_PARTITIONS)))
     return job.with_settings({_SHUFFLE_PARTITIONS: str(stores)})
 
 
@@ -49,10 +59,32 @@ def running_counts(lines: DataFrame, output: str, keys: Sequence[str] = ("hour",
     return _with_small_state(publish_to(count_lines(lines, keys), output, show), per_day="day_of_year" in keys)
 
 
-def watch_counts(lines: DataFrame, keys: Sequence[str] = ("hour",), every: str | None = "0 seconds") -> StreamingQuery:
-    """Start printing :func:`count_lines` after every trigger, storing nothing. This suits lines from a socket."""
+def logged_counts(lines: DataFrame, output: str, keys: Sequence[str] = ("hour",)) -> StreamJob:
+    """Print :func:`count_lines` whole after each batch, and keep all that was printed."""
+    return _with_small_state(print_and_log_to(count_lines(lines, keys), output), per_day="day_of_year" in keys)
+
+
+def watch_counts(
+    lines: DataFrame,
+    keys: Sequence[str] = ("hour",),
+    every: str | None = "0 seconds",
+    rows: int | None = None,
+    folder: str | None = None,
+) -> StreamingQuery:
+    """Start printing :func:`count_lines` with Spark's console sink after every trigger: whole, or ``rows`` rows.
+
+    This suits lines from a socket. Only a checkpoint is stored, in ``folder`` or else in the shared workspace.
+    """
     running = count_lines(lines, keys).orderBy(*keys)
-    return print_to_console(running, "complete", new_folder(lines.sparkSession, "console"), every)
+    return print_to_console(running, "complete", folder or new_folder(lines.sparkSession, "console"), every, rows)
+
+
+def last_watched_counts(spark: SparkSession, folder: str, keys: Sequence[str] = ("hour",)) -> DataFrame:
+    """The counts that :func:`watch_counts` printed last, read from the state in its checkpoint."""
+    if not Folder(spark, folder).names("_checkpoint/commits"):
+        return count_lines(spark.sql("SELECT '' AS line WHERE false"), keys)
+    state = spark.read.format("statestore").load(f"{folder}/_checkpoint")
+    return state.select("key.*", "value.*").toDF(*keys, "trips")
 
 
 def running_max_count(lines: DataFrame, output: str) -> StreamJob:

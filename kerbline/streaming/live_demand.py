@@ -2,7 +2,8 @@
 
 A join of the two streams would have only four keys, and would pair every lookup with every line of its hour.
 Instead the feed is kept as counts per zone and moment, and an answer is read off their running total. Neither
-stream waits for the other: an answer is corrected when lines of its period turn up later.
+stream waits for the other: an answer is corrected when lines of its period turn up later. A batch
+reads and rewrites only the zones and hours that it touches, however far one stream lags behind the other.
 """
 
 from pyspark.sql import DataFrame
@@ -12,27 +13,52 @@ from pyspark.sql.types import StructType
 from kerbline.functions.clock import MICROS_PER_SECOND, wall_micros
 from kerbline.functions.geo import CITY, PICKUP, POSITION, BoundingBox, zone
 from kerbline.operators.cumulative import running_total
-from kerbline.operators.joins import Size, join_spread
+from kerbline.operators.joins import join_spread
 from kerbline.operators.parsing import parse_lines
-from kerbline.storage.versioned import BatchFolder, VersionedTable, replace_by_key
-from kerbline.storage.workspace import Scratch
+from kerbline.storage.versioned import VersionedTable, replace_by_key
+from kerbline.storage.workspace import Scratch, Stored
 from kerbline.streaming.sinks import STREAM, StreamJob, for_each_batch
 
 _LOOKUP = ("lookup_id", "zone", "moment")
+_ARRIVAL = "zone int, moment bigint, lines bigint"
+_ANSWER = "lookup_id bigint, zone int, moment bigint, trips bigint"
+# Time is cut into slots as long as the period. With a period of an hour, a bucket of the stored tables is a day.
+_SLOTS_PER_BUCKET = 24
 
 
-def _answer(lookups: DataFrame, arrivals: DataFrame, period: int) -> DataFrame:
+def _slot(period: int) -> str:
+    return f"(moment - pmod(moment, {period})) div {period}"
+
+
+def _bucket(slot: str) -> str:
+    return f"floor(({slot}) / {_SLOTS_PER_BUCKET})"
+
+
+def _add_up(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    return stored.union(changes.select(stored.columns)).groupBy("zone", "moment").agg(F.sum("lines").alias("lines"))
+
+
+def _in_reach(scratch: Scratch, table: VersionedTable, events: DataFrame, period: int, direction: int) -> DataFrame:
+    """The table's rows in an event's zone and slot, or in the next slot in ``direction``. Other days stay unread."""
+    slots = events.selectExpr("zone", f"explode(array({_slot(period)}, {_slot(period)} + {direction})) AS slot")
+    slots = scratch.store(slots.distinct(), "slots", buckets=F.collect_set(F.expr(_bucket("slot"))))
+    rows = table.read(slots.measured["buckets"]).withColumn("slot", F.expr(_slot(period)))
+    return rows.join(slots.for_join(), ["zone", "slot"], "left_semi").drop("slot")
+
+
+def _answer(lookups: Stored, arrivals: DataFrame, period: int) -> DataFrame:
     """Add ``trips`` to each lookup. A line counts from its moment until ``period`` later."""
     changes = arrivals.selectExpr("zone", f"stack(2, moment, lines, moment + {period}, -lines) AS (moment, change)")
     moments = (
         changes.withColumn("asked", F.lit(False))
-        .unionByName(lookups.selectExpr("zone", "moment", "0L AS change", "true AS asked"))
+        .unionByName(lookups.frame.selectExpr("zone", "moment", "0L AS change", "true AS asked"))
         .groupBy("zone", "moment")
         .agg(F.sum("change").alias("change"), F.max("asked").alias("asked"))
     )
     totals = running_total(moments, ["zone"], "moment", "change", "trips", period).where("asked")
     question = ["zone", "moment"]
-    answered = join_spread(lookups, totals.select(*question, "trips"), Size.of(lookups), question, "lookup_id", "left")
+    known = totals.select(*question, "trips")
+    answered = join_spread(lookups.frame, known, lookups.size, question, "lookup_id", "left")
     return answered.selectExpr(*_LOOKUP, "coalesce(trips, 0) AS trips")
 
 
@@ -45,22 +71,19 @@ def live_demand(
     ``asked_at``. Nothing is cleaned, and points outside the box get a zone too.
     """
     spark, period = lines.sparkSession, period_seconds * MICROS_PER_SECOND
-    arrivals = BatchFolder(spark, f"{output}/arrivals", StructType.fromDDL("zone int, moment bigint, lines bigint"))
-    answer_schema = StructType.fromDDL("lookup_id bigint, zone int, moment bigint, trips bigint")
-    answers = VersionedTable(spark, f"{output}/answers", answer_schema, replace_by_key(["lookup_id"]))
+    bucket_by = _bucket(_slot(period))
+    arrivals = VersionedTable(spark, f"{output}/arrivals", StructType.fromDDL(_ARRIVAL), _add_up, bucket_by)
+    latest = replace_by_key(["lookup_id"])
+    answers = VersionedTable(spark, f"{output}/answers", StructType.fromDDL(_ANSWER), latest, bucket_by)
 
     def take(batch: DataFrame, batch_id: int) -> bool:
-        counted = batch.groupBy(*_LOOKUP).agg(F.count("*").alias("lines"))
         with Scratch() as scratch:
-            stored = scratch.store(counted, "live-events", first=F.min("moment"), last=F.max("moment"))
-            if stored.size.rows == 0:
-                return True
-            events, first, last = stored.frame, stored.measured["first"], stored.measured["last"]
-            arrivals.append(events.where(F.isnull("lookup_id")).drop("lookup_id"), batch_id)
-            # Both streams come in order of time, so these bounds skip nearly all stored files.
-            outdated = answers.read().where(F.col("moment").between(first, last + period))
-            due = events.where(F.isnotnull("lookup_id")).select(*_LOOKUP).union(outdated.select(*_LOOKUP))
-            relevant = arrivals.read().where(F.col("moment").between(first - period, last + period))
+            events = scratch.store(batch.groupBy(*_LOOKUP).agg(F.count("*").alias("lines")), "live-events").frame
+            new_lines = events.where(F.isnull("lookup_id")).drop("lookup_id")
+            arrivals.upsert(new_lines, STREAM, batch_id)
+            outdated = _in_reach(scratch, answers, new_lines, period, direction=1).select(*_LOOKUP)
+            due = scratch.store(events.where(F.isnotnull("lookup_id")).select(*_LOOKUP).union(outdated), "due")
+            relevant = _in_reach(scratch, arrivals, due.frame, period, direction=-1)
             return answers.upsert(_answer(due, relevant, period), STREAM, batch_id)
 
     reported = parse_lines(lines, PICKUP, keep=["received_at"]).select(

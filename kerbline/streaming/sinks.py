@@ -5,35 +5,33 @@ together. Building a job again with the same ``output`` resumes it. Every sink b
 batch exactly once.
 """
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+import uuid
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
-from threading import Lock
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from kerbline.storage.versioned import Merge, VersionedTable
+from kerbline.storage.versioned import BatchFolder, Merge, VersionedTable
 
 # The name under which a stream's batches are recorded in the tables that it writes.
 STREAM = "stream"
-_CONSOLE_ROWS = 100
-_STARTING = Lock()
+# The most rows that Spark can be asked to print.
+_ALL_ROWS = 2**31 - 1
 
 
-@contextmanager
-def _applied(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    before = {key: spark.conf.get(key, None) for key in settings}
+def _in_own_session(stream: DataFrame, settings: Mapping[str, str]) -> DataFrame:
+    """The stream in a new session that has the settings of its old one, and ``settings`` on top."""
+    spark, view = stream.sparkSession, f"stream_{uuid.uuid4().hex}"
+    own = spark.newSession()
+    for key, value in {**dict(spark.conf.getAll.items() - own.conf.getAll.items()), **settings}.items():
+        own.conf.set(key, value)
+    stream.createGlobalTempView(view)
     try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        yield
+        return own.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
     finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+        spark.catalog.dropGlobalTempView(view)
 
 
 def _start(writer: DataStreamWriter, every: str | None) -> StreamingQuery:
@@ -44,20 +42,18 @@ def _start(writer: DataStreamWriter, every: str | None) -> StreamingQuery:
 class StreamJob:
     """A stream that is ready to start. ``read()`` gives its stored result, whether it is running or not."""
 
-    spark: SparkSession
-    writer: DataStreamWriter
+    stream: DataFrame
+    sink: Callable[[DataFrame], DataStreamWriter]
     read: Callable[[], DataFrame]
     settings: Mapping[str, str] = field(default_factory=dict)
 
     def with_settings(self, settings: Mapping[str, str]) -> "StreamJob":
-        """The job with Spark settings that apply to it alone."""
+        """The job with Spark settings that apply to it alone. The caller's session is never changed."""
         return replace(self, settings={**self.settings, **settings})
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Start the stream. It runs a batch ``every`` interval, or without one ends when it has caught up."""
-        # A query copies the session's settings when it starts, so jobs start one at a time.
-        with _STARTING, _applied(self.spark, self.settings):
-            return _start(self.writer, every)
+        return _start(self.sink(_in_own_session(self.stream, self.settings) if self.settings else self.stream), every)
 
     def run(self, every: str | None = None, seconds: float | None = None) -> DataFrame:
         """Start the stream, wait until it ends or ``seconds`` have passed, stop it and return its result."""
@@ -87,14 +83,21 @@ def for_each_batch(
             # A stateful stream saves its state only as the batch is read to the end.
             batch.write.format("noop").mode("append").save()
 
-    return StreamJob(stream.sparkSession, _writer(stream, mode, output).foreachBatch(handle), read)
+    return StreamJob(stream, lambda rows: _writer(rows, mode, output).foreachBatch(handle), read)
 
 
 def append_to(stream: DataFrame, output: str, partition_by: Sequence[str] = ()) -> StreamJob:
     """Append a stream's rows to a Parquet folder."""
-    spark = stream.sparkSession
-    writer = _writer(stream, "append", output).format("parquet").option("path", output).partitionBy(*partition_by)
-    return StreamJob(spark, writer, lambda: spark.read.schema(stream.schema).parquet(output))
+
+    def sink(rows: DataFrame) -> DataStreamWriter:
+        return _writer(rows, "append", output).format("parquet").option("path", output).partitionBy(*partition_by)
+
+    return StreamJob(stream, sink, lambda: stream.sparkSession.read.schema(stream.schema).parquet(output))
+
+
+def _print_batch(rows: DataFrame, batch_id: int) -> None:
+    print(f"Batch {batch_id}")
+    rows.orderBy(*rows.columns).show(rows.count(), truncate=False)
 
 
 def publish_to(aggregate: DataFrame, output: str, show: bool = False) -> StreamJob:
@@ -104,13 +107,28 @@ def publish_to(aggregate: DataFrame, output: str, show: bool = False) -> StreamJ
     def take(batch: DataFrame, batch_id: int) -> bool:
         taken = table.publish(batch, STREAM, batch_id)
         if show:
-            print(f"Batch {batch_id}")
-            table.read().orderBy(*batch.columns).show(_CONSOLE_ROWS)
+            _print_batch(table.read(), batch_id)
         return taken
 
     return for_each_batch(aggregate, "complete", output, take, table.read)
 
 
+def print_and_log_to(aggregate: DataFrame, output: str) -> StreamJob:
+    """Print a running aggregate whole after each batch, and keep every printed row with its ``batch_no``."""
+
+    def numbered(rows: DataFrame, batch_id: int) -> DataFrame:
+        return rows.select(F.lit(batch_id).alias("batch_no"), "*")
+
+    log = BatchFolder(aggregate.sparkSession, output, numbered(aggregate, 0).schema)
+
+    def take(batch: DataFrame, batch_id: int) -> bool:
+        taken = log.append(numbered(batch, batch_id), batch_id)
+        _print_batch(log.read(batch_id).drop("batch_no"), batch_id)
+        return taken
+
+    return for_each_batch(aggregate, "complete", output, take, log.read)
+
+
 def upsert_to(stream: DataFrame, output: str, merge: Merge) -> StreamJob:
     """Merge the rows that each batch changed into a stored table."""
     table = VersionedTable(stream.sparkSession, output, stream.schema, merge)
@@ -121,6 +139,12 @@ def upsert_to(stream: DataFrame, output: str, merge: Merge) -> StreamJob:
     return for_each_batch(stream, "update", output, take, table.read)
 
 
-def print_to_console(stream: DataFrame, mode: str, folder: str, every: str | None = None) -> StreamingQuery:
-    """Start printing any stream after every trigger. Nothing but its checkpoint is stored in ``folder``."""
-    return _start(_writer(stream, mode, folder).format("console").option("numRows", _CONSOLE_ROWS), every)
+def print_to_console(
+    stream: DataFrame, mode: str, folder: str, every: str | None = None, rows: int | None = None
+) -> StreamingQuery:
+    """Start printing a stream's result after every trigger: whole, or its first ``rows``.
+
+    Nothing but the checkpoint is stored in ``folder``.
+    """
+    options = {"numRows": _ALL_ROWS if rows is None else rows, "truncate": False}
+    return _start(_writer(stream, mode, folder).format("console").options(**options), every)

@@ -12,7 +12,7 @@ from kerbline.functions.geo import CITY, DROPOFF, PICKUP, BoundingBox, cell
 from kerbline.functions.measures import trip_count
 from kerbline.operators.cleaning import prepare
 from kerbline.operators.parsing import parse_lines
-from kerbline.storage.versioned import DELETED, SMALL_TABLE_BYTES, VersionedTable, replace_by_key
+from kerbline.storage.versioned import DELETED, VersionedTable, replace_by_key
 from kerbline.storage.workspace import Scratch
 from kerbline.streaming.sinks import STREAM, StreamJob, for_each_batch
 
@@ -60,21 +60,18 @@ def _changes(stored: DataFrame, pieces: DataFrame, gap_seconds: int) -> DataFram
     )
 
 
-def pickup_spells(
-    lines: DataFrame,
-    output: str,
-    gap_seconds: int = 900,
-    box: BoundingBox = CITY,
-    small_table_bytes: int = SMALL_TABLE_BYTES,
-) -> StreamJob:
+def pickup_spells(lines: DataFrame, output: str, gap_seconds: int = 900, box: BoundingBox = CITY) -> StreamJob:
     """Keep one row per spell of clean pickups in a cell. A pause of more than ``gap_seconds`` ends a spell."""
     merge = replace_by_key([*_CELL, "first_pickup"])
-    table = VersionedTable(lines.sparkSession, output, StructType.fromDDL(_SPELL), merge, small_table_bytes)
+    table = VersionedTable(lines.sparkSession, output, StructType.fromDDL(_SPELL), merge)
 
     def take(batch: DataFrame, batch_id: int) -> bool:
         with Scratch() as scratch:
-            pieces = scratch.store(_pieces(batch, gap_seconds), "spell-pieces").frame
-            return table.upsert(_changes(table.read(), pieces, gap_seconds), STREAM, batch_id)
+            since = F.expr(f"string(min(first_pickup) - INTERVAL {gap_seconds} SECONDS)")
+            pieces = scratch.store(_pieces(batch, gap_seconds), "spell-pieces", since=since)
+            # As a literal, the bound lets the scan skip the spells that ended long ago.
+            recent = table.read().where(F.col("last_pickup") >= F.lit(pieces.measured["since"]).cast("timestamp_ntz"))
+            return table.upsert(_changes(recent, pieces.frame, gap_seconds), STREAM, batch_id)
 
     trips = prepare(parse_lines(lines, ["pickup_datetime", *PICKUP, *DROPOFF]), box)
     return for_each_batch(trips.select(*cell(PICKUP), "pickup_datetime"), "append", output, take, table.read)

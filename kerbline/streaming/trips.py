@@ -6,27 +6,18 @@ from pyspark.sql import functions as F
 from kerbline.functions.geo import CITY, DROPOFF, PICKUP, BoundingBox
 from kerbline.functions.measures import LONG_GROUP_TRIP, TripBounds, has_plausible_duration, metres, reaches
 from kerbline.operators.cleaning import enrich, prepare
+from kerbline.operators.joins import join_null_safe
 from kerbline.operators.parsing import diagnose_lines, parse_lines
 from kerbline.schema import TRIP_COLUMNS, TRIP_SCHEMA
 from kerbline.sources.trip_files import stream_trip_files
-from kerbline.storage.versioned import BatchFolder
-from kerbline.storage.workspace import store
+from kerbline.storage.versioned import BatchFolder, DatedFolder
+from kerbline.storage.workspace import Scratch, store
 from kerbline.streaming.sinks import StreamJob, append_to, for_each_batch
 
-# For state that grows with the data: it lives on disk, a batch uploads only what it changed, and a write is not
-# preceded by a read just to keep a row count.
-_LARGE_STATE = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
 
 def replay_files(spark: SparkSession, source: str, output: str, files_per_batch: int = 1) -> StreamJob:
     """Play stored CSV files as a stream of typed trips, ``files_per_batch`` at a time and each exactly once."""
-    return append_to(stream_trip_files(spark, source, files_per_batch), output)
+    return append_to(stream_trip_files(spark, source, files_per_batch).drop("file_path"), output)
 
 
 def parsed_trips(lines: DataFrame, output: str) -> StreamJob:
@@ -64,20 +55,21 @@ def quarantine_lines(lines: DataFrame, output: str) -> StreamJob:
 def distinct_trips(lines: DataFrame, output: str) -> StreamJob:
     """Append each record with an id the first time that it is seen, however much later it is sent again.
 
-    ``dropDuplicates`` would shuffle all copies of a stuck record to one task. An aggregate folds them before the
-    shuffle. It tracks the times of the batches that held the record, which is new if there is just one.
+    The output is the only memory. Equal records have equal pickup dates, so a batch is compared with just the
+    stored dates that it holds. Copies of a stuck record are folded before any shuffle, and a batch that is repeated
+    after a crash finds its records stored already.
     """
-    records = (
-        parse_lines(lines)
-        .where(F.isnotnull("id"))
-        .withColumn("batch_time", F.current_timestamp())
-        .groupBy(*TRIP_COLUMNS)
-        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-        .where("is_new")
-        .drop("is_new")
-    )
-    folder = BatchFolder(lines.sparkSession, output, TRIP_SCHEMA)
-    return for_each_batch(records, "update", output, folder.append, folder.read).with_settings(_LARGE_STATE)
+    folder = DatedFolder(lines.sparkSession, output, TRIP_SCHEMA)
+
+    def take(batch: DataFrame, batch_id: int) -> bool:
+        dated = batch.distinct().withColumn("date", F.to_date("pickup_datetime").cast("string"))
+        with Scratch() as scratch:
+            records = scratch.store(dated, "records", dates=F.expr("collect_set(coalesce(date, ''))"))
+            known = folder.read(records.measured["dates"])
+            folder.append(join_null_safe(records.frame, known, TRIP_COLUMNS, "left_anti"), batch_id)
+        return True
+
+    return for_each_batch(parse_lines(lines).where(F.isnotnull("id")), "append", output, take, folder.read)
 
 
 def slow_trip_alerts(

@@ -8,9 +8,11 @@ from kerbline.operators.grouping import first_per_group
 from kerbline.operators.joins import Size, join_spread
 from kerbline.operators.parsing import parse_lines
 from kerbline.schema import TRIP_COLUMNS, TRIP_SCHEMA
-from kerbline.storage.versioned import SMALL_TABLE_BYTES, VersionedTable
+from kerbline.storage.versioned import VersionedTable
 from kerbline.streaming.sinks import STREAM, StreamJob, for_each_batch
 
+BUCKETS = 16
+
 _ARRIVAL = ("received_at", "line_id")
 _ROWS_PER_SLICE = 65_536
 
@@ -35,26 +37,28 @@ def _merge(stored: DataFrame, lines: DataFrame) -> DataFrame:
     return untouched.unionByName(winners)
 
 
-def trip_table(spark: SparkSession, path: str, small_table_bytes: int = SMALL_TABLE_BYTES) -> VersionedTable:
+def trip_table(spark: SparkSession, path: str, buckets: int = BUCKETS) -> VersionedTable:
     """The stored table: trips with their ``status``, and for those from the feed their arrival.
 
     ``slice`` is the part of the input that a starting row came from. It tells even exact copies apart, so that
     a merge can spread a record that was reported millions of times over many tasks.
+
+    Rows lie in ``buckets`` by a hash of their id; those without an id never change and lie apart. The number is
+    fixed when the table is first written, and a bucket of some tens of gigabytes is a good size.
     """
     bookkeeping = StructType.fromDDL("status string, received_at timestamp_ntz, line_id bigint, slice bigint")
-    return VersionedTable(spark, path, StructType([*TRIP_SCHEMA, *bookkeeping]), _merge, small_table_bytes)
+    bucket_by = f"if(id IS NULL, -1, pmod(xxhash64(id), {buckets}))"
+    return VersionedTable(spark, path, StructType([*TRIP_SCHEMA, *bookkeeping]), _merge, bucket_by)
 
 
-def upsert_trips(
-    lines: DataFrame, output: str, starting_trips: DataFrame, small_table_bytes: int = SMALL_TABLE_BYTES
-) -> StreamJob:
+def upsert_trips(lines: DataFrame, output: str, starting_trips: DataFrame, buckets: int = BUCKETS) -> StreamJob:
     """Keep the table at ``output`` current. It is written from ``starting_trips`` unless it exists already.
 
     Lines need ``received_at`` and ``line_id``, which order them; those without an id, a pickup time or a duration
     are not applied. ``status`` is ``kept`` for a starting row, ``updated`` for a line that replaced starting
     rows and ``inserted`` for a line with a new id.
     """
-    table = trip_table(lines.sparkSession, output, small_table_bytes)
+    table = trip_table(lines.sparkSession, output, buckets)
     kept = starting_trips.selectExpr(
         *TRIP_COLUMNS,
         "'kept' AS status",

@@ -1,3 +1,9 @@
+import re
+import subprocess
+import sys
+from datetime import timedelta
+from pathlib import Path
+
 import pytest
 
 from kerbline import cli
@@ -67,6 +73,21 @@ def test_watch_ends_when_it_has_caught_up(spark, kerbline):
     assert not spark.streams.active
 
 
+def test_watch_prints_whole_counts_after_every_trigger_unless_told_otherwise(tmp_path):
+    hours = [as_line(trip(when=at("2024-01-01") + timedelta(hours=hour))) for hour in range(150)]
+    for name in ("a.txt", "b.txt"):
+        (tmp_path / name).write_text("\n".join(hours))
+    watch = ["watch", "--folder", str(tmp_path), "--files-per-batch", "1", "--by", "day_of_year", "hour"]
+    watch += ["--conf", "spark.master=local[2]", "--conf", "spark.sql.shuffle.partitions=2"]
+    # The console sink prints from the JVM, so only a new process can capture it.
+    script = f"from kerbline.cli import main; main({watch}); main({watch} + ['--rows', '2'])"
+    printed = subprocess.check_output([sys.executable, "-c", script], cwd=Path(cli.__file__).parents[1], timeout=300)
+    tables = [re.findall(rb"\|(\d+) *\|(\d+) *\|(\d+) *\|", table) for table in printed.split(b"Batch:")[1:]]
+    assert [[tuple(map(int, row)) for row in table] for table in tables] == [
+        [(1 + hour // 24, hour % 24, count) for hour in range(rows)] for rows in (150, 2) for count in (1, 2)
+    ]
+
+
 def test_list_needs_no_session(capsys):
     cli.main(["list"])
     assert "trips_by_day_zone" in capsys.readouterr().out

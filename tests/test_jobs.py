@@ -89,7 +89,7 @@ def test_validation_splits_the_input_as_cleaning_does(spark, tmp_path):
     assert_same_rows(accepted.union(quarantine.drop("reason")), raw)
 
 
-def test_summary_takes_late_trips_and_each_delivery_once(spark, tmp_path):
+def test_summary_takes_late_trips_and_each_delivery_once(spark, tmp_path, compaction_share):
     first = frame(spark, [trip(seconds=100), trip(when=None, seconds=None)])
     late = frame(spark, [trip(seconds=400, end=(-73.95, 40.781)), trip(seconds=None), trip(when="2024-01-04 00:00:00")])
     assert ZoneDaySummary(spark, str(tmp_path)).merge("first", first)

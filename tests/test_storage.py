@@ -5,11 +5,11 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from kerbline.storage import workspace
+from kerbline.storage import versioned, workspace
 from kerbline.storage.files import Folder
 from kerbline.storage.versioned import DELETED, BatchFolder, VersionedTable, replace_by_key
 from kerbline.storage.workspace import Scratch, new_folder, store
-from tests.support import frame, rows_of
+from tests.support import explained, frame, rows_of
 
 ROW = "key bigint, value bigint"
 
@@ -57,9 +57,8 @@ def test_a_cluster_without_a_shared_folder_is_refused(master):
         new_folder(SimpleNamespace(conf={}, sparkContext=context), "anything")
 
 
-@pytest.mark.parametrize("small_table_bytes", [0, 1 << 30], ids=["changes wait", "always rewritten"])
-def test_upserts_update_insert_and_delete(spark, tmp_path, small_table_bytes):
-    table = keyed_table(spark, tmp_path, small_table_bytes=small_table_bytes)
+def test_upserts_update_insert_and_delete(spark, tmp_path, compaction_share):
+    table = keyed_table(spark, tmp_path)
     assert table.read().count() == 0
     table.publish(spark.range(20_000).selectExpr("id AS key", "id AS value"), "start")
     batches = [[(1, 10, False), (None, 11, False), (2, 0, True)], [(None, 12, False), (1, 0, True)], [(2, 13, False)]]
@@ -69,17 +68,44 @@ def test_upserts_update_insert_and_delete(spark, tmp_path, small_table_bytes):
     now = keyed_table(spark, tmp_path).read()
     assert rows_of(now.where("key IS NULL OR key < 4")) == [(None, 12), (0, 0), (2, 13), (3, 3)]
     folders_read = {Path(file).parent for file in now.inputFiles()}
-    assert len(folders_read) == (1 if small_table_bytes else 4)
+    assert len(folders_read) == (4 if compaction_share else 1)
 
 
 def test_waiting_changes_are_folded_in_once_they_are_many(spark, tmp_path):
-    table = keyed_table(spark, tmp_path, small_table_bytes=0)
+    table = keyed_table(spark, tmp_path)
     table.publish(spark.range(20_000).selectExpr("id AS key", "id AS value"), "start")
     table.upsert(spark.range(10_000, 30_000).selectExpr("id AS key", "-id AS value"), "feed")
     assert len({Path(file).parent for file in table.read().inputFiles()}) == 1
     assert table.read().selectExpr("count(*)", "count_if(value < 0)").first() == (30_000, 20_000)
 
 
+def test_buckets_without_changes_are_neither_rewritten_nor_joined(spark, tmp_path, without_broadcasts):
+    table = keyed_table(spark, tmp_path, bucket_by="key % 3")
+    table.publish(spark.range(60_000).selectExpr("id AS key", "id AS value"), "start")
+    files = [set(table.read([bucket]).inputFiles()) for bucket in range(3)]
+    table.upsert(spark.range(60_000).where("id % 3 = 0 OR id = 1").selectExpr("id AS key", "-1L AS value"), "feed")
+
+    rewritten, waiting, untouched = (set(table.read([bucket]).inputFiles()) for bucket in range(3))
+    assert not rewritten & files[0] and waiting > files[1] and untouched == files[2]
+    plan = explained(table.read())
+    assert plan.count("bucket=2") == 1 and plan.index("bucket=2") < plan.index("Exchange") < plan.index("bucket=1")
+    assert table.read().selectExpr("count(*)", "count_if(value < 0)").first() == (60_000, 20_001)
+    with pytest.raises(ValueError, match="key % 3"):
+        keyed_table(spark, tmp_path, bucket_by="key % 4").read()
+
+
+def test_many_small_batches_never_rewrite_the_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "MOST_WAITING_FOLDERS", 4)
+    table = keyed_table(spark, tmp_path)
+    table.publish(spark.range(50_000).selectExpr("id AS key", "id AS value"), "start")
+    files = set(table.read().inputFiles())
+    for number in range(8):
+        table.upsert(frame(spark, [(number % 3, -number)], ROW), "feed", number)
+    assert files < set(table.read().inputFiles())
+    assert len({Path(file).parent for file in table.read().inputFiles()}) <= 4
+    assert rows_of(table.read().where("key < 4")) == [(0, -6), (1, -7), (2, -5), (3, 3)]
+
+
 def test_a_batch_is_taken_once_per_source(spark, tmp_path):
     assert keyed_table(spark, tmp_path).upsert(frame(spark, [(1, 1)], ROW), "a", 5)
     reopened = keyed_table(spark, tmp_path)
@@ -111,3 +137,4 @@ def test_a_writer_retires_only_its_own_old_versions(spark, tmp_path):
     assert inherited <= set(tmp_path.glob("*/*"))
     assert len(list(tmp_path.glob("data/*"))) == len(list(tmp_path.glob("_versions/*.json"))) == 11
     assert table.read().collect() == [(0, 13)]
+    assert set(table.superseded_paths()) == {str(path) for path in inherited if path.suffix != ".crc"}

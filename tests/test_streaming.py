@@ -1,5 +1,6 @@
 """Streams give the same result however their input is cut, ordered, interrupted or retried."""
 
+import math
 import random
 from pathlib import Path
 
@@ -12,7 +13,9 @@ from kerbline.plans.definitions import sql_definitions
 from kerbline.sources import file_streams
 from kerbline.sources.feed import folder_lines, socket_lines
 from kerbline.sources.tables import stream_table
+from kerbline.storage import versioned
 from kerbline.streaming import counts, trips
+from kerbline.streaming.live_demand import live_demand
 from kerbline.streaming.spells import pickup_spells
 from kerbline.streaming.upserts import upsert_trips
 from tests import awkward
@@ -29,6 +32,16 @@ from tests.support import (
 )
 
 STREAMS = {name: query for name, query in named_queries().items() if query.__module__ == streams.__name__}
+MERGING_STREAMS = [
+    "stream_lookup_live_demand",
+    "stream_max_count",
+    "stream_pickup_spells",
+    "stream_sliding_zone_demand",
+    "stream_upsert_trips",
+    "stream_vendor_hour_windows",
+    "stream_vendor_peak_hour",
+    "stream_zone_means",
+]
 
 
 def send(data_dir: Path, *records: dict, received="2024-01-03 12:00:00", first_id=0) -> None:
@@ -53,11 +66,17 @@ def test_disorder_a_crash_and_a_restart_change_nothing(spark, tmp_path, monkeypa
     assert_matches_sql(result, data_dir, sql_definitions()[name])
 
 
+@pytest.mark.parametrize("name", MERGING_STREAMS)
+def test_the_same_holds_while_all_changes_wait(spark, tmp_path, monkeypatch, name):
+    monkeypatch.setattr(versioned, "COMPACTION_SHARE", math.inf)
+    test_disorder_a_crash_and_a_restart_change_nothing(spark, tmp_path, monkeypatch, name)
+
+
 def test_counts_double_when_the_sender_starts_over(spark, tmp_path):
     inbox, published = tmp_path / "inbox", []
     inbox.mkdir()
     for lap in range(2):
-        (inbox / f"lap-{lap}.txt").write_text(f"{as_line(trip())}\n{as_line(trip())}\n\n")
+        (inbox / f"lap-{lap}.txt").write_text(f"{as_line(trip())}\r\n{as_line(trip('in' + chr(13) + 'side'))}\n\n")
         published.append(counts.running_counts(folder_lines(spark, str(inbox)), str(tmp_path / "counts")).run())
     assert [*map(rows_of, published)] == [[(None, 1), (8, 2)], [(None, 2), (8, 4)]]
 
@@ -94,6 +113,58 @@ def test_a_record_sent_again_after_a_restart_is_not_passed_on(spark, tmp_path):
     assert rows_of(passed_on.select("id", "trip_duration")) == [("a", 5), ("a", 600)]
 
 
+def test_records_are_compared_only_with_their_own_dates_and_no_state_is_kept(spark, tmp_path):
+    output = tmp_path / "distinct"
+    send(tmp_path, trip("a"), trip("b", when="2024-02-01 08:00:00"), trip("c", when=None))
+    trips.distinct_trips(feed(spark, tmp_path), str(output)).run()
+    (january,) = output.glob("date=2024-01-03/*/*.parquet")
+    content = january.read_bytes()
+    january.write_text("deliberately unreadable, for the test")
+    send(tmp_path, trip("b", when="2024-02-01 08:00:00"), trip("c", when=None), trip("d", when=None))
+    passed_on = trips.distinct_trips(feed(spark, tmp_path), str(output))
+    passed_on.run()
+    january.write_bytes(content)
+    assert sorted(row.id for row in passed_on.read().collect()) == ["a", "b", "c", "d"]
+    assert not (output / "_checkpoint" / "state").exists()
+
+
+def test_a_late_line_refreshes_only_the_lookups_of_its_zone_and_hour(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "COMPACTION_SHARE", math.inf)
+
+    def answers():
+        lookups = stream_table(spark, str(tmp_path), "point_lookups")
+        return live_demand(feed(spark, tmp_path), str(tmp_path / "live"), lookups).run()
+
+    times = [at(f"2024-01-{day:02} {hour:02}:10") for day in (3, 4, 20) for hour in range(24)]
+    asked = [(time, longitude, 40.78, None) for time in times for longitude in (-73.95, -74.1)]
+    add_to_table(tmp_path, "point_lookups", [(number, *lookup) for number, lookup in enumerate(asked)])
+    send(tmp_path)
+    answers()
+    written = set(tmp_path.glob("live/answers/data/*"))
+    send(tmp_path, trip(), received="2024-01-03 23:30:00")
+    add_to_table(tmp_path, "point_lookups", [(999, at("2024-03-01 12:00"), -73.95, 40.78, None)])
+    assert answers().where("trips > 0").collect() == [(48, 1, 1)]
+    added = (spark.read.parquet(str(path)) for path in set(tmp_path.glob("live/answers/data/*")) - written)
+    (changes,) = (rows for rows in added if versioned.VERSION in rows.columns)
+    assert sorted(row.lookup_id for row in changes.collect()) == [46, 48, 999]
+
+
+def test_the_log_holds_what_was_printed(spark, tmp_path, capsys):
+    for records in ([trip()], [trip(), trip(when=None)]):
+        send(tmp_path, *records)
+        log = counts.logged_counts(feed(spark, tmp_path), str(tmp_path / "log")).run()
+    assert rows_of(log) == [(0, 8, 1), (1, None, 1), (1, 8, 2)]
+    printed = capsys.readouterr().out.replace(" ", "")
+    assert printed.index("|8|1|") < printed.index("Batch1") < printed.index("|NULL|1|") < printed.index("|8|2|")
+
+
+def test_a_jobs_settings_never_touch_the_callers_session(spark, tmp_path, monkeypatch):
+    send(tmp_path, trip())
+    monkeypatch.setattr(spark.conf, "set", None)
+    counts.running_counts(feed(spark, tmp_path), str(tmp_path / "counts")).run()
+    assert len(list(tmp_path.glob("counts/_checkpoint/state/0/[0-9]*"))) == 2
+
+
 def test_every_line_is_either_a_trip_or_quarantined(spark, tmp_path, awkward_data):
     for _ in range(2):
         damaged = trips.quarantine_lines(feed(spark, awkward_data), str(tmp_path)).run()
@@ -102,14 +173,13 @@ def test_every_line_is_either_a_trip_or_quarantined(spark, tmp_path, awkward_dat
     assert_same_rows(spark.read.parquet(str(tmp_path / "trips")).drop("batch"), parse_lines(sound))
 
 
-@pytest.mark.parametrize("small_table_bytes", [0, 1 << 30], ids=["changes wait", "always rewritten"])
-def test_an_older_line_never_overwrites_a_newer_one(spark, tmp_path, small_table_bytes):
+def test_an_older_line_never_overwrites_a_newer_one(spark, tmp_path, compaction_share):
     others = [trip(f"other{n}", seconds=n) for n in range(5000)]
     starting = frame(spark, [trip("old"), trip("old", seconds=1), trip(None), *others])
 
     def deliver(seconds, received, first_id):
         send(tmp_path, trip("old", seconds=seconds), trip("new", seconds=seconds), received=received, first_id=first_id)
-        table = upsert_trips(feed(spark, tmp_path), str(tmp_path / "table"), starting, small_table_bytes).run()
+        table = upsert_trips(feed(spark, tmp_path), str(tmp_path / "table"), starting).run()
         return rows_of(table.where("id IS NULL OR id NOT LIKE 'other%'").select("id", "trip_duration", "status"))
 
     def winning(seconds):
@@ -120,7 +190,7 @@ def test_an_older_line_never_overwrites_a_newer_one(spark, tmp_path, small_table
     assert deliver(30, "2024-01-05", 20) == winning(30)
 
 
-def test_a_late_trip_bridges_two_spells(spark, tmp_path):
+def test_a_late_trip_bridges_two_spells(spark, tmp_path, compaction_share):
     def deliver(*times):
         send(tmp_path, *(trip(when=f"2024-01-03 {time}") for time in times))
         spells = pickup_spells(feed(spark, tmp_path), str(tmp_path / "spells")).run()
