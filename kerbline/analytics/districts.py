@@ -98,7 +98,8 @@ class _Map:
     def of(cls, division: Stored, ends: DataFrame, scratch: Scratch) -> "_Map":
         others = division.for_join().selectExpr("cell_x AS other_x", "cell_y AS other_y", "district AS other_district")
         exchanged = ends.join(others, ["other_x", "other_y"]).groupBy(*_CELL, "other_district")
-        cells = scratch.store(exchanged.agg(F.sum("trips").alias("trips")).join(division.for_join(), _CELL), "map").frame
+        cells = exchanged.agg(F.sum("trips").alias("trips")).join(division.for_join(), _CELL)
+        cells = scratch.store(cells, "map").frame
         totals = cells.groupBy("district").agg(*_end_counts()).collect()
         all_ends = sum(row.trip_ends for row in totals)
         shares = {row.district: row.trip_ends / all_ends for row in totals}

@@ -36,8 +36,11 @@ def released_groups(trips: DataFrame, least_trips: int = 5, coarsest_level: int
     levels = []
     for level in range(coarsest_level + 1):
         levels.append(groups.where(F.col("trips") >= least_trips).withColumn("level", F.lit(level)))
-        coarser = groups.where(F.col("trips") < least_trips).groupBy(*(F.shiftright(key, 1).alias(key) for key in _GROUP))
-        groups = coarser.agg(*(F.sum(name).alias(name) for name in _TOTALS))
+        groups = (
+            groups.where(F.col("trips") < least_trips)
+            .groupBy(*(F.shiftright(key, 1).alias(key) for key in _GROUP))
+            .agg(*(F.sum(name).alias(name) for name in _TOTALS))
+        )
     return reduce(DataFrame.union, levels).selectExpr(
         "level",
         "TIMESTAMP_NTZ '1970-01-01 00:00:00' + shiftleft(period, level) * INTERVAL 1 HOUR AS period_start",
