@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from kerbline.llm.arrays import ranges
 from kerbline.llm.tasks import Batches, Columns, count_keys, map_partitions, text_slices
 from kerbline.llm.words import AT_PUNCTUATION, Words
-from kerbline.operators.joins import Size, join_spread
+from kerbline.operators.joins import join_spread
 from kerbline.storage.workspace import Scratch, Stored, store_narrow
 
 # The sieve has this many 64-bit cells: 8 MB.
@@ -41,8 +41,8 @@ class Matching:
     percent: int = 100
 
     def __post_init__(self) -> None:
-        if not (1 <= self.shingle_words <= self.window_words and 0 < self.percent <= 100):
-            raise ValueError("shingle_words must be from 1 to window_words, and percent in (0, 100]")
+        if not (1 <= self.shingle_words <= min(self.window_words, 63) and 0 < self.percent <= 100):
+            raise ValueError("shingle_words must be from 1 to window_words and 63, and percent in (0, 100]")
 
 
 @dataclass(frozen=True)
@@ -83,7 +83,8 @@ def _item_windows(items: DataFrame, window_words: int) -> DataFrame:
             counts = np.where(sizes > 0, words.counts - sizes + 1, 0)
             item = np.repeat(np.arange(rows.num_rows), counts)
             firsts = ranges(words.offsets[:-1], counts)
-            yield {"item_id": rows["item_id"].take(item), "text": list(map(words.spelling, firsts, firsts + sizes[item]))}
+            spellings = list(map(words.spelling, firsts, firsts + sizes[item]))
+            yield {"item_id": rows["item_id"].take(item), "text": spellings}
 
     named = items.select(F.col("item_id").cast("string"), "text")
     return map_partitions(named, cut, "item_id string, text string").distinct()
@@ -169,7 +170,8 @@ def _verified(probes: DataFrame, prefixes: Stored) -> DataFrame:
         .where("n_words - width + 1 >= size - slack")
         # Positional bound: the stretch must lie in the document, and put the shingle near its own position.
         .withColumn("earliest", F.expr("greatest(position - least(offset + slack, size - 1), 0)"))
-        .withColumn("latest", F.expr("least(position - greatest(offset - slack, 0), greatest(n_words - width - size + 1, 0))"))
+        .withColumn("last_fitting", F.expr("greatest(n_words - width - size + 1, 0)"))
+        .withColumn("latest", F.expr("least(position - greatest(offset - slack, 0), last_fitting)"))
         .where("earliest <= latest")
         .withColumn("start", F.expr("explode(sequence(bigint(earliest), latest))"))
         .withColumn("stretch", F.expr("slice(split(context, ' '), int(start - origin + 1), size + width - 1)"))
@@ -179,7 +181,9 @@ def _verified(probes: DataFrame, prefixes: Stored) -> DataFrame:
     )
 
 
-def _search(scratch: Scratch, docs: DataFrame, items: DataFrame, matching: Matching) -> tuple[DataFrame, DataFrame, Stored]:
+def _search(
+    scratch: Scratch, docs: DataFrame, items: DataFrame, matching: Matching
+) -> tuple[DataFrame, DataFrame, Stored]:
     """The documents with their ``n_words``, their matching stretches, and the items' windows."""
     windows = scratch.store_narrow(_item_windows(items, matching.window_words), "windows")
     prefixes = _prefixes(scratch, docs, windows.frame, matching)

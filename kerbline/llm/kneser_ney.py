@@ -77,7 +77,7 @@ def _contexts(grams: np.ndarray, order: int) -> np.ndarray:
 
 @dataclass(frozen=True)
 class CharacterModel:
-    """Per order from 1 up: each n-gram's discounted ``shares``, and each context's ``leftovers`` for the order below."""
+    """Per order from 1 up: the n-grams' discounted ``shares``, and the contexts' ``leftovers`` for the order below."""
 
     shares: tuple[HashArray, ...]
     leftovers: tuple[HashArray, ...]

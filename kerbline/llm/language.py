@@ -20,6 +20,7 @@ from kerbline.llm.tasks import Batches, Columns, class_names, count_keys, map_pa
 
 UNDETERMINED = "und"
 
+_VERDICT = "lang_pred string, score double, cross_entropy double, rejected boolean"
 _CALIBRATION_FOLDS = 8
 # The logistic function of this multiple of z is close to the normal distribution function.
 _LOGISTIC_SCALE = 1.702
@@ -89,11 +90,9 @@ def _calibrate(held_out: DataFrame, models: list[CharacterModel]) -> list[Calibr
                 yield {"language": [language] * len(texts), "length": lengths, "own": own[:, 0], "decoy": decoy[:, 0]}
 
     scored = map_partitions(held_out, score, "language int, length long, own double, decoy double").where("length > 0")
-    moments = ("own", "decoy", "length", "length * own", "length * own * own")
+    moments = (F.expr(f"avg({moment})") for moment in ("own", "decoy", "length", "length * own", "length * own * own"))
     calibrations = [Calibration()] * len(models)
-    for language, own, decoy, length, first, second in scored.groupBy("language").agg(
-        *(F.avg(F.expr(moment)) for moment in moments)
-    ).collect():
+    for language, own, decoy, length, first, second in scored.groupBy("language").agg(*moments).collect():
         variance = second - 2 * own * first + own * own * length
         if decoy > own + _LEAST_SPREAD:
             calibrations[language] = Calibration((own + decoy) / 2, max(variance, _LEAST_SPREAD**2) ** 0.5)
@@ -136,9 +135,6 @@ def fit_language_identifier(
     return LanguageIdentifier(languages, models[: len(languages)], calibrations)
 
 
-_VERDICT = "lang_pred string, score double, cross_entropy double, rejected boolean"
-
-
 def identify_languages(docs: DataFrame, identifier: LanguageIdentifier, reject_below: float = 0.05) -> DataFrame:
     """Per row, from its whole text alone: ``doc_id``, ``lang_pred``, ``score``, ``cross_entropy`` and ``rejected``.
 

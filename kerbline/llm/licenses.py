@@ -83,7 +83,8 @@ class _Scanner:
                 raise ValueError(f"{expressions[number]!r} has no keyword")
             self._gated_by[max(sorted(words), key=len)].append(number)
 
-        spellings = {word.replace("license", form): word for word in set().union(*self._needed) for form in ("license", "licence")}
+        spellings = {word: word for word in set().union(*self._needed)}
+        spellings |= {word.replace("license", "licence"): word for word in spellings}
         self._keywords = np.array(list(spellings.values()), object)
         words = Words(pa.array(list(spellings), pa.string()), AT_PUNCTUATION)
         if (words.counts != 1).any():

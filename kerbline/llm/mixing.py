@@ -194,7 +194,9 @@ def fit_mixture(
             break
 
     def add_rates(batches: Batches) -> Iterator[Columns]:
-        return (rows.append_column("rate", pa.array(descent.rates(as_matrix(rows["posteriors"]))[0])) for rows in batches)
+        for batch in batches:
+            rates, _ = descent.rates(as_matrix(batch["posteriors"]))
+            yield batch.append_column("rate", pa.array(rates))
 
     rated = map_partitions(described.frame, add_rates, described.frame.withColumn("rate", F.lit(1.0)).schema)
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text_hash"), 16) / 2.0**48

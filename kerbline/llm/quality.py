@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kerbline.llm.arrays import binary_column, factorise, flat_bytes, mix, offsets_of, owners, ranges
+from kerbline.llm.arrays import binary_column, factorise, flat_bytes, mix, offsets_of, owners
 from kerbline.llm.attention import AttentionModel, train
 from kerbline.llm.tasks import Columns, map_texts
 from kerbline.llm.words import AT_WHITESPACE, Words
@@ -28,7 +28,7 @@ _BYTE_KINDS = (
     bytes(range(128, 256)),
 )
 _KINDS = len(_BYTE_KINDS) + 1
-_KIND_OF = bytes(next((kind for kind, members in enumerate(_BYTE_KINDS, 1) if byte in members), 0) for byte in range(256))
+_KIND_OF = bytes(sum(kind for kind, members in enumerate(_BYTE_KINDS, 1) if byte in members) for byte in range(256))
 _WORD_LENGTHS = 16
 _WORD_BUCKETS = 128
 _REPETITIONS = 8
@@ -133,13 +133,14 @@ def score_quality(docs: DataFrame, model: AttentionModel) -> DataFrame:
 
     def score(texts: pa.Array) -> Columns:
         features, offsets = encode_passages(texts)
-        result = model.forward(features, offsets)
+        # In double precision a score does not depend, to any useful digit, on which texts share its slice.
+        result = model.forward(features.astype(np.float64), offsets)
         key = np.lexsort((-result.attention, owners(offsets)))[offsets[:-1]]
         return {
-            "score": result.scores.astype(np.float64),
+            "score": result.scores,
             "n_passages": np.diff(offsets),
             "key_passage": key - offsets[:-1],
-            "key_attention": result.attention[key].astype(np.float64),
+            "key_attention": result.attention[key],
         }
 
     return map_texts(docs, score, "score double, n_passages long, key_passage long, key_attention double")

@@ -35,7 +35,8 @@ def _blocks(files: DataFrame, token_bytes: int, block_tokens: int) -> DataFrame:
     )
     if listed.measured["torn"]:
         raise ValueError(f"{listed.measured['torn']} does not hold a whole number of {token_bytes}-byte tokens")
-    tasks = max((listed.measured["blocks"] or 0) // _BLOCKS_PER_TASK, files.sparkSession.sparkContext.defaultParallelism)
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    tasks = max((listed.measured["blocks"] or 0) // _BLOCKS_PER_TASK, cores)
     return (
         listed.frame.selectExpr("file", f"n_bytes div {token_bytes} AS file_tokens")
         .withColumn("first", F.expr(f"explode(sequence(0L, file_tokens - 1, {block_tokens}L))"))

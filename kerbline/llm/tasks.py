@@ -1,27 +1,20 @@
 """Running vectorised Python on the partitions of a DataFrame, a bounded slice of text at a time."""
 
-import io
-import zipfile
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from importlib import resources
-from importlib.resources.abc import Traversable
 from itertools import starmap
 from typing import Any
-from weakref import WeakSet
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from kerbline.executors import supply_library
 from kerbline.llm.arrays import factorise
-from kerbline.storage.files import Folder
-from kerbline.storage.workspace import new_folder
 
 Batches = Iterable[pa.RecordBatch]
 Columns = Mapping[str, Any]
@@ -30,29 +23,6 @@ Columns = Mapping[str, Any]
 SLICE_BYTES = 512 << 10
 
 _WAITING_COUNTS = 1 << 20
-_supplied: WeakSet[SparkContext] = WeakSet()
-
-
-def _source_files(folder: Traversable, prefix: str) -> Iterator[tuple[str, bytes]]:
-    for entry in folder.iterdir():
-        if entry.is_dir():
-            yield from _source_files(entry, f"{prefix}/{entry.name}")
-        elif entry.name.endswith(".py"):
-            yield f"{prefix}/{entry.name}", entry.read_bytes()
-
-
-def _supply_executors(spark: SparkSession) -> None:
-    """Send the library's source to present and future executors, so that it need not be installed there."""
-    if spark.sparkContext in _supplied:
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for name, source in _source_files(resources.files("kerbline"), "kerbline"):
-            archive.writestr(name, source)
-    folder = Folder(spark, new_folder(spark, "code"))
-    folder.write_bytes("kerbline-source.zip", content.getvalue())
-    spark.sparkContext.addPyFile(folder.uri_of("kerbline-source.zip"))
-    _supplied.add(spark.sparkContext)
 
 
 def _as_array(values: Any, kind: pa.DataType) -> pa.Array:
@@ -63,7 +33,7 @@ def map_partitions(
     frame: DataFrame, function: Callable[[Batches], Iterable[Columns]], schema: StructType | str
 ) -> DataFrame:
     """``mapInArrow`` for a function that yields its columns by name, as lists or as NumPy or Arrow arrays."""
-    _supply_executors(frame.sparkSession)
+    supply_library(frame.sparkSession)
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     fields = to_arrow_schema(schema)
 

@@ -47,7 +47,8 @@ def anchored_blocks(scratch: Scratch, members: DataFrame, block_load: int) -> Da
     )
     stored = SaltedTotals(scratch, groups)
     others = stored.join(members, ["group"], "id").where("id != anchor").withColumn("block", _block_among("blocks"))
-    anchors = stored.once("anchor").selectExpr("*", "anchor AS id", "1 AS load", "explode(sequence(0, blocks - 1)) block")
+    every_block = "explode(sequence(0, blocks - 1)) AS block"
+    anchors = stored.once("anchor").selectExpr("*", "anchor AS id", "1 AS load", every_block)
     tile = {"low_block": F.col("block"), "high_block": F.col("block"), "core": F.expr("id = anchor")}
     return others.unionByName(anchors).withColumns(tile)
 
