@@ -82,6 +82,10 @@ class CharacterModel:
     shares: tuple[HashArray, ...]
     leftovers: tuple[HashArray, ...]
 
+    def __len__(self) -> int:
+        """The number of n-grams of all orders."""
+        return sum(len(level.hashes) for level in self.shares)
+
     def bits(self, grams: np.ndarray) -> np.ndarray:
         """The surprisal of each n-gram's last symbol after its others."""
         probabilities = np.full(len(grams), 0.5**_SYMBOL_BITS)

@@ -1,10 +1,15 @@
 """Language identification: the language whose character model needs the fewest bits per character for a text.
 
-Rejection is calibrated on held-out documents. Each is scored as written, and as a decoy read backwards, which has
-the language's letters but not its spelling. A text is genuine in so far as its cross-entropy lies on the near side
-of the midpoint between the two, given how much the cross-entropy of a text of its length scatters.
+A hash of the text cuts the corpus into two halves, and a language has a model for each. A text is always scored by
+the other half's models. So no text, not even gibberish with a wrong label, can pass on the strength of having been
+learned, and every labelled document can serve for calibration.
+
+For that, each is scored as written and as a decoy read backwards, which has the language's letters but not its
+spelling. A text is genuine in so far as its cross-entropy lies on the near side of the midpoint between the two,
+given how much the cross-entropy of a text of its length scatters.
 """
 
+import zlib
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -20,8 +25,12 @@ from kerbline.llm.tasks import Batches, Columns, class_names, count_keys, map_pa
 
 UNDETERMINED = "und"
 
+# The models of one language that score the texts of the first half, and of the second.
+Judges = tuple[CharacterModel, CharacterModel]
+
 _VERDICT = "lang_pred string, score double, cross_entropy double, rejected boolean"
-_CALIBRATION_FOLDS = 8
+# Each distinct n-gram of a slice is looked up once, so slices are larger than usual.
+_SLICE_BYTES = 2 << 20
 # The logistic function of this multiple of z is close to the normal distribution function.
 _LOGISTIC_SCALE = 1.702
 # Single characters scatter by at least this many bits, whatever a handful of held-out texts suggests.
@@ -35,21 +44,30 @@ class Calibration(NamedTuple):
     spread: float = _LEAST_SPREAD
 
 
-def _cross_entropies(models: Sequence[CharacterModel], texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Bits per character of every text (rows) under every model (columns), and the texts' lengths."""
-    grams, offsets = character_grams(texts)
-    distinct, numbers = factorise(grams)
-    lengths = np.diff(offsets)
-    totals = np.column_stack([row_sums(model.bits(distinct)[numbers], offsets) for model in models])
+def _grams_by_half(texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For each half of the corpus: the numbers of the texts that lie in it, their n-grams, and their offsets."""
+    halves = np.array([zlib.crc32(text.encode()) % 2 for text in texts])
+    for half in (0, 1):
+        members = np.flatnonzero(halves == half)
+        yield members, *character_grams([texts[number] for number in members])
+
+
+def _cross_entropies(judges: Sequence[Judges], texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Bits per character of every text (rows) in every language (columns), and the texts' lengths."""
+    totals, lengths = np.zeros((len(texts), len(judges))), np.zeros(len(texts), np.int64)
+    for half, (members, grams, offsets) in enumerate(_grams_by_half(texts)):
+        distinct, numbers = factorise(grams)
+        lengths[members] = np.diff(offsets)
+        totals[members] = np.column_stack([row_sums(pair[half].bits(distinct)[numbers], offsets) for pair in judges])
     return totals / np.maximum(lengths, 1)[:, None], lengths
 
 
 @dataclass(frozen=True)
 class LanguageIdentifier:
-    """A character model and a calibration for each language."""
+    """Two character models and a calibration for each language."""
 
     languages: list[str]
-    models: list[CharacterModel]
+    judges: list[Judges]
     calibrations: list[Calibration]
 
     def identify(self, column: pa.Array, reject_below: float) -> Columns:
@@ -58,7 +76,7 @@ class LanguageIdentifier:
         if not self.languages:
             unknown = {"lang_pred": UNDETERMINED, "score": 0.0, "cross_entropy": None}
             return {**{name: [value] * len(texts) for name, value in unknown.items()}, "rejected": no_letter}
-        entropies, lengths = _cross_entropies(self.models, texts)
+        entropies, lengths = _cross_entropies(self.judges, texts)
         best, lowest = entropies.argmin(axis=1), entropies.min(axis=1)
         limits, spreads = np.array(self.calibrations)[best].T
         evidence = _LOGISTIC_SCALE * np.sqrt(np.maximum(lengths, 1)) / spreads
@@ -71,27 +89,27 @@ class LanguageIdentifier:
         }
 
 
-def _texts_by(rows: pa.RecordBatch, column: str) -> Iterator[tuple[int, list[str]]]:
-    values = rows[column].to_numpy()
-    for value in np.unique(values):
-        yield int(value), as_strings(rows["text"].filter(values == value))
+def _texts_by_language(rows: pa.RecordBatch) -> Iterator[tuple[int, list[str]]]:
+    numbers = rows["language"].to_numpy()
+    for number in np.unique(numbers):
+        yield int(number), as_strings(rows["text"].filter(numbers == number))
 
 
-def _calibrate(held_out: DataFrame, models: list[CharacterModel]) -> list[Calibration]:
-    """A language gets no limit unless its held-out texts fit better than their decoys."""
-    shared = held_out.sparkSession.sparkContext.broadcast(models)
+def _calibrate(labelled: DataFrame, judges: list[Judges]) -> list[Calibration]:
+    """A language gets no limit unless its texts fit clearly better than their decoys."""
+    shared = labelled.sparkSession.sparkContext.broadcast(judges)
 
     def score(batches: Batches) -> Iterator[Columns]:
-        for rows in text_slices(batches):
-            for language, texts in _texts_by(rows, "language"):
-                model = [shared.value[language]]
-                own, lengths = _cross_entropies(model, texts)
-                decoy, _ = _cross_entropies(model, [text[::-1] for text in texts])
+        for rows in text_slices(batches, _SLICE_BYTES):
+            for language, texts in _texts_by_language(rows):
+                pair = [shared.value[language]]
+                own, lengths = _cross_entropies(pair, texts)
+                decoy, _ = _cross_entropies(pair, [text[::-1] for text in texts])
                 yield {"language": [language] * len(texts), "length": lengths, "own": own[:, 0], "decoy": decoy[:, 0]}
 
-    scored = map_partitions(held_out, score, "language int, length long, own double, decoy double").where("length > 0")
+    scored = map_partitions(labelled, score, "language int, length long, own double, decoy double").where("length > 0")
     moments = (F.expr(f"avg({moment})") for moment in ("own", "decoy", "length", "length * own", "length * own * own"))
-    calibrations = [Calibration()] * len(models)
+    calibrations = [Calibration()] * len(judges)
     for language, own, decoy, length, first, second in scored.groupBy("language").agg(*moments).collect():
         variance = second - 2 * own * first + own * own * length
         if decoy > own + _LEAST_SPREAD:
@@ -105,34 +123,25 @@ def fit_language_identifier(
 ) -> LanguageIdentifier:
     """Learn from the whole ``text`` of every row that has a ``lang``.
 
-    ``max_grams`` bounds the n-grams of all models together, and so what is broadcast: 24 bytes each at most. An
-    eighth of the texts calibrate a second set of models that has not seen them. More than ``max_languages``
-    languages are an error; none give an identifier that knows none.
+    ``max_grams`` bounds the n-grams of all models together, and so what is broadcast: 24 bytes each at most.
+    More than ``max_languages`` languages are an error; none give an identifier that knows none.
     """
     labelled = labelled.select("text", F.col("lang").cast("string")).dropna()
     languages = class_names(labelled, "lang", max_languages)
     if not languages:
         return LanguageIdentifier([], [], [])
-    numbered = labelled.select(
-        "text",
-        (F.array_position(F.lit(languages), F.col("lang")) - 1).alias("language"),
-        (F.pmod(F.xxhash64("text"), F.lit(_CALIBRATION_FOLDS)) == 0).alias("held_out"),
-    )
-
-    def grams_by_fold(rows: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
-        return ((fold, character_grams(texts)[0]) for fold, texts in _texts_by(rows, "fold"))
-
-    # A language's held-out counts go to its final model; its other counts go to its calibration model as well.
-    folds = numbered.selectExpr("text", f"language + if(held_out, 0, {len(languages)}) AS fold")
-    counts = (
-        count_keys(folds, grams_by_fold)
-        .withColumn("model", F.expr(f"explode(array_distinct(array(table % {len(languages)}, table)))"))
-        .groupBy("model", F.col("key").alias("gram"))
-        .agg(F.sum("count").alias("count"))
-    )
+    numbered = labelled.select("text", (F.array_position(F.lit(languages), F.col("lang")) - 1).alias("language"))
+
+    def grams_by_model(rows: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
+        for language, texts in _texts_by_language(rows):
+            for half, (_, grams, _) in enumerate(_grams_by_half(texts)):
+                yield 2 * language + half, grams
+
+    counts = count_keys(numbered, grams_by_model).toDF("model", "gram", "count")
     models = estimate_models(counts, 2 * len(languages), max_grams)
-    calibrations = _calibrate(numbered.where("held_out"), models[len(languages) :])
-    return LanguageIdentifier(languages, models[: len(languages)], calibrations)
+    # A language that occurs in only one half has to be judged by that half alone.
+    judges = [(second or first, first or second) for first, second in zip(models[::2], models[1::2])]
+    return LanguageIdentifier(languages, judges, _calibrate(numbered, judges))
 
 
 def identify_languages(docs: DataFrame, identifier: LanguageIdentifier, reject_below: float = 0.05) -> DataFrame:
@@ -144,7 +153,7 @@ def identify_languages(docs: DataFrame, identifier: LanguageIdentifier, reject_b
     known, other texts are ``und`` too, but not rejected. Null and repeated ids pass through; no rows give no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(identifier)
-    return map_texts(docs, lambda texts: shared.value.identify(texts, reject_below), _VERDICT)
+    return map_texts(docs, lambda texts: shared.value.identify(texts, reject_below), _VERDICT, slice_bytes=_SLICE_BYTES)
 
 
 def keep_known_languages(docs: DataFrame, identifier: LanguageIdentifier, reject_below: float = 0.05) -> DataFrame:
@@ -152,7 +161,7 @@ def keep_known_languages(docs: DataFrame, identifier: LanguageIdentifier, reject
     shared = docs.sparkSession.sparkContext.broadcast(identifier)
 
     def accept(batches: Batches) -> Iterator[Columns]:
-        for rows in text_slices(batches):
+        for rows in text_slices(batches, _SLICE_BYTES):
             yield rows.filter(~shared.value.identify(rows["text"], reject_below)["rejected"])
 
     return map_partitions(docs, accept, docs.schema)
