@@ -3,6 +3,8 @@
 Every stage takes all documents that the one before it kept. All but the last return them with their own columns.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from kerbline.llm.decontamination import drop_contaminated
@@ -11,6 +13,7 @@ from kerbline.llm.minhash import Resemblance, drop_near_duplicates
 from kerbline.llm.mixing import Targets, apply_mixture, fit_domain_classifier, fit_mixture
 from kerbline.llm.shards import checksums, read_documents, write_shards
 from kerbline.llm.tables import default_vocabulary, read_corpus_table
+from kerbline.session import build_session
 from kerbline.storage.workspace import Scratch, new_folder
 
 
@@ -79,3 +82,16 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
                 previous.discard()
             docs, previous = written.frame, written
         return write(spark, docs, sf_dir, output)
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data", help="folder with the Parquet tables documents and benchmark")
+    parser.add_argument("output", help="new folder for the token shards")
+    args = parser.parse_args()
+    with build_session("kerbline corpus pipeline") as spark:
+        run(spark, args.data, args.output).selectExpr("count(*) AS documents", "sum(n_tokens) AS tokens").show()
+
+
+if __name__ == "__main__":
+    main()
