@@ -1,15 +1,19 @@
 """Count words: the smoke job that shows a cluster can read, shuffle and write."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Space, tab, line feed, carriage return and form feed. No other character separates words.
-_SEPARATORS = r"[ \t\n\r\f]+"
+# Tab, line feed, carriage return and form feed. No other character but the space separates words.
+_OTHER_SEPARATORS = "\t\n\r\f"
 
 
 def count_words(texts: DataFrame, column: str = "text") -> DataFrame:
     """Each distinct word with its ``occurrences``. Case and punctuation are kept."""
-    words = texts.select(F.explode(F.split(column, _SEPARATORS)).alias("word")).where("word != ''")
+    # Plain replacements and a split at one character need no regex engine.
+    spaced = reduce(lambda text, separator: F.replace(text, F.lit(separator), F.lit(" ")), _OTHER_SEPARATORS, column)
+    words = texts.select(F.explode(F.split(spaced, " ")).alias("word")).where("word != ''")
     return words.groupBy("word").agg(F.count("*").alias("occurrences"))
 
 
