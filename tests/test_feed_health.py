@@ -32,5 +32,6 @@ def test_corrections(spark):
     versions = [trip("a", vendor_id=None), trip("a"), trip("b"), trip("b", vendor_id=None, passenger_count=2)]
     undone = [trip("c"), trip("c", passenger_count=5), trip("c")]
     damaged = [trip("d"), trip("d", vendor_id="V2")]
-    corrections = feed_health.corrections(recording(spark, [(DROPOFF, record) for record in versions + undone + damaged]))
+    lines = recording(spark, [(DROPOFF, record) for record in versions + undone + damaged])
+    corrections = feed_health.corrections(lines)
     assert rows_of(corrections) == [("passenger_count", 1, 0, 0), ("vendor_id", 2, 1, 1)]

@@ -78,7 +78,8 @@ def test_forecast_beats_last_week_and_its_mean(spark, scale):
 @pytest.mark.parametrize("first_day", ["2024-03-08", "2024-03-09"])
 def test_forecast_beats_both_baselines_on_two_or_three_days_of_history(spark, first_day):
     folder, recent = data_folder("sf0.1"), f"pickup_datetime >= DATE '{first_day}'"
-    counts = Counter(select(folder, f"SELECT pickup_zone, date_trunc('hour', pickup_datetime) FROM clean_trips WHERE {recent}"))
+    hourly = f"SELECT pickup_zone, date_trunc('hour', pickup_datetime) FROM clean_trips WHERE {recent}"
+    counts = Counter(select(folder, hourly))
     week = forecast.zone_demand_forecast(prepared_trips(spark, folder).where(recent), date(2024, 3, 11))
     rows = [(r.trips, r.forecast, counts[r.pickup_zone, r.hour_start - timedelta(7)]) for r in sorted(week.collect())]
     truth, predicted, last_week = np.transpose(rows).reshape(3, 4, 168)
