@@ -29,8 +29,8 @@ UNDETERMINED = "und"
 Judges = tuple[CharacterModel, CharacterModel]
 
 _VERDICT = "lang_pred string, score double, cross_entropy double, rejected boolean"
-# Each distinct n-gram of a slice is looked up once, so slices are larger than usual.
-_SLICE_BYTES = 2 << 20
+# The halves of a slice are worked on one after the other.
+_SLICE_BYTES = 1 << 20
 # The logistic function of this multiple of z is close to the normal distribution function.
 _LOGISTIC_SCALE = 1.702
 # Single characters scatter by at least this many bits, whatever a handful of held-out texts suggests.
