@@ -3,7 +3,7 @@
 A group is cut into *blocks* of bounded load, and a task sees a *tile* of one or two blocks at a time. First every
 block meets the group's smallest id, its *anchor*. Members that turn out to belong with the anchor form the *core*
 and never need to meet each other, so a group of near copies costs time in proportion to its size. Only the other
-members, the *strays*, then meet every block.
+members, the *strays*, then meet every block. An anchor that proves to be an outsider is replaced before that.
 
 Members have the columns ``group``, ``id`` and ``load``. What is compared travels apart, in a table of payloads by
 ``id``, and is joined only to the members that are placed in a tile.
@@ -32,6 +32,15 @@ def _block_among(count: str) -> Column:
     return F.pmod(F.xxhash64("id", "group"), F.col(count))
 
 
+def _with_anchors(members: DataFrame, groups: SaltedTotals) -> DataFrame:
+    """Deal the members of these groups into their ``blocks``, and add the ``anchor`` to every block."""
+    others = groups.join(members, ["group"], "id").where("id != anchor").withColumn("block", _block_among("blocks"))
+    every_block = "explode(sequence(0, blocks - 1)) AS block"
+    anchors = groups.once("anchor").selectExpr("*", "anchor AS id", "1 AS load", every_block)
+    tile = {"low_block": F.col("block"), "high_block": F.col("block"), "core": F.expr("id = anchor")}
+    return others.unionByName(anchors).withColumns(tile)
+
+
 def anchored_blocks(scratch: Scratch, members: DataFrame, block_load: int) -> DataFrame:
     """Place members in tiles of one block plus the ``anchor``, which is marked as ``core``.
 
@@ -45,12 +54,7 @@ def anchored_blocks(scratch: Scratch, members: DataFrame, block_load: int) -> Da
         .withColumn("blocks", F.least(F.ceil(F.col("total") / block_load), F.col("size") - 1))
         .drop("size", "digest", "total")
     )
-    stored = SaltedTotals(scratch, groups)
-    others = stored.join(members, ["group"], "id").where("id != anchor").withColumn("block", _block_among("blocks"))
-    every_block = "explode(sequence(0, blocks - 1)) AS block"
-    anchors = stored.once("anchor").selectExpr("*", "anchor AS id", "1 AS load", every_block)
-    tile = {"low_block": F.col("block"), "high_block": F.col("block"), "core": F.expr("id = anchor")}
-    return others.unionByName(anchors).withColumns(tile)
+    return _with_anchors(members, SaltedTotals(scratch, groups))
 
 
 def paired_blocks(scratch: Scratch, members: DataFrame, block_load: int) -> DataFrame:
@@ -124,7 +128,7 @@ def _flood(tile: np.ndarray, core: np.ndarray, alike: Alike) -> Iterator[list[in
 
 
 def _roots(placed: DataFrame, payloads: DataFrame, comparison: Callable[[pa.RecordBatch], Alike]) -> DataFrame:
-    """The placed members, each with the smallest id that it can reach inside its tile as its ``root``."""
+    """The placed members, each with the ``root`` of its connected set in its tile: a core id if there is one."""
     kept = placed.drop("block", "low_block", "high_block", "core").columns
 
     def connect(rows: pa.RecordBatch, tiles: list[np.ndarray]) -> Columns:
@@ -132,12 +136,27 @@ def _roots(placed: DataFrame, payloads: DataFrame, comparison: Callable[[pa.Reco
         roots = ids.copy()
         for tile in tiles:
             for connected in _flood(tile, core, alike):
-                roots[connected] = ids[min(connected)]
+                roots[connected] = ids[connected[0]]
         return {**{name: rows[name] for name in kept}, "root": roots}
 
     return map_tiles(placed, payloads, connect, ", ".join(f"`{name}` long" for name in [*kept, "root"]))
 
 
+def _better_anchors(roots: DataFrame) -> DataFrame:
+    """The totals of the groups in which some root gathered over twice as many members as the anchor did per block."""
+    sets = roots.groupBy("group", "anchor", "blocks", "root").count()
+    best = (
+        sets.groupBy("group", "blocks")
+        .agg(
+            F.expr("max(if(root = anchor, count / blocks, 0)) AS gathered"),
+            F.expr("max(struct(count, root)) FILTER (WHERE root != anchor) AS rival"),
+        )
+        .where("rival.count > 2 * gathered")
+        .selectExpr("group", "rival.root AS anchor", "blocks")
+    )
+    return group_totals(roots, ["group"], "id").join(best, "group")
+
+
 def link_within_groups(
     scratch: Scratch,
     members: DataFrame,
@@ -153,7 +172,13 @@ def link_within_groups(
     first = scratch.store(anchored, "roots", strays=F.expr("count_if(blocks > 1 AND root != anchor)"))
     links = first.frame.select("id", "root")
     if first.measured["strays"]:
-        split = first.frame.where("blocks > 1").selectExpr("group", "id", "load", "root = anchor AS core").distinct()
-        second = _roots(paired_blocks(scratch, split, block_load), payloads, comparison)
-        links = links.union(second.select("id", "root"))
+        split = first.frame.where("blocks > 1")
+        if better := SaltedTotals(scratch, _better_anchors(split)):
+            moved = _with_anchors(split.select("group", "id", "load").distinct(), better)
+            second = scratch.store(_roots(moved, payloads, comparison), "roots").frame
+            split = better.join(split, ["group"], "id", "anti").unionByName(second)
+            links = links.union(second.select("id", "root"))
+        split = split.selectExpr("group", "id", "load", "root = anchor AS core").distinct()
+        last = _roots(paired_blocks(scratch, split, block_load), payloads, comparison)
+        links = links.union(last.select("id", "root"))
     return links.where("id != root")

@@ -52,3 +52,20 @@ def test_tiles_connect_exactly_what_all_pairs_would(spark, block_load):
     with Scratch() as scratch:
         links = link_within_groups(scratch, *tables, within_three, block_load).collect()
     assert smallest_connected(values, links) == smallest_connected(values, pairs)
+
+
+@pytest.mark.parametrize("outsider", [0, 777], ids=["first id", "another id"])
+def test_near_copies_with_one_outsider_take_linear_work(spark, outsider):
+    rows_seen = spark.sparkContext.accumulator(0)
+
+    def same_kind(rows):
+        rows_seen.add(rows.num_rows)
+        kinds = rows["kind"].to_numpy()
+        return lambda one, others: kinds[others] == kinds[one]
+
+    members = spark.range(5000).selectExpr("0L AS group", "id", "1 AS load")
+    payloads = spark.range(5000).selectExpr("id", f"int(id = {outsider}) AS kind")
+    with Scratch() as scratch:
+        links = link_within_groups(scratch, members, payloads, same_kind, 50).collect()
+    assert len(set(smallest_connected(range(5000), links).values())) == 2
+    assert rows_seen.value < 4 * 5000
