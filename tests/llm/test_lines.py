@@ -6,6 +6,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
+from kerbline.llm import lines as line_dedup
 from kerbline.llm import queries
 from kerbline.llm.hamming import close_buckets
 from kerbline.llm.lines import Fuzziness, drop_repeated_lines, fingerprint_lines
@@ -71,6 +72,20 @@ def test_near_copies_and_lookalikes_match_brute_force(spark, without_broadcasts)
     assert_same_rows(drop_repeated_lines(corpus(spark, texts.items())), expected)
 
 
+def test_a_large_group_behind_a_lookalike_is_connected_without_listing_its_pairs(spark, monkeypatch):
+    verified, similar = [], line_dedup._similar
+    monkeypatch.setattr(line_dedup, "_similar", lambda *args: verified.append(args[1].count()) or similar(*args))
+    words = prose(2, 80).split()
+
+    def swapped(*places: int) -> str:
+        return " ".join(words[number ^ (number // 2 in places)] for number in range(80))
+
+    texts = [" ".join(sorted(words)), *(swapped(*places) for places in combinations(range(40), 2))]
+    result = drop_repeated_lines(corpus(spark, enumerate(texts)))
+    assert sorted(row.doc_id for row in result.where("text != ''").collect()) == [0, 1]
+    assert sum(verified) < 50 * len(texts)
+
+
 def test_odd_rows(spark):
     long = prose(5, 80_000)
     rows_and_results = [
