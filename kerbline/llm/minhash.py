@@ -19,6 +19,7 @@ from kerbline.llm.groups import group_totals, join_totals, smallest_reachable
 from kerbline.llm.tasks import Columns, map_texts
 from kerbline.llm.tiles import Alike, link_within_groups
 from kerbline.llm.words import AT_WHITESPACE, Words
+from kerbline.operators.joins import Size, for_join
 from kerbline.storage.workspace import Scratch, store_narrow
 
 SAMPLES = 256
@@ -177,7 +178,10 @@ def drop_near_duplicates(docs: DataFrame, resemblance: Resemblance = Resemblance
     Of rows that share an id, one with the smallest text stays. Rows without an id all stay.
     """
     verdicts = find_near_duplicates(docs, resemblance).where("doc_id IS NOT NULL").groupBy("doc_id", "kept").count()
-    affected = store_narrow(verdicts.where("NOT kept OR count > 1"), "affected").for_join()
-    repeated = docs.join(affected.where("kept"), "doc_id", "semi")
-    once = repeated.groupBy("doc_id").agg(F.expr("min_by(struct(*), struct(text)) AS row")).select("row.*")
-    return docs.join(affected, "doc_id", "anti").unionByName(once).to(docs.schema.toNullable())
+    affected = store_narrow(verdicts.where("NOT kept OR count > 1"), "affected", repeated=F.count_if("kept"))
+    kept = docs.join(affected.for_join(), "doc_id", "anti")
+    if repeated_ids := affected.measured["repeated"]:
+        repeated = docs.join(for_join(affected.frame.where("kept"), Size(repeated_ids)), "doc_id", "semi")
+        once = repeated.groupBy("doc_id").agg(F.expr("min_by(struct(*), struct(text)) AS row"))
+        kept = kept.unionByName(once.select("row.*"))
+    return kept.to(docs.schema.toNullable())

@@ -7,7 +7,7 @@ from kerbline.llm import minhash, queries
 from kerbline.llm.arrays import mix
 from kerbline.llm.minhash import Resemblance, drop_near_duplicates, find_near_duplicates
 from tests.llm.support import ODD_TEXTS, corpus, prose, replaced, runs, sample_rows, smallest_connected, spaced_words
-from tests.support import assert_same_rows, data_folder
+from tests.support import assert_same_rows, data_folder, explained
 
 
 def brute_force(texts: dict[int, str | None], width: int, percent: int) -> list[tuple]:
@@ -52,6 +52,13 @@ def test_null_and_repeated_ids(spark):
     assert_same_rows(kept.select("doc_id", "text"), [(1, one), (None, one), (None, one), (8, None), (9, None)])
 
 
+def test_documents_with_unique_ids_are_filtered_in_one_scan(spark, tmp_path, without_broadcasts):
+    corpus(spark, enumerate([prose(0, 30), prose(1, 30), prose(0, 30)])).write.parquet(f"{tmp_path}/documents")
+    kept = drop_near_duplicates(spark.read.parquet(f"{tmp_path}/documents"))
+    assert explained(kept).count(f"{tmp_path}/documents") == 1
+    assert_same_rows(kept.select("doc_id"), [(0,), (1,)])
+
+
 def test_no_rows_give_no_rows(spark):
     assert find_near_duplicates(corpus(spark, [])).collect() == []
 
