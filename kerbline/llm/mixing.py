@@ -10,14 +10,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbline.llm.arrays import as_matrix, list_column, row_sums, softmax
-from kerbline.llm.tasks import Batches, Columns, class_names, count_keys, map_partitions, map_texts
+from kerbline.llm.tasks import Batches, Columns, class_names, count_keys, map_partitions, map_texts, measure_texts
 from kerbline.llm.tokens import ENCODING_SLICE_BYTES, Vocabulary
 from kerbline.llm.words import AT_PUNCTUATION, Words
-from kerbline.storage.workspace import store, store_narrow
+from kerbline.storage.workspace import store
 
 _WORD_BUCKETS = 1 << 14
 # Soft posteriors spread a rare domain thinly over many documents, so its very last tokens cannot be had alone.
@@ -138,6 +138,23 @@ class _Descent:
         return np.array([found.get(cell, 0.0) for cell in range(2 * domains)]).reshape(2, domains)
 
 
+@dataclass(frozen=True)
+class Sampling:
+    """The fitted rates as a function of the text. Its size depends on the domains and steps, not on the corpus."""
+
+    classifier: DomainClassifier
+    descent: _Descent
+    seed: int
+
+    def rates(self, texts: pa.Array) -> np.ndarray:
+        return self.descent.rates(self.classifier.posteriors(texts))[0]
+
+    def copies(self, rate: Column, text_hash: Column) -> Column:
+        """The rate rounded up or down by a hash of id and text, and so alike when a lost task is run again."""
+        draw = F.xxhash64(F.lit(self.seed), F.col("doc_id").cast("long"), text_hash)
+        return F.floor(rate + F.shiftrightunsigned(draw, 16) / 2.0**48)
+
+
 @dataclass(frozen=True)
 class Mixture:
     """Fitted rates, and per domain the tokens that are ``available``, ``wanted`` and ``expected`` under the rates.
@@ -151,6 +168,7 @@ class Mixture:
     available: np.ndarray
     wanted: np.ndarray
     expected: np.ndarray
+    sampling: Sampling
 
 
 def fit_mixture(
@@ -199,14 +217,18 @@ def fit_mixture(
             yield batch.append_column("rate", pa.array(rates))
 
     rated = map_partitions(described.frame, add_rates, described.frame.withColumn("rate", F.lit(1.0)).schema)
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text_hash"), 16) / 2.0**48
-    return Mixture(rated.withColumn("copies", F.floor(F.col("rate") + draw)), domains, available, wanted, expected)
+    sampling = Sampling(classifier, descent, seed)
+    rated = rated.withColumn("copies", sampling.copies(F.col("rate"), F.col("text_hash")))
+    return Mixture(rated, domains, available, wanted, expected, sampling)
 
 
 def apply_mixture(docs: DataFrame, mixture: Mixture) -> DataFrame:
-    """Each row of the documents that ``mixture`` was fitted to, unchanged, as often as its ``copies`` say."""
-    used = mixture.rates.where("copies > 0").select("doc_id", "text_hash", "copies").distinct()
-    used = store_narrow(used, "copies").for_join()
-    same_row = docs["doc_id"].eqNullSafe(used["doc_id"]) & (F.xxhash64(docs["text"]) == used["text_hash"])
-    repeats = F.explode(F.sequence(F.lit(1), used["copies"]))
-    return docs.join(used, same_row).select(F.struct(docs["*"]).alias("row"), repeats).select("row.*")
+    """Each row, unchanged, as often as its ``copies`` say, also if its id or text is null or repeated.
+
+    Rates are worked out again from the texts. So the documents are neither joined nor shuffled, and they need not
+    be the ones that ``mixture`` was fitted to. No rows give no rows.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(mixture.sampling)
+    rate = measure_texts(docs.sparkSession, lambda texts: shared.value.rates(texts))
+    repeats = F.array_repeat(F.lit(0), mixture.sampling.copies(rate, F.xxhash64("text")).cast("int"))
+    return docs.select(F.struct("*").alias("row"), F.explode(repeats)).select("row.*")

@@ -8,7 +8,7 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -75,6 +75,18 @@ def map_texts(
     return map_partitions(needed, run, StructType([*(needed.schema[name] for name in kept), *derived]))
 
 
+def measure_texts(spark: SparkSession, measure: Callable[[pa.Array], np.ndarray]) -> Column:
+    """The number that ``measure`` gives each ``text``. Only texts go to Python, and only numbers come back."""
+    supply_library(spark)
+
+    @F.arrow_udf("double")
+    def measured(texts: pa.Array) -> pa.Array:
+        slices = text_slices([pa.record_batch({"text": texts})])
+        return pa.array(np.concatenate([np.zeros(0), *(measure(rows["text"]) for rows in slices)]))
+
+    return measured("text")
+
+
 def count_keys(frame: DataFrame, find_keys: Callable[[pa.RecordBatch], Iterable[tuple[int, np.ndarray]]]) -> DataFrame:
     """The ``count`` of every 64-bit ``key`` in each numbered ``table``, over all rows.
 

@@ -5,7 +5,7 @@ from kerbline.llm import queries
 from kerbline.llm.mixing import Targets, apply_mixture, fit_domain_classifier, fit_mixture
 from kerbline.llm.tables import default_vocabulary
 from tests.llm.support import ODD_TEXTS, corpus, prose, sample_rows
-from tests.support import assert_same_rows, data_folder
+from tests.support import assert_same_rows, data_folder, explained
 
 LABELLED = "text string, domain string"
 
@@ -64,6 +64,15 @@ def test_odd_rows_are_repeated_as_their_copies_say(spark, classifier):
     assert_same_rows(mixed.selectExpr("doc_id", "xxhash64(text)"), wanted)
 
 
+def test_a_mixture_applies_to_later_documents_without_a_shuffle(spark, classifier, without_broadcasts):
+    targets = Targets({"dry": 1, "wet": 1}, max_rate=1, total_tokens=1300)
+    mixture = fit_mixture(weather(spark, (-1, "sun sun rain")), classifier, default_vocabulary(), targets)
+    later = spark.range(10_000).selectExpr("int(id) AS doc_id", "'sun sun rain' AS text", "1 AS col", "2 AS `a.b`")
+    mixed = apply_mixture(later, mixture)
+    assert "Exchange" not in explained(mixed) and mixed.dtypes == later.dtypes
+    assert mixed.count() / 10_000 == pytest.approx(mixture.rates.where("doc_id = -1").first().rate, abs=0.02)
+
+
 def test_without_domains_or_documents_nothing_changes(spark, classifier):
     unlabelled = fit_domain_classifier(corpus(spark, [], LABELLED))
     rates = fit_mixture(corpus(spark, [(1, "text"), (2, None)]), unlabelled, default_vocabulary()).rates
