@@ -10,6 +10,7 @@ from kerbline.llm import lines as line_dedup
 from kerbline.llm import queries
 from kerbline.llm.hamming import close_buckets
 from kerbline.llm.lines import Fuzziness, drop_repeated_lines, fingerprint_lines
+from kerbline.llm.word_blocks import LONG_LINE_WORDS
 from kerbline.storage import workspace
 from kerbline.storage.workspace import Scratch
 from tests.llm.support import corpus, prose, replaced, sample_rows, smallest_connected
@@ -26,6 +27,21 @@ def fingerprints_of(spark, texts: dict[int, str]) -> dict[tuple[int, int], int]:
     return {(row.place.doc_id, row.place.number): row.fingerprint for row in rows}
 
 
+def end_blocks(line: str) -> set[tuple]:
+    words = line.split()
+    counts = [count for count in (len(words), len(words) - 1) if count > 1 and len(words) < LONG_LINE_WORDS]
+    lengths = [2 ** (count.bit_length() - 2) for count in counts]
+    return {block for length in lengths for block in (("head", *words[:length]), ("tail", *words[-length:]))}
+
+
+def gaps(line: str, percent: int) -> set[tuple[str, str]]:
+    """What is left and right of each minor word, and of each point between two words."""
+    words = line.split()
+    minor = [(at, at + 1) for at, word in enumerate(words) if 100 * (len(word) + 1) <= (100 - percent) * len(line)]
+    cuts = [*minor, *((at, at) for at in range(len(words) + 1))] if 1 < len(words) < LONG_LINE_WORDS else []
+    return {(" ".join(words[:start]), " ".join(words[stop:])) for start, stop in cuts}
+
+
 def brute_force(spark, texts: dict[int, str], fuzziness: Fuzziness) -> list[tuple]:
     """Compares every two distinct lines. Only the fingerprints are taken from the library."""
     lines, first = {doc_id: text.split("\n") for doc_id, text in texts.items()}, {}
@@ -41,6 +57,9 @@ def brute_force(spark, texts: dict[int, str], fuzziness: Fuzziness) -> list[tupl
 
     prints = [(line, fingerprints[place]) for line, place in first.items()]
     close = [(a, b) for (a, x), (b, y) in combinations(prints, 2) if differing_bits(x, y) <= fuzziness.bits]
+    cut, leaders = {line: gaps(line, fuzziness.percent) for line in first}, {}
+    close += [(a, b) for a, b in combinations(first, 2) if not cut[a].isdisjoint(cut[b])]
+    close += [(a, b) for a in first for block in end_blocks(a) if (b := leaders.setdefault(block, a)) != a]
     stays = set(smallest_connected(first.values(), [(first[a], first[b]) for a, b in close if similar(a, b)]).values())
     result, goes = [], fingerprints.keys() - stays
     for doc_id, own in lines.items():
@@ -86,6 +105,22 @@ def test_a_large_group_behind_a_lookalike_is_connected_without_listing_its_pairs
     assert sum(verified) < 50 * len(texts)
 
 
+def test_one_changed_word_is_always_found_even_among_lines_that_begin_and_end_alike(spark, monkeypatch):
+    verified, similar = [], line_dedup._similar
+    monkeypatch.setattr(line_dedup, "_similar", lambda *args: verified.append(args[1].count()) or similar(*args))
+    generator, lengths = random.Random(8), [12, 15, 16, 17, 31, 32, 60, 200]
+    originals = [prose(seed, lengths[seed % 8]) for seed in range(240)]
+    originals += [f"{prose(1000, 4)} {prose(seed, 7)} {prose(1001, 4)}" for seed in range(300, 600)]
+    edited = []
+    for number, words in enumerate(map(str.split, originals)):
+        at = generator.randrange(len(words))
+        words[at : at + 1] = [["other"], [], ["added", words[at]]][number % 3]
+        edited.append(" ".join(words))
+    result = drop_repeated_lines(corpus(spark, enumerate(originals + edited)))
+    assert_same_rows(result.where("text != ''").select("doc_id", "text"), list(enumerate(originals)))
+    assert sum(verified) < 8 * len(originals)
+
+
 def test_odd_rows(spark):
     long = prose(5, 80_000)
     rows_and_results = [
