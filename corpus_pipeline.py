@@ -39,10 +39,11 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out large domains until token shares follow the square roots of their sizes. No document is repeated.
+    """Keep 60% of the tokens, shared among the domains by the square roots of their sizes. No document is repeated.
 
-    The domains are those that ``lang`` labels, and rows without a label get theirs from the classifier. Without
-    any label there is nothing to balance, and all rows stay.
+    A domain too small for its share stays whole, and the others make up for it. The domains are those that ``lang``
+    labels, and rows without a label get theirs from the classifier. With fewer than two labels there is nothing to
+    balance, and all rows stay.
     """
     classifier = fit_domain_classifier(docs.selectExpr("text", "lang AS domain"))
     return apply_mixture(docs, fit_mixture(docs, classifier, default_vocabulary(), Targets(temperature=2, max_rate=1)))

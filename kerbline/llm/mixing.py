@@ -20,8 +20,6 @@ from kerbline.llm.words import AT_PUNCTUATION, Words
 from kerbline.storage.workspace import store
 
 _WORD_BUCKETS = 1 << 14
-# Soft posteriors spread a rare domain thinly over many documents, so its very last tokens cannot be had alone.
-_REACHABLE_SHARE = 0.95
 
 
 def _word_buckets(words: Words) -> np.ndarray:
@@ -74,17 +72,23 @@ class Targets:
 
     ``weights`` are relative shares of tokens by domain; a domain that is not named gets none. Without them, the
     corpus's own shares are flattened by ``temperature``. A document is used ``max_rate`` times at most.
-    ``total_tokens`` defaults to the size of the corpus, or to what its scarcest domain allows if that is less.
+    A domain too scarce for its share is used that often, and leaves the rest of its weight to the others.
+
+    ``total_tokens`` defaults to the size of the corpus, or, if that is less, to the share ``fill`` of what the
+    weighted domains give at ``max_rate``. With a ``fill`` of 1, no room may be left to change their shares.
     """
 
     weights: Mapping[str, float] | None = None
     temperature: float = 2.0
     max_rate: float = 4.0
     total_tokens: float | None = None
+    fill: float = 0.6
 
     def __post_init__(self) -> None:
         if self.temperature <= 0 or self.max_rate <= 0 or (self.total_tokens or 0) < 0:
             raise ValueError("temperature and max_rate must be positive, and total_tokens not negative")
+        if not 0 < self.fill <= 1:
+            raise ValueError("fill must be in (0, 1]")
         if self.weights is not None and (min(self.weights.values(), default=0) < 0 or not any(self.weights.values())):
             raise ValueError("weights must not be negative, and one must be positive")
 
@@ -96,11 +100,17 @@ class Targets:
             weights = np.array([self.weights.get(domain, 0.0) for domain in domains]) * (available >= 1)
         if not weights.any():
             return np.zeros(len(domains))
-        shares, total = weights / weights.sum(), self.total_tokens
+        unfilled, total = weights > 0, self.total_tokens
+        most = self.max_rate * available * unfilled
         if total is None:
-            scarcest = (available[shares > 0] / shares[shares > 0]).min()
-            total = min(available.sum(), self.max_rate * scarcest * (_REACHABLE_SHARE if len(domains) > 1 else 1))
-        return shares * total
+            # A single domain has no other to make room for.
+            total = min(available.sum(), most.sum() * (self.fill if unfilled.sum() > 1 else 1))
+        while unfilled.any():
+            wanted = np.where(unfilled, (total - most[~unfilled].sum()) * weights / weights[unfilled].sum(), most)
+            if (wanted <= most).all():
+                return wanted
+            unfilled &= wanted <= most
+        return most
 
 
 @dataclass(frozen=True)

@@ -53,6 +53,20 @@ def test_targets_out_of_reach_are_approached_within_the_bounds(spark, classifier
     assert mixture.expected == pytest.approx(2 * mixture.available)
 
 
+@pytest.mark.parametrize("max_rate, share", [(1, 0.6), (4, 1)])
+def test_a_label_that_one_document_has_does_not_shrink_the_mixture(spark, max_rate, share):
+    rows = [(row["doc_id"], row["text"], row["lang"]) for row in sample_rows("documents")]
+    docs = corpus(spark, [*rows, (-1, rows[0][1], "stray")], f"doc_id bigint, {LABELLED}")
+    mixture = fit_mixture(docs, fit_domain_classifier(docs), default_vocabulary(), Targets(max_rate=max_rate))
+    assert mixture.expected.sum() / mixture.available.sum() == pytest.approx(share, abs=0.01)
+
+
+def test_scarce_domains_are_used_up_and_leave_their_weight_to_the_others():
+    targets = Targets({"a": 1, "b": 1, "c": 1, "d": 2}, max_rate=2, total_tokens=1000)
+    wanted = targets.tokens(list("abcde"), np.array([5.0, 105, 1000, 1000, 1000]))
+    assert wanted == pytest.approx([10, 210, 260, 520, 0])
+
+
 def test_odd_rows_are_repeated_as_their_copies_say(spark, classifier):
     odd = [*((None, text) for text in ODD_TEXTS), (-1, "rain"), (-1, "rain"), (-1, "sun"), (-2, prose(0, 20_000))]
     docs = weather(spark, *odd)
