@@ -10,7 +10,6 @@ from kerbline.llm import lines as line_dedup
 from kerbline.llm import queries
 from kerbline.llm.hamming import close_buckets
 from kerbline.llm.lines import Fuzziness, drop_repeated_lines, fingerprint_lines
-from kerbline.llm.word_blocks import LONG_LINE_WORDS
 from kerbline.storage import workspace
 from kerbline.storage.workspace import Scratch
 from tests.llm.support import corpus, prose, replaced, sample_rows, smallest_connected
@@ -29,7 +28,7 @@ def fingerprints_of(spark, texts: dict[int, str]) -> dict[tuple[int, int], int]:
 
 def end_blocks(line: str) -> set[tuple]:
     words = line.split()
-    counts = [count for count in (len(words), len(words) - 1) if count > 1 and len(words) < LONG_LINE_WORDS]
+    counts = [count for count in (len(words), len(words) - 1) if count > 1]
     lengths = [2 ** (count.bit_length() - 2) for count in counts]
     return {block for length in lengths for block in (("head", *words[:length]), ("tail", *words[-length:]))}
 
@@ -38,7 +37,7 @@ def gaps(line: str, percent: int) -> set[tuple[str, str]]:
     """What is left and right of each minor word, and of each point between two words."""
     words = line.split()
     minor = [(at, at + 1) for at, word in enumerate(words) if 100 * (len(word) + 1) <= (100 - percent) * len(line)]
-    cuts = [*minor, *((at, at) for at in range(len(words) + 1))] if 1 < len(words) < LONG_LINE_WORDS else []
+    cuts = [*minor, *((at, at) for at in range(len(words) + 1))] if len(words) > 1 else []
     return {(" ".join(words[:start]), " ".join(words[stop:])) for start, stop in cuts}
 
 
@@ -121,6 +120,14 @@ def test_one_changed_word_is_always_found_even_among_lines_that_begin_and_end_al
     assert sum(verified) < 8 * len(originals)
 
 
+def test_one_changed_word_is_found_in_long_lines(spark):
+    # Two alternating words tie on half of the bits, so a single other word moves the fingerprint far.
+    originals = [" ".join([prose(seed, 2)] * repeats) for seed, repeats in enumerate([256, 300, 512, 2000, 17_000])]
+    edited = [replaced(line, {100 * number: "other"}) for number, line in enumerate(originals)]
+    result = drop_repeated_lines(corpus(spark, enumerate(originals + edited)))
+    assert sorted(row.doc_id for row in result.where("text != ''").collect()) == list(range(len(originals)))
+
+
 def test_odd_rows(spark):
     long = prose(5, 80_000)
     rows_and_results = [
