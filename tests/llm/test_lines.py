@@ -1,8 +1,9 @@
 import random
 import re
-from itertools import combinations
+from collections import Counter
+from itertools import combinations, pairwise
 
-import duckdb
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -26,40 +27,44 @@ def fingerprints_of(spark, texts: dict[int, str]) -> dict[tuple[int, int], int]:
     return {(row.place.doc_id, row.place.number): row.fingerprint for row in rows}
 
 
-def end_blocks(line: str) -> set[tuple]:
-    words = line.split()
-    counts = [count for count in (len(words), len(words) - 1) if count > 1]
-    lengths = [2 ** (count.bit_length() - 2) for count in counts]
-    return {block for length in lengths for block in (("head", *words[:length]), ("tail", *words[-length:]))}
-
-
-def gaps(line: str, percent: int) -> set[tuple[str, str]]:
-    """What is left and right of each minor word, and of each point between two words."""
-    words = line.split()
-    minor = [(at, at + 1) for at, word in enumerate(words) if 100 * (len(word) + 1) <= (100 - percent) * len(line)]
-    cuts = [*minor, *((at, at) for at in range(len(words) + 1))] if len(words) > 1 else []
-    return {(" ".join(words[:start]), " ".join(words[stop:])) for start, stop in cuts}
+def similar_pairs(lines: list[str], percent: int) -> list[tuple[str, str]]:
+    """Every two lines within the edit distance. An edit spoils two bigrams at most, which rules out most pairs."""
+    lines, pairs = sorted(lines, key=len), []
+    lengths, bigrams = np.array(list(map(len, lines))), np.zeros((len(lines), 1024), np.int32)
+    for number, line in enumerate(lines):
+        np.add.at(bigrams[number], [(31 * ord(a) + ord(b)) % 1024 for a, b in pairwise(line)], 1)
+    for number, a in enumerate(lines):
+        allowed = len(a) * (100 - percent) // 100
+        start = np.searchsorted(lengths, len(a) - allowed)
+        spoilt = np.maximum(bigrams[number] - bigrams[start:number], 0).sum(axis=1)
+        for b in (lines[start + at] for at in np.flatnonzero(spoilt <= 2 * allowed)):
+            if edit_distance(a, b) <= allowed:
+                pairs.append((a, b))
+    return pairs
+
+
+def edit_distance(a: str, b: str) -> int:
+    """The Levenshtein distance, with a column of the table in the bits of two integers (Myers, 1999)."""
+    matches, ones = Counter(), (1 << len(a)) - 1
+    for at, character in enumerate(a):
+        matches[character] |= 1 << at
+    up, down = ones, 0
+    for character in b:
+        same = (((matches[character] & up) + up) ^ up) | matches[character] | down
+        rise, fall = (down | ~(same | up)) << 1 | 1, (up & same) << 1
+        up, down = (fall | ~(same | rise)) & ones, rise & same & ones
+    return len(b) + up.bit_count() - down.bit_count()
 
 
 def brute_force(spark, texts: dict[int, str], fuzziness: Fuzziness) -> list[tuple]:
-    """Compares every two distinct lines. Only the fingerprints are taken from the library."""
+    """Links every two distinct lines by their edit similarity alone."""
     lines, first = {doc_id: text.split("\n") for doc_id, text in texts.items()}, {}
     fingerprints = fingerprints_of(spark, texts)
     for doc_id, number in sorted(fingerprints):
         first.setdefault(" ".join(re.findall(r"[^\W_]+", lines[doc_id][number].lower())), (doc_id, number))
 
-    def similar(a: str, b: str) -> bool:
-        # DuckDB counts bytes, so every character is first given a single one.
-        as_bytes = {ord(character): number for number, character in enumerate(set(a + b), 1)}
-        (edits,) = duckdb.execute("SELECT levenshtein(?, ?)", [a.translate(as_bytes), b.translate(as_bytes)]).fetchone()
-        return 100 * edits <= (100 - fuzziness.percent) * max(len(a), len(b))
-
-    prints = [(line, fingerprints[place]) for line, place in first.items()]
-    close = [(a, b) for (a, x), (b, y) in combinations(prints, 2) if differing_bits(x, y) <= fuzziness.bits]
-    cut, leaders = {line: gaps(line, fuzziness.percent) for line in first}, {}
-    close += [(a, b) for a, b in combinations(first, 2) if not cut[a].isdisjoint(cut[b])]
-    close += [(a, b) for a in first for block in end_blocks(a) if (b := leaders.setdefault(block, a)) != a]
-    stays = set(smallest_connected(first.values(), [(first[a], first[b]) for a, b in close if similar(a, b)]).values())
+    links = [(first[a], first[b]) for a, b in similar_pairs(list(first), fuzziness.percent)]
+    stays = set(smallest_connected(first.values(), links).values())
     result, goes = [], fingerprints.keys() - stays
     for doc_id, own in lines.items():
         removed = [number for number in range(len(own)) if (doc_id, number) in goes]
@@ -128,6 +133,18 @@ def test_one_changed_word_is_found_in_long_lines(spark):
     assert sorted(row.doc_id for row in result.where("text != ''").collect()) == list(range(len(originals)))
 
 
+def test_lines_with_several_edits_match_brute_force(spark):
+    generator, originals, edited = random.Random(9), ["colour", "grey harbour"], ["color", "gray harbor"]
+    for seed, (words, changes) in enumerate([(12, 2), (20, 3), (57, 3), (57, 9), (200, 30), (600, 60)] * 8):
+        places = [0, words - 1, *generator.sample(range(1, words - 1), changes - 2)]
+        originals.append(prose(seed, words))
+        edited.append(replaced(originals[-1], {at: prose(1000 * (seed + 1) + at, 1) for at in places}))
+    texts = dict(enumerate(originals + edited))
+    expected = brute_force(spark, texts, Fuzziness())
+    assert sum(len(row[3]) for row in expected) > 0.9 * len(edited)
+    assert_same_rows(drop_repeated_lines(corpus(spark, texts.items())), expected)
+
+
 def test_odd_rows(spark):
     long = prose(5, 80_000)
     rows_and_results = [
