@@ -121,11 +121,22 @@ def _least_count(histogram: list[Row], room: int) -> int:
     return 1
 
 
-def estimate_models(counts: DataFrame, models: int, max_grams: int) -> list[CharacterModel]:
+def _least_counts(histograms: list[list[Row]], room: int | None) -> list[int]:
+    """The least count that is kept per table. Small tables go first, and leave their unused room to the larger."""
+    least = [1] * len(histograms)
+    if room is not None:
+        by_size = sorted(enumerate(histograms), key=lambda table: sum(row.grams for row in table[1]))
+        for served, (number, histogram) in enumerate(by_size):
+            least[number] = _least_count(histogram, room // (len(histograms) - served))
+            room -= sum(row.grams for row in histogram if 1 << row.magnitude >= least[number])
+    return least
+
+
+def estimate_models(counts: DataFrame, models: int, max_grams: int | None = None) -> list[CharacterModel]:
     """A model for each ``model`` number below ``models``, from the ``count`` of its every highest-order ``gram``.
 
-    Totals and discounts come from all counts. To keep all models together within ``max_grams`` n-grams, the rarest
-    are pruned, and their probability goes to the order below.
+    Totals and discounts come from all counts. Every n-gram is kept, unless all models together exceed a given
+    ``max_grams``. Then the rarest are pruned, and their probability goes to the order below.
     """
     tables = [(model, order) for model in range(models) for order in range(1, ORDER + 1)]
     with Scratch() as scratch:
@@ -135,7 +146,7 @@ def estimate_models(counts: DataFrame, models: int, max_grams: int) -> list[Char
         sizes = F.expr("count(*) grams"), F.expr("count_if(count = 1) once"), F.expr("count_if(count = 2) twice")
         for row in adjusted.groupBy("model", "order", F.expr("length(bin(count)) - 1 magnitude")).agg(*sizes).collect():
             histograms[row.model, row.order].append(row)
-        least = F.lit([_least_count(histograms[table], max_grams // len(tables)) for table in tables])
+        least = F.lit(_least_counts([histograms[table] for table in tables], max_grams))
         kept = adjusted.where(F.col("count") >= F.get(least, F.expr(f"int(model * {ORDER} + order - 1)"))).toArrow()
     column = {name: kept[name].to_numpy() for name in kept.column_names}
 

@@ -119,11 +119,11 @@ def _calibrate(labelled: DataFrame, judges: list[Judges]) -> list[Calibration]:
 
 
 def fit_language_identifier(
-    labelled: DataFrame, max_grams: int = 2_000_000, max_languages: int = 1000
+    labelled: DataFrame, max_grams: int | None = None, max_languages: int = 1000
 ) -> LanguageIdentifier:
     """Learn from the whole ``text`` of every row that has a ``lang``.
 
-    ``max_grams`` bounds the n-grams of all models together, and so what is broadcast: 24 bytes each at most.
+    All n-grams are kept and broadcast, at 24 bytes each at most, unless ``max_grams`` bounds those of all models.
     More than ``max_languages`` languages are an error; none give an identifier that knows none.
     """
     labelled = labelled.select("text", F.col("lang").cast("string")).dropna()

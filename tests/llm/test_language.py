@@ -58,6 +58,14 @@ def test_models_equal_the_textbook_formula_and_sum_to_one_even_when_pruned(spark
     assert [np.exp2(-model.bits(continuations)).sum() for model in (whole, pruned)] == pytest.approx([1, 1])
 
 
+@pytest.mark.parametrize("bound", [{}, {"max_grams": 30_000}], ids=["no bound", "a bound that all fit in"])
+def test_a_large_language_among_many_small_ones_keeps_all_its_grams(spark, bound):
+    text = prose(0, 1500)
+    rows = [(0, text, "large"), *((n, prose(n, 2), f"small{n}") for n in range(1, 100))]
+    model, _ = fit_language_identifier(corpus(spark, rows, LABELLED), **bound).judges[0]
+    assert len(model.shares[-1].hashes) == len(set(character_grams([text])[0]))
+
+
 def test_held_out_sample_documents_are_identified_and_kept(spark):
     truth = {row["doc_id"]: row["lang"] for row in sample_rows("documents")}
     result = queries.language_id(spark, data_folder("sf0.01")).collect()
