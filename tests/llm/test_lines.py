@@ -145,6 +145,25 @@ def test_lines_with_several_edits_match_brute_force(spark):
     assert_same_rows(drop_repeated_lines(corpus(spark, texts.items())), expected)
 
 
+def test_lines_that_share_only_common_words_are_not_spelled_out(spark, monkeypatch):
+    spelled, word_maps = [], line_dedup.word_maps
+    monkeypatch.setattr(line_dedup, "word_maps", lambda *args: spelled.append(args[1].size.rows) or word_maps(*args))
+    generator, common = random.Random(10), prose(1000, 15).split()
+    originals = [" ".join(generator.sample(common + prose(seed, 25).split(), 40)) for seed in range(600)]
+    edited = [replaced(line, {0: "one", 13: "two", 26: "three", 39: "four"}) for line in originals[:20]]
+    result = drop_repeated_lines(corpus(spark, enumerate(originals + edited)))
+    assert_same_rows(result.where("text != ''").select("doc_id", "text"), list(enumerate(originals)))
+    assert sum(spelled) < 3 * len(edited)
+
+
+def test_the_shuffle_cleanup_setting_is_restored_after_a_failure(spark):
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    with pytest.raises(KeyError), workspace.prompt_shuffle_cleanup(spark):
+        assert spark.conf.get(setting) == "true"
+        raise KeyError
+    assert spark.conf.get(setting) == "false"
+
+
 def test_odd_rows(spark):
     long = prose(5, 80_000)
     rows_and_results = [
