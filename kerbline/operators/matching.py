@@ -2,11 +2,10 @@
 
 Trip ends with the same cell and tick are interchangeable, so they form one node with a number of ``trips``. Space
 and time are cut into tiles, which bounds the nodes of a task however dense the trips are, and each tile is solved
-by augmenting paths. The tiles are then shifted and solved again, keeping the links that cross their new borders.
+as a largest flow. The tiles are then shifted and solved again, keeping the links that cross their new borders.
 A link crosses at most three borders, so it lies inside a tile in at least one of four shifts.
 """
 
-from collections import defaultdict, deque
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -17,6 +16,7 @@ from pyspark.sql import functions as F
 
 from kerbline.executors import supply_library
 from kerbline.functions.clock import MICROS_PER_SECOND, wall_micros
+from kerbline.operators.range_flow import largest_flow
 from kerbline.storage.workspace import Scratch
 
 NODE = ("x", "y", "tick")
@@ -26,6 +26,8 @@ _TICKS_PER_SECOND = 2
 _TILE_CELLS = 12
 _TILE_WAITS = 8
 _SHIFTS = 4
+# Small tiles are solved together, so that an array operation has enough to do.
+_NODES_PER_RUN = 100_000
 
 
 def tick(time: str) -> Column:
@@ -36,81 +38,6 @@ def tick(time: str) -> Column:
     return seconds * _TICKS_PER_SECOND + (fraction > 0).cast("int")
 
 
-class _Remaining:
-    """The numbers below a limit that have not been struck out. Finding the next one takes almost constant time."""
-
-    def __init__(self, limit: int) -> None:
-        self._next = list(range(limit + 1))
-
-    def first_from(self, number: int) -> int:
-        while self._next[number] != number:
-            self._next[number] = self._next[self._next[number]]
-            number = self._next[number]
-        return number
-
-    def strike(self, number: int) -> None:
-        self._next[number] = number + 1
-
-
-class _Flow:
-    """A flow from freed nodes, in order of time, to taken nodes. A freed node reaches a few ranges of taken ones."""
-
-    def __init__(self, supply: np.ndarray, demand: np.ndarray, reach: np.ndarray) -> None:
-        self._supply, self._demand, self._reach = supply.tolist(), demand.tolist(), reach
-        self.into: dict[int, dict[int, int]] = defaultdict(lambda: defaultdict(int))
-
-    def _ranges(self, freed: int) -> Iterator[list[int]]:
-        return (span for span in self._reach[freed].tolist() if span[0] < span[1])
-
-    def fill_greedily(self, ticks: list[int]) -> None:
-        """Give each freed node the earliest pickups that are still open, which leaves little to augment."""
-        open_nodes = _Remaining(len(self._demand))
-        for freed in range(len(self._supply)):
-            while self._supply[freed]:
-                firsts = [node for start, stop in self._ranges(freed) if (node := open_nodes.first_from(start)) < stop]
-                if not firsts:
-                    break
-                taken = min(firsts, key=ticks.__getitem__)
-                self._push([freed, taken])
-                if not self._demand[taken]:
-                    open_nodes.strike(taken)
-
-    def augment(self) -> bool:
-        """Search once from every freed node with trips left, visiting no taken node twice. Tell if that helped."""
-        unvisited, helped = _Remaining(len(self._demand)), False
-        for freed in range(len(self._supply)):
-            while self._supply[freed] and (path := self._path_from(freed, unvisited)):
-                self._push(path)
-                helped = True
-        return helped
-
-    def _path_from(self, origin: int, unvisited: _Remaining) -> list[int] | None:
-        paths, seen = deque([[origin]]), {origin}
-        while paths:
-            path = paths.popleft()
-            for start, stop in self._ranges(path[-1]):
-                while (taken := unvisited.first_from(start)) < stop:
-                    unvisited.strike(taken)
-                    if self._demand[taken]:
-                        return [*path, taken]
-                    holders = [freed for freed, trips in self.into[taken].items() if trips and freed not in seen]
-                    seen.update(holders)
-                    paths.extend([*path, taken, freed] for freed in holders)
-        return None
-
-    def _push(self, path: list[int]) -> None:
-        """Send as much as possible along a path of freed and taken nodes in turn."""
-        undone = list(zip(path[1::2], path[2::2]))
-        held = (self.into[taken][freed] for taken, freed in undone)
-        trips = min(self._supply[path[0]], self._demand[path[-1]], *held)
-        self._supply[path[0]] -= trips
-        self._demand[path[-1]] -= trips
-        for freed, taken in zip(path[::2], path[1::2]):
-            self.into[taken][freed] += trips
-        for taken, freed in undone:
-            self.into[taken][freed] -= trips
-
-
 @dataclass(frozen=True)
 class _Tiling:
     """One of the shifted grids of tiles, for waits of ``least`` to ``most`` ticks."""
@@ -134,14 +61,16 @@ class _Tiling:
         return np.cumsum(np.diff(tiles, prepend=tiles[:, :1]).any(axis=0)), inside
 
     def match(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Solve nodes that come sorted by tile, as many whole tiles at a time as have arrived."""
-        rest: list[pa.RecordBatch] = []
+        """Solve nodes that come sorted by tile, a run of whole tiles at a time."""
+        waiting: list[pa.RecordBatch] = []
         for batch in batches:
-            nodes = pa.concat_batches([*rest, batch])
-            if last_start := self._locate(nodes)[0].argmax():
-                yield self._match_tiles(nodes.slice(0, last_start))
-            rest = [nodes.slice(last_start)]
-        yield from map(self._match_tiles, rest)
+            if sum(map(len, waiting)) >= _NODES_PER_RUN and (last_start := self._locate(batch)[0].argmax()):
+                yield self._match_tiles(pa.concat_batches([*waiting, batch.slice(0, last_start)]))
+                waiting = [batch.slice(last_start)]
+            else:
+                waiting.append(batch)
+        if waiting:
+            yield self._match_tiles(pa.concat_batches(waiting))
 
     def _match_tiles(self, nodes: pa.RecordBatch) -> pa.RecordBatch:
         """A largest set of links inside each of some tiles."""
@@ -151,22 +80,15 @@ class _Tiling:
         stride, side = self._sizes[-1] + self.most, _TILE_CELLS + 1
         keys = ((tiles * side + x) * side + y) * stride + ticks
         freed, taken = np.flatnonzero(supply), np.flatnonzero(demand)
-        freed, taken = freed[np.lexsort((keys[freed], ticks[freed]))], taken[np.argsort(keys[taken])]
-        around = keys[freed, None] + stride * np.add.outer([-side, 0, side], [-1, 0, 1]).ravel()
+        freed, taken = freed[np.argsort(keys[freed])], taken[np.argsort(keys[taken])]
         # Two times that both lie between whole seconds may be further apart, or closer, than their ticks say.
-        margin = nodes["tick"].to_numpy()[freed, None] % _TICKS_PER_SECOND
-        bounds = np.stack([around + self.least + margin, around + self.most - margin + 1], axis=-1)
-        reach = np.searchsorted(keys[taken], bounds)
-        hopeful = (reach[..., 0] < reach[..., 1]).any(axis=1)
-        freed = freed[hopeful]
-
-        flow = _Flow(supply[freed], demand[taken], reach[hopeful])
-        flow.fill_greedily(ticks[taken].tolist())
-        while flow.augment():
-            pass
-        links = [(freed[a], taken[b], trips) for b, inflow in flow.into.items() for a, trips in inflow.items() if trips]
-        start, end, trips = np.array(links, np.int64).reshape(-1, 3).T
-        columns = [*(nodes[part].take(rows) for rows in (start, end) for part in NODE), trips]
+        margin = nodes["tick"].to_numpy()[freed] % _TICKS_PER_SECOND
+        bounds = keys[freed] + np.stack([self.least + margin, self.most - margin + 1])
+        around, pickups = stride * np.add.outer([-side, 0, side], [-1, 0, 1]).ravel(), keys[taken]
+        reach = np.stack([pickups.searchsorted(bounds + offset).astype(np.int32) for offset in around])
+
+        start, end, trips = largest_flow(supply[freed], demand[taken], reach, tiles[taken])
+        columns = [*(nodes[part].take(rows) for rows in (freed[start], taken[end]) for part in NODE), trips]
         return pa.record_batch(columns, [*FREED, *TAKEN, "trips"])
 
 

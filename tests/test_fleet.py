@@ -1,14 +1,18 @@
 """Chains must be drivable, and have nearly as many links as an exact matching of all pairs."""
 
+import cProfile
 import math
 import random
 from collections import Counter, defaultdict
 from datetime import timedelta
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from kerbline.analytics import fleet
 from kerbline.operators.cleaning import prepare
+from kerbline.operators.matching import _Tiling
 from kerbline.plans.inputs import prepared_trips
 from tests.awkward import edge_trips
 from tests.support import at, data_folder, frame, km_between, trip
@@ -81,3 +85,38 @@ def test_dense_traffic_with_copies_and_fractions_of_seconds(spark, monkeypatch):
     dense = [trip(None, somewhere(), somewhere(), start, generator.randrange(60, 600)) for start in starts]
     copies = [trip()] * 70 + [trip(start=(-73.95, 40.8), end=(-73.9, 40.8), when="2024-01-03 08:25:00")] * 50
     assert_good_chains(prepare(frame(spark, dense + copies + edge_trips())))
+
+
+def random_nodes(seed: int, count: int, cells: int, ticks: int) -> pa.Table:
+    """Trip ends with up to three trips each way, sorted by tile."""
+    generator = np.random.default_rng(seed)
+    tick, x, y = np.unique(generator.integers(0, [ticks, cells, cells], (count, 3)), axis=0).T
+    supply, demand = generator.integers(0, 4, (2, len(tick)))
+    return pa.table({"x": x, "y": y, "tick": tick, "supply": supply, "demand": demand})
+
+
+def reaches(freed: tuple, taken: tuple) -> bool:
+    margin, near = freed[2] % 2, abs(freed[0] - taken[0]) <= 1 and abs(freed[1] - taken[1]) <= 1
+    return near and 240 + margin <= taken[2] - freed[2] <= 1800 - margin and freed[2] // 14_400 == taken[2] // 14_400
+
+
+@pytest.mark.parametrize("count", [1, 2, 30, 120, 300])
+def test_every_tile_gets_the_most_links_possible(count, monkeypatch):
+    monkeypatch.setattr("kerbline.operators.matching._NODES_PER_RUN", 50)
+    for seed in range(9):
+        nodes = random_nodes(seed, count, 1 + seed, [3000, 14_400, 60_000][seed % 3])
+        rows = [tuple(row.values()) for row in nodes.to_pylist()]
+        freed, taken = ([row[:3] for row in rows for _ in range(row[side])] for side in (3, 4))
+        runs = _Tiling(240, 1800, 0).match(nodes.to_batches(16))
+        found = [tuple(link.values()) for run in runs for link in run.to_pylist()]
+        links = [(link[:3], link[3:6]) for link in found for _ in range(link[6])]
+        assert len(set(links)) == len(found) and all(reaches(*link) for link in links)
+        assert Counter(a for a, _ in links) <= Counter(freed) and Counter(b for _, b in links) <= Counter(taken)
+        assert len(links) == most_links([[n for n, b in enumerate(taken) if reaches(a, b)] for a in freed])
+
+
+def test_a_dense_tile_is_not_searched_node_by_node():
+    nodes = random_nodes(0, 60_000, 12, 14_400)
+    with cProfile.Profile() as profile:
+        assert sum(map(len, _Tiling(240, 1800, 0).match(nodes.to_batches(10_000))))
+    assert sum(entry.callcount for entry in profile.getstats()) < 10 * len(nodes)
