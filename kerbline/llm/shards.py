@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from kerbline.llm.arrays import binary_column, offsets_of
 from kerbline.llm.grammar import Grammar, compress
-from kerbline.llm.tasks import Batches, Columns, map_partitions, text_slices
+from kerbline.llm.tasks import Batches, Columns, full_text_slices, map_partitions
 from kerbline.llm.tokens import ENCODING_SLICE_BYTES, Vocabulary
 from kerbline.operators.cumulative import running_total
 from kerbline.operators.joins import Size, for_join
@@ -50,7 +50,7 @@ def write_shards(
 
     def compress_partition(batches: Batches) -> Iterator[Columns]:
         offset = 0
-        for rows in text_slices(batches, shard_bytes):
+        for rows in full_text_slices(batches, shard_bytes):
             ids, offsets = vocabulary.encode(rows["text"])
             ids = np.insert(ids, offsets[1:], end_id)
             yield {
