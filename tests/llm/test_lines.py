@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from kerbline.llm import lines as line_dedup
 from kerbline.llm import queries
+from kerbline.llm.edit_distance import bounded_pairs, close_pairs
 from kerbline.llm.hamming import close_buckets
 from kerbline.llm.lines import Fuzziness, drop_repeated_lines, fingerprint_lines
 from kerbline.storage import workspace
@@ -156,6 +157,42 @@ def test_lines_that_share_only_common_words_are_not_spelled_out(spark, monkeypat
     assert sum(spelled) < 3 * len(edited)
 
 
+def test_near_copies_meet_in_one_band_only(spark):
+    originals = [prose(seed, 60) for seed in range(10)]
+    docs = corpus(spark, enumerate(originals + [replaced(line, {30: "other"}) for line in originals]))
+    with Scratch() as scratch:
+        bands = line_dedup.shared_bands(scratch, line_dedup._all_words(docs), fingerprint_lines(scratch, docs), 80)
+        assert_same_rows(bands.frame.selectExpr("place.doc_id", "leader.doc_id lead"), [(n, n % 10) for n in range(20)])
+
+
+@pytest.mark.parametrize("percent", [50, 80, 100])
+def test_the_bounds_never_change_which_pairs_are_close(spark, percent):
+    generator, pairs = random.Random(11), [("a", "a"), ("a", "b"), ("aaaa", "aaaaa"), ("ab ab ab ab", "ab ab ab ab ab")]
+    pairs += [("a" * 2000, "b" * edits + "a" * (1999 - edits) + "𐐨") for edits in (398, 399, 400)]
+    for seed in range(240):
+        letters = generator.choice(["ab", "abcdefgh", "aé日𐐨"])
+        line = " ".join([prose(seed, generator.choice([1, 5, 30]), letters)] * generator.choice([1, 2, 8, 24]))
+        edited = list(line)
+        for _ in range(int(len(line) * generator.uniform(0, 0.5))):
+            at = generator.randrange(len(edited))
+            edited[at : at + generator.randrange(2)] = generator.choices(letters + "xx ", k=generator.randrange(2))
+        pairs.append((line, "".join(edited)))
+    expected = [(a, b) for a, b in pairs if edit_distance(a, b) <= max(len(a), len(b)) * (100 - percent) // 100]
+    assert 0 < len(expected) < len(pairs)
+    assert_same_rows(close_pairs(frame(spark, pairs, "one_line string, other_line string"), percent), expected)
+
+
+def test_long_pairs_are_settled_without_the_quadratic_comparison(spark):
+    long = prose(12, 3000)
+    verdicts = [
+        (long, replaced(long, dict.fromkeys(range(100, 110), "other")), True),
+        (long, replaced(long, dict.fromkeys([*range(10), *range(2990, 3000)], "other")), True),
+        ("buy cheap pills " * 1000, "buy cheap mango " * 1000, False),
+    ]
+    pairs = frame(spark, [pair[:2] for pair in verdicts], "one_line string, other_line string")
+    assert_same_rows(bounded_pairs(pairs, 80).select("one_line", "other_line", "close"), verdicts)
+
+
 def test_the_shuffle_cleanup_setting_is_restored_after_a_failure(spark):
     setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
     with pytest.raises(KeyError), workspace.prompt_shuffle_cleanup(spark):
