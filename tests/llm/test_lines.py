@@ -193,6 +193,42 @@ def test_long_pairs_are_settled_without_the_quadratic_comparison(spark):
     assert_same_rows(bounded_pairs(pairs, 80).select("one_line", "other_line", "close"), verdicts)
 
 
+def test_added_and_dropped_passages_are_settled_without_the_quadratic_comparison(spark):
+    passages = [prose(seed, 150) for seed in range(20, 24)]
+    plain = " ".join(passages)
+    longer = " ".join([prose(24, 40), *passages[:2], prose(25, 40), *passages[2:], "end"])
+    shifted = " ".join([prose(26, 40), *plain.split()[:-40]])
+    verdicts = [(plain, longer, True), (longer, plain, True), (plain, shifted, True), (shifted, plain, True)]
+    pairs = frame(spark, [pair[:2] for pair in verdicts], "one_line string, other_line string")
+    assert_same_rows(bounded_pairs(pairs, 80).select("one_line", "other_line", "close"), verdicts)
+
+
+def test_added_passages_are_counted_exactly_at_the_threshold(spark):
+    line = prose(27, 200, "aé日𐐨bc")[:400]
+    pairs = [(line, f"x{line[:at]}{'x' * added}{line[at:]}x") for at in (5, 160, 399) for added in range(96, 101)]
+    pairs += [(f"{line}{'y' * added}", f"{'x' * added}{line}") for added in range(42, 48)]
+    expected = [(a, b) for a, b in pairs if edit_distance(a, b) <= len(b) // 5]
+    assert 0 < len(expected) < len(pairs)
+    assert_same_rows(close_pairs(frame(spark, pairs, "one_line string, other_line string"), 80), expected)
+
+
+def test_the_quadratic_comparisons_of_one_partition_are_spread_over_tasks(spark):
+    pairs = frame(spark, [(f"a{n:020}a", f"b{n:020}b") for n in range(200)], "one_line string, other_line string")
+    close = close_pairs(pairs.coalesce(1), 80)
+    assert "levenshtein" in explained(close).partition("Exchange")[0]
+    per_task = Counter(task for (task,) in close.select(F.spark_partition_id()).collect())
+    assert per_task.total() == 200 and max(per_task.values()) <= 50
+
+
+def test_exact_repeats_take_no_part_in_the_search(spark, monkeypatch):
+    searched, suspects = [], line_dedup._suspects
+    monkeypatch.setattr(line_dedup, "_suspects", lambda *args: searched.append(args[1].count()) or suspects(*args))
+    lines = [prose(28, 30), replaced(prose(28, 30), {7: "other"}), prose(29, 30)]
+    result = drop_repeated_lines(corpus(spark, enumerate(lines * 50)))
+    assert_same_rows(result.where("text != ''").select("doc_id", "text"), [(0, lines[0]), (2, lines[2])])
+    assert searched == [len(lines)]
+
+
 def test_the_shuffle_cleanup_setting_is_restored_after_a_failure(spark):
     setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
     with pytest.raises(KeyError), workspace.prompt_shuffle_cleanup(spark):
