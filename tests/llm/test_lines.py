@@ -1,7 +1,9 @@
 import random
 import re
+import time
 from collections import Counter
 from itertools import combinations, pairwise
+from threading import Barrier
 
 import numpy as np
 import pytest
@@ -212,6 +214,60 @@ def test_added_passages_are_counted_exactly_at_the_threshold(spark):
     assert_same_rows(close_pairs(frame(spark, pairs, "one_line string, other_line string"), 80), expected)
 
 
+def test_lines_that_quote_one_passage_are_parted_without_the_quadratic_comparison(spark):
+    passage = prose(30, 70)
+    opening = [f"{prose(seed, 36)} {passage} {prose(seed + 10, 2)}" for seed in (31, 32)]
+    closing = [f"{prose(seed + 10, 2)} {passage} {prose(seed, 36)}" for seed in (33, 34)]
+    shifted = [f"{prose(35, 20)} {passage}", f"{passage} {prose(36, 15)}"]
+    pairs = [tuple(pair[::step]) for pair in (opening, closing, shifted) for step in (1, -1)]
+    assert all(edit_distance(a, b) > max(len(a), len(b)) // 5 for a, b in pairs)
+    bounded = bounded_pairs(frame(spark, pairs, "one_line string, other_line string"), 80)
+    assert_same_rows(bounded.select("one_line", "other_line", "close"), [(*pair, False) for pair in pairs])
+
+
+@pytest.mark.parametrize("allowed", [4, 60, 520])
+def test_edits_at_the_ends_are_counted_exactly_at_the_threshold(spark, allowed):
+    pairs = []
+    for edits in (allowed - 1, allowed, allowed + 1, allowed + 2):
+        passage = prose(37, 600, "aé日𐐨bc")[: 5 * allowed - edits]
+        for replacements in (0, edits // 2, edits - 1):
+            a, b = f"{'x' * (edits - 1)}{passage}y", f"{'y' * replacements}{passage}x"
+            pairs += [(a, b), (b, a), (a[::-1], b[::-1]), (b[::-1], a[::-1])]
+    expected = [(a, b) for a, b in pairs if edit_distance(a, b) <= allowed]
+    assert 2 * len(expected) == len(pairs)
+    assert_same_rows(close_pairs(frame(spark, pairs, "one_line string, other_line string"), 80), expected)
+
+
+def test_bands_and_fingerprints_are_searched_at_once_with_the_callers_job_tag(spark, monkeypatch):
+    both, tags = Barrier(2, timeout=120), []
+
+    def meeting(search):
+        def run(*args):
+            both.wait()
+            tags.extend(spark.sparkContext.getJobTags())
+            return search(*args)
+
+        return run
+
+    for name in ("shared_bands", "_suspects"):
+        monkeypatch.setattr(line_dedup, name, meeting(getattr(line_dedup, name)))
+    lines = [prose(38, 30), replaced(prose(38, 30), {7: "other"})]
+    spark.sparkContext.addJobTag("lines")
+    try:
+        result = drop_repeated_lines(corpus(spark, enumerate(lines)))
+    finally:
+        spark.sparkContext.removeJobTag("lines")
+    assert_same_rows(result.select("doc_id", "text"), [(0, lines[0]), (1, "")])
+    assert tags.count("lines") == 2
+
+
+def test_a_failed_step_is_reported_only_after_the_others_have_ended(spark):
+    ended = []
+    with pytest.raises(ZeroDivisionError):
+        line_dedup._side_by_side(spark, lambda: 1 / 0, lambda: time.sleep(0.3) or ended.append(True))
+    assert ended
+
+
 def test_the_quadratic_comparisons_of_one_partition_are_spread_over_tasks(spark):
     pairs = frame(spark, [(f"a{n:020}a", f"b{n:020}b") for n in range(200)], "one_line string, other_line string")
     close = close_pairs(pairs.coalesce(1), 80)
